@@ -1,9 +1,11 @@
-"""Jobs that reconcile the layers with the source, and that profile what has landed."""
+"""Jobs that reconcile the layers with the source, and that profile what has landed.
+
+Gold is the layer stored at `root`, or without a root what the landed tables would give.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.inputs import cleaned, sales
-from tillhouse.models.gold import dim_customer, dim_product
+from tillhouse.jobs.inputs import star_schema
 from tillhouse.operators.unions import union_relations
 from tillhouse.quality import duplicates, reconcile
 from tillhouse.quality.profile import audit_syncs, profile_columns
@@ -13,21 +15,16 @@ from tillhouse.sources.discovery import union_folder_by_prefix
 from tillhouse.sources.folder import BRONZE_PREFIX, read_bronze, read_source, read_table, read_tables
 
 
-def reconcile_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the gold built from bronze has the source's customers, products, lines, orders, units and sales."""
-    customers, products = cleaned(spark, data_dir, CUSTOMERS, PRODUCTS)
-    gold = {
-        "dim_customer": dim_customer(customers),
-        "dim_product": dim_product(products),
-        "fact_sales": sales(spark, data_dir),
-    }
-    return reconcile.reconcile_source_target(read_source(spark, data_dir, [CUSTOMERS, PRODUCTS, ORDER_ITEMS]), gold)
+def reconcile_source_target(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whether gold has the source's customers, products, lines, orders, units and sales."""
+    source = read_source(spark, data_dir, [CUSTOMERS, PRODUCTS, ORDER_ITEMS])
+    return reconcile.reconcile_source_target(source, star_schema(spark, data_dir, root))
 
 
-def reconcile_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Source against gold for each order day, to find the days on which lines, units or sales differ."""
-    orders, lines = read_tables(spark, data_dir, "src_orders", "src_order_items")
-    return reconcile.reconcile_daily_sales(orders, lines, sales(spark, data_dir))
+    source = read_source(spark, data_dir, [ORDERS, ORDER_ITEMS])
+    return reconcile.reconcile_daily_sales(source, star_schema(spark, data_dir, root))
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose open period, from order date to last change, is empty or runs into the customer's next."""
-    [orders] = cleaned(spark, data_dir, ORDERS)
+    orders = cleaned(spark, data_dir, ORDERS)
     opened = utc_midnight("order_date")
     return sequences.check_exclusive_ranges(orders, opened, "updated_at", ["customer_id"], identify_by=["order_id"])
 

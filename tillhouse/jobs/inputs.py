@@ -1,26 +1,29 @@
-"""Inputs that several jobs derive from the data folder."""
+"""Inputs that several jobs derive from the data folder or read from a lakehouse."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.gold import sales_lines
 from tillhouse.models.silver import stage
+from tillhouse.models.star import DerivedStar, Star, StoredStar
 from tillhouse.plans.layers import store_layer
-from tillhouse.shop import ENTITIES, ORDER_ITEMS, ORDERS, Entity
-from tillhouse.sources.folder import read_bronze
+from tillhouse.shop import ENTITIES, Entity
+from tillhouse.sources.folder import BRONZE_PREFIX, read_bronze, read_table
 from tillhouse.storage.lakehouse import BRONZE, Lakehouse
 
 
-def cleaned(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
-    """The silver models of the entities. They are not stored, so a job reads only the columns that it needs."""
-    bronze = read_bronze(spark, data_dir, entities)
-    return [stage(bronze[entity.name], entity) for entity in entities]
+def cleaned(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """An entity's silver model. It is not stored, so a job reads only the bronze columns that it needs."""
+    return stage(read_table(spark, data_dir, BRONZE_PREFIX + entity.name), entity)
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact without its payment columns."""
-    return sales_lines(*cleaned(spark, data_dir, ORDER_ITEMS, ORDERS))
+def derived_star(spark: SparkSession, data_dir: str) -> DerivedStar:
+    return DerivedStar(lambda entity: cleaned(spark, data_dir, entity))
+
+
+def star_schema(spark: SparkSession, data_dir: str, root: str | None) -> Star:
+    """The gold layer stored at `root`. Without a root, the same tables as one query from bronze."""
+    return StoredStar(Lakehouse(spark, root)) if root else derived_star(spark, data_dir)
 
 
 def lakehouse_with_bronze(

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.inputs import cleaned, lakehouse_with_bronze
-from tillhouse.models import gold, silver
+from tillhouse.jobs.inputs import cleaned, derived_star, lakehouse_with_bronze
+from tillhouse.models import silver
 from tillhouse.plans.layers import gold_models, report_tests, silver_models, store_layer
 from tillhouse.plans.medallion import MedallionRun
 from tillhouse.quality.layer_tests import gold_checks, silver_checks
@@ -63,28 +63,28 @@ def stg_payments(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def dim_customer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the customer dimension: every customer as they are now, with a hashed key and a full name."""
-    dimension = gold.dim_customer(*cleaned(spark, data_dir, CUSTOMERS))
-    return Lakehouse(spark, root).materialize_table(dimension, GOLD, "dim_customer")
+    return _store_gold(spark, data_dir, root, "dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the product dimension: every product as it is now, sold or not, with a hashed key."""
-    dimension = gold.dim_product(*cleaned(spark, data_dir, PRODUCTS))
-    return Lakehouse(spark, root).materialize_table(dimension, GOLD, "dim_product")
+    return _store_gold(spark, data_dir, root, "dim_product")
 
 
 def dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the calendar dimension, without gaps from the first order date to the last."""
-    dimension = gold.dim_date(*cleaned(spark, data_dir, ORDERS))
-    return Lakehouse(spark, root).materialize_table(dimension, GOLD, "dim_date")
+    return _store_gold(spark, data_dir, root, "dim_date")
 
 
 def fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the sales fact: each order line with its dimension keys, its amount and how its order was paid."""
-    fact = gold.fact_sales(*cleaned(spark, data_dir, ORDER_ITEMS, ORDERS, PAYMENTS))
-    return Lakehouse(spark, root).materialize_table(fact, GOLD, "fact_sales")
+    return _store_gold(spark, data_dir, root, "fact_sales")
 
 
 def _store_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:
-    [model] = cleaned(spark, data_dir, entity)
+    model = cleaned(spark, data_dir, entity)
     return Lakehouse(spark, root).materialize_table(model, SILVER, silver.model_name(entity.name))
+
+
+def _store_gold(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:
+    return Lakehouse(spark, root).materialize_table(getattr(derived_star(spark, data_dir), name), GOLD, name)

@@ -1,75 +1,82 @@
-"""Business reports. Those on the star schema go from bronze to the result as one query."""
+"""Business reports.
+
+Those on the star schema read the gold layer stored at `root`. Without a root they go from bronze to the
+result as one query, and store nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.inputs import cleaned, sales
-from tillhouse.models.gold import dim_customer, dim_date, dim_product, sales_lines
-from tillhouse.operators.unions import union_relations
+from tillhouse.jobs.inputs import star_schema
 from tillhouse.reports import categories, customers, dashboard, estimates, forecast, products, segments
-from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.folder import read_table, read_tables
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The dashboard's headline figures: gross sales, orders, registered customers and buying customers."""
-    return dashboard.dashboard_kpis(*_sales_and_customers(spark, data_dir))
+    star = star_schema(spark, data_dir, root)
+    return dashboard.dashboard_kpis(star.order_sales, star.dim_customer)
 
 
-def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_trend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales and orders by day, month, quarter and year, with zeros for periods without any."""
-    lines, orders = cleaned(spark, data_dir, ORDER_ITEMS, ORDERS)
-    return dashboard.sales_trend(sales_lines(lines, orders), dim_date(orders))
+    star = star_schema(spark, data_dir, root)
+    return dashboard.sales_trend(star.order_sales, star.dim_date)
 
 
-def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_category_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales, units and orders by month and product category."""
-    return products.monthly_category_sales(*_sales_and_products(spark, data_dir))
+    star = star_schema(spark, data_dir, root)
+    return products.monthly_category_sales(star.sales_lines, star.dim_product)
 
 
-def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales, units and orders of every product and every category, including those that never sold."""
-    fact, dimension = _sales_and_products(spark, data_dir)
-    grains = {by: products.product_performance(fact, dimension, by) for by in ("product", "category")}
-    return union_relations(grains, source_column_name="grain")
+    star = star_schema(spark, data_dir, root)
+    return products.product_performance(star.sales_lines, star.dim_product)
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten best sellers of each category and year, with their share of its sales."""
-    return products.top_products_by_category(*_sales_and_products(spark, data_dir))
-
-
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least three orders, and how much more often that is than by chance."""
-    return products.products_bought_together(read_table(spark, data_dir, "src_order_items"))
+    star = star_schema(spark, data_dir, root)
+    return products.top_products_by_category(star.sales_lines, star.dim_product)
 
 
-def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_geography(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarterly sales, orders and buyers by the customer's country and city."""
-    return customers.sales_by_geography(*_sales_and_customers(spark, data_dir))
+    star = star_schema(spark, data_dir, root)
+    return customers.sales_by_geography(star.order_sales, star.dim_customer)
 
 
-def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How many of each month's sign-ups buy in each later month, and for how much."""
-    return customers.customer_cohorts(*_sales_and_customers(spark, data_dir))
+    star = star_schema(spark, data_dir, root)
+    return customers.customer_cohorts(star.order_sales, star.dim_customer)
 
 
-def approx_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dashboard_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Estimates of the distinct orders, buyers and products by month, by year and overall."""
-    return estimates.approx_dashboard_counts(sales(spark, data_dir))
+    return estimates.approx_dashboard_counts(star_schema(spark, data_dir, root).sales_lines)
 
 
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of line amounts per month, to watch their distribution shift."""
-    return estimates.approx_line_amount_quantiles(*read_tables(spark, data_dir, "src_order_items", "src_orders"))
+    lines, orders = read_tables(spark, data_dir, "src_order_items", "src_orders")
+    return estimates.approx_line_amount_quantiles(lines, orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share at least three orders, and how much more often that is than by chance."""
+    return products.products_bought_together(read_table(spark, data_dir, "src_order_items"))
 
 
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last four weeks of daily sales, next to what a model of all earlier days predicts for them."""
-    return forecast.backtest(forecast.daily_sales(*read_tables(spark, data_dir, "src_orders", "src_order_items")))
+    orders, lines = read_tables(spark, data_dir, "src_orders", "src_order_items")
+    return forecast.backtest(forecast.daily_sales(orders, lines))
 
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a category for every product. The test split shows how far to trust it for the unlabelled ones."""
+    """Propose a category for every product. The test split shows how far to trust the proposals."""
     labelled = categories.label_products(read_table(spark, data_dir, "src_products"))
     proposals = categories.predict_categories(labelled, train=labelled.where("split_name = 'train'"))
     return proposals.select("product_id", "split_name", "label", "predicted")
@@ -78,13 +85,3 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of buying customers by recency, frequency and spend, to aim campaigns at."""
     return segments.segment_customers(segments.purchase_profiles(read_table(spark, data_dir, "src_orders")))
-
-
-def _sales_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines, orders, accounts = cleaned(spark, data_dir, ORDER_ITEMS, ORDERS, CUSTOMERS)
-    return sales_lines(lines, orders), dim_customer(accounts)
-
-
-def _sales_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines, orders, catalogue = cleaned(spark, data_dir, ORDER_ITEMS, ORDERS, PRODUCTS)
-    return sales_lines(lines, orders), dim_product(catalogue)

@@ -60,13 +60,7 @@ def attach_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def sales_lines(items: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
     """The sales fact without its payment columns, which is all that most reports need."""
-    headers = orders.select(
-        "order_id",
-        surrogate_key("customer_id").alias("customer_key"),
-        date_key("order_date").alias("date_key"),
-        *order_columns,
-    )
-    return attach_orders(items, headers).select(
+    return attach_orders(items, _with_dimension_keys(orders, *order_columns)).select(
         surrogate_key("order_item_id").alias("sales_key"),
         "order_id",
         "order_item_id",
@@ -86,3 +80,22 @@ def fact_sales(items: DataFrame, orders: DataFrame, payments: DataFrame) -> Data
     Payments are attached to the orders first, so the lines, the largest input, pass through a single join.
     """
     return sales_lines(items, attach_payments(orders, payments), "payment_method", "payment_status")
+
+
+def roll_up_lines(lines: DataFrame, *order_columns: str) -> DataFrame:
+    """One row per order of the lines, with its `line_count`, `units` and `sales_amount`."""
+    return lines.groupBy("order_id", *order_columns).agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_amount").alias("sales_amount"),
+    )
+
+
+def order_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fact rolled up to orders. Lines are summed before the join, so even a huge order brings one row."""
+    return _with_dimension_keys(orders).join(roll_up_lines(items.select("*", line_amount())), "order_id")
+
+
+def _with_dimension_keys(orders: DataFrame, *also_keep: str) -> DataFrame:
+    keys = [surrogate_key("customer_id").alias("customer_key"), date_key("order_date").alias("date_key")]
+    return orders.select("order_id", *keys, *also_keep)

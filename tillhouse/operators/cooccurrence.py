@@ -52,16 +52,17 @@ def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
 
 
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    tile_count = F.ceil(F.col("size") / tile_size)
-    placed = members.withColumns({"tile": F.pmod(F.xxhash64("item"), tile_count), "last": tile_count - 1})
-    tiles = placed.groupBy("basket", "tile", "last").agg(_items())
-    partnered = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), "last"))).where("partner != tile")
-    meeting = ["basket", F.least("tile", "partner"), F.greatest("tile", "partner")]
-    # Exactly two tiles arrive at each meeting.
-    two_tiles = partnered.groupBy(*meeting).agg(F.collect_list("items").alias("both"))
+    tile_counts = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    placed = lookup(members, tile_counts, "basket").withColumn("tile", F.pmod(F.xxhash64("item"), "tiles") + 1)
+    # Little data makes much work here, so the number of tasks must not follow from its size.
+    tasks = shuffle_partitions(members.sparkSession)
+    tiles = placed.repartition(tasks, "basket", "tile").groupBy("basket", "tile", "tiles").agg(_items())
+    partnered = tiles.withColumn("partner", F.explode(F.sequence(F.lit(1), "tiles"))).where("partner != tile")
+    meeting = F.struct("basket", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("meeting")
+    invited = partnered.select(meeting, "items").repartition(tasks, "meeting")
+    at_most_two = invited.groupBy("meeting").agg(F.collect_list("items").alias("both"))
     across = (
-        two_tiles.repartition(shuffle_partitions(members.sparkSession))
-        .select(F.explode(F.col("both")[0]).alias("x"), F.col("both")[1].alias("others"))
+        at_most_two.select(F.explode(F.get("both", 0)).alias("x"), F.get("both", 1).alias("others"))
         .select("x", F.explode("others").alias("y"))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(1).alias("shared"))
     )

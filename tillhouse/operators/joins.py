@@ -17,11 +17,6 @@ def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> Dat
     return many.join(parents, matched, how).drop("_parent_key")
 
 
-def having_key_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of `df` whose key occurs in `keys`, which may repeat it."""
-    return lookup(df, keys.select(key).distinct(), key, "left_semi")
-
-
 def _opaque(key: Column) -> Column:
     """An expression that always equals the key, but that Spark does not recognise as the key."""
     return F.greatest(key, key)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.series import expand_rows
+from tillhouse.operators.series import expand_in_chunks
 from tillhouse.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
@@ -48,7 +48,8 @@ def consecutive_pairs(
         F.struct(itself.alias("next"), (F.col("_copies") - 1).alias("_pairs")),
     )
     pairs = followed.select(*columns, F.inline(successors))
-    return expand_rows(pairs if where is None else pairs.where(where), "_pairs").select(*columns, "next")
+    wanted = pairs if where is None else pairs.where(where)
+    return expand_in_chunks(wanted, "_pairs").select(*columns, "next")
 
 
 def _with_slice(df: DataFrame, row: Column, slices: int) -> DataFrame:

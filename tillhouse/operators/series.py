@@ -48,18 +48,23 @@ def expand_rows(
 ) -> DataFrame:
     """Repeat each row `count` times, numbered from 1. A null, zero or negative count gives no rows.
 
-    Ordinary rows expand where they are. A row with a count above `chunk` is first cut into chunks that are
-    spread over the cluster, so no task builds all of its copies.
+    Ordinary rows expand where they are. Only those with a count above `chunk` are shuffled; on a stored
+    table, the second scan that looks for them skips nearly every file.
     """
     total = to_column(count).cast("bigint")
-    ordinary = df.where(total.between(1, chunk)).withColumn("_from", F.lit(1).cast("bigint"))
-    oversized = (
-        df.where(total > chunk)
-        .withColumn("_from", F.explode(F.sequence(F.lit(1), total, F.lit(chunk))))
-        .repartition(shuffle_partitions(df.sparkSession))
-    )
+    ordinary = df.where(total.between(1, chunk)).withColumn(number, F.explode(F.sequence(F.lit(1), total)))
+    return ordinary.unionByName(expand_in_chunks(df.where(total > chunk), count, number, chunk))
+
+
+def expand_in_chunks(
+    df: DataFrame, count: ColumnOrName, number: str = "generated_number", chunk: int = ROWS_PER_CHUNK
+) -> DataFrame:
+    """`expand_rows` in one pass and one shuffle, which spreads the copies of a single row over all tasks."""
+    total = to_column(count).cast("bigint")
+    chunks = df.where(total >= 1).withColumn("_from", F.explode(F.sequence(F.lit(1), total, F.lit(chunk))))
     numbers = F.sequence("_from", F.least(total, F.col("_from") + (chunk - 1)))
-    return ordinary.unionByName(oversized).withColumn(number, F.explode(numbers)).drop("_from")
+    spread = chunks.repartition(shuffle_partitions(df.sparkSession))
+    return spread.withColumn(number, F.explode(numbers)).drop("_from")
 
 
 def _instant(point: date) -> datetime:

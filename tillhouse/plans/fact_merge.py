@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.gold import fact_sales
 from tillhouse.models.silver import stg_order_items, stg_orders, stg_payments
-from tillhouse.operators.joins import having_key_in, lookup
+from tillhouse.operators.keysets import KeySet
 from tillhouse.plans.layers import Tables
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
@@ -24,29 +24,26 @@ def merge_into_fact(fact: KeyedTable, bronze: Tables, batch: Tables) -> DataFram
     by comparison with what is stored, so merging a batch again finds none.
     """
     fact.recover()
-    lines = materialize(_affected_lines(bronze, batch))
-    old = having_key_in(fact.read_around(lines), lines, LINE)
-    changes = materialize(_differences(old, _fact_rows(lines, bronze)))
-    upserts = changes.where("change_type != 'delete'").drop("change_type")
-    fact.merge(changes, lambda stored: lookup(stored, changes.select(LINE), LINE, "left_anti").unionByName(upserts))
+    line_ids = _affected_lines(bronze, batch)
+    old = line_ids.filter(fact.read_around(line_ids.keys))
+    changes = materialize(_differences(old, _fact_rows(line_ids, bronze)))
+    fact.apply(changes.where("change_type != 'delete'").drop("change_type"), replacing=changes)
     return changes
 
 
-def _affected_lines(bronze: Tables, batch: Tables) -> DataFrame:
-    """The silver rows of the batch's own lines, and of all lines of an order that the batch touches."""
+def _affected_lines(bronze: Tables, batch: Tables) -> KeySet:
+    """The batch's own lines, and all lines of an order that the batch touches."""
     # A new version of a payment may name another order, which takes the payment away from the earlier one.
-    paid_orders = having_key_in(bronze["payments"], batch["payments"], "payment_id").select("order_id")
-    touched_orders = batch["orders"].select("order_id").union(paid_orders)
-    reached = having_key_in(bronze["order_items"], touched_orders, "order_id").select(LINE)
-    line_ids = materialize(batch["order_items"].select(LINE).union(reached).distinct())
-    return stg_order_items(lookup(bronze["order_items"], line_ids, LINE, "left_semi"))
-
-
-def _fact_rows(lines: DataFrame, bronze: Tables) -> DataFrame:
-    orders = having_key_in(bronze["orders"], lines, "order_id")
-    payment_ids = materialize(having_key_in(bronze["payments"], lines, "order_id").select("payment_id").distinct())
-    payments = lookup(bronze["payments"], payment_ids, "payment_id", "left_semi")
-    return fact_sales(lines, stg_orders(orders), stg_payments(payments))
+    payment_versions = KeySet("payment_id", batch["payments"]).filter(bronze["payments"])
+    orders = KeySet("order_id", batch["orders"], payment_versions)
+    return KeySet(LINE, batch["order_items"], orders.filter(bronze["order_items"]))
+
+
+def _fact_rows(line_ids: KeySet, bronze: Tables) -> DataFrame:
+    lines = materialize(stg_order_items(line_ids.filter(bronze["order_items"])))
+    order_ids = KeySet("order_id", lines)
+    payments = KeySet("payment_id", order_ids.filter(bronze["payments"])).filter(bronze["payments"])
+    return fact_sales(lines, stg_orders(order_ids.filter(bronze["orders"])), stg_payments(payments))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models import gold, silver
+from tillhouse.models.star import DerivedStar
 from tillhouse.operators.literals import literal_table
 from tillhouse.operators.unions import union_all
 from tillhouse.quality.comparisons import paired_counts
@@ -37,12 +38,8 @@ def silver_models(bronze: Tables) -> dict[str, DataFrame]:
 
 def gold_models(staged: Tables) -> dict[str, DataFrame]:
     """The star schema over the five silver models. Nothing is computed yet."""
-    return {
-        "dim_customer": gold.dim_customer(staged["stg_customers"]),
-        "dim_product": gold.dim_product(staged["stg_products"]),
-        "dim_date": gold.dim_date(staged["stg_orders"]),
-        "fact_sales": gold.fact_sales(staged["stg_order_items"], staged["stg_orders"], staged["stg_payments"]),
-    }
+    star = DerivedStar(lambda entity: staged[silver.model_name(entity.name)])
+    return {name: getattr(star, name) for name in gold.MODEL_NAMES}
 
 
 def store_layer(lakehouse: Lakehouse, layer: str, tables: Tables) -> dict[str, DataFrame]:

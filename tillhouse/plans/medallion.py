@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from tillhouse.models import gold, silver
+from tillhouse.models.star import StoredStar
 from tillhouse.operators.literals import literal_table
 from tillhouse.plans.journal import RunJournal
 from tillhouse.plans.layers import Tables, gold_models, silver_models, sync_entity
@@ -140,7 +141,7 @@ class MedallionRun:
 
     def _reconcile(self) -> list[Outcome]:
         measures = self.journal.once(
-            RECONCILE, lambda: _as_records(reconcile_source_target(self.source, self._stored(GOLD)))
+            RECONCILE, lambda: _as_records(reconcile_source_target(self.source, StoredStar(self.lakehouse)))
         )
         differing = tuple(measure["measure"] for measure in measures if not measure["ok"])
         return [Outcome(RECONCILE, name, len(measures), differing) for name in STAGES[RECONCILE]]

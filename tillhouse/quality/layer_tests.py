@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.silver import model_name
+from tillhouse.operators.summaries import count_by
 from tillhouse.quality.keys import check_relationships, check_unique
 from tillhouse.quality.rows import is_out_of_range
 from tillhouse.quality.suite import BadRows, Check
@@ -24,9 +25,10 @@ class ColumnTests:
     def __iter__(self) -> Iterator[Check]:
         return iter(self._checks)
 
-    def add(self, model: str, column: str, test: str, bad_rows: BadRows) -> None:
+    def add(self, model: str, column: str, test: str, bad_rows: BadRows, failures: str | None = None) -> None:
         labels = {"model": model, "column_name": column, "test_name": test}
-        self._checks.append(Check(f"{model}.{column}.{test}", self._tables[model], bad_rows, labels=labels))
+        name = ".".join(labels.values())
+        self._checks.append(Check(name, self._tables[model], bad_rows, failures=failures, labels=labels))
 
     def not_null(self, model: str, *columns: str) -> None:
         for column in columns:
@@ -42,8 +44,13 @@ class ColumnTests:
             self.unique(model, column)
 
     def belongs_to(self, model: str, column: str, parent: str, test: str = "relationships") -> None:
-        orphans = partial(check_relationships, column=column, to=self._tables[parent], field=column)
-        self.add(model, column, test, orphans)
+        """Rows are counted per key first, so each key is looked up once however many rows it has."""
+
+        def missing_parents(table: DataFrame) -> DataFrame:
+            orphans = check_relationships(count_by(table, column), column, self._tables[parent], column)
+            return orphans.select("from_field", "n_records")
+
+        self.add(model, column, test, missing_parents, failures="sum(n_records)")
 
     def accepts(self, model: str, column: str, values: tuple[str, ...]) -> None:
         self.add(model, column, "accepted_values", partial(check_accepted_values, column=column, values=values))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import MONEY_TOTAL, or_zero
-from tillhouse.functions.dates import date_key
-from tillhouse.models.gold import attach_orders, line_amount
+from tillhouse.models.gold import line_amount, order_sales, roll_up_lines
+from tillhouse.models.star import Star
 from tillhouse.operators.unions import union_all
 from tillhouse.shop import Entity
 from tillhouse.sources.bronze import bronze_schema, current_rows
@@ -39,23 +39,23 @@ def reconcile(
     )
 
 
-def reconcile_source_target(source: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_source_target(source: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """Seven counts and sums of the source's customers, products and order lines against the star schema."""
     catalogue = {"products": F.count("*"), "list_prices": F.sum("price")}
-    sales = {**_sales_measures(), "orders": F.count_distinct("order_id")}
+    source_orders = roll_up_lines(source["order_items"].select("*", line_amount()))
     return union_all(
         [
-            reconcile(source["customers"], gold["dim_customer"], {"customers": F.count("*")}),
-            reconcile(source["products"], gold["dim_product"], catalogue),
-            reconcile(source["order_items"].select("*", line_amount()), gold["fact_sales"], sales),
+            reconcile(source["customers"], star.dim_customer, {"customers": F.count("*")}),
+            reconcile(source["products"], star.dim_product, catalogue),
+            reconcile(source_orders, star.order_sales, {**_sales_measures(), "orders": F.count("*")}),
         ]
     )
 
 
-def reconcile_daily_sales(orders: DataFrame, items: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile_daily_sales(source: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """Lines, units and sales per order day, to narrow down a difference in the totals."""
-    days = orders.select("order_id", date_key("order_date").alias("date_key"))
-    return reconcile(attach_orders(items, days).select("*", line_amount()), fact, _sales_measures(), ["date_key"])
+    source_orders = order_sales(source["order_items"], source["orders"])
+    return reconcile(source_orders, star.order_sales, _sales_measures(), ["date_key"])
 
 
 def reconcile_order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -96,4 +96,4 @@ def sync_blind_spots(source: DataFrame, bronze: DataFrame, entity: Entity) -> Da
 
 
 def _sales_measures() -> dict[str, Column]:
-    return {"lines": F.count("*"), "units": F.sum("quantity"), "sales": F.sum("line_amount")}
+    return {"lines": F.sum("line_count"), "units": F.sum("units"), "sales": F.sum("sales_amount")}

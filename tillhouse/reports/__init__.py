@@ -1,5 +1,5 @@
 """Reports and learned models for the business.
 
-Sales are gross: the fact holds the lines of cancelled, returned and unpaid orders too. An order has one
-customer and one day, so counts of distinct orders add up across customers and days, but not across products.
+Sales are gross: the fact holds the lines of cancelled, returned and unpaid orders too. Reports that need no
+product take `order_sales`, the fact rolled up to one row per order, where orders are counted by counting rows.
 """

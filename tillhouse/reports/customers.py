@@ -1,6 +1,6 @@
 """Who buys.
 
-The fact is reduced to one row per customer and period before it meets the dimension, so the walk-in account,
+Sales are reduced to one row per customer and period before they meet the dimension, so the walk-in account,
 however many sales it holds, brings no more rows to the join than any other.
 """
 
@@ -12,11 +12,11 @@ from tillhouse.functions.dates import key_date
 from tillhouse.reports.dashboard import sales_by
 
 
-def sales_by_geography(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def sales_by_geography(order_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Quarterly sales by the customer's current place. Unknown customers and dates form null groups."""
     day = key_date("date_key")
-    quarterly = sales_by(fact, F.year(day).alias("year"), F.quarter(day).alias("quarter"), "customer_key")
-    placed = quarterly.join(dim_customer, "customer_key", "left")
+    period = [F.year(day).alias("year"), F.quarter(day).alias("quarter")]
+    placed = sales_by(order_sales, *period, "customer_key").join(dim_customer, "customer_key", "left")
     return placed.groupBy("year", "quarter", "country", "city").agg(
         money_sum("sales_amount").alias("sales_amount"),
         F.sum("order_count").alias("order_count"),
@@ -24,12 +24,13 @@ def sales_by_geography(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohorts(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def customer_cohorts(order_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per month of sign-up and calendar months since then: the cohort's size, its buyers and their sales."""
     members = dim_customer.select("customer_key", F.trunc("signup_date", "month").alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     month = F.trunc(key_date("date_key"), "month").alias("month")
-    purchases = sales_by(fact.where("date_key is not null"), month, "customer_key").join(members, "customer_key")
+    dated = order_sales.where("date_key is not null")
+    purchases = sales_by(dated, month, "customer_key").join(members, "customer_key")
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     activity = purchases.groupBy("cohort_month", "month").agg(
         F.count("*").alias("buyers"), money_sum("sales_amount").alias("sales_amount")

@@ -1,4 +1,4 @@
-"""The dashboard's headline figures and its sales trend."""
+"""The dashboard's headline figures and its sales trend, from the fact rolled up to `order_sales`."""
 
 from collections.abc import Sequence
 
@@ -11,30 +11,27 @@ from tillhouse.functions.columns import ColumnOrName
 GRAINS = ("day", "month", "quarter", "year")
 
 
-def sales_by(fact: DataFrame, *groups: ColumnOrName) -> DataFrame:
-    """The three measures of the fact per group. Spark drops those that a report does not use."""
-    return fact.groupBy(*groups).agg(
-        money_sum("line_amount").alias("sales_amount"),
-        or_zero(F.sum("quantity")).alias("units"),
-        F.count_distinct("order_id").alias("order_count"),
+def sales_by(order_sales: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    return order_sales.groupBy(*groups).agg(
+        money_sum("sales_amount").alias("sales_amount"), F.count("*").alias("order_count")
     )
 
 
-def total_sales(fact: DataFrame) -> DataFrame:
-    return sales_by(fact).select(F.col("sales_amount").alias("total_sales"))
+def total_sales(order_sales: DataFrame) -> DataFrame:
+    return sales_by(order_sales).select(F.col("sales_amount").alias("total_sales"))
 
 
-def total_orders(fact: DataFrame) -> DataFrame:
-    return sales_by(fact).select(F.col("order_count").alias("total_orders"))
+def total_orders(order_sales: DataFrame) -> DataFrame:
+    return sales_by(order_sales).select(F.col("order_count").alias("total_orders"))
 
 
-def total_customers(dim_customer: DataFrame, fact: DataFrame) -> DataFrame:
-    return dashboard_kpis(fact, dim_customer).select("total_customers", "buying_customers")
+def total_customers(order_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    return dashboard_kpis(order_sales, dim_customer).select("total_customers", "buying_customers")
 
 
-def dashboard_kpis(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Total sales, orders and customers, and the customers who bought, from one pass over the fact."""
-    accounts = sales_by(fact, "customer_key").join(dim_customer, "customer_key", "full")
+def dashboard_kpis(order_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Total sales, orders and customers, and the customers who bought, from one pass over the sales."""
+    accounts = sales_by(order_sales, "customer_key").join(dim_customer, "customer_key", "full")
     return accounts.agg(
         money_sum("sales_amount").alias("total_sales"),
         or_zero(F.sum("order_count")).alias("total_orders"),
@@ -43,29 +40,24 @@ def dashboard_kpis(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
-def sales_trend(fact: DataFrame, dim_date: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+def sales_trend(order_sales: DataFrame, dim_date: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Sales and orders for every period of the calendar at each grain, with zeros for periods without any."""
     if unknown := set(grains) - {"week", *GRAINS}:
         raise ValueError(f"unknown grains: {sorted(unknown)}")
-    days = dim_date.join(sales_by(fact, "date_key"), "date_key", "left")
-    starts = {grain: F.col("date") if grain == "day" else F.trunc("date", grain) for grain in grains}
-    periods = days.unpivot(
-        ["sales_amount", "order_count"], [start.alias(grain) for grain, start in starts.items()], "grain", "period_start"
-    )
+    days = dim_date.join(sales_by(order_sales, "date_key"), "date_key", "left")
+    starts = [(F.col("date") if grain == "day" else F.trunc("date", grain)).alias(grain) for grain in grains]
+    periods = days.unpivot(["sales_amount", "order_count"], starts, "grain", "period_start")
     return periods.groupBy("grain", "period_start").agg(
         money_sum("sales_amount").alias("sales_amount"), or_zero(F.sum("order_count")).alias("order_count")
     )
 
 
-def daily_activity(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def daily_activity(order_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Lines, orders, buyers and sales for every day of the calendar."""
-    orders = fact.groupBy("date_key", "customer_key", "order_id").agg(
-        F.count("*").alias("lines"), F.sum("line_amount").alias("amount")
-    )
-    days = orders.groupBy("date_key").agg(
-        F.sum("lines").alias("line_count"),
+    days = order_sales.groupBy("date_key").agg(
+        F.sum("line_count").alias("line_count"),
         F.count("*").alias("order_count"),
         F.count_distinct("customer_key").alias("buyers"),
-        money_sum("amount").alias("sales_amount"),
+        money_sum("sales_amount").alias("sales_amount"),
     )
     return dim_date.select("date_key").join(days, "date_key", "left").fillna(0)

@@ -1,39 +1,46 @@
 """What sells. Lines of products that the dimension does not know are left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import safe_divide
+from tillhouse.functions.arithmetic import money_sum, or_zero, safe_divide
 from tillhouse.functions.dates import key_date
 from tillhouse.functions.text import empty_to_null, slug
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import discover_values, pivot
-from tillhouse.reports.dashboard import sales_by
 from tillhouse.storage.scratch import materialize
 
-MEASURES = ["sales_amount", "units", "order_count"]
+
+def line_measures() -> list[Column]:
+    """Aggregates over fact lines. An order counts once in each group that it has a line in."""
+    return [
+        money_sum("line_amount").alias("sales_amount"),
+        or_zero(F.sum("quantity")).alias("units"),
+        F.count_distinct("order_id").alias("order_count"),
+    ]
 
 
 def monthly_category_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    lines = lookup(fact.where("date_key is not null"), dim_product.select("product_key", "category"), "product_key")
     day = key_date("date_key")
-    return sales_by(lines, F.year(day).alias("year"), F.month(day).alias("month"), "category")
+    dated = fact.where("date_key is not null").withColumns({"year": F.year(day), "month": F.month(day)})
+    return lookup(dated, dim_product, "product_key").groupBy("year", "month", "category").agg(*line_measures())
 
 
-def product_performance(fact: DataFrame, dim_product: DataFrame, by: str = "product") -> DataFrame:
-    """The measures of every product, or of every value of an attribute such as category, sold or not."""
-    if by == "product":
-        products = dim_product.join(sales_by(fact, "product_key"), "product_key", "left").fillna(0, MEASURES)
-        return products.select("category", "product_id", "product_name", *MEASURES)
-    lines = lookup(fact, dim_product.select("product_key", by), "product_key")
-    # A line of nulls for each value keeps those that never sold, and adds nothing to any measure.
-    return sales_by(lines.unionByName(dim_product.select(by), allowMissingColumns=True), by)
+def product_performance(fact: DataFrame, dim_product: DataFrame, by: str = "category") -> DataFrame:
+    """The measures at two grains from one pass: of every product, and of every value of the attribute `by`."""
+    # A line of nulls for each product keeps those that never sold, and adds nothing to any measure.
+    lines = lookup(fact, dim_product, "product_key").unionByName(dim_product, allowMissingColumns=True)
+    totals = lines.groupingSets([[by, "product_id"], [by]], by, "product_id").agg(*line_measures())
+    named = totals.join(dim_product.select("product_id", "product_name"), "product_id", "left")
+    grain = F.when(F.isnull("product_id"), by).otherwise("product").alias("grain")
+    return named.select(grain, by, "product_id", "product_name", "sales_amount", "units", "order_count")
 
 
 def top_products_by_category(fact: DataFrame, dim_product: DataFrame, top: int = 10) -> DataFrame:
     """The best sellers of each year and category, ties by lowest id, with their share of its sales."""
-    yearly = sales_by(fact.where("date_key is not null"), F.year(key_date("date_key")).alias("year"), "product_key")
+    dated = fact.where("date_key is not null").withColumn("year", F.year(key_date("date_key")))
+    yearly = dated.groupBy("year", "product_key").agg(money_sum("line_amount").alias("sales_amount"))
     products = yearly.join(dim_product, "product_key").withColumn("chart", F.struct("year", "category"))
     totals = products.groupBy("chart").agg(F.sum("sales_amount").cast("double").alias("chart_sales"))
     # With the limit on the rank, each task passes on only its own best rows of a category.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.strict_json import as_boolean, as_integer, as_number, as_string, member, parse_object
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import lookup
 from tillhouse.shop import PRODUCTS
 from tillhouse.sources.quarantine import REJECT_REASON, load_or_quarantine
 from tillhouse.sources.sync import with_actions
@@ -59,7 +58,7 @@ def refresh_products(products: KeyedTable, accepted: DataFrame) -> DataFrame:
     compared = candidates.join(stored_times, key, "left")
     winners = materialize(compared.where("stored_at is null or updated_at >= stored_at"))
     rows = winners.select(*PRODUCTS.columns)
-    products.merge(rows, lambda stored: lookup(stored, rows.select(key), key, "left_anti").unionByName(rows))
+    products.apply(rows, replacing=rows)
     return with_actions(products.read(), rows, winners.where("stored_at is not null"), key)
 
 

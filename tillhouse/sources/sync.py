@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import having_key_in, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.bronze import land_bronze, version_columns
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
@@ -66,7 +66,7 @@ def sync_by_timestamp(
     known_keys = extracted.select(bronze.key).limit(0)
     if before.rows:
         nearby = bronze.read_around(extracted).select(bronze.key)
-        known_keys = materialize(having_key_in(nearby, extracted, bronze.key).distinct())
+        known_keys = materialize(lookup(nearby, extracted, bronze.key, "left_semi").distinct())
     _upsert(bronze, extracted, cursor)
     return Sync(before, extracted, known_keys)
 

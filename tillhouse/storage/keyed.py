@@ -83,6 +83,14 @@ class KeyedTable:
 
         self.merge(batch, newest)
 
+    def apply(self, rows: DataFrame, replacing: DataFrame) -> None:
+        """Remove the stored rows whose key is in `replacing`, and add `rows`, whose keys are among these."""
+        keys = replacing.select(self.key)
+        self.merge(
+            rows.limit(0).unionByName(keys, allowMissingColumns=True),
+            lambda stored: rows.unionByName(stored.join(keys, self.key, "left_anti")),
+        )
+
     def _is_partitioned(self) -> bool:
         return any(entry.name.startswith(f"{KEY_RANGE}=") for entry in self.path.children())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import MONEY_TOTAL, money_sum
 from tillhouse.models.gold import attach_orders, line_amount
-from tillhouse.operators.joins import having_key_in, lookup
+from tillhouse.operators.keysets import KeySet
 from tillhouse.operators.literals import literal_table
 from tillhouse.operators.unions import union_all
 from tillhouse.session import concurrently
@@ -18,7 +18,6 @@ from tillhouse.shop import ORDER_ITEMS, ORDERS
 from tillhouse.sources.bronze import current_rows, version_columns
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.paths import StoragePath
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.runner import for_each_batch
 
@@ -70,17 +69,17 @@ class DailySales:
         concurrently(orders.sparkSession, lambda upsert: KeyedTable.upsert(*upsert), upserts)
 
     def _corrected_figures(self, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-        earlier_versions = having_key_in(self._lines.read_around(new_lines), new_lines, ORDER_ITEMS.key)
-        touched = union_all(rows.select("order_id") for rows in (new_orders, new_lines, earlier_versions)).distinct()
-        touched = materialize(touched)
+        line_ids = KeySet(ORDER_ITEMS.key, new_lines)
+        earlier_versions = line_ids.filter(self._lines.read_around(line_ids.keys))
+        touched = KeySet(ORDERS.key, new_orders, new_lines, earlier_versions)
 
-        orders_before = lookup(self._orders.read_around(touched), touched, "order_id", "left_semi")
-        lines_before = lookup(self._lines.read(), touched, "order_id", "left_semi")
+        orders_before = touched.filter(self._orders.read_around(touched.keys))
+        lines_before = touched.filter(self._lines.read())
         orders_after = current_rows(orders_before.unionByName(new_orders), ORDERS)
         lines_after = current_rows(union_all([lines_before, earlier_versions, new_lines]), ORDER_ITEMS)
 
         # This row has no day and is never shown. It carries the batch id even if no day has any sales.
-        placeholder = literal_table(touched.sparkSession, [(None, 0, 0, 0)], _FIGURES)
+        placeholder = literal_table(new_lines.sparkSession, [(None, 0, 0, 0)], _FIGURES)
         entries = [
             self.read(),
             _contribution(orders_before, lines_before, sign=-1),
