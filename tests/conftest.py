@@ -3,10 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_shop import write_shop
 from tillhouse.session import build_session
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.paths import StoragePath
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -38,6 +40,27 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory, small_data) -> str:
+    return write_shop(tmp_path_factory.mktemp("odd"), Path(small_data), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory, small_data) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty"), Path(small_data), seed=None)
+
+
+@pytest.fixture(params=["medium", "odd", "empty"])
+def any_data(request) -> str:
+    """In turn an ordinary shop, one full of awkward rows, and one without rows."""
+    return request.getfixturevalue(f"{request.param}_data")
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> StoragePath:
     return StoragePath(spark, tmp_path)

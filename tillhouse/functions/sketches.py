@@ -9,6 +9,11 @@ from tillhouse.functions.columns import ColumnOrName
 LOG2_REGISTERS = 14
 
 
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate the non-null values of any type, empty strings included, into a HyperLogLog sketch."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), LOG2_REGISTERS)
+def fingerprint(value: ColumnOrName) -> Column:
+    """A value of any type, null and the empty string included, as a number that a sketch can count."""
+    return F.xxhash64(value)
+
+
+def distinct_sketch(fingerprints: ColumnOrName) -> Column:
+    """Aggregate the non-null fingerprints into a HyperLogLog sketch."""
+    return F.hll_sketch_agg(fingerprints, LOG2_REGISTERS)

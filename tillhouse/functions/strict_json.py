@@ -14,12 +14,17 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """A struct of the declared `fields`, or null unless the text is exactly one complete JSON object."""
-    # The parser reaches the closing checksum only if the document ends where the text does.
+    # The text is parsed as the first element of an array whose second is the text's checksum. The array comes
+    # out as just these two only if the document ends where the text does.
     checksum = F.hash(text)
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"body struct<{fields}>, checksum int", _STANDARD_JSON)
+    envelope = F.concat(F.lit("["), text, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]"))
+    parsed = F.from_json(envelope, f"array<struct<{fields}, _checksum int>>", _STANDARD_JSON)
+
+    def body(both: Column) -> Column:
+        return F.when((F.array_size(both) == 2) & (F.get(both, 1)["_checksum"] == checksum), F.get(both, 0))
+
     # Binding the result to a lambda variable keeps the text from being parsed once per use.
-    return F.transform(F.array(parsed), lambda it: F.when(it["checksum"] == checksum, it["body"]))[0]
+    return F.transform(F.array(parsed), body)[0]
 
 
 def member(value: ColumnOrName, name: str) -> Column:

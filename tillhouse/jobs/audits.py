@@ -5,7 +5,7 @@ Gold is the layer stored at `root`, or without a root what the landed tables wou
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.inputs import star_schema
+from tillhouse.jobs.inputs import Inputs
 from tillhouse.operators.unions import union_relations
 from tillhouse.quality import duplicates, reconcile
 from tillhouse.quality.profile import audit_syncs, profile_columns
@@ -18,13 +18,13 @@ from tillhouse.sources.folder import BRONZE_PREFIX, read_bronze, read_source, re
 def reconcile_source_target(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Whether gold has the source's customers, products, lines, orders, units and sales."""
     source = read_source(spark, data_dir, [CUSTOMERS, PRODUCTS, ORDER_ITEMS])
-    return reconcile.reconcile_source_target(source, star_schema(spark, data_dir, root))
+    return reconcile.reconcile_source_target(source, Inputs(spark, data_dir, root).star())
 
 
 def reconcile_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Source against gold for each order day, to find the days on which lines, units or sales differ."""
     source = read_source(spark, data_dir, [ORDERS, ORDER_ITEMS])
-    return reconcile.reconcile_daily_sales(source, star_schema(spark, data_dir, root))
+    return reconcile.reconcile_daily_sales(source, Inputs(spark, data_dir, root).star())
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

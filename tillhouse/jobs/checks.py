@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_midnight
 from tillhouse.functions.text import trim_upper
-from tillhouse.jobs.inputs import cleaned
+from tillhouse.jobs.inputs import Inputs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.unions import union_relations
 from tillhouse.quality import comparisons, groups, keys, rows, sequences, suite, values, volume
@@ -144,7 +144,7 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose open period, from order date to last change, is empty or runs into the customer's next."""
-    orders = cleaned(spark, data_dir, ORDERS)
+    orders = Inputs(spark, data_dir).silver(ORDERS)
     opened = utc_midnight("order_date")
     return sequences.check_exclusive_ranges(orders, opened, "updated_at", ["customer_id"], identify_by=["order_id"])
 

@@ -65,8 +65,8 @@ def bronze_lake_export(spark: SparkSession, data_dir: str, root: str | None = No
     """Export bronze order lines to monthly folders, refresh the still open latest month, and total each month."""
     lines = read_table(spark, data_dir, "raw_order_items")
     folders = lake.monthly_lake(Lakehouse(spark, root).root / "lake" / ORDER_ITEMS.name)
-    if latest := lake.export_all(lines, folders).agg(F.max(lake.LANDING_MONTH)).first()[0]:
-        lake.export_months(lines, folders, [latest])
+    months = lake.export_all(lines, folders)
+    lake.export_months(lines, folders, months[-1:])
     return folders.read().groupBy(F.col(lake.LANDING_MONTH).cast("date")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("_raw_id").alias("raw_ids"),

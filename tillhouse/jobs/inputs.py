@@ -1,29 +1,43 @@
-"""Inputs that several jobs derive from the data folder or read from a lakehouse."""
+"""Where the jobs find each layer: in the lakehouse at `root` if it is stored there, else from the layer below."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.models.silver import stage
+from tillhouse.models.silver import model_name, stage
 from tillhouse.models.star import DerivedStar, Star, StoredStar
 from tillhouse.plans.layers import store_layer
 from tillhouse.shop import ENTITIES, Entity
 from tillhouse.sources.folder import BRONZE_PREFIX, read_bronze, read_table
-from tillhouse.storage.lakehouse import BRONZE, Lakehouse
-
-
-def cleaned(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """An entity's silver model. It is not stored, so a job reads only the bronze columns that it needs."""
-    return stage(read_table(spark, data_dir, BRONZE_PREFIX + entity.name), entity)
-
-
-def derived_star(spark: SparkSession, data_dir: str) -> DerivedStar:
-    return DerivedStar(lambda entity: cleaned(spark, data_dir, entity))
-
-
-def star_schema(spark: SparkSession, data_dir: str, root: str | None) -> Star:
-    """The gold layer stored at `root`. Without a root, the same tables as one query from bronze."""
-    return StoredStar(Lakehouse(spark, root)) if root else derived_star(spark, data_dir)
+from tillhouse.storage.lakehouse import BRONZE, SILVER, Lakehouse
+
+
+class Inputs:
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._lakehouse = Lakehouse(spark, root) if root else None
+
+    def bronze(self, entity: Entity) -> DataFrame:
+        """The lakehouse's bronze table, or else the one in the data folder."""
+        if self._is_stored(BRONZE, entity.name):
+            return self._lakehouse.scan_table(BRONZE, entity.name)
+        return read_table(self._spark, self._data_dir, BRONZE_PREFIX + entity.name)
+
+    def silver(self, entity: Entity) -> DataFrame:
+        """The stored silver model, or else a query for it, which reads only the bronze columns that a job uses."""
+        if self._is_stored(SILVER, model_name(entity.name)):
+            return self._lakehouse.scan_table(SILVER, model_name(entity.name))
+        return stage(self.bronze(entity), entity)
+
+    def star(self) -> Star:
+        """The star schema for reports: the lakehouse's gold layer, or without a lakehouse a query from bronze."""
+        # Reports join on keys but never show them, so in a query the source ids can stand in for their hashes.
+        return StoredStar(self._lakehouse) if self._lakehouse else DerivedStar(self.silver, key=F.col)
+
+    def _is_stored(self, layer: str, name: str) -> bool:
+        return self._lakehouse is not None and self._lakehouse.table(layer, name).exists()
 
 
 def lakehouse_with_bronze(

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.inputs import cleaned, derived_star, lakehouse_with_bronze
+from tillhouse.jobs.inputs import Inputs, lakehouse_with_bronze
 from tillhouse.models import silver
+from tillhouse.models.star import DerivedStar
 from tillhouse.plans.layers import gold_models, report_tests, silver_models, store_layer
 from tillhouse.plans.medallion import MedallionRun
 from tillhouse.quality.layer_tests import gold_checks, silver_checks
 from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
-from tillhouse.sources.folder import read_bronze, read_source
+from tillhouse.sources.folder import read_source
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
 
 
@@ -26,13 +27,13 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str, root: str | No
 
 def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the five cleaned silver tables and report their 23 data tests."""
-    stored = store_layer(Lakehouse(spark, root), SILVER, silver_models(read_bronze(spark, data_dir)))
+    stored = store_layer(Lakehouse(spark, root), SILVER, silver_models(Inputs(spark, data_dir, root).bronze))
     return report_tests(stored, silver_checks(stored))
 
 
 def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the star schema, whatever silver's tests would say, and report its 21 data tests."""
-    stored = store_layer(Lakehouse(spark, root), GOLD, gold_models(silver_models(read_bronze(spark, data_dir))))
+    stored = store_layer(Lakehouse(spark, root), GOLD, gold_models(Inputs(spark, data_dir, root).silver))
     return report_tests(stored, gold_checks(stored))
 
 
@@ -82,9 +83,10 @@ def fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def _store_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:
-    model = cleaned(spark, data_dir, entity)
+    model = silver.stage(Inputs(spark, data_dir, root).bronze(entity), entity)
     return Lakehouse(spark, root).materialize_table(model, SILVER, silver.model_name(entity.name))
 
 
 def _store_gold(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:
-    return Lakehouse(spark, root).materialize_table(getattr(derived_star(spark, data_dir), name), GOLD, name)
+    model = getattr(DerivedStar(Inputs(spark, data_dir, root).silver), name)
+    return Lakehouse(spark, root).materialize_table(model, GOLD, name)

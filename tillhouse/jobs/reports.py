@@ -6,56 +6,56 @@ result as one query, and store nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.inputs import star_schema
+from tillhouse.jobs.inputs import Inputs
 from tillhouse.reports import categories, customers, dashboard, estimates, forecast, products, segments
 from tillhouse.sources.folder import read_table, read_tables
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The dashboard's headline figures: gross sales, orders, registered customers and buying customers."""
-    star = star_schema(spark, data_dir, root)
+    star = Inputs(spark, data_dir, root).star()
     return dashboard.dashboard_kpis(star.order_sales, star.dim_customer)
 
 
 def sales_trend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales and orders by day, month, quarter and year, with zeros for periods without any."""
-    star = star_schema(spark, data_dir, root)
+    star = Inputs(spark, data_dir, root).star()
     return dashboard.sales_trend(star.order_sales, star.dim_date)
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales, units and orders by month and product category."""
-    star = star_schema(spark, data_dir, root)
+    star = Inputs(spark, data_dir, root).star()
     return products.monthly_category_sales(star.sales_lines, star.dim_product)
 
 
 def product_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales, units and orders of every product and every category, including those that never sold."""
-    star = star_schema(spark, data_dir, root)
+    star = Inputs(spark, data_dir, root).star()
     return products.product_performance(star.sales_lines, star.dim_product)
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ten best sellers of each category and year, with their share of its sales."""
-    star = star_schema(spark, data_dir, root)
+    star = Inputs(spark, data_dir, root).star()
     return products.top_products_by_category(star.sales_lines, star.dim_product)
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarterly sales, orders and buyers by the customer's country and city."""
-    star = star_schema(spark, data_dir, root)
+    star = Inputs(spark, data_dir, root).star()
     return customers.sales_by_geography(star.order_sales, star.dim_customer)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How many of each month's sign-ups buy in each later month, and for how much."""
-    star = star_schema(spark, data_dir, root)
+    star = Inputs(spark, data_dir, root).star()
     return customers.customer_cohorts(star.order_sales, star.dim_customer)
 
 
 def approx_dashboard_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Estimates of the distinct orders, buyers and products by month, by year and overall."""
-    return estimates.approx_dashboard_counts(star_schema(spark, data_dir, root).sales_lines)
+    return estimates.approx_dashboard_counts(Inputs(spark, data_dir, root).star().sales_lines)
 
 
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

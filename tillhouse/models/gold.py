@@ -4,6 +4,8 @@ Dimensions keep no history. Their keys are hashes of the source ids, so the fact
 itself and is built without joining any dimension.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,17 @@ from tillhouse.operators.series import spanned_days
 
 MODEL_NAMES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 
+# How a source id, given by its column's name, becomes a key of the star schema.
+KeyOf = Callable[[str], Column]
+
 
 def line_amount() -> Column:
     return (F.col("quantity") * F.col("unit_price")).alias("line_amount")
 
 
-def dim_customer(customers: DataFrame, *also_keep: str) -> DataFrame:
+def dim_customer(customers: DataFrame, *also_keep: str, key: KeyOf = surrogate_key) -> DataFrame:
     return customers.select(
-        surrogate_key("customer_id").alias("customer_key"),
+        key("customer_id").alias("customer_key"),
         "customer_id",
         F.concat_ws(" ", "first_name", "last_name").alias("full_name"),
         "email",
@@ -32,9 +37,9 @@ def dim_customer(customers: DataFrame, *also_keep: str) -> DataFrame:
     )
 
 
-def dim_product(products: DataFrame) -> DataFrame:
-    key = surrogate_key("product_id").alias("product_key")
-    return products.select(key, "product_id", "product_name", "category", "brand", "price")
+def dim_product(products: DataFrame, key: KeyOf = surrogate_key) -> DataFrame:
+    product_key = key("product_id").alias("product_key")
+    return products.select(product_key, "product_id", "product_name", "category", "brand", "price")
 
 
 def dim_date(orders: DataFrame) -> DataFrame:
@@ -58,14 +63,14 @@ def attach_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.join(payments_per_order(payments), "order_id", "left")
 
 
-def sales_lines(items: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
+def sales_lines(items: DataFrame, orders: DataFrame, *order_columns: str, key: KeyOf = surrogate_key) -> DataFrame:
     """The sales fact without its payment columns, which is all that most reports need."""
-    return attach_orders(items, _with_dimension_keys(orders, *order_columns)).select(
-        surrogate_key("order_item_id").alias("sales_key"),
+    return attach_orders(items, _with_dimension_keys(orders, key, *order_columns)).select(
+        key("order_item_id").alias("sales_key"),
         "order_id",
         "order_item_id",
         "customer_key",
-        surrogate_key("product_id").alias("product_key"),
+        key("product_id").alias("product_key"),
         "date_key",
         "quantity",
         "unit_price",
@@ -74,12 +79,12 @@ def sales_lines(items: DataFrame, orders: DataFrame, *order_columns: str) -> Dat
     )
 
 
-def fact_sales(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def fact_sales(items: DataFrame, orders: DataFrame, payments: DataFrame, key: KeyOf = surrogate_key) -> DataFrame:
     """One row per order line whose order is known, whatever its status: sales are gross.
 
     Payments are attached to the orders first, so the lines, the largest input, pass through a single join.
     """
-    return sales_lines(items, attach_payments(orders, payments), "payment_method", "payment_status")
+    return sales_lines(items, attach_payments(orders, payments), "payment_method", "payment_status", key=key)
 
 
 def roll_up_lines(lines: DataFrame, *order_columns: str) -> DataFrame:
@@ -91,11 +96,11 @@ def roll_up_lines(lines: DataFrame, *order_columns: str) -> DataFrame:
     )
 
 
-def order_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+def order_sales(items: DataFrame, orders: DataFrame, key: KeyOf = surrogate_key) -> DataFrame:
     """The fact rolled up to orders. Lines are summed before the join, so even a huge order brings one row."""
-    return _with_dimension_keys(orders).join(roll_up_lines(items.select("*", line_amount())), "order_id")
+    return _with_dimension_keys(orders, key).join(roll_up_lines(items.select("*", line_amount())), "order_id")
 
 
-def _with_dimension_keys(orders: DataFrame, *also_keep: str) -> DataFrame:
-    keys = [surrogate_key("customer_id").alias("customer_key"), date_key("order_date").alias("date_key")]
+def _with_dimension_keys(orders: DataFrame, key: KeyOf, *also_keep: str) -> DataFrame:
+    keys = [key("customer_id").alias("customer_key"), date_key("order_date").alias("date_key")]
     return orders.select("order_id", *keys, *also_keep)

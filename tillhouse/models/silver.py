@@ -33,8 +33,8 @@ def model_name(entity_name: str) -> str:
 
 
 def stage(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The silver model of any entity. Only surviving rows are cast, so a superseded bad value does no harm."""
-    typed = conform_types(current_rows(bronze, entity), entity.columns)
+    """The silver model of any entity. A value too large for its type fails the run, unless it is superseded."""
+    typed = conform_types(_current_rows_in_cents(bronze, entity), entity.columns)
     return standardize_text(typed, TEXT_RULES[entity.name])
 
 
@@ -56,3 +56,17 @@ def stg_order_items(bronze: DataFrame) -> DataFrame:
 
 def stg_payments(bronze: DataFrame) -> DataFrame:
     return stage(bronze, PAYMENTS)
+
+
+def _current_rows_in_cents(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """Wide decimals are slow to sort and shuffle, so money is narrowed first.
+
+    An amount that does not fit travels as text instead, and is cast only if its row survives.
+    """
+    narrowed, restored = {}, {}
+    for name, data_type in entity.columns.items():
+        if data_type.startswith("decimal"):
+            cents, unfit = F.col(name).try_cast(data_type), f"_unfit_{name}"
+            narrowed |= {name: cents, unfit: F.when(cents.isNull(), F.col(name).cast("string"))}
+            restored[name] = F.coalesce(name, F.col(unfit).cast(data_type))
+    return current_rows(bronze.withColumns(narrowed), entity).withColumns(restored)

@@ -9,22 +9,26 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.keys import surrogate_key
 from tillhouse.models import gold
 from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillhouse.storage.lakehouse import GOLD, Lakehouse
 
 
 class DerivedStar:
-    def __init__(self, silver: Callable[[Entity], DataFrame]):
+    """The star schema as queries over the silver model of each entity."""
+
+    def __init__(self, silver: Callable[[Entity], DataFrame], key: gold.KeyOf = surrogate_key):
         self._silver = cache(silver)
+        self._key = key
 
     @property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self._silver(CUSTOMERS))
+        return gold.dim_customer(self._silver(CUSTOMERS), key=self._key)
 
     @property
     def dim_product(self) -> DataFrame:
-        return gold.dim_product(self._silver(PRODUCTS))
+        return gold.dim_product(self._silver(PRODUCTS), key=self._key)
 
     @property
     def dim_date(self) -> DataFrame:
@@ -32,18 +36,20 @@ class DerivedStar:
 
     @property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self._silver(ORDER_ITEMS), self._silver(ORDERS), self._silver(PAYMENTS))
+        return gold.fact_sales(self._silver(ORDER_ITEMS), self._silver(ORDERS), self._silver(PAYMENTS), key=self._key)
 
     @property
     def sales_lines(self) -> DataFrame:
-        return gold.sales_lines(self._silver(ORDER_ITEMS), self._silver(ORDERS))
+        return gold.sales_lines(self._silver(ORDER_ITEMS), self._silver(ORDERS), key=self._key)
 
     @property
     def order_sales(self) -> DataFrame:
-        return gold.order_sales(self._silver(ORDER_ITEMS), self._silver(ORDERS))
+        return gold.order_sales(self._silver(ORDER_ITEMS), self._silver(ORDERS), key=self._key)
 
 
 class StoredStar:
+    """The star schema in the gold layer of a lakehouse."""
+
     def __init__(self, lakehouse: Lakehouse):
         self._gold = cache(partial(lakehouse.scan_table, GOLD))
 

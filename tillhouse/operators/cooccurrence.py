@@ -1,6 +1,7 @@
 """Exact counts of the item pairs that share several baskets, without listing all pairs of a large basket.
 
-Three things keep the work down, and none of them loses a pair:
+Small baskets, of at most one tile, list their pairs directly. For the large ones, three things keep the work
+down, and none of them loses a pair:
 
 * An item in fewer than `min_shared` baskets is in no frequent pair and is set aside first.
 * Prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006):
@@ -10,11 +11,11 @@ Three things keep the work down, and none of them loses a pair:
 * What is left of a basket is cut into tiles of bounded size, and pairs of tiles are spread over the cluster.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import concurrently, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 TILE_SIZE = 64
@@ -23,25 +24,32 @@ TILE_SIZE = 64
 def frequent_pairs(members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs `a` < `b` of items with at least `min_shared` baskets in common.
 
-    `members` holds distinct non-null rows (basket, item) and is read several times. The result has the
-    number of `shared` baskets and each item's own number, `baskets_a` and `baskets_b`.
+    `members` holds non-null rows (basket, item), which may repeat, and is read several times. The result has
+    the number of `shared` baskets, each item's own number, `baskets_a` and `baskets_b`, and `all_baskets`.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    support = members.groupBy("item").count().where(F.col("count") >= min_shared)
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(lookup(lookup(members, support, "item", "left_semi"), sizes, "basket"))
+    small, large = _split_by_size(members, tile_size)
+    occurrences = small.select(F.explode("items").alias("item")).unionByName(large.select("item"))
+    support = materialize(occurrences.groupBy("item").count().where(F.col("count") >= min_shared))
 
-    large = sized.where(F.col("size") > tile_size)
-    shared = _pairs_inside(sized.where(F.col("size") <= tile_size).groupBy("basket").agg(_items()))
-    if not large.isEmpty():
-        withheld = materialize(_largest_baskets(large, min_shared - 1))
-        listed = lookup(large, withheld, "item", "left").where("array_contains(baskets, basket) is not true")
-        found = materialize(_total(shared.unionByName(_tiled_pairs(listed, tile_size))))
-        shared = found.unionByName(_probe_withheld(found, withheld, large))
+    frequent = lookup(large, support, "item", "left_semi")
+    withheld = materialize(_largest_baskets(frequent, min_shared - 1))
+    listed = lookup(frequent, withheld, "item", "left").where("array_contains(baskets, basket) is not true")
+    found = _pairs_inside(small).unionByName(_tiled_pairs(listed, tile_size))
+    counted = _add_withheld(found.groupBy("a", "b").agg(F.count("*").alias("shared")), withheld, large, min_shared)
 
-    pairs = _total(shared).where(F.col("shared") >= min_shared)
-    return lookup(lookup(pairs, support.toDF("a", "baskets_a"), "a"), support.toDF("b", "baskets_b"), "b")
+    pairs = counted.where(F.col("shared") >= min_shared)
+    supported = lookup(lookup(pairs, support.toDF("a", "baskets_a"), "a"), support.toDF("b", "baskets_b"), "b")
+    return supported.withColumn("all_baskets", F.lit(small.count() + large.select("basket").distinct().count()))
+
+
+def _split_by_size(members: DataFrame, tile_size: int) -> list[DataFrame]:
+    """Small baskets as arrays of distinct `items`, and large ones as distinct rows (basket, item, size)."""
+    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_size))
+    small = lookup(members, sizes, "basket", "left_anti").groupBy("basket").agg(F.collect_set("item").alias("items"))
+    large = lookup(members, sizes, "basket").distinct()
+    return concurrently(members.sparkSession, materialize, [small.drop("basket"), large])
 
 
 def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
@@ -52,41 +60,41 @@ def _largest_baskets(large: DataFrame, count: int) -> DataFrame:
 
 
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs inside each tile of a basket, and those across every two of its tiles."""
     tile_counts = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     placed = lookup(members, tile_counts, "basket").withColumn("tile", F.pmod(F.xxhash64("item"), "tiles") + 1)
     # Little data makes much work here, so the number of tasks must not follow from its size.
     tasks = shuffle_partitions(members.sparkSession)
-    tiles = placed.repartition(tasks, "basket", "tile").groupBy("basket", "tile", "tiles").agg(_items())
+    spread = placed.repartition(tasks, "basket", "tile")
+    tiles = spread.groupBy("basket", "tile", "tiles").agg(F.collect_list("item").alias("items"))
+
     partnered = tiles.withColumn("partner", F.explode(F.sequence(F.lit(1), "tiles"))).where("partner != tile")
     meeting = F.struct("basket", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("meeting")
     invited = partnered.select(meeting, "items").repartition(tasks, "meeting")
-    at_most_two = invited.groupBy("meeting").agg(F.collect_list("items").alias("both"))
+    two_tiles = invited.groupBy("meeting").agg(F.collect_list("items").alias("both"))
     across = (
-        at_most_two.select(F.explode(F.get("both", 0)).alias("x"), F.get("both", 1).alias("others"))
+        two_tiles.select(F.explode(F.get("both", 0)).alias("x"), F.get("both", 1).alias("others"))
         .select("x", F.explode("others").alias("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.lit(1).alias("shared"))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )
     return _pairs_inside(tiles).unionByName(across)
 
 
 def _pairs_inside(tiles: DataFrame) -> DataFrame:
     firsts = tiles.select(F.explode("items").alias("a"), "items")
-    return firsts.select("a", F.explode("items").alias("b"), F.lit(1).alias("shared")).where("a < b")
-
-
-def _probe_withheld(found: DataFrame, withheld: DataFrame, large: DataFrame) -> DataFrame:
-    """One row for each basket that holds both items of a found pair but was withheld by one of them."""
-    both = lookup(lookup(found, withheld.toDF("a", "of_a"), "a"), withheld.toDF("b", "of_b"), "b")
-    probes = both.select("a", "b", "of_a", F.explode(F.array_union("of_a", "of_b")).alias("basket"))
-    other_item = F.when(F.array_contains("of_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
-    wanted = probes.select("a", "b", F.struct("basket", other_item.alias("item")).alias("member"))
-    hits = lookup(wanted, large.select(F.struct("basket", "item").alias("member")), "member", "left_semi")
-    return hits.select("a", "b", F.lit(1).alias("shared"))
+    return firsts.select("a", F.explode("items").alias("b")).where("a < b")
 
 
-def _items() -> Column:
-    return F.collect_list("item").alias("items")
+def _add_withheld(found: DataFrame, withheld: DataFrame, large: DataFrame, min_shared: int) -> DataFrame:
+    """Add to each pair's count the baskets that hold both items but were withheld by one of them."""
+    with_a = lookup(found, withheld.toDF("a", "of_a"), "a", "left")
+    with_both = lookup(with_a, withheld.toDF("b", "of_b"), "b", "left")
+    # This is null if either item is in no large basket, and then there is nothing to probe.
+    unlisted = F.array_union("of_a", "of_b")
+    within_reach = with_both.where(F.col("shared") + F.zeroifnull(F.array_size(unlisted)) >= min_shared)
 
-
-def _total(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    other_item = F.when(F.array_contains("of_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
+    probes = within_reach.withColumn("basket", F.explode_outer(unlisted))
+    wanted = probes.select("a", "b", "shared", "basket", other_item.alias("item"))
+    probed = lookup(wanted, large.select("basket", "item", F.lit(True).alias("hit")), ["basket", "item"], "left")
+    return probed.groupBy("a", "b").agg((F.max("shared") + F.count("hit")).alias("shared"))

@@ -1,22 +1,24 @@
 """Many-to-one joins that stay parallel when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `many` to `one`, which has at most one row per key. `how` is inner, left, left_semi or left_anti.
+def lookup(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `many` to `one`, which has one row per key or a few. `how` is inner, left, left_semi or left_anti.
 
     Spark broadcasts `one` if its size allows, and otherwise splits the partition of a hot key over many
     tasks. It skips that split when either side arrives already partitioned by the key, as after a
     deduplication, or when a later step would reuse the join's partitioning. Joining on an opaque copy of
     the key rules out both cases.
     """
-    parents = one.withColumnRenamed(key, "_parent_key")
-    matched = _opaque(F.col(key)) == _opaque(F.col("_parent_key"))
-    return many.join(parents, matched, how).drop("_parent_key")
+    parent_keys = {key: f"_parent_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matched = [_opaque(key) == _opaque(parent_key) for key, parent_key in parent_keys.items()]
+    return many.join(one.withColumnsRenamed(parent_keys), matched, how).drop(*parent_keys.values())
 
 
-def _opaque(key: Column) -> Column:
+def _opaque(key: str) -> Column:
     """An expression that always equals the key, but that Spark does not recognise as the key."""
     return F.greatest(key, key)

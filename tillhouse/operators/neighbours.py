@@ -23,39 +23,44 @@ def consecutive_pairs(
     """The sort columns of each row, and in the struct `next` those of the following row of its group.
 
     Rows ascend with nulls first, and `next` is null for the last row of a group. `where` selects the pairs
-    to return. `df` is read twice and must give the same rows both times.
+    to return. `df` may be read twice and must give the same rows both times.
     """
     columns = [*partition_by, *order_by]
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
-    rows = df.select(F.struct(*columns).alias("row"))
-    cuts = rows.orderBy(F.rand(0)).limit(slices - 1).agg(F.sort_array(F.collect_list("row")))
-
     # No cut can part equal rows, so they travel as one row with a count.
     distinct = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    sliced = _with_slice(distinct.withColumn("_cuts", cuts.scalar()), F.struct(*columns), slices)
-    next_cut = F.get("_cuts", "_slice")
+    cuts = _sampled_cuts(distinct, columns, slices - 1)
+    sliced = _with_slice(distinct, F.struct(*columns), cuts, slices)
+
+    next_cut = F.get(cuts, "_slice")
     in_group = next_cut.isNotNull()
     for name in partition_by:
         in_group &= next_cut[name].eqNullSafe(F.col(name))
-    border = F.when(in_group, F.struct(*[next_cut[name].alias(name) for name in order_by]))
-    sliced = sliced.withColumn("_border", border).drop("_cuts")
-
+    across_border = F.when(in_group, F.struct(*[next_cut[name].alias(name) for name in order_by]))
     itself = F.struct(*order_by)
-    within_slice = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
-    followed = sliced.withColumn("_following", F.coalesce(F.lead(itself).over(within_slice), "_border"))
+    within_slice = F.lead(itself).over(Window.partitionBy(*partition_by, "_slice").orderBy(*order_by))
+
     successors = F.array(
-        F.struct(F.col("_following").alias("next"), F.lit(1).cast("bigint").alias("_pairs")),
+        F.struct(F.coalesce("_within", across_border).alias("next"), F.lit(1).cast("bigint").alias("_pairs")),
         F.struct(itself.alias("next"), (F.col("_copies") - 1).alias("_pairs")),
     )
-    pairs = followed.select(*columns, F.inline(successors))
+    pairs = sliced.withColumn("_within", within_slice).select(*columns, successors.alias("_successors"))
+    pairs = pairs.select(*columns, F.inline("_successors"))
     wanted = pairs if where is None else pairs.where(where)
     return expand_in_chunks(wanted, "_pairs").select(*columns, "next")
 
 
-def _with_slice(df: DataFrame, row: Column, slices: int) -> DataFrame:
-    """Count the `_cuts` at or before the row into `_slice`, by a binary search unrolled into projections."""
+def _sampled_cuts(distinct: DataFrame, columns: Sequence[str], count: int) -> Column:
+    """A sorted array of at most `count` rows. They are drawn by hash, so every evaluation gives the same ones."""
+    sample = distinct.orderBy(F.xxhash64(*distinct.columns), *columns).limit(count)
+    return sample.agg(F.sort_array(F.collect_list(F.struct(*columns)))).scalar()
+
+
+def _with_slice(df: DataFrame, row: Column, cuts: Column, slices: int) -> DataFrame:
+    """Count the cuts at or before the row into `_slice`, by a binary search unrolled into projections."""
+    found = F.col("_slice")
     df = df.withColumn("_slice", F.lit(0))
     for bit in reversed(range((slices - 1).bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        df = df.withColumn("_slice", F.when(F.get("_cuts", further - 1) <= row, further).otherwise(F.col("_slice")))
+        further = found + (1 << bit)
+        df = df.withColumn("_slice", F.when(F.get(cuts, further - 1) <= row, further).otherwise(found))
     return df

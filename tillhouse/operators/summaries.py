@@ -1,6 +1,6 @@
 """Frequency tables and summaries of single columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from tillhouse.functions.arithmetic import exact_bucket
-from tillhouse.functions.columns import ColumnOrName, to_column, to_expression
+from tillhouse.functions.columns import ColumnOrName, exact_column, to_column, to_expression
 from tillhouse.functions.geo import haversine_distance
 from tillhouse.functions.urls import url_host, url_parameter, url_path
+from tillhouse.operators.unions import union_all
 
 Bound = Column | Decimal | float
 
@@ -20,6 +21,17 @@ def count_by(df: DataFrame, *groups: ColumnOrName) -> DataFrame:
     return df.groupBy(*groups).agg(F.count("*").alias("n_records"))
 
 
+def counts_side_by_side(tables: Mapping[str, DataFrame], group_by: Sequence[str]) -> DataFrame:
+    """Each group's number of rows in every table, in a column of the table's name.
+
+    The tables are stacked and grouped once, so nulls match and no join is needed.
+    """
+    groups = [exact_column(name) for name in group_by]
+    stacked = union_all(df.select(*groups, F.lit(number).alias("_table")) for number, df in enumerate(tables.values()))
+    counts = [F.count_if(F.col("_table") == number).alias(name) for number, name in enumerate(tables)]
+    return stacked.groupBy(*groups).agg(*counts)
+
+
 def column_values(
     df: DataFrame,
     column: ColumnOrName,

@@ -1,6 +1,6 @@
 """Filling the layers of a lakehouse. The tables of a layer are written side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -30,15 +30,14 @@ _SYNC_REPORT = (
 )
 
 
-def silver_models(bronze: Tables) -> dict[str, DataFrame]:
-    """The silver model of each given bronze table, by model name. Nothing is computed yet."""
-    given = [entity for entity in ENTITIES if entity.name in bronze]
-    return {silver.model_name(entity.name): silver.stage(bronze[entity.name], entity) for entity in given}
+def silver_models(bronze: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
+    """The five silver models by name, over each entity's bronze table. Nothing is computed yet."""
+    return {silver.model_name(entity.name): silver.stage(bronze(entity), entity) for entity in ENTITIES}
 
 
-def gold_models(staged: Tables) -> dict[str, DataFrame]:
-    """The star schema over the five silver models. Nothing is computed yet."""
-    star = DerivedStar(lambda entity: staged[silver.model_name(entity.name)])
+def gold_models(staged: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
+    """The four gold models by name, over each entity's silver model. Nothing is computed yet."""
+    star = DerivedStar(staged)
     return {name: getattr(star, name) for name in gold.MODEL_NAMES}
 
 

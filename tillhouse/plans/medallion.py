@@ -74,6 +74,7 @@ class MedallionRun:
         self.full_refresh = full_refresh
         self.retries = retries
         self.journal = RunJournal(lakehouse.root / "runs" / self.run_id)
+        self._opened: dict[str, dict[str, DataFrame]] = {}
 
     def execute(self) -> list[Outcome]:
         steps = {BRONZE: self._bronze, SILVER: self._silver, GOLD: self._gold, RECONCILE: self._reconcile}
@@ -120,10 +121,12 @@ class MedallionRun:
         return concurrently(self.lakehouse.spark, sync_once, ENTITIES)
 
     def _silver(self) -> list[Outcome]:
-        return self._build_and_test(SILVER, silver_models(self._stored(BRONZE)), silver_checks)
+        models = silver_models(lambda entity: self._stored(BRONZE)[entity.name])
+        return self._build_and_test(SILVER, models, silver_checks)
 
     def _gold(self) -> list[Outcome]:
-        return self._build_and_test(GOLD, gold_models(self._stored(SILVER)), gold_checks)
+        models = gold_models(lambda entity: self._stored(SILVER)[silver.model_name(entity.name)])
+        return self._build_and_test(GOLD, models, gold_checks)
 
     def _build_and_test(self, layer: str, models: Tables, tests: Callable[[Tables], ColumnTests]) -> list[Outcome]:
         def build_once(name: str) -> int:
@@ -147,7 +150,10 @@ class MedallionRun:
         return [Outcome(RECONCILE, name, len(measures), differing) for name in STAGES[RECONCILE]]
 
     def _stored(self, layer: str) -> dict[str, DataFrame]:
-        return self.lakehouse.scan_layer(layer, STAGES[layer])
+        """A layer's tables, opened once. They are asked for only after this run has finished writing them."""
+        if layer not in self._opened:
+            self._opened[layer] = self.lakehouse.scan_layer(layer, STAGES[layer])
+        return self._opened[layer]
 
 
 def _as_records(verdicts: DataFrame) -> list[dict]:

@@ -9,6 +9,7 @@ from pyspark.sql.types import FractionalType
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.columns import exact_column
 from tillhouse.operators.projection import columns_except
+from tillhouse.operators.summaries import counts_side_by_side
 
 # How a suite counts the failures in each check's result.
 ROWCOUNT_FAILURES = "sum(diff_count)"
@@ -18,11 +19,8 @@ EQUALITY_FAILURES = "2 * greatest(count_if(which_diff = 'a_minus_b'), count_if(w
 
 def paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Each group's rows in both tables, `count_a` and `count_b`; null where the group is absent."""
-    groups = [exact_column(name) for name in group_by]
-    stacked = a.select(*groups, F.lit(True).alias("_in_a")).union(b.select(*groups, F.lit(False)))
-    return stacked.groupBy(*groups).agg(
-        F.nullifzero(F.count_if("_in_a")).alias("count_a"), F.nullifzero(F.count_if(~F.col("_in_a"))).alias("count_b")
-    )
+    sides = {"count_a": a, "count_b": b}
+    return counts_side_by_side(sides, group_by).withColumns({name: F.nullifzero(name) for name in sides})
 
 
 def check_equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:

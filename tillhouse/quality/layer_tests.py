@@ -1,18 +1,21 @@
 """The data tests that gate silver and gold, and the source database's constraints as tests of bronze."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.silver import model_name
-from tillhouse.operators.summaries import count_by
-from tillhouse.quality.keys import check_relationships, check_unique
+from tillhouse.operators.summaries import counts_side_by_side
 from tillhouse.quality.rows import is_out_of_range
 from tillhouse.quality.suite import BadRows, Check
 from tillhouse.quality.values import check_accepted_values
-from tillhouse.shop import ENTITIES, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES
+from tillhouse.shop import CUSTOMERS, ENTITIES, PRODUCTS, Entity, children_of
+
+# Besides keys, the columns without which a silver row is of no use to gold.
+_ESSENTIAL = {CUSTOMERS.name: ["email"], PRODUCTS.name: ["price"]}
 
 
 class ColumnTests:
@@ -25,35 +28,35 @@ class ColumnTests:
     def __iter__(self) -> Iterator[Check]:
         return iter(self._checks)
 
-    def add(self, model: str, column: str, test: str, bad_rows: BadRows, failures: str | None = None) -> None:
-        labels = {"model": model, "column_name": column, "test_name": test}
-        name = ".".join(labels.values())
-        self._checks.append(Check(name, self._tables[model], bad_rows, failures=failures, labels=labels))
+    def add(self, model: str, column: str, test: str, bad_rows: BadRows) -> None:
+        self._add(model, column, test, table=self._tables[model], bad_rows=bad_rows)
 
     def not_null(self, model: str, *columns: str) -> None:
         for column in columns:
             self.add(model, column, "not_null", F.isnull(column))
 
-    def unique(self, model: str, column: str) -> None:
-        self.add(model, column, "unique", partial(check_unique, column=column))
+    def accepts(self, model: str, column: str, values: Sequence[str]) -> None:
+        self.add(model, column, "accepted_values", partial(check_accepted_values, column=column, values=values))
 
-    def identifies(self, model: str, *columns: str) -> None:
-        """Each of the columns is a key on its own."""
-        self.not_null(model, *columns)
-        for column in columns:
-            self.unique(model, column)
+    def unique(self, model: str, column: str, parent_of: Sequence[str] = (), link_test: str = "relationships") -> None:
+        """No value of the column repeats, and the models that it is the `parent_of` name no other value.
 
-    def belongs_to(self, model: str, column: str, parent: str, test: str = "relationships") -> None:
-        """Rows are counted per key first, so each key is looked up once however many rows it has."""
+        All these tests are read off one table of counts per value, so they share one shuffle and need no join.
+        """
+        counts = counts_side_by_side({name: self._tables[name] for name in (model, *parent_of)}, [column])
+        per_value = counts.where(F.isnotnull(column))
+        self._add(model, column, "unique", table=per_value, bad_rows=F.col(model) > 1)
+        for child in parent_of:
+            orphaned = (F.col(model) == 0) & (F.col(child) > 0)
+            self._add(child, column, link_test, table=per_value, bad_rows=orphaned, weight=child)
 
-        def missing_parents(table: DataFrame) -> DataFrame:
-            orphans = check_relationships(count_by(table, column), column, self._tables[parent], column)
-            return orphans.select("from_field", "n_records")
+    def _add(self, model: str, column: str, test: str, **definition: Any) -> None:
+        labels = {"model": model, "column_name": column, "test_name": test}
+        self._checks.append(Check(".".join(labels.values()), labels=labels, **definition))
 
-        self.add(model, column, test, missing_parents, failures="sum(n_records)")
 
-    def accepts(self, model: str, column: str, values: tuple[str, ...]) -> None:
-        self.add(model, column, "accepted_values", partial(check_accepted_values, column=column, values=values))
+def never_null_in_silver(entity: Entity) -> list[str]:
+    return [entity.key, *entity.parents, *_ESSENTIAL.get(entity.name, [])]
 
 
 def silver_checks(silver: Mapping[str, DataFrame]) -> ColumnTests:
@@ -61,30 +64,26 @@ def silver_checks(silver: Mapping[str, DataFrame]) -> ColumnTests:
     tests = ColumnTests(silver)
     for entity in ENTITIES:
         model = model_name(entity.name)
-        tests.identifies(model, entity.key)
-        tests.not_null(model, *entity.parents)
-        for column, parent in entity.parents.items():
-            tests.belongs_to(model, column, model_name(parent))
-    tests.not_null("stg_customers", "email")
-    tests.not_null("stg_products", "price")
-    tests.accepts("stg_orders", "status", ORDER_STATUSES)
-    tests.accepts("stg_payments", "payment_method", PAYMENT_METHODS)
-    tests.accepts("stg_payments", "payment_status", PAYMENT_STATUSES)
+        tests.not_null(model, *never_null_in_silver(entity))
+        tests.unique(model, entity.key, parent_of=[model_name(child.name) for child in children_of(entity)])
+        for column, codes in entity.codes.items():
+            tests.accepts(model, column, codes)
     return tests
 
 
 def gold_checks(gold: Mapping[str, DataFrame]) -> ColumnTests:
     """The 21 tests of the star schema. The hash of a null id is not null, so it fails as an orphan instead."""
     tests = ColumnTests(gold)
-    tests.identifies("dim_customer", "customer_key", "customer_id")
-    tests.identifies("dim_product", "product_key", "product_id")
-    tests.identifies("dim_date", "date_key")
-    tests.not_null("dim_date", "date")
-    tests.identifies("fact_sales", "sales_key")
-    tests.not_null("fact_sales", "quantity", "line_amount")
-    for dimension in ("customer", "product", "date"):
-        tests.not_null("fact_sales", f"{dimension}_key")
-        tests.belongs_to("fact_sales", f"{dimension}_key", f"dim_{dimension}")
+    tests.not_null("dim_customer", "customer_key", "customer_id")
+    tests.unique("dim_customer", "customer_key", parent_of=["fact_sales"])
+    tests.unique("dim_customer", "customer_id")
+    tests.not_null("dim_product", "product_key", "product_id")
+    tests.unique("dim_product", "product_key", parent_of=["fact_sales"])
+    tests.unique("dim_product", "product_id")
+    tests.not_null("dim_date", "date_key", "date")
+    tests.unique("dim_date", "date_key", parent_of=["fact_sales"])
+    tests.not_null("fact_sales", "sales_key", "customer_key", "product_key", "date_key", "quantity", "line_amount")
+    tests.unique("fact_sales", "sales_key")
     return tests
 
 
@@ -93,9 +92,7 @@ def source_constraints(tables: Mapping[str, DataFrame]) -> ColumnTests:
     tests = ColumnTests(tables)
     for entity in ENTITIES:
         tests.not_null(entity.name, *entity.required)
-        tests.unique(entity.name, entity.key)
-        for column, parent in entity.parents.items():
-            tests.belongs_to(entity.name, column, parent, test="foreign_key")
+        tests.unique(entity.name, entity.key, [child.name for child in children_of(entity)], link_test="foreign_key")
     tests.unique("customers", "email")
     tests.add("products", "price", "value_range", is_out_of_range("price", min_value=0))
     tests.add("order_items", "quantity", "value_range", is_out_of_range("quantity", min_value=0, inclusive=False))

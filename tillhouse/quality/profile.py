@@ -1,12 +1,12 @@
 """Profiles of columns, and of what the syncs landed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.columns import exact_column
-from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.functions.sketches import distinct_sketch, fingerprint
 from tillhouse.functions.strict_json import array_length, parse_object
 from tillhouse.quality.rows import is_empty_string
 from tillhouse.sources.bronze import landing_day
@@ -14,19 +14,23 @@ from tillhouse.sources.bronze import landing_day
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column, exact row, null and blank counts and an estimate of its distinct values, from one scan."""
-
-    def profile(field: StructField) -> Column:
-        value = exact_column(field.name)
-        blank = is_empty_string(value) if isinstance(field.dataType, StringType) else F.lit(False)
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(blank).alias("blank_count"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+    traits, profiles = [], []
+    for position, field in enumerate(df.schema):
+        value, filled, blank = exact_column(field.name), f"filled_{position}", f"blank_{position}"
+        is_blank = is_empty_string(value) if isinstance(field.dataType, StringType) else F.lit(False)
+        traits += [F.when(value.isNotNull(), fingerprint(value)).alias(filled), is_blank.alias(blank)]
+        profiles.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(filled)).alias("null_count"),
+                F.count_if(blank).alias("blank_count"),
+                F.hll_sketch_estimate(distinct_sketch(filled)).alias("approx_distinct"),
+            )
         )
-
-    return df.agg(F.array([profile(field) for field in df.schema]).alias("columns")).select(F.inline("columns"))
+    # A plain projection would be merged into the sketches, which evaluate their input without generated code.
+    hashed = df.select(F.inline(F.array(F.struct(traits))))
+    return hashed.agg(F.array(profiles).alias("columns")).select(F.inline("columns"))
 
 
 def audit_syncs(landed: DataFrame) -> DataFrame:

@@ -21,8 +21,9 @@ class Check:
 
     bad_rows: a condition that is true for bad rows, or any function from the table to its bad rows.
     where: limits the rows of the table that the check sees.
-    failures: the aggregate over the bad rows that is judged; null counts as 0.
-    warn_if, error_if: comparisons of that number, such as "> 100". None never triggers.
+    weight: how many failures each bad row stands for.
+    failures: instead of the summed weights, any aggregate over the bad rows; null counts as 0.
+    warn_if, error_if: comparisons of the failures, such as "> 100". None never triggers.
     labels: further columns for the verdict. All checks of a suite have the same ones.
     """
 
@@ -30,6 +31,7 @@ class Check:
     table: DataFrame
     bad_rows: BadRows
     where: Column | str = "true"
+    weight: Column | str = "1"
     failures: Column | str | None = None
     warn_if: str | None = "!= 0"
     error_if: str | None = "!= 0"
@@ -61,10 +63,10 @@ def run_checks(checks: Iterable[Check]) -> DataFrame:
         if check.is_condition and check.failures is None:
             by_table[id(check.table)].append(check)
         else:
-            failures = F.count("*") if check.failures is None else to_expression(check.failures)
+            failures = F.sum(to_expression(check.weight)) if check.failures is None else to_expression(check.failures)
             verdicts.append(_judge(check.findings(), {check: failures}))
     for together in by_table.values():
-        counts = {check: F.count_if(_applies(check)) for check in together}
+        counts = {check: F.sum(F.when(_applies(check), to_expression(check.weight))) for check in together}
         verdicts.append(_judge(together[0].table, counts))
     return union_all(verdicts)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_date
-from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.functions.sketches import distinct_sketch, fingerprint
 from tillhouse.models.gold import attach_orders, line_amount
 
 COUNTED = {"approx_orders": "order_id", "approx_buyers": "customer_key", "approx_products": "product_key"}
@@ -15,10 +15,11 @@ RANK_ERROR = 0.0002
 def approx_dashboard_counts(fact: DataFrame) -> DataFrame:
     """Distinct orders, buyers and products by month, by year and overall. Years merge their months' sketches."""
     day = key_date("date_key")
+    sketches = [distinct_sketch(fingerprint(key)).alias(name) for name, key in COUNTED.items()]
     months = (
         fact.where("date_key is not null")
         .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
-        .agg(F.count("*").alias("lines"), *[distinct_sketch(key).alias(name) for name, key in COUNTED.items()])
+        .agg(F.count("*").alias("lines"), *sketches)
     )
     periods = months.rollup("year", "month").agg(
         F.sum("lines").alias("line_count"),

@@ -60,13 +60,13 @@ def units_by_brand_and_category(items: DataFrame, products: DataFrame) -> DataFr
 
 def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` orders. A lift above 1 is more often than by chance."""
-    members = materialize(items.select("order_id", "product_id").toDF("basket", "item").dropna().distinct())
-    baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()
+    members = items.select("order_id", "product_id").toDF("basket", "item").dropna()
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return frequent_pairs(members, min_orders).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         F.col("shared").alias("pair_orders"),
         F.col("baskets_a").alias("orders_a"),
         F.col("baskets_b").alias("orders_b"),
-        (F.col("shared") * baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+        (F.col("shared").cast("double") * F.col("all_baskets") / by_chance).alias("lift"),
     )

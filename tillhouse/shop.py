@@ -3,15 +3,26 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+# The codes that the shop uses, in their standardised form.
+ORDER_STATUSES = ("COMPLETED", "PENDING", "CANCELLED", "RETURNED")
+PAYMENT_METHODS = ("CARD", "PAYPAL", "BANK_TRANSFER", "CASH")
+PAYMENT_STATUSES = ("PAID", "PENDING", "REFUNDED")
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:
-    """One table of the shop's database. Silver restores exactly these columns and types."""
+    """One table of the shop's database. Silver restores exactly these columns and types.
+
+    optional: the columns that the database allows to be null.
+    parents: for each foreign key, the table whose key of the same name it refers to.
+    codes: for each coded column, its accepted values.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
+    codes: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -73,6 +84,7 @@ ORDERS = Entity(
         "updated_at": "timestamp",
     },
     parents={"customer_id": "customers"},
+    codes={"status": ORDER_STATUSES},
 )
 
 ORDER_ITEMS = Entity(
@@ -100,11 +112,12 @@ PAYMENTS = Entity(
     },
     optional=("payment_date",),
     parents={"order_id": "orders"},
+    codes={"payment_method": PAYMENT_METHODS, "payment_status": PAYMENT_STATUSES},
 )
 
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
 
-# The codes that the shop uses, in their standardised form.
-ORDER_STATUSES = ("COMPLETED", "PENDING", "CANCELLED", "RETURNED")
-PAYMENT_METHODS = ("CARD", "PAYPAL", "BANK_TRANSFER", "CASH")
-PAYMENT_STATUSES = ("PAID", "PENDING", "REFUNDED")
+
+def children_of(parent: Entity) -> list[Entity]:
+    """The tables that have a foreign key to this one."""
+    return [entity for entity in ENTITIES if parent.name in entity.parents.values()]

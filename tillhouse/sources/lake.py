@@ -18,13 +18,11 @@ def monthly_lake(path: StoragePath) -> Table:
     return Table(path, partition_by=LANDING_MONTH)
 
 
-def by_landing_month(bronze: DataFrame) -> DataFrame:
-    """Arrange rows for a monthly lake: few files for a quiet month, many tasks for a busy one."""
-    return bronze.select("*", landing_month()).hint("rebalance", LANDING_MONTH)
-
-
-def export_all(bronze: DataFrame, lake: Table) -> DataFrame:
-    return lake.replace(by_landing_month(bronze))
+def export_all(bronze: DataFrame, lake: Table) -> list[date]:
+    """Make the lake a copy of bronze, and return the first days of its months in order."""
+    months = sorted(month for (month,) in bronze.select(landing_month()).distinct().collect())
+    lake.replace(bronze.select("*", landing_month()), months)
+    return months
 
 
 def export_months(bronze: DataFrame, lake: Table, months: Sequence[date]) -> None:
@@ -34,4 +32,23 @@ def export_months(bronze: DataFrame, lake: Table, months: Sequence[date]) -> Non
     # Plain bounds on the column, unlike a condition on its month, reach the scan.
     start, end = utc_midnight(F.lit(min(months))), utc_midnight(F.add_months(F.lit(max(months)), 1))
     spanned = bronze.where((F.col("_extracted_at") >= start) & (F.col("_extracted_at") < end))
-    lake.replace_partitions(by_landing_month(spanned.where(landing_month().isin(list(months)))), months)
+    wanted = spanned.select("*", landing_month()).where(F.col(LANDING_MONTH).isin(list(months)))
+    lake.replace_partitions(wanted, months)
+
+
+def append_unseen(batch: DataFrame, lake: Table) -> None:
+    """Append, once each, the records whose `_raw_id` is not stored yet.
+
+    Copies of a record share its landing time, so only stored rows from the batch's own months and span of
+    time are searched. The lake thus takes the place of a state store that would grow without end.
+    """
+    lake.recover()
+    instant = F.unix_micros("_extracted_at")
+    spans = batch.groupBy(landing_month()).agg(F.min(instant).alias("first"), F.max(instant).alias("last")).collect()
+    months = [span[LANDING_MONTH] for span in spans]
+    unseen = batch.distinct()
+    if spans and lake.exists():
+        bounds = min(span["first"] for span in spans), max(span["last"] for span in spans)
+        in_span = F.col("_extracted_at").between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
+        unseen = unseen.join(lake.read_partitions(months).where(in_span), "_raw_id", "left_anti")
+    lake.append(unseen.select(*batch.columns, landing_month()), months)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import concurrently
+from tillhouse.session import together
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 
@@ -23,9 +23,9 @@ def load_or_quarantine(
     outcome = materialize(
         checked.select(*columns, REJECT_REASON, F.when(rejected, F.struct(*evidence)).alias("_evidence"))
     )
-    writes = [
-        (target, outcome.where(~rejected).select(*columns)),
-        (quarantine, outcome.where(rejected).select("_evidence.*", REJECT_REASON)),
-    ]
-    accepted, _ = concurrently(checked.sparkSession, lambda write: Table.replace(*write), writes)
+    accepted, _ = together(
+        checked.sparkSession,
+        lambda: target.replace(outcome.where(~rejected).select(*columns)),
+        lambda: quarantine.replace(outcome.where(rejected).select("_evidence.*", REJECT_REASON)),
+    )
     return accepted

@@ -49,7 +49,7 @@ def bronze_state(bronze: KeyedTable, cursor: str) -> BronzeState:
 def sync_full_refresh(source: DataFrame, bronze: KeyedTable, extracted_at: datetime) -> int:
     """Replace bronze with the source's snapshot, the only way to see deletions. Returns the new generation."""
     generation_id = (bronze_state(bronze, "_extracted_at").generation_id or 0) + 1
-    bronze.log.replace(land_bronze(source, bronze.key, extracted_at, generation_id))
+    bronze.replace(land_bronze(source, bronze.key, extracted_at, generation_id))
     return generation_id
 
 

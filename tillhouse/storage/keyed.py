@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tillhouse.operators.dedup import drop_null_keys, latest_per_key
+from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.unions import union_all
 from tillhouse.storage.paths import StoragePath
 from tillhouse.storage.tables import Table
 
@@ -20,8 +21,8 @@ class KeyedTable:
     `range_width` ids are dealt over at most `folders` partitions, which bounds their number whatever the ids
     are; keys that are not integers are hashed. Both settings must stay the same for the life of a table.
 
-    A folder without these partitions is a log, which may hold any number of rows per key, as another loader
-    or `append` leaves it. The first merge rewrites a log whole.
+    A folder without these partitions, as a full load or another loader leaves it, may hold any number of rows
+    per key. The first merge into it rewrites it whole.
     """
 
     def __init__(
@@ -29,85 +30,92 @@ class KeyedTable:
         path: StoragePath,
         key: str,
         schema: StructType | str | None = None,
-        range_width: int = 1 << 24,
-        folders: int = 1024,
+        range_width: int = 1 << 30,
+        folders: int = 4096,
     ):
         self.path = path
         self.key = key
         self.range_width = range_width
         self.folders = folders
-        self.log = Table(path, schema, evolving=True)
-        self._ranges = Table(path, schema, partition_by=KEY_RANGE, evolving=True)
+        self._flat = Table(path, schema, evolving=True)
+        self._ranged = Table(path, schema, partition_by=KEY_RANGE, evolving=True)
 
     def exists(self) -> bool:
-        return self.log.exists()
+        return self._flat.exists()
 
     def recover(self) -> None:
-        self.log.recover()
+        self._flat.recover()
 
     def read(self) -> DataFrame:
-        return self.log.read().drop(KEY_RANGE)
+        return self._flat.read().drop(KEY_RANGE)
+
+    def read_ranges(self, ranges: Sequence[int]) -> DataFrame:
+        """At least the stored rows of these ranges: only those, once the table is partitioned."""
+        return self._ranged.read_partitions(ranges).drop(KEY_RANGE) if self._is_partitioned() else self.read()
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """The stored rows in the key ranges that `keys` fall into. Other ranges are not scanned."""
-        return self._read_ranges(self._ranges_of(keys)) if self._is_partitioned() else self.read()
+        """The stored rows in the ranges that `keys` fall into."""
+        return self.read_ranges(self.ranges_of(keys)) if self._is_partitioned() else self.read()
+
+    def range_of(self, df: DataFrame) -> Column:
+        """The range that the key column of `df` falls into, or null for a null key."""
+        key = F.col(self.key)
+        if isinstance(df.schema[self.key].dataType, IntegralType):
+            position = F.call_function("div", key, F.lit(self.range_width))
+        else:
+            position = F.when(key.isNotNull(), F.xxhash64(key))
+        return F.pmod(position, self.folders).cast("int")
+
+    def ranges_of(self, *tables: DataFrame) -> list[int]:
+        """The ranges that the tables' keys fall into. They are at most `folders`."""
+        ranges = union_all(table.select(self.range_of(table).alias(KEY_RANGE)) for table in tables)
+        return sorted(number for (number,) in ranges.dropna().distinct().collect())
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which hold each key once, the whole table."""
-        self._ranges.replace(self._arranged(rows))
+        """Make `rows` the whole table. They are written as they come, without a shuffle."""
+        self._flat.replace(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at those that are stored."""
         self.recover()
         if self._is_partitioned():
-            self._ranges.append(self._arranged(rows))
+            self._ranged.append(self._with_range(rows))
         else:
-            self.log.append(rows)
+            self._flat.append(rows)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Replace the stored rows around the keys of `batch` with `combine(those rows)`, one row per key.
 
-        `batch` is read twice and must give the same rows both times.
+        `batch` is read twice and must give the same rows both times. Returns the ranges that were rewritten.
         """
         self.recover()
-        if not self._is_partitioned():
-            self.replace(combine(self.read() if self.exists() else batch.limit(0)))
-        elif ranges := self._ranges_of(batch):
-            self._ranges.replace_partitions(self._arranged(combine(self._read_ranges(ranges))), ranges)
+        if self._is_partitioned():
+            ranges = self.ranges_of(batch)
+            self._ranged.replace_partitions(self._with_range(combine(self.read_ranges(ranges))), ranges)
+        else:
+            stored = self.read() if self.exists() else batch.limit(0)
+            ranges = self.ranges_of(stored, batch)
+            self._ranged.replace(self._with_range(combine(stored)), ranges)
+        return ranges
 
-    def upsert(self, batch: DataFrame, version: Sequence[str]) -> None:
+    def upsert(self, batch: DataFrame, version: Sequence[str]) -> list[int]:
         """Keep per non-null key the row with the greatest `version`. Repeating a batch changes nothing."""
 
         def newest(stored: DataFrame) -> DataFrame:
             return latest_per_key(stored.unionByName(batch, allowMissingColumns=True), [self.key], version)
 
-        self.merge(batch, newest)
+        return self.merge(batch, newest)
 
     def apply(self, rows: DataFrame, replacing: DataFrame) -> None:
         """Remove the stored rows whose key is in `replacing`, and add `rows`, whose keys are among these."""
         keys = replacing.select(self.key)
         self.merge(
             rows.limit(0).unionByName(keys, allowMissingColumns=True),
-            lambda stored: rows.unionByName(stored.join(keys, self.key, "left_anti")),
+            lambda stored: rows.unionByName(stored.join(keys, self.key, "left_anti"), allowMissingColumns=True),
         )
 
     def _is_partitioned(self) -> bool:
-        return any(entry.name.startswith(f"{KEY_RANGE}=") for entry in self.path.children())
-
-    def _range(self, df: DataFrame) -> Column:
-        if isinstance(df.schema[self.key].dataType, IntegralType):
-            position = F.call_function("div", F.col(self.key), F.lit(self.range_width))
-        else:
-            position = F.xxhash64(self.key)
-        return F.pmod(position, self.folders).cast("int")
-
-    def _ranges_of(self, keys: DataFrame) -> list[int]:
-        at_most_one_per_folder = drop_null_keys(keys, [self.key]).select(self._range(keys)).distinct()
-        return sorted(number for (number,) in at_most_one_per_folder.collect())
-
-    def _read_ranges(self, ranges: list[int]) -> DataFrame:
-        return self._ranges.read().where(F.col(KEY_RANGE).isin(ranges)).drop(KEY_RANGE)
+        return self.path.holds(f"{KEY_RANGE}=*")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each range a few well-sized files, and splits a large range over many tasks."""
-        return rows.withColumn(KEY_RANGE, self._range(rows)).hint("rebalance", KEY_RANGE)
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(KEY_RANGE, self.range_of(rows))

@@ -33,6 +33,11 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether this folder has an entry whose name matches a glob pattern."""
+        file_system, path = (self / pattern)._resolve()
+        return bool(file_system.globStatus(path))
+
     def children(self) -> list[StoragePath]:
         """The entries that Spark would read: no markers or hidden files, and none if the folder is absent."""
         file_system, path = self._resolve()

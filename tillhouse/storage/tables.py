@@ -16,6 +16,11 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.literals import literal_table
 from tillhouse.storage.paths import StoragePath
 
+Partitions = Sequence[int | date]
+
+# A task writes one file to each partition that it has rows of. Beyond this many, a shuffle is worth its cost.
+MAX_FILES_PER_TASK = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -27,7 +32,8 @@ class Table:
     """A folder of Parquet files, optionally partitioned by one integer or date column.
 
     With a declared `schema`, a table that was never written reads as empty. An `evolving` table takes its
-    columns from all its files, so batches may add or omit columns.
+    columns from all its files, so batches may add or omit columns. Writers that know which `partitions`
+    their rows fall into should say so, which spares a shuffle when these are few.
     """
 
     def __init__(
@@ -45,30 +51,31 @@ class Table:
         self._pending = self._work / "pending"
 
     def exists(self) -> bool:
-        return bool(self.path.children() or self._pending.children())
+        return self.path.exists() or bool(self._pending.children())
 
     def read(self) -> DataFrame:
         """The stored rows. The result is valid until the table is next written."""
-        if self._pending.children():
-            raise UnfinishedWrite(f"{self.path} is being written, or its writer must be run again")
-        spark = self.path.spark
-        if self.schema is None:
-            return spark.read.parquet(str(self.path), mergeSchema=self.evolving)
-        if not self.exists():
-            return literal_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(str(self.path))
-
-    def replace(self, df: DataFrame) -> DataFrame:
+        if self.schema is not None and not self.exists():
+            return literal_table(self.path.spark, [], self.schema)
+        return self._scan([self.path])
+
+    def read_partitions(self, partitions: Partitions) -> DataFrame:
+        """The rows of these partitions. The files of the others are not even listed."""
+        wanted = set(map(self._folder_name, partitions))
+        folders = [folder for folder in self.path.children() if folder.name in wanted]
+        return self._scan(folders) if folders else self.read().limit(0)
+
+    def replace(self, df: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         """Make `df` the whole table and return it as stored."""
-        self._publish(self._stage(df, _NULL_PARTITION), "table")
+        self._publish(self._stage(df, partitions, if_empty=_NULL_PARTITION), "table")
         return self.path.spark.read.schema(df.schema).parquet(str(self.path))
 
-    def replace_partitions(self, df: DataFrame, values: Sequence[int | date]) -> None:
-        """Make `df` the content of the given partitions. Files of other partitions are not touched."""
-        if not values:
+    def replace_partitions(self, df: DataFrame, partitions: Partitions) -> None:
+        """Make `df` the content of these partitions. Files of other partitions are not touched."""
+        if not partitions:
             return
-        staged = self._stage(df, values[0])
-        wanted = {f"{self.partition_by}={value}" for value in values}
+        staged = self._stage(df, partitions, if_empty=partitions[0])
+        wanted = set(map(self._folder_name, partitions))
         written = {folder.name for folder in staged.children()}
         if written - wanted:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(written - wanted)}")
@@ -76,12 +83,15 @@ class Table:
             (staged / emptied).make_folder()
         self._publish(staged, "partitions")
 
-    def append(self, df: DataFrame) -> None:
+    def append(self, df: DataFrame, partitions: Partitions | None = None) -> None:
         """Add all rows of `df`, or none if the job fails."""
-        self._publish(self._stage(df, None if self.exists() else _NULL_PARTITION), "files")
+        self._publish(self._stage(df, partitions, if_empty=None if self.exists() else _NULL_PARTITION), "files")
 
     def recover(self) -> None:
-        """Put in place the data of a write that was complete but not yet, or only partly, swapped in."""
+        """Put in place the data of a write that was complete but not yet, or only partly, swapped in.
+
+        Every write starts with this. A job that reads the table before it writes must call it first.
+        """
         for pending in self._pending.children():
             retired = self._work / "retired" / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
             if pending.name == "table":
@@ -95,14 +105,25 @@ class Table:
                     _swap(entry, self.path / entry.name, retired / entry.name)
             pending.move_to(retired / "_markers")
 
-    def _stage(self, df: DataFrame, partition_if_empty: object) -> StoragePath:
+    def _folder_name(self, partition: object) -> str:
+        return f"{self.partition_by}={partition}"
+
+    def _scan(self, folders: Sequence[StoragePath]) -> DataFrame:
+        if self._pending.children():
+            raise UnfinishedWrite(f"{self.path} is being written, or its writer must be run again")
+        reader = self.path.spark.read.options(basePath=str(self.path), mergeSchema=self.evolving)
+        return (reader if self.schema is None else reader.schema(self.schema)).parquet(*map(str, folders))
+
+    def _stage(self, df: DataFrame, partitions: Partitions | None, if_empty: object) -> StoragePath:
         self.recover()
+        if self.partition_by and (partitions is None or len(partitions) > MAX_FILES_PER_TASK):
+            # Unlike a repartition, this still splits a large partition over many tasks.
+            df = df.hint("rebalance", self.partition_by)
         staged = self._work / "staged" / uuid4().hex
         df.write.parquet(str(staged), partitionBy=self.partition_by)
-        if self.partition_by and partition_if_empty is not None and not staged.children():
+        if self.partition_by and if_empty is not None and not staged.children():
             # Without rows Spark writes no partition at all, and the table would lose its schema.
-            folder = staged / f"{self.partition_by}={partition_if_empty}"
-            df.limit(0).drop(self.partition_by).write.parquet(str(folder))
+            df.limit(0).drop(self.partition_by).write.parquet(str(staged / self._folder_name(if_empty)))
         return staged
 
     def _publish(self, staged: StoragePath, unit: str) -> None:

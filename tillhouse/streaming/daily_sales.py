@@ -1,21 +1,20 @@
 """Daily sales, kept current from streams of bronze orders and order lines.
 
 A stream-to-stream join cannot do this: a line may wait any time for its order, and a newer version must take
-back what an older one added. So the newest orders and lines are kept in keyed tables. For the orders that a
-batch touches, their old contribution is subtracted from the daily figures and their new one is added.
+back what an older one added. So the newest orders and lines are kept in keyed tables, and the figures are
+stored per range of order ids. A batch recomputes the figures of just the ranges that it can affect. As
+nothing is ever added to an earlier figure, every step can be repeated after a failure.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.arithmetic import MONEY_TOTAL, money_sum
-from tillhouse.models.gold import attach_orders, line_amount
-from tillhouse.operators.keysets import KeySet
-from tillhouse.operators.literals import literal_table
-from tillhouse.operators.unions import union_all
-from tillhouse.session import concurrently
+from tillhouse.models.gold import line_amount, roll_up_lines
+from tillhouse.session import together
 from tillhouse.shop import ORDER_ITEMS, ORDERS
-from tillhouse.sources.bronze import current_rows, version_columns
+from tillhouse.sources.bronze import version_columns
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.paths import StoragePath
 from tillhouse.storage.tables import Table
@@ -30,10 +29,13 @@ _FIGURES = f"order_date date, line_count bigint, order_count bigint, sales_amoun
 class DailySales:
     """The figures, the state behind them and the checkpoint, which belong together and share one folder."""
 
-    def __init__(self, folder: StoragePath):
-        self._orders = KeyedTable(folder / "orders", ORDERS.key, _ORDERS)
-        self._lines = KeyedTable(folder / "lines", ORDER_ITEMS.key, _LINES)
-        self._days = Table(folder / "days", f"{_FIGURES}, batch_id bigint")
+    def __init__(self, folder: StoragePath, **layout: int):
+        """`layout` takes the `range_width` and `folders` of the keyed tables."""
+        self._orders = KeyedTable(folder / "orders", ORDERS.key, _ORDERS, **layout)
+        self._lines = KeyedTable(folder / "lines", ORDER_ITEMS.key, _LINES, **layout)
+        # Which ranges of lines have ever named an order of which range. Both ids rise with time, so few do.
+        self._links = Table(folder / "links", "line_range int, order_range int")
+        self._figures = Table(folder / "figures", _FIGURES, partition_by="order_range")
         self._checkpoint = folder / "checkpoint"
 
     def run(self, orders: DataFrame, lines: DataFrame) -> None:
@@ -42,59 +44,48 @@ class DailySales:
             lines.withColumn("is_order", F.lit(False)), allowMissingColumns=True
         )
 
-        def apply_both(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(batch.where("is_order"), batch.where("not is_order"), batch_id)
+        def apply_both(batch: DataFrame, _batch_id: int) -> None:
+            self.apply_batch(batch.where("is_order"), batch.where("not is_order"))
 
-        for_each_batch(both, apply_both, self._checkpoint)
+        for_each_batch(both.select("is_order", *_names(_ORDERS, _LINES)), apply_both, self._checkpoint)
 
     def read(self) -> DataFrame:
-        return self._days.read().where("line_count > 0").drop("batch_id")
-
-    def apply_batch(self, orders: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        """Correct the figures, then update the state.
+        """One row per order date that has lines."""
+        sums = [F.sum(name).alias(name) for name in ("line_count", "order_count", "sales_amount")]
+        return self._figures.read().groupBy("order_date").agg(*sums)
 
-        The figures carry the id of their last batch. If a failure between the two steps brings that batch
-        again, only the upserts are repeated, which is harmless.
-        """
-        for table in (self._days, self._orders, self._lines):
+    def apply_batch(self, orders: DataFrame, lines: DataFrame) -> None:
+        for table in (self._orders, self._lines, self._links):
             table.recover()
-        orders, lines = orders.select(self._orders.read().columns), lines.select(self._lines.read().columns)
-        if self._days.read().where(F.col("batch_id") == batch_id).isEmpty():
-            corrected = self._corrected_figures(orders, lines)
-            self._days.replace(corrected.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        upserts = [
-            (self._orders, orders, version_columns(ORDERS.change_time)),
-            (self._lines, lines, version_columns(ORDER_ITEMS.change_time)),
-        ]
-        concurrently(orders.sparkSession, lambda upsert: KeyedTable.upsert(*upsert), upserts)
-
-    def _corrected_figures(self, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
-        line_ids = KeySet(ORDER_ITEMS.key, new_lines)
-        earlier_versions = line_ids.filter(self._lines.read_around(line_ids.keys))
-        touched = KeySet(ORDERS.key, new_orders, new_lines, earlier_versions)
-
-        orders_before = touched.filter(self._orders.read_around(touched.keys))
-        lines_before = touched.filter(self._lines.read())
-        orders_after = current_rows(orders_before.unionByName(new_orders), ORDERS)
-        lines_after = current_rows(union_all([lines_before, earlier_versions, new_lines]), ORDER_ITEMS)
-
-        # This row has no day and is never shown. It carries the batch id even if no day has any sales.
-        placeholder = literal_table(new_lines.sparkSession, [(None, 0, 0, 0)], _FIGURES)
-        entries = [
-            self.read(),
-            _contribution(orders_before, lines_before, sign=-1),
-            _contribution(orders_after, lines_after, sign=1),
-            placeholder,
-        ]
-        sums = [F.sum(name).alias(name) for name in ("line_count", "order_count", "sales_amount")]
-        return union_all(entries).groupBy("order_date").agg(*sums)
+        orders, lines = orders.select(_names(_ORDERS)), lines.select(_names(_LINES))
+        new_links = lines.select(self._lines.range_of(lines), self._orders.range_of(lines))
+        order_ranges, line_ranges, links = together(
+            orders.sparkSession,
+            lambda: self._orders.upsert(orders, version_columns(ORDERS.change_time)),
+            lambda: self._lines.upsert(lines, version_columns(ORDER_ITEMS.change_time)),
+            lambda: self._links.replace(self._links.read().union(new_links).dropna().distinct()),
+        )
+        outdated = sorted({*order_ranges, *_linked(links, "line_range", line_ranges)})
+        self._recompute(outdated, _linked(links, "order_range", outdated))
+
+    def _recompute(self, order_ranges: list[int], line_ranges: list[int]) -> None:
+        orders = self._orders.read_ranges(order_ranges).where("order_date is not null")
+        # Rounding, unlike silver's cast, cannot fail on a bad price that a later batch is about to supersede.
+        lines = self._lines.read_ranges(line_ranges).withColumn("unit_price", F.round("unit_price", 2))
+        sold = orders.join(roll_up_lines(lines.select("*", line_amount())), "order_id")
+        figures = sold.groupBy(self._orders.range_of(sold).alias("order_range"), "order_date").agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("order_count"),
+            money_sum("sales_amount").alias("sales_amount"),
+        )
+        self._figures.replace_partitions(figures, order_ranges)
+
+
+def _names(*schemas: str) -> list[str]:
+    return list(dict.fromkeys(name for schema in schemas for name in StructType.fromDDL(schema).names))
 
 
-def _contribution(orders: DataFrame, lines: DataFrame, sign: int) -> DataFrame:
-    priced = lines.withColumn("unit_price", F.col("unit_price").cast(ORDER_ITEMS.columns["unit_price"]))
-    dated = attach_orders(priced, orders.select("order_id", "order_date").where("order_date is not null"))
-    return dated.groupBy("order_date").agg(
-        (sign * F.count("*")).alias("line_count"),
-        (sign * F.count_distinct("order_id")).alias("order_count"),
-        money_sum(sign * line_amount()).alias("sales_amount"),
-    )
+def _linked(links: DataFrame, side: str, ranges: list[int]) -> list[int]:
+    """The ranges on the other side of the links from these ones."""
+    partners = links.where(F.col(side).isin(ranges)).drop(side).distinct()
+    return [number for (number,) in partners.collect()]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.bronze import land_bronze, landing_month
-from tillhouse.sources.lake import LANDING_MONTH, by_landing_month
+from tillhouse.sources.bronze import land_bronze
+from tillhouse.sources.lake import append_unseen
 from tillhouse.storage.paths import StoragePath
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.runner import catch_up, for_each_batch
@@ -22,18 +22,3 @@ def stream_bronze(
 def stream_drop_replays(records: DataFrame, lake: Table, checkpoint: StoragePath) -> None:
     """Append each bronze record of a stream to a monthly lake once, however often and late it comes again."""
     for_each_batch(records, lambda batch, _: append_unseen(batch, lake), checkpoint)
-
-
-def append_unseen(batch: DataFrame, lake: Table) -> None:
-    """Append the records whose `_raw_id` is not stored yet.
-
-    Copies of a record share its landing time, so only the stored months that the batch itself holds are
-    searched. The lake thus takes the place of a state store that would grow without end.
-    """
-    lake.recover()
-    unseen = batch.distinct()
-    if lake.exists():
-        months = [month for (month,) in batch.select(landing_month()).distinct().collect()]
-        stored = lake.read().where(F.col(LANDING_MONTH).isin(months))
-        unseen = unseen.join(stored, "_raw_id", "left_anti")
-    lake.append(by_landing_month(unseen))
