@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -69,3 +71,9 @@ def folder(spark, tmp_path) -> StoragePath:
 @pytest.fixture
 def lakehouse(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lakehouse"))
+
+
+@pytest.fixture
+def database() -> str:
+    """The address of a new database that is embedded in Spark's own process, without a server."""
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"

@@ -4,16 +4,23 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.bronze import bronze_schema
 
 
+class Crash(BaseException):
+    """Stands for the end of the process, so no retry catches it."""
+
+
 def at(day: int, hour: int = 0, month: int = 1) -> datetime:
     return datetime(2024, month, day, hour, tzinfo=UTC)
 
@@ -31,6 +38,20 @@ def landed(spark, entity, *records):
     return frame(spark, bronze_schema(entity), *[{"_raw_id": repr(it), **defaults, **it} for it in records])
 
 
+def numbers(spark, *values, column="n"):
+    return frame(spark, f"{column} bigint", *[(value,) for value in values])
+
+
+def evaluate(spark, expression, schema, *records) -> list:
+    """The expression's value for each record, in order. A record of one column may be a bare value."""
+    table = frame(spark, schema, *[it if isinstance(it, tuple) else (it,) for it in records])
+    return [value for (value,) in tuples(table.select(expression))]
+
+
+def data_files(folder) -> set[str]:
+    return {str(file.relative_to(str(folder))) for file in Path(str(folder)).rglob("*.parquet")}
+
+
 def tuples(table) -> list[tuple]:
     arrow = table if isinstance(table, pa.Table) else table.toArrow()
     return list(zip(*[column.to_pylist() for column in arrow.columns], strict=True))
@@ -76,13 +97,27 @@ def session_settings(spark, settings: dict[str, str]):
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def crashing(owner, method: str, on_call: int = 1):
+    """Expect the block to die at the given call of a method, as if the process were killed there."""
+    real, calls = getattr(owner, method), count(1)
+
+    def fragile(*args, **kwargs):
+        if next(calls) == on_call:
+            raise Crash
+        return real(*args, **kwargs)
+
+    with patch.object(owner, method, fragile), pytest.raises(Crash):
+        yield
+
+
 def _exact_part(row: tuple) -> list:
     return [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
 

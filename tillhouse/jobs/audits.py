@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.inputs import Inputs
 from tillhouse.operators.unions import union_relations
 from tillhouse.quality import duplicates, reconcile
-from tillhouse.quality.profile import audit_syncs, profile_columns
-from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillhouse.quality.profile import profile_columns
+from tillhouse.quality.syncs import account_for_rows, audit_syncs, landing_delays
+from tillhouse.shop import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.bronze import METADATA
 from tillhouse.sources.discovery import union_folder_by_prefix
 from tillhouse.sources.folder import BRONZE_PREFIX, read_bronze, read_source, read_table, read_tables
@@ -40,7 +41,22 @@ def sync_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_by_prefix_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's sync landed in each bronze table. Tables are found by name, so new ones are included."""
-    return audit_syncs(_landing_metadata(spark, data_dir))
+    metadata = union_folder_by_prefix(spark, data_dir, BRONZE_PREFIX, include=METADATA, source_column_name="table_name")
+    return audit_syncs(metadata)
+
+
+def bronze_row_accounting(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Why each silver table is smaller than its bronze one: null keys, replayed records and older versions."""
+    inputs = Inputs(spark, data_dir, root)
+    accounts = {entity.name: account_for_rows(inputs.bronze(entity), entity) for entity in ENTITIES}
+    return union_relations(accounts, source_column_name="table_name")
+
+
+def sync_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per table and month, how long changes took to reach bronze, which tells how far back figures still move."""
+    inputs, timed = Inputs(spark, data_dir, root), [entity for entity in ENTITIES if entity.change_time]
+    delays = {entity.name: landing_delays(inputs.bronze(entity), entity) for entity in timed}
+    return union_relations(delays, source_column_name="table_name")
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +68,3 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer accounts that are probably one person, because emails or phones link them."""
     return duplicates.duplicate_customer_groups(read_table(spark, data_dir, "src_customers"))
-
-
-def _landing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    options = {"include": list(METADATA), "source_column_name": "table_name"}
-    return union_folder_by_prefix(spark, data_dir, BRONZE_PREFIX, **options)

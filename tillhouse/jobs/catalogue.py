@@ -6,11 +6,11 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs import audits, checks, extracts, ingestion, layers, reports
+from tillhouse.jobs import audits, checks, extracts, ingestion, layers, reports, streams
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (layers, ingestion, checks, audits, extracts, reports)
+JOB_MODULES = (layers, ingestion, checks, audits, extracts, reports, streams)
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:

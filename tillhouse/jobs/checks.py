@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import partial
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from tillhouse.jobs.inputs import Inputs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.unions import union_relations
 from tillhouse.quality import comparisons, groups, keys, rows, sequences, suite, values, volume
+from tillhouse.quality.declared import declared_checks
 from tillhouse.quality.layer_tests import source_constraints
-from tillhouse.quality.suite import Check
-from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDER_STATUSES, ORDERS, PAYMENT_METHODS
+from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENT_METHODS
 from tillhouse.sources.bronze import METADATA, landing_day, landing_month
 from tillhouse.sources.folder import read_bronze, read_source, read_table, read_tables
 
+SUITES = files("tillhouse.jobs") / "suites"
+
 # What people type when they do not want to give a city.
 FILLER_CITIES = ("n/a", "Unknown", "none", "TEST", "-")
 
@@ -198,33 +201,8 @@ def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the suite that watches landed orders, where checks have their own filters and thresholds."""
-    orders, lines, source_lines = read_tables(spark, data_dir, "raw_orders", "raw_order_items", "src_order_items")
-    return suite.run_checks(
-        [
-            Check("recent_customer_filled", orders, "customer_id is null", where="order_date >= date '2024-01-01'"),
-            Check(
-                "order_id_unique",
-                orders,
-                partial(keys.check_unique, column="order_id"),
-                failures="sum(n_records)",
-                warn_if="> 100",
-                error_if="> 100000",
-            ),
-            Check(
-                "status_accepted",
-                orders,
-                partial(values.check_accepted_values, column=trim_upper("status"), values=ORDER_STATUSES),
-                error_if="> 10",
-            ),
-            Check("quantity_positive", lines, "quantity <= 0", error_if="> 50"),
-            Check(
-                "lines_per_order_equal",
-                source_lines,
-                partial(comparisons.check_equal_rowcount, b=lines, group_by=["order_id"]),
-                failures=comparisons.ROWCOUNT_FAILURES,
-            ),
-        ]
-    )
+    declarations = (SUITES / "landed_orders.toml").read_text()
+    return suite.run_checks(declared_checks(declarations, partial(read_table, spark, data_dir)))
 
 
 def custom_check(spark: SparkSession, data_dir: str) -> DataFrame:

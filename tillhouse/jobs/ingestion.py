@@ -9,13 +9,15 @@ from tillhouse.functions.arithmetic import or_zero
 from tillhouse.jobs.inputs import lakehouse_with_bronze
 from tillhouse.models import settlement
 from tillhouse.plans.layers import refresh_bronze, sync_bronze
-from tillhouse.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from tillhouse.plans.repair import repair_bronze
+from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.sources import lake, product_feed, sync
 from tillhouse.sources.bronze import land_bronze as as_bronze_rows
+from tillhouse.sources.csv_files import load_csv
 from tillhouse.sources.folder import read_source, read_table, read_tables
 from tillhouse.storage.lakehouse import BRONZE, QUARANTINE, SOURCE, Lakehouse
 
-# When the source snapshot counts as extracted, unless a job is told otherwise.
+# When a landed snapshot counts as extracted, unless the job is told otherwise. A retry must use the same time.
 SNAPSHOT_TIME = datetime(2025, 1, 1, 2, tzinfo=UTC)
 
 
@@ -27,40 +29,42 @@ def land_bronze(
     return Lakehouse(spark, root).materialize_table(landed, BRONZE, PAYMENTS.name)
 
 
-def bronze_full_refresh(
-    spark: SparkSession, data_dir: str, root: str | None = None, extracted_at: datetime = SNAPSHOT_TIME
-) -> DataFrame:
+def bronze_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the five bronze tables with the source's snapshot, which also drops what the source deleted."""
-    return refresh_bronze(lakehouse_with_bronze(spark, data_dir, root), read_source(spark, data_dir), extracted_at)
+    lakehouse = lakehouse_with_bronze(spark, data_dir, root)
+    return refresh_bronze(lakehouse, read_source(spark, data_dir), datetime.now(UTC))
 
 
-def bronze_incremental_sync(
-    spark: SparkSession, data_dir: str, root: str | None = None, extracted_at: datetime = SNAPSHOT_TIME
-) -> DataFrame:
+def bronze_incremental_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Move only the source's changed rows into the five bronze tables, leaving one row per key."""
-    return sync_bronze(lakehouse_with_bronze(spark, data_dir, root), read_source(spark, data_dir), extracted_at)
+    lakehouse = lakehouse_with_bronze(spark, data_dir, root)
+    return sync_bronze(lakehouse, read_source(spark, data_dir), datetime.now(UTC))
 
 
-def sync_by_timestamp(
-    spark: SparkSession, data_dir: str, root: str | None = None, extracted_at: datetime = SNAPSHOT_TIME
-) -> DataFrame:
+def sync_by_timestamp(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the orders changed since the last sync, and show each bronze order with what happened to it."""
     bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDERS]).bronze(ORDERS)
-    moved = sync.sync_by_timestamp(read_table(spark, data_dir, "src_orders"), bronze, extracted_at)
+    moved = sync.sync_by_timestamp(read_table(spark, data_dir, "src_orders"), bronze, datetime.now(UTC))
     return sync.with_actions(bronze.read().select(*ORDERS.columns), moved.extracted, moved.known_keys, ORDERS.key)
 
 
-def sync_by_id(
-    spark: SparkSession, data_dir: str, root: str | None = None, extracted_at: datetime = SNAPSHOT_TIME
-) -> DataFrame:
+def sync_by_id(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the order lines whose id is above any in bronze, and show them as stored."""
     bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDER_ITEMS]).bronze(ORDER_ITEMS)
-    moved = sync.sync_by_id(read_table(spark, data_dir, "src_order_items"), bronze, extracted_at)
+    moved = sync.sync_by_id(read_table(spark, data_dir, "src_order_items"), bronze, datetime.now(UTC))
     cursor = F.lit(moved.before.cursor).cast("bigint")
     appended = bronze.read().where(cursor.isNull() | (F.col(ORDER_ITEMS.key) > cursor))
     return appended.select(*ORDER_ITEMS.columns, cursor.alias("cursor_before"))
 
 
+def bronze_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Make bronze orders equal the source's without a full refresh, and show each with the problem repaired."""
+    bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDERS]).bronze(ORDERS)
+    problems = repair_bronze(read_table(spark, data_dir, "src_orders"), bronze, ORDERS, datetime.now(UTC))
+    labelled = bronze.read().join(problems, ORDERS.key, "left")
+    return labelled.select(*ORDERS.columns, F.col("problem").alias("repaired"))
+
+
 def bronze_lake_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export bronze order lines to monthly folders, refresh the still open latest month, and total each month."""
     lines = read_table(spark, data_dir, "raw_order_items")
@@ -75,6 +79,13 @@ def bronze_lake_export(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
 
+def load_customers_csv(spark: SparkSession, csv_dir: str, root: str | None = None) -> DataFrame:
+    """Load a folder of headed CSV files of customers into a typed table, and quarantine the bad lines."""
+    lakehouse = Lakehouse(spark, root)
+    accepted, rejected = lakehouse.table(SOURCE, "csv_customers"), lakehouse.table(QUARANTINE, "customer_lines")
+    return load_csv(spark, csv_dir, CUSTOMERS, accepted, rejected)
+
+
 def load_product_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Turn the catalogue service's JSON responses into product rows, and quarantine those that are unusable."""
     lakehouse = Lakehouse(spark, root)

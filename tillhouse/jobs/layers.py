@@ -1,13 +1,19 @@
 """Jobs that build silver and gold, and the nightly run through all layers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.inputs import Inputs, lakehouse_with_bronze
 from tillhouse.models import silver
 from tillhouse.models.star import DerivedStar
+from tillhouse.plans.fact_merge import merge_into_fact
 from tillhouse.plans.layers import gold_models, report_tests, silver_models, store_layer
 from tillhouse.plans.medallion import MedallionRun
+from tillhouse.plans.screening import store_screened_silver
 from tillhouse.quality.layer_tests import gold_checks, silver_checks
+from tillhouse.quality.suite import list_findings
 from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillhouse.sources.folder import read_source
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
@@ -31,6 +37,19 @@ def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return report_tests(stored, silver_checks(stored))
 
 
+def silver_test_findings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The rows and values behind each failing silver test. Silver is built first unless it is stored."""
+    lakehouse = Lakehouse(spark, root)
+    if not lakehouse.table_names(SILVER):
+        store_layer(lakehouse, SILVER, silver_models(Inputs(spark, data_dir, root).bronze))
+    return list_findings(silver_checks(lakehouse.scan_layer(SILVER))).drop("name")
+
+
+def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store silver without the rows that fail its tests, which go to quarantine, and count rows by verdict."""
+    return store_screened_silver(Lakehouse(spark, root), Inputs(spark, data_dir, root).bronze)
+
+
 def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the star schema, whatever silver's tests would say, and report its 21 data tests."""
     stored = store_layer(Lakehouse(spark, root), GOLD, gold_models(Inputs(spark, data_dir, root).silver))
@@ -82,6 +101,14 @@ def fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     return _store_gold(spark, data_dir, root, "fact_sales")
 
 
+def fact_sales_merge(spark: SparkSession, data_dir: str, root: str, since: datetime) -> DataFrame:
+    """Merge what landed in bronze from `since` on into the stored sales fact, and list the lines that changed."""
+    inputs = Inputs(spark, data_dir, root)
+    bronze = {entity.name: inputs.bronze(entity) for entity in (ORDER_ITEMS, ORDERS, PAYMENTS)}
+    batch = {name: rows.where(F.col("_extracted_at") >= since) for name, rows in bronze.items()}
+    return merge_into_fact(Lakehouse(spark, root).keyed_table(GOLD, "fact_sales", ORDER_ITEMS.key), bronze, batch)
+
+
 def _store_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:
     model = silver.stage(Inputs(spark, data_dir, root).bronze(entity), entity)
     return Lakehouse(spark, root).materialize_table(model, SILVER, silver.model_name(entity.name))

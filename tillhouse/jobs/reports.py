@@ -7,7 +7,7 @@ result as one query, and store nothing.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.inputs import Inputs
-from tillhouse.reports import categories, customers, dashboard, estimates, forecast, products, segments
+from tillhouse.reports import categories, customers, dashboard, estimates, forecast, payments, products, segments
 from tillhouse.sources.folder import read_table, read_tables
 
 
@@ -47,6 +47,11 @@ def sales_by_geography(spark: SparkSession, data_dir: str, root: str | None = No
     return customers.sales_by_geography(star.order_sales, star.dim_customer)
 
 
+def sales_by_payment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly gross sales per payment method, split into paid, pending, refunded and unsettled."""
+    return payments.sales_by_payment(Inputs(spark, data_dir, root).star().fact_sales)
+
+
 def customer_cohorts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How many of each month's sign-ups buy in each later month, and for how much."""
     star = Inputs(spark, data_dir, root).star()

@@ -11,11 +11,6 @@ from tillhouse.functions.columns import exact_column
 from tillhouse.operators.projection import columns_except
 from tillhouse.operators.summaries import counts_side_by_side
 
-# How a suite counts the failures in each check's result.
-ROWCOUNT_FAILURES = "sum(diff_count)"
-FEWER_ROWS_FAILURES = "sum(row_count_delta)"
-EQUALITY_FAILURES = "2 * greatest(count_if(which_diff = 'a_minus_b'), count_if(which_diff = 'b_minus_a'))"
-
 
 def paired_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Each group's rows in both tables, `count_a` and `count_b`; null where the group is absent."""

@@ -1,15 +1,12 @@
-"""Profiles of columns, and of what the syncs landed."""
+"""Profiles of columns."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.columns import exact_column
 from tillhouse.functions.sketches import distinct_sketch, fingerprint
-from tillhouse.functions.strict_json import array_length, parse_object
 from tillhouse.quality.rows import is_empty_string
-from tillhouse.sources.bronze import landing_day
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -31,20 +28,3 @@ def profile_columns(df: DataFrame) -> DataFrame:
     # A plain projection would be merged into the sketches, which evaluate their input without generated code.
     hashed = df.select(F.inline(F.array(F.struct(traits))))
     return hashed.agg(F.array(profiles).alias("columns")).select(F.inline("columns"))
-
-
-def audit_syncs(landed: DataFrame) -> DataFrame:
-    """Per `table_name` and landing day: rows landed, replayed, changed on the way, and with unreadable `_meta`."""
-    # The rows of a sync share few `_meta` texts, so these are parsed after grouping. Copies of a record are
-    # equal in all columns and fall into one group, which makes the distinct counts add up.
-    by_meta = landed.groupBy("table_name", landing_day(), "_meta").agg(
-        F.count("*").alias("rows"), F.count_distinct("_raw_id").alias("records")
-    )
-    noted = by_meta.withColumn("changes", array_length(parse_object("_meta", "changes variant")["changes"]))
-    rows = F.col("rows")
-    return noted.groupBy("table_name", "landing_day").agg(
-        F.sum(rows).alias("landed_rows"),
-        F.sum(rows - F.col("records")).alias("replayed_rows"),
-        or_zero(F.sum(F.when(F.col("changes") > 0, rows))).alias("changed_rows"),
-        or_zero(F.sum(F.when(F.isnull("changes"), rows))).alias("unreadable_rows"),
-    )

@@ -115,6 +115,7 @@ PAYMENTS = Entity(
     codes={"payment_method": PAYMENT_METHODS, "payment_status": PAYMENT_STATUSES},
 )
 
+# Parents come before their children.
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
 
 

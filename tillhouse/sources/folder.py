@@ -1,4 +1,4 @@
-"""A folder of input tables, each stored as `<name>.parquet`."""
+"""A folder of input tables, each a file or a folder of files named `<name>.parquet`."""
 
 from collections.abc import Iterable
 
@@ -13,8 +13,12 @@ BRONZE_PREFIX = "raw_"
 _SUFFIX = ".parquet"
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}{_SUFFIX}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}{_SUFFIX}")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

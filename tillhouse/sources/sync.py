@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.bronze import land_bronze, version_columns
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
@@ -62,11 +61,11 @@ def sync_by_timestamp(
     """
     before = bronze_state(bronze, cursor)
     changed = source if before.cursor is None else source.where(F.col(cursor) >= before.cursor)
-    extracted = _extract(changed, bronze, before, extracted_at)
+    extracted = extract_rows(changed, bronze, before, extracted_at)
     known_keys = extracted.select(bronze.key).limit(0)
     if before.rows:
-        nearby = bronze.read_around(extracted).select(bronze.key)
-        known_keys = materialize(lookup(nearby, extracted, bronze.key, "left_semi").distinct())
+        nearby = bronze.read_around(extracted).select(bronze.key).distinct()
+        known_keys = materialize(nearby.join(extracted, bronze.key, "left_semi"))
     _upsert(bronze, extracted, cursor)
     return Sync(before, extracted, known_keys)
 
@@ -79,7 +78,7 @@ def sync_by_id(source: DataFrame, bronze: KeyedTable, extracted_at: datetime, de
     """
     before = bronze_state(bronze, bronze.key)
     added = source if before.cursor is None else source.where(F.col(bronze.key) > before.cursor)
-    extracted = _extract(added, bronze, before, extracted_at)
+    extracted = extract_rows(added, bronze, before, extracted_at)
     if deduplicate:
         _upsert(bronze, extracted, None)
     else:
@@ -96,12 +95,12 @@ def sync_append_dedup(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
 def with_actions(rows: DataFrame, written: DataFrame, known_keys: DataFrame, key: str) -> DataFrame:
     """Label the rows of an upserted table as inserted, updated or kept."""
     known = known_keys.select(key, F.lit("updated").alias("action"))
-    actions = lookup(written.select(key), known, key, "left").fillna({"action": "inserted"})
-    return lookup(rows, actions, key, "left").fillna({"action": "kept"})
+    actions = written.select(key).join(known, key, "left").fillna({"action": "inserted"})
+    return rows.join(actions, key, "left").fillna({"action": "kept"})
 
 
-def _extract(rows: DataFrame, bronze: KeyedTable, before: BronzeState, extracted_at: datetime) -> DataFrame:
-    """Read the source exactly once, since it may change while the sync runs."""
+def extract_rows(rows: DataFrame, bronze: KeyedTable, before: BronzeState, extracted_at: datetime) -> DataFrame:
+    """Land source rows in the current generation. They are read exactly once, since the source keeps changing."""
     generation_id = 1 if before.generation_id is None else before.generation_id
     return materialize(land_bronze(rows, bronze.key, extracted_at, generation_id))
 

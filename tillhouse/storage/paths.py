@@ -46,10 +46,6 @@ class StoragePath:
         names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
-    def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
-
     def make_temporary_folder(self, label: str) -> StoragePath:
         """Create a uniquely named subfolder that is removed when this Spark application ends."""
         folder = self / f"{label}-{uuid4().hex}"

@@ -67,25 +67,31 @@ class Table:
 
     def replace(self, df: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         """Make `df` the whole table and return it as stored."""
-        self._publish(self._stage(df, partitions, if_empty=_NULL_PARTITION), "table")
+        staged = self._stage(df, partitions)
+        if not staged.children():
+            self._keep_schema(df, staged / self._folder_name(_NULL_PARTITION))
+        self._publish(staged, "table")
         return self.path.spark.read.schema(df.schema).parquet(str(self.path))
 
     def replace_partitions(self, df: DataFrame, partitions: Partitions) -> None:
         """Make `df` the content of these partitions. Files of other partitions are not touched."""
         if not partitions:
             return
-        staged = self._stage(df, partitions, if_empty=partitions[0])
+        staged = self._stage(df, partitions)
         wanted = set(map(self._folder_name, partitions))
         written = {folder.name for folder in staged.children()}
         if written - wanted:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(written - wanted)}")
         for emptied in wanted - written:
-            (staged / emptied).make_folder()
+            self._keep_schema(df, staged / emptied)
         self._publish(staged, "partitions")
 
     def append(self, df: DataFrame, partitions: Partitions | None = None) -> None:
         """Add all rows of `df`, or none if the job fails."""
-        self._publish(self._stage(df, partitions, if_empty=None if self.exists() else _NULL_PARTITION), "files")
+        if self.exists():
+            self._publish(self._stage(df, partitions), "files")
+        else:
+            self.replace(df, partitions)
 
     def recover(self) -> None:
         """Put in place the data of a write that was complete but not yet, or only partly, swapped in.
@@ -114,18 +120,19 @@ class Table:
         reader = self.path.spark.read.options(basePath=str(self.path), mergeSchema=self.evolving)
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(*map(str, folders))
 
-    def _stage(self, df: DataFrame, partitions: Partitions | None, if_empty: object) -> StoragePath:
+    def _stage(self, df: DataFrame, partitions: Partitions | None) -> StoragePath:
         self.recover()
         if self.partition_by and (partitions is None or len(partitions) > MAX_FILES_PER_TASK):
             # Unlike a repartition, this still splits a large partition over many tasks.
             df = df.hint("rebalance", self.partition_by)
         staged = self._work / "staged" / uuid4().hex
         df.write.parquet(str(staged), partitionBy=self.partition_by)
-        if self.partition_by and if_empty is not None and not staged.children():
-            # Without rows Spark writes no partition at all, and the table would lose its schema.
-            df.limit(0).drop(self.partition_by).write.parquet(str(staged / self._folder_name(if_empty)))
         return staged
 
+    def _keep_schema(self, df: DataFrame, partition: StoragePath) -> None:
+        """Spark writes nothing for a partition without rows, and a reader could then not tell its columns."""
+        df.limit(0).drop(self.partition_by).write.parquet(str(partition))
+
     def _publish(self, staged: StoragePath, unit: str) -> None:
         staged.move_to(self._pending / unit)
         self.recover()

@@ -15,6 +15,8 @@ from tillhouse.streaming.runner import for_each_batch
 VALID = "valid"
 BATCH_ID = "batch_id"
 
+_COUNTS = "landing_day date, verdict string, n_records bigint"
+
 
 def payment_verdict() -> Column:
     """The first rule that a bronze payment breaks, or valid. Null codes pass."""
@@ -38,7 +40,7 @@ class QualityGate:
         self.verdict = verdict
         self.valid = Table(folder / "valid", partition_by=BATCH_ID)
         self.quarantine = Table(folder / "quarantine", partition_by=BATCH_ID)
-        self._counts = Table(folder / "counts", partition_by=BATCH_ID)
+        self._counts = Table(folder / "counts", _COUNTS, partition_by=BATCH_ID)
         self._checkpoint = folder / "checkpoint"
 
     def run(self, stream: DataFrame) -> None:

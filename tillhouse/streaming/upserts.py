@@ -11,7 +11,7 @@ from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.paths import StoragePath
 from tillhouse.streaming.runner import for_each_batch
 
-_CUSTOMER_VERSION = version_columns(CUSTOMERS.change_time)
+CUSTOMER_VERSION = version_columns(CUSTOMERS.change_time)
 
 
 def stream_upsert(
@@ -21,11 +21,6 @@ def stream_upsert(
     for_each_batch(changes, lambda batch, _: target.upsert(batch, version_columns(cursor)), checkpoint)
 
 
-def stream_dim_customer(versions: DataFrame, target: KeyedTable, checkpoint: StoragePath) -> None:
-    """Maintain the customer dimension. Stored rows also hold their version, to judge later arrivals by."""
-    cleaned = standardize_text(versions, TEXT_RULES[CUSTOMERS.name])
-    stream_upsert(dim_customer(cleaned, *_CUSTOMER_VERSION), target, checkpoint, CUSTOMERS.change_time)
-
-
-def read_dim_customer(target: KeyedTable) -> DataFrame:
-    return target.read().drop(*_CUSTOMER_VERSION)
+def dimension_versions(customers: DataFrame) -> DataFrame:
+    """Each bronze customer row as a dimension row that also holds its version, to judge later arrivals by."""
+    return dim_customer(standardize_text(customers, TEXT_RULES[CUSTOMERS.name]), *CUSTOMER_VERSION)
