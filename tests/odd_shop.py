@@ -22,7 +22,7 @@ KEYS = {
     "order_item_id": [*range(1, 700), *EXTREME_IDS],
     "payment_id": [*range(1, 90), *EXTREME_IDS],
 }
-BLANKS = ["", " ", "\t", " ", "n/a"]
+BLANKS = ["", " ", "\t", "\u00a0", "n/a"]
 DAYS = [date(2023, 12, 30) + timedelta(days) for days in (0, 1, 2, 2, 30, 60, 61, 62, 93, 278, 340)]
 MIDNIGHTS = [datetime(2024, month, day, tzinfo=UTC) for month, day in ((1, 1), (3, 1), (4, 1), (10, 3), (12, 1))]
 INSTANTS = [midnight + timedelta(microseconds=offset) for midnight in MIDNIGHTS for offset in (-1, 0, 1)]

@@ -93,6 +93,11 @@ class TestGroups:
         by_day = groups.check_recency(seen, "t", "day", 1, ignore_time_component=True, **options)
         assert rows(by_day, "g") == bag("never")
 
+    def test_a_date_is_as_recent_as_its_midnight(self, spark):
+        seen = frame(spark, "d date", (date(2024, 1, 2),))
+        assert rows(groups.check_recency(seen, "d", "day", 1, as_of=at(3, 1))) == bag((at(2), at(2, 1)))
+        assert not rows(groups.check_recency(seen, "d", "day", 1, ignore_time_component=True, as_of=at(3, 1)))
+
     def test_recency_uses_the_clock_by_default(self, spark):
         seen = frame(spark, "t timestamp", (datetime.now(UTC) - timedelta(hours=2),))
         assert groups.check_recency(seen, "t", "hour", 1).count() == 1
@@ -105,6 +110,11 @@ class TestSequences:
         expected = bag((2, 2), (2, 2), (7, 3), (2**63 - 1, 7), (2**63 - 1, 2**63 - 1))
         assert rows(sequences.check_sequential_values(ids, "n")) == expected
 
+    def test_the_shortcut_for_integers_agrees_with_the_general_way(self, spark):
+        ids = spark.range(900).selectExpr("nullif(id % 3, 0) as g", "pmod(hash(id), 200) - 50 as n")
+        general = sequences.check_sequential_values(ids.withColumn("n", F.expr("double(n)")), "n", group_by=["g"])
+        assert rows(sequences.check_sequential_values(ids, "n", group_by=["g"])) == rows(general)
+
     def test_groups_have_their_own_sequences_and_any_step(self, table):
         assert rows(sequences.check_sequential_values(table, "n", interval=3, group_by=["g"])) == bag(("a", 1, 1))
 

@@ -52,7 +52,7 @@ def test_exact_bucket_puts_edges_into_the_upper_bucket(spark):
 
 
 def test_trimming_removes_only_spaces_and_case_follows_unicode(spark):
-    assert_maps(spark, text.trim_upper("s"), "s string", {" é\t ": "É\t", " a": " A", "ß": "SS", None: None})
+    assert_maps(spark, text.trim_upper("s"), "s string", {" é\t ": "É\t", "\u00a0a": "\u00a0A", "ß": "SS", None: None})
     assert_maps(spark, text.trim_lower("s"), "s string", {" ŁÓDŹ ": "łódź", "ΟΔΟΣ": "οδος", "  ": ""})
 
 
@@ -62,7 +62,7 @@ def test_only_a_space_starts_a_new_word(spark):
 
 
 def test_blanks_are_squeezed(spark):
-    assert_maps(spark, text.squeeze_blanks("s"), "s string", {"\t pet  care ": "pet care", "\t": ""})
+    assert_maps(spark, text.squeeze_blanks("s"), "s string", {"\t pet\u00a0 care\u00a0": "pet care", "\t": ""})
 
 
 def test_slugs(spark):

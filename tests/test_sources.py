@@ -9,7 +9,7 @@ from tests.odd_shop import CSV_LINES
 from tests.support import at, bag, data_files, frame, landed, numbers, rows, tuples
 from tillhouse.jobs import ingestion
 from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
-from tillhouse.sources import discovery, lake
+from tillhouse.sources import discovery, lake, product_feed
 from tillhouse.sources.folder import read_table
 from tillhouse.sources.jdbc import DatabaseTable, extract_table, read_jdbc
 from tillhouse.storage.lakehouse import QUARANTINE
@@ -38,6 +38,13 @@ class TestCsvFiles:
         )
         assert {Path(name).name for (name,) in tuples(rejected.select("file_name"))} == {"new.csv"}
 
+    def test_huge_lines_are_judged_like_any_other(self, spark, tmp_path):
+        # Made-up records: one with a million quotes in a name, and one with far too many fields.
+        long_name = '1,"' + '""' * 10**6 + '",B,c@shop.example,,,,2024-01-01,2024-01-01 00:00:00'
+        (tmp_path / "huge.csv").write_text("\n".join(["header", "2" + "," * 50_000, long_name]))
+        accepted = ingestion.load_customers_csv(spark, str(tmp_path))
+        assert rows(accepted, "customer_id", F.length("first_name")) == bag((1, 10**6))
+
 
 class TestProductFeed:
     def test_every_response_is_either_accepted_or_quarantined(self, spark, odd_data, lakehouse):
@@ -48,6 +55,13 @@ class TestProductFeed:
         reasons = bag("not a JSON object", "invalid id", "invalid title", "invalid price")
         assert set(rows(rejected, "reject_reason")) == set(reasons)
 
+    def test_responses_can_come_as_files(self, spark, tmp_path, folder):
+        # Two made-up responses, of which the second is cut off.
+        (tmp_path / "feed.jsonl").write_text('{"id": 7, "title": "cup", "price": 2.675}\n{"id": 8, "title"')
+        feed = product_feed.read_response_files(spark, str(tmp_path / "feed.jsonl"))
+        accepted = product_feed.load_json(feed, Table(folder / "accepted"), Table(folder / "rejected"))
+        assert rows(accepted, "product_id", "product_name", "price") == bag((7, "cup", Decimal("2.68")))
+
     def test_applying_the_feed_again_changes_no_value(self, spark, odd_data, lakehouse):
         first = rows(ingestion.refresh_products_from_feed(spark, odd_data, str(lakehouse.root)).drop("action"))
         second = ingestion.refresh_products_from_feed(spark, odd_data, str(lakehouse.root))

@@ -26,6 +26,7 @@ PREVIEW_ROWS = 60
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)

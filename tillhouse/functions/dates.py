@@ -10,10 +10,12 @@ SECONDS_PER_DAY = 86_400
 
 
 def utc_hour(instant: ColumnOrName) -> Column:
+    """The start of the instant's UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
 def utc_day(instant: ColumnOrName) -> Column:
+    """The instant's date in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -23,6 +25,7 @@ def utc_month(instant: ColumnOrName) -> Column:
 
 
 def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which the day starts in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 

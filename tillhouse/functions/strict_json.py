@@ -33,6 +33,7 @@ def member(value: ColumnOrName, name: str) -> Column:
 
 
 def as_string(value: ColumnOrName) -> Column:
+    """The value if it is a JSON string, with its escapes decoded."""
     return _of_type(value, "^STRING", "string")
 
 
@@ -47,6 +48,7 @@ def as_number(value: ColumnOrName, data_type: str) -> Column:
 
 
 def as_boolean(value: ColumnOrName) -> Column:
+    """The value if it is JSON true or false."""
     return _of_type(value, "^BOOLEAN", "boolean")
 
 

@@ -26,7 +26,7 @@ def trim_title(text: ColumnOrName) -> Column:
 
 def squeeze_blanks(text: ColumnOrName) -> Column:
     """Turn each run of spaces, tabs and no-break spaces into one space, and drop the outer ones."""
-    return F.trim(F.regexp_replace(text, "[ \t ]+", " "))
+    return F.trim(F.regexp_replace(text, "[ \t\u00a0]+", " "))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

@@ -91,6 +91,7 @@ def column_values(spark: SparkSession, data_dir: str, top: int = 100) -> DataFra
     """The products on the most bronze order lines with a positive quantity, ranked."""
     lines = read_table(spark, data_dir, "raw_order_items")
     leaders = summaries.column_values(lines, "product_id", max_records=top, where="quantity > 0")
+    # Only the `top` rows are left, so one task can number them.
     position = F.row_number().over(Window.orderBy(F.desc("n_records"), F.asc_nulls_last("value")))
     return leaders.select(position.alias("position"), "value", "n_records")
 

@@ -25,7 +25,7 @@ def land_bronze(
     spark: SparkSession, data_dir: str, root: str | None = None, extracted_at: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Land the source's payments in bronze unchanged, with wide types and metadata. A retry stores the same rows."""
-    landed = as_bronze_rows(read_table(spark, data_dir, "src_payments"), PAYMENTS.key, extracted_at)
+    landed = as_bronze_rows(read_table(spark, data_dir, "src_payments"), [PAYMENTS.key], extracted_at)
     return Lakehouse(spark, root).materialize_table(landed, BRONZE, PAYMENTS.name)
 
 

@@ -14,6 +14,8 @@ from tillhouse.storage.lakehouse import BRONZE, SILVER, Lakehouse
 
 
 class Inputs:
+    """Opens the layers that a job reads. It never writes."""
+
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self._spark = spark
         self._data_dir = data_dir

@@ -40,8 +40,8 @@ def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def silver_test_findings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The rows and values behind each failing silver test. Silver is built first unless it is stored."""
     lakehouse = Lakehouse(spark, root)
-    if not lakehouse.table_names(SILVER):
-        store_layer(lakehouse, SILVER, silver_models(Inputs(spark, data_dir, root).bronze))
+    models, stored = silver_models(Inputs(spark, data_dir, root).bronze), lakehouse.table_names(SILVER)
+    store_layer(lakehouse, SILVER, {name: model for name, model in models.items() if name not in stored})
     return list_findings(silver_checks(lakehouse.scan_layer(SILVER))).drop("name")
 
 

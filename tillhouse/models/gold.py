@@ -21,10 +21,12 @@ KeyOf = Callable[[str], Column]
 
 
 def line_amount() -> Column:
+    """Quantity times unit price, exactly; null if either is."""
     return (F.col("quantity") * F.col("unit_price")).alias("line_amount")
 
 
 def dim_customer(customers: DataFrame, *also_keep: str, key: KeyOf = surrogate_key) -> DataFrame:
+    """One row per silver customer, buyer or not. A null name is left out of the full name."""
     return customers.select(
         key("customer_id").alias("customer_key"),
         "customer_id",
@@ -38,6 +40,7 @@ def dim_customer(customers: DataFrame, *also_keep: str, key: KeyOf = surrogate_k
 
 
 def dim_product(products: DataFrame, key: KeyOf = surrogate_key) -> DataFrame:
+    """One row per silver product, also if it is out of stock or never sold."""
     product_key = key("product_id").alias("product_key")
     return products.select(product_key, "product_id", "product_name", "category", "brand", "price")
 

@@ -39,22 +39,27 @@ def stage(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 
 def stg_customers(bronze: DataFrame) -> DataFrame:
+    """Current customers, with a lower-case email, a title-case city and an upper-case country."""
     return stage(bronze, CUSTOMERS)
 
 
 def stg_products(bronze: DataFrame) -> DataFrame:
+    """Current products, with a title-case category and a price in cents."""
     return stage(bronze, PRODUCTS)
 
 
 def stg_orders(bronze: DataFrame) -> DataFrame:
+    """Current orders, with an upper-case status and a total in cents."""
     return stage(bronze, ORDERS)
 
 
 def stg_order_items(bronze: DataFrame) -> DataFrame:
+    """Order lines without replays. They have no change time, so the one that landed last wins."""
     return stage(bronze, ORDER_ITEMS)
 
 
 def stg_payments(bronze: DataFrame) -> DataFrame:
+    """Current payments, with upper-case codes and an amount in cents."""
     return stage(bronze, PAYMENTS)
 
 

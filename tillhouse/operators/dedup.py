@@ -9,6 +9,7 @@ from tillhouse.functions.columns import ColumnOrName, exact_column
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which no key column is null. The conditions reach the scan."""
     for key in keys:
         df = df.where(F.col(key).isNotNull())
     return df

@@ -89,10 +89,12 @@ def distance_summary(
 
 
 def url_host_counts(df: DataFrame, column: ColumnOrName) -> DataFrame:
+    """Rows per `host` of a column of links."""
     return count_by(df, url_host(column).alias("host"))
 
 
 def url_path_counts(df: DataFrame, column: ColumnOrName) -> DataFrame:
+    """Rows per `path` of a column of links."""
     return count_by(df, url_path(column).alias("path"))
 
 

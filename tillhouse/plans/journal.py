@@ -19,6 +19,3 @@ class RunJournal:
         if not record.exists():
             record.write_text(json.dumps(action(), indent=2, default=str))
         return json.loads(record.read_text())
-
-    def finished_steps(self) -> list[str]:
-        return [record.name.removesuffix(".json") for record in self.folder.children()]

@@ -77,6 +77,7 @@ class MedallionRun:
         self._opened: dict[str, dict[str, DataFrame]] = {}
 
     def execute(self) -> list[Outcome]:
+        """Run or resume the stages. A failed check is an outcome; only a repeated crash raises."""
         steps = {BRONZE: self._bronze, SILVER: self._silver, GOLD: self._gold, RECONCILE: self._reconcile}
         outcomes: list[Outcome] = []
         failed: list[str] = []
@@ -91,6 +92,7 @@ class MedallionRun:
         return outcomes
 
     def report(self, outcomes: Iterable[Outcome]) -> DataFrame:
+        """The outcomes as a table, with the number of failed checks."""
         rows = [
             (it.stage, it.name, it.row_count, None if it.row_count is None else len(it.failed_checks), it.status)
             for it in outcomes

@@ -5,9 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillhouse.functions.columns import ColumnOrName
-from tillhouse.functions.dates import utc_add
+from tillhouse.functions.dates import utc_add, utc_day, utc_midnight
 
 Groups = Sequence[ColumnOrName]
 
@@ -48,8 +49,9 @@ def check_recency(
 ) -> DataFrame:
     """Groups whose `most_recent` value is missing, or more than `interval` dateparts before `as_of` or now."""
     threshold = utc_add(datepart, -interval, F.current_timestamp() if as_of is None else F.lit(as_of))
-    most_recent = F.max(field)
+    is_date = isinstance(df.select(field).schema[0].dataType, DateType)
+    most_recent = utc_midnight(F.max(field)) if is_date else F.max(field).cast("timestamp")
     if ignore_time_component:
-        threshold, most_recent = threshold.cast("date"), most_recent.cast("date")
+        threshold, most_recent = utc_day(threshold), utc_day(most_recent)
     newest = df.groupBy(*group_by).agg(most_recent.alias("most_recent")).withColumn("threshold", threshold)
     return newest.where("(most_recent >= threshold) is not true")

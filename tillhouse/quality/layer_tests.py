@@ -29,13 +29,16 @@ class ColumnTests:
         return iter(self._checks)
 
     def add(self, model: str, column: str, test: str, bad_rows: BadRows) -> None:
+        """Add any test, given by a condition or a function as in `Check`."""
         self._add(model, column, test, table=self._tables[model], bad_rows=bad_rows)
 
     def not_null(self, model: str, *columns: str) -> None:
+        """No row lacks a value in these columns."""
         for column in columns:
             self.add(model, column, "not_null", F.isnull(column))
 
     def accepts(self, model: str, column: str, values: Sequence[str]) -> None:
+        """The column holds no non-null value besides these."""
         self.add(model, column, "accepted_values", partial(check_accepted_values, column=column, values=values))
 
     def unique(self, model: str, column: str, parent_of: Sequence[str] = (), link_test: str = "relationships") -> None:
@@ -56,6 +59,7 @@ class ColumnTests:
 
 
 def never_null_in_silver(entity: Entity) -> list[str]:
+    """The columns of the entity's silver model that have a null test."""
     return [entity.key, *entity.parents, *_ESSENTIAL.get(entity.name, [])]
 
 

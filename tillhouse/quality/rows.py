@@ -26,20 +26,24 @@ def is_out_of_range(
 
 
 def is_empty_string(column: ColumnOrName, trim_whitespace: bool = True) -> Column:
+    """Whether the text is empty, or with `trim_whitespace` only spaces."""
     return (F.trim(column) if trim_whitespace else to_column(column)) == ""
 
 
 def check_not_null(df: DataFrame, column: ColumnOrName) -> DataFrame:
+    """The rows in which the column is null."""
     return df.where(F.isnull(column))
 
 
 def check_accepted_range(
     df: DataFrame, column: ColumnOrName, min_value: Any = None, max_value: Any = None, inclusive: bool = True
 ) -> DataFrame:
+    """The rows whose value lies outside the bounds."""
     return df.where(is_out_of_range(column, min_value, max_value, inclusive))
 
 
 def check_not_empty_string(df: DataFrame, column: ColumnOrName, trim_whitespace: bool = True) -> DataFrame:
+    """The rows whose text is empty, or with `trim_whitespace` only spaces."""
     return df.where(is_empty_string(column, trim_whitespace))
 
 

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.columns import ColumnOrName, to_column
 from tillhouse.functions.text import safe_identifier
 from tillhouse.operators.neighbours import consecutive_pairs
+from tillhouse.operators.series import expand_rows
+from tillhouse.storage.scratch import materialize
 
 # How a range's upper bound must compare with the next range's lower bound.
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
@@ -22,11 +25,12 @@ def check_sequential_values(
     The step is `interval`, counted in `datepart` for dates and times. Nulls are ignored.
     """
     values = df.select(*group_by, F.col(column).alias("_value")).where("_value is not null")
-    value, successor = F.col("_value"), F.col("next._value")
-    expected = F.timestamp_add(datepart, F.lit(interval), value) if datepart else F.try_add(value, F.lit(interval))
-    out_of_step = successor.isNotNull() & ~successor.eqNullSafe(expected)
-    breaks = consecutive_pairs(values, ["_value"], group_by, where=out_of_step)
-    return breaks.select(*group_by, successor.alias(column), value.alias(safe_identifier(f"previous_{column}")))
+    if interval == 1 and isinstance(values.schema["_value"].dataType, IntegralType):
+        breaks = _breaks_between_runs(values, group_by)
+    else:
+        breaks = _breaks_between_neighbours(values, group_by, interval, datepart)
+    previous = safe_identifier(f"previous_{column}")
+    return breaks.select(*group_by, F.col("_value").alias(column), F.col("_previous").alias(previous))
 
 
 def check_exclusive_ranges(
@@ -52,3 +56,34 @@ def check_exclusive_ranges(
     order = ["lower_bound", "upper_bound", *identify_by]
     failures = consecutive_pairs(ranges, order, partition_by, where=~passes.eqNullSafe(True))
     return failures.select(*ranges.columns, next_start.alias("next_lower_bound"))
+
+
+def _breaks_between_neighbours(
+    values: DataFrame, group_by: Sequence[str], interval: float, datepart: str | None
+) -> DataFrame:
+    value, successor = F.col("_value"), F.col("next._value")
+    expected = F.timestamp_add(datepart, F.lit(interval), value) if datepart else F.try_add(value, F.lit(interval))
+    out_of_step = successor.isNotNull() & ~successor.eqNullSafe(expected)
+    pairs = consecutive_pairs(values, ["_value"], group_by, where=out_of_step)
+    return pairs.select(*group_by, successor, value.alias("_previous"))
+
+
+def _breaks_between_runs(ids: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """The same for integers that should rise by 1, where only the two ends of each unbroken run need sorting.
+
+    Each id marks the number after it. A run starts at an id without a mark, and ends at a mark without an id.
+    """
+    value = F.col("_value")
+    marks = ids.select(*group_by, F.posexplode(F.array(value, F.try_add(value, F.lit(1)))).alias("_is_mark", "_value"))
+    points = marks.groupBy(*group_by, value).agg(
+        F.sum(1 - F.col("_is_mark")).alias("_rows"), F.max("_is_mark").alias("_marked")
+    )
+    irregular = materialize(points.where("_rows != 1 or _marked = 0"))
+
+    run_ends = irregular.where("_value is not null and (_rows = 0 or _marked = 0)")
+    after_a_run = F.expr("_rows = 0 and next is not null")
+    gaps = consecutive_pairs(run_ends, ["_value", "_rows"], group_by, where=after_a_run)
+    repeats = expand_rows(irregular, F.col("_rows") - 1)
+    return gaps.select(*group_by, "next._value", (value - 1).alias("_previous")).unionByName(
+        repeats.select(*group_by, value, value.alias("_previous"))
+    )

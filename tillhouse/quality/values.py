@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, to_column
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.summaries import count_by
+from tillhouse.storage.scratch import materialize
 
 
 def check_accepted_values(df: DataFrame, column: ColumnOrName, values: Iterable[Any]) -> DataFrame:
@@ -33,7 +34,8 @@ def check_value_distribution(
     Nulls count towards the group's size but are not reported.
     """
     value = F.col("value_field")
-    counts = count_by(df, F.struct(*group_by).alias("_group"), to_column(column).alias("value_field"))
+    counts = materialize(count_by(df, *group_by, to_column(column).alias("value_field")))
+    counts = counts.select(F.struct(*counts.columns[:-2]).alias("_group"), value, "n_records")
     totals = counts.groupBy("_group").agg(F.sum("n_records").alias("_total"))
     listed = totals.select("_group", F.explode(F.lit(list(bounds))), F.lit(0))
     complete = counts.union(listed).groupBy("_group", value).agg(F.sum("n_records").alias("n_records"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.series import spanned_days
 from tillhouse.quality.rows import is_out_of_range
+from tillhouse.storage.scratch import materialize
 
 RowBound = Column | int | None
 
@@ -20,6 +21,7 @@ def judge_row_count(df: DataFrame, min_rows: RowBound = None, max_rows: RowBound
 
 
 def check_row_count(df: DataFrame, min_rows: RowBound = None, max_rows: RowBound = None) -> DataFrame:
+    """The table's size with the bounds if it lies outside them, and otherwise no row."""
     return judge_row_count(df, min_rows, max_rows).where("not ok").drop("ok")
 
 
@@ -30,7 +32,7 @@ def judge_daily_volume(
 
     A day is missing without rows, and low or high if it is more than `tolerance` times off its baseline.
     """
-    counts = df.groupBy(*group_by, day).agg(F.count("*").alias("rows"), F.lit(0).alias("days"))
+    counts = materialize(df.groupBy(*group_by, day).agg(F.count("*").alias("rows"), F.lit(0).alias("days")))
     calendar = spanned_days(counts, day, group_by).withColumns({"rows": F.lit(0), "days": F.lit(1)})
     # Each day passes its figures on to the days whose baseline it is part of, which needs no global sort.
     passed_on = counts.unionByName(calendar).withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))

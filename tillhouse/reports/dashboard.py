@@ -12,20 +12,24 @@ GRAINS = ("day", "month", "quarter", "year")
 
 
 def sales_by(order_sales: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    """The `sales_amount` and `order_count` of each group."""
     return order_sales.groupBy(*groups).agg(
         money_sum("sales_amount").alias("sales_amount"), F.count("*").alias("order_count")
     )
 
 
 def total_sales(order_sales: DataFrame) -> DataFrame:
+    """One row with the gross sales."""
     return sales_by(order_sales).select(F.col("sales_amount").alias("total_sales"))
 
 
 def total_orders(order_sales: DataFrame) -> DataFrame:
+    """One row with the number of orders that have a line."""
     return sales_by(order_sales).select(F.col("order_count").alias("total_orders"))
 
 
 def total_customers(order_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """One row with the registered customers, and those of them who bought."""
     return dashboard_kpis(order_sales, dim_customer).select("total_customers", "buying_customers")
 
 

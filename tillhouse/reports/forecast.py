@@ -21,6 +21,7 @@ class WeeklyTrend:
     levels: list[float]
 
     def predict(self, day: str) -> Column:
+        """The sales expected on the date in this column, never below 0."""
         return F.greatest(F.get(F.lit(self.levels), F.weekday(day)) + self.slope * F.unix_date(day), F.lit(0.0))
 
 

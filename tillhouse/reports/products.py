@@ -22,6 +22,7 @@ def line_measures() -> list[Column]:
 
 
 def monthly_category_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The measures for each month and category that has dated lines."""
     day = key_date("date_key")
     dated = fact.where("date_key is not null").withColumns({"year": F.year(day), "month": F.month(day)})
     return lookup(dated, dim_product, "product_key").groupBy("year", "month", "category").agg(*line_measures())

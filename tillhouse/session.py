@@ -19,8 +19,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Skew is judged by compressed size, and the similar rows of a hot key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A join whose smaller side turns out to fit in memory need not sort the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run is many similar queries. These two let them reuse generated code that is already compiled and warm.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,12 +1,13 @@
 """The form of a bronze row: the source's values in wide types, after four columns of ingestion metadata."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructField, StructType
 
-from tillhouse.functions.columns import exact_column
+from tillhouse.functions.columns import ColumnOrName, exact_column
 from tillhouse.functions.dates import utc_day, utc_month
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.shop import Entity
@@ -18,10 +19,12 @@ _NO_CHANGES = '{"changes":[]}'
 
 
 def landing_day() -> Column:
+    """The UTC date on which a bronze row landed."""
     return utc_day("_extracted_at").alias("landing_day")
 
 
 def landing_month() -> Column:
+    """The first day of the UTC month in which a bronze row landed."""
     return utc_month("_extracted_at").alias("landing_month")
 
 
@@ -36,21 +39,23 @@ def current_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
 
 
 def bronze_schema(entity: Entity) -> StructType:
+    """The metadata columns, then the entity's own in their wide types."""
     declared = {**METADATA, **entity.columns}
     return StructType([StructField(name, _widened(DataType.fromDDL(ddl))) for name, ddl in declared.items()])
 
 
 def land_bronze(
-    source: DataFrame, key: str, extracted_at: datetime | Column, generation_id: int = 1
+    source: DataFrame, identity: Sequence[ColumnOrName], extracted_at: datetime | Column, generation_id: int = 1
 ) -> DataFrame:
     """Source rows as bronze rows. No value changes.
 
-    `_raw_id` is made of the landing, the key and a hash of the row rather than drawn at random, so a retried
-    task or job gives every row the same id again.
+    `identity` tells the rows of one landing apart, as their key does. `_raw_id` is made of it and the landing
+    rather than drawn at random, so a retried task or job gives every row the same id again.
     """
     values = [exact_column(field.name).cast(_widened(field.dataType)).alias(field.name) for field in source.schema]
     instant = F.lit(extracted_at)
-    raw_id = F.concat_ws("-", F.lit(generation_id), F.unix_micros(instant), key, F.hex(F.xxhash64(*values)))
+    landing = F.concat_ws("-", F.lit(generation_id), F.hex(F.unix_micros(instant)))
+    raw_id = F.concat_ws("-", landing, *identity)
     return source.select(
         raw_id.alias("_raw_id"),
         instant.alias("_extracted_at"),

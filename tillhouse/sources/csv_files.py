@@ -15,7 +15,8 @@ from tillhouse.storage.tables import Table
 _QUOTED_FIELD = r'(?:"[^"]*+")++'
 _BARE_FIELD = r'(?:[^",]++(?:"[^",]*+"[^",]*+)*+)?+'
 _FIELD = f"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_NON_CHARACTER = "\uffff"
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": _NON_CHARACTER}
 
 # How a value of each type must be written. Times are UTC.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -40,7 +41,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         path,
         schema="line string, _corrupt_record string",
         header=True,
-        sep="\x1f",
+        sep=_NON_CHARACTER,
         quote="",
         recursiveFileLookup=True,
     )
@@ -51,13 +52,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """Add to each `line` the entity's typed columns, and a `reject_reason` if it is not a valid record."""
-    as_text = ", ".join(f"{name} string" for name in [*entity.columns, "_corrupt_record"])
-    split = lines.withColumn("_fields", F.from_csv("line", as_text, {"escape": '"'}))
+    as_text = ", ".join(f"{name} string" for name in entity.columns)
+    # The parser sees only sound lines, because one with very many fields would make it fail the whole job.
+    sound = _has_fields(f"{{{len(entity.columns) - 1}}}")
+    split = lines.withColumn("_fields", F.when(sound, F.from_csv("line", as_text, _DOUBLED_QUOTES)))
     fields = F.col("_fields")
     typed = split.withColumns({name: _typed(fields[name], ddl) for name, ddl in entity.columns.items()})
 
-    reason = F.when(~F.col("line").rlike(_RECORD), "bad quoting")
-    reason = reason.when(fields["_corrupt_record"].isNotNull(), "wrong number of fields")
+    reason = F.when(fields.isNull(), F.when(_has_fields("*+"), "wrong number of fields").otherwise("bad quoting"))
     for name in entity.columns:
         if name in entity.required:
             reason = reason.when(fields[name].isNull(), f"missing {name}")
@@ -65,6 +67,11 @@ def parse_csv_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     return typed.withColumn(REJECT_REASON, reason).drop("_fields")
 
 
+def _has_fields(commas: str) -> Column:
+    """Whether the line is properly quoted fields, with as many `commas` between them as a quantifier says."""
+    return F.col("line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){commas}\z")
+
+
 def _typed(text: Column, data_type: str) -> Column:
     value = (F.concat(text, F.lit("Z")) if data_type == "timestamp" else text).try_cast(data_type)
     form = _WRITTEN_FORMS.get(data_type)

@@ -16,6 +16,7 @@ _WILDCARDS = {"%": ".*", "_": "."}
 
 
 def is_like(name: str, pattern: str) -> bool:
+    """Whether the whole name matches the pattern."""
     tokens = re.findall(r"\\?.", pattern)
     expression = "".join(_WILDCARDS.get(token) or re.escape(token[-1]) for token in tokens)
     return re.fullmatch(expression, name, re.IGNORECASE) is not None
@@ -45,6 +46,7 @@ def union_by_pattern(
 
 
 def union_by_prefix(spark: SparkSession, schema: str, prefix: str, exclude: str = "", **options: Any) -> DataFrame:
+    """Stack a schema's tables whose name starts with `prefix`, in which _ is still a wildcard."""
     return union_by_pattern(spark, schema, f"{prefix}%", exclude, **options)
 
 

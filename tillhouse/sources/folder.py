@@ -22,6 +22,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables in the given order. Their schemas are looked up side by side."""
     return concurrently(spark, lambda name: read_table(spark, folder, name), names)
 
 

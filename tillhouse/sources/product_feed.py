@@ -1,6 +1,6 @@
 """The catalogue service's feed: landed JSON responses, each with a `payload_id` and a `fetched_at` time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.strict_json import as_boolean, as_integer, as_number, as_string, member, parse_object
@@ -17,6 +17,16 @@ PRODUCT_FIELDS = "id variant, title variant, price variant, category variant, br
 ROUTE_FIELDS = "origin variant, depot variant"
 
 
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """A feed from files with one JSON response per line. A response counts as fetched when its file was written."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("payload_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("payload"),
+    )
+
+
 def parse_products(feed: DataFrame) -> DataFrame:
     """Add to each response the product columns, and a `reject_reason` if it does not describe a product."""
     parsed = feed.withColumn("_body", parse_object("payload", PRODUCT_FIELDS))

@@ -35,6 +35,7 @@ class Sync:
 
 
 def bronze_state(bronze: KeyedTable, cursor: str) -> BronzeState:
+    """The size, generation and greatest `cursor` value of a bronze table that is about to be written."""
     bronze.recover()
     if not bronze.exists():
         return BronzeState()
@@ -48,7 +49,7 @@ def bronze_state(bronze: KeyedTable, cursor: str) -> BronzeState:
 def sync_full_refresh(source: DataFrame, bronze: KeyedTable, extracted_at: datetime) -> int:
     """Replace bronze with the source's snapshot, the only way to see deletions. Returns the new generation."""
     generation_id = (bronze_state(bronze, "_extracted_at").generation_id or 0) + 1
-    bronze.replace(land_bronze(source, bronze.key, extracted_at, generation_id))
+    bronze.replace(land_bronze(source, [bronze.key], extracted_at, generation_id))
     return generation_id
 
 
@@ -102,7 +103,7 @@ def with_actions(rows: DataFrame, written: DataFrame, known_keys: DataFrame, key
 def extract_rows(rows: DataFrame, bronze: KeyedTable, before: BronzeState, extracted_at: datetime) -> DataFrame:
     """Land source rows in the current generation. They are read exactly once, since the source keeps changing."""
     generation_id = 1 if before.generation_id is None else before.generation_id
-    return materialize(land_bronze(rows, bronze.key, extracted_at, generation_id))
+    return materialize(land_bronze(rows, [bronze.key], extracted_at, generation_id))
 
 
 def _upsert(bronze: KeyedTable, extracted: DataFrame, cursor: str | None) -> None:

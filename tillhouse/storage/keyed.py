@@ -44,9 +44,11 @@ class KeyedTable:
         return self._flat.exists()
 
     def recover(self) -> None:
+        """Finish an interrupted write; see `Table.recover`."""
         self._flat.recover()
 
     def read(self) -> DataFrame:
+        """All stored rows. The result is valid until the table is next written."""
         return self._flat.read().drop(KEY_RANGE)
 
     def read_ranges(self, ranges: Sequence[int]) -> DataFrame:

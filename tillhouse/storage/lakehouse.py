@@ -26,16 +26,20 @@ class Lakehouse:
         self.spark = spark
         self.root = StoragePath(spark, root) if root else scratch_folder(spark, "lakehouse")
 
-    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.root / layer / name, partition_by=partition_by, evolving=layer == BRONZE)
+    def table(self, layer: str, name: str) -> Table:
+        """A table to replace or append to. Only in bronze may the columns differ between files."""
+        return Table(self.root / layer / name, evolving=layer == BRONZE)
 
     def keyed_table(self, layer: str, name: str, key: str) -> KeyedTable:
+        """A table to merge into."""
         return KeyedTable(self.root / layer / name, key)
 
     def bronze(self, entity: Entity) -> KeyedTable:
+        """The table that an entity is synced into."""
         return self.keyed_table(BRONZE, entity.name, entity.key)
 
     def scan_table(self, layer: str, name: str) -> DataFrame:
+        """The stored rows, however the table was written."""
         return self.table(layer, name).read().drop(KEY_RANGE)
 
     def scan_layer(self, layer: str, names: Sequence[str] | None = None) -> dict[str, DataFrame]:

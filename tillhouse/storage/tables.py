@@ -51,7 +51,8 @@ class Table:
         self._pending = self._work / "pending"
 
     def exists(self) -> bool:
-        return self.path.exists() or bool(self._pending.children())
+        """Whether the table was ever written, even if without rows."""
+        return self.path.holds("[!_.]*") or bool(self._pending.children())
 
     def read(self) -> DataFrame:
         """The stored rows. The result is valid until the table is next written."""

@@ -55,6 +55,7 @@ class DailySales:
         return self._figures.read().groupBy("order_date").agg(*sums)
 
     def apply_batch(self, orders: DataFrame, lines: DataFrame) -> None:
+        """Upsert new bronze orders and lines into the state, then bring the figures in line with it."""
         for table in (self._orders, self._lines, self._links):
             table.recover()
         orders, lines = orders.select(_names(_ORDERS)), lines.select(_names(_LINES))

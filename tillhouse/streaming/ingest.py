@@ -14,8 +14,10 @@ def stream_bronze(
     source: DataFrame, key: str, target: StoragePath, checkpoint: StoragePath, generation_id: int = 1
 ) -> None:
     """Append a stream of source rows to a bronze folder. Spark's file sink makes that exactly-once."""
+    # The files of one batch may hold several versions of a key.
+    identity = [key, F.hex(F.xxhash64(*source.columns))]
     # In a stream the current time is that of the batch, and stays the same if the batch is run again.
-    landed = land_bronze(source, key, F.current_timestamp(), generation_id)
+    landed = land_bronze(source, identity, F.current_timestamp(), generation_id)
     catch_up(landed.writeStream.format("parquet").option("path", str(target)), checkpoint)
 
 

@@ -44,9 +44,11 @@ class QualityGate:
         self._checkpoint = folder / "checkpoint"
 
     def run(self, stream: DataFrame) -> None:
+        """Work off what has landed, then stop."""
         for_each_batch(stream, self.apply_batch, self._checkpoint)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch's valid rows, its quarantined rows and its counts."""
         judged = batch.withColumns({"verdict": self.verdict, BATCH_ID: F.lit(batch_id)})
         outputs = {
             self.valid: judged.where(F.col("verdict") == VALID).drop("verdict"),

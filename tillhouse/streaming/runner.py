@@ -9,16 +9,20 @@ from pyspark.sql.types import StructType
 from tillhouse.storage.paths import StoragePath
 
 MAX_FILES_PER_BATCH = 10_000
+# Spark remembers the files it has read for this long. It skips a file that is that much older than the newest.
+MAX_FILE_AGE = "90d"
 
 
 def landed_files(
     spark: SparkSession, landing: StoragePath | str, schema: StructType | str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first. A backlog is worked off in several batches."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(str(landing))
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge=MAX_FILE_AGE)
+    return reader.parquet(str(landing))
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: StoragePath | str) -> None:
+    """Run a stream until it has handled everything that had landed when it started."""
     query = writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -29,4 +33,5 @@ def catch_up(writer: DataStreamWriter, checkpoint: StoragePath | str) -> None:
 def for_each_batch(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: StoragePath | str
 ) -> None:
+    """Catch up by calling `apply_batch` with each batch and its id. After a failure the same batch comes again."""
     catch_up(stream.writeStream.foreachBatch(apply_batch), checkpoint)
