@@ -85,6 +85,9 @@ def test_utc_functions_ignore_the_session_zone(spark):
         assert_maps(spark, dates.utc_hour("t"), "t timestamp", {at(1, 5).replace(minute=59): at(1, 5)})
         assert_maps(spark, dates.utc_midnight("d"), "d date", {date(2024, 1, 2): at(2)})
         assert_maps(spark, dates.utc_add("day", 5, "t"), "t timestamp", {at(8, month=3): at(13, month=3)})
+        assert_maps(spark, dates.utc_add("quarter", 1, "t"), "t timestamp", {at(31, 1): at(30, 1, month=4)})
+        # The local clocks skip this hour.
+        assert_maps(spark, dates.utc_add("hour", 2, "t"), "t timestamp", {at(10, month=3): at(10, 2, month=3)})
 
 
 def test_distances(spark):

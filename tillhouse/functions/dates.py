@@ -1,5 +1,7 @@
 """Calendar keys, and conversions between instants and UTC days that ignore the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,12 @@ from tillhouse.functions.columns import ColumnOrName, to_column
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# The dateparts of the calendar, with their length in months, and those of a fixed length.
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+FIXED_PARTS = ("microsecond", "millisecond", "second", "minute", "hour", "day", "week")
+
+_A_MONDAY = datetime(2001, 1, 1, tzinfo=UTC)
+
 
 def utc_hour(instant: ColumnOrName) -> Column:
     """The start of the instant's UTC hour."""
@@ -31,10 +39,23 @@ def utc_midnight(day: ColumnOrName) -> Column:
 
 def utc_add(datepart: str, steps: Column | int, instant: ColumnOrName) -> Column:
     """Move an instant along the UTC calendar, where no day is shortened by daylight saving."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("microsecond", F.unix_micros(instant), epoch)
-    moved = F.timestamp_add(datepart, F.lit(steps), wall_clock)
-    return F.timestamp_micros(F.timestamp_diff("microsecond", epoch, moved))
+    if datepart in MONTHS_IN:
+        day = utc_day(instant)
+        later_day = F.add_months(day, (F.lit(steps) * MONTHS_IN[datepart]).cast("int"))
+        return utc_add("day", F.date_diff(later_day, day), instant)
+    step_micros = _length(datepart) // timedelta(microseconds=1)
+    return F.timestamp_micros(F.unix_micros(instant) + F.lit(steps).cast("bigint") * step_micros)
+
+
+def periods_between(datepart: str, start: datetime, end: datetime) -> int:
+    """How many borders of the datepart lie between two UTC times. Weeks start on Monday."""
+
+    def period(instant: datetime) -> int:
+        if datepart in MONTHS_IN:
+            return (instant.year * 12 + instant.month - 1) // MONTHS_IN[datepart]
+        return (instant - _A_MONDAY) // _length(datepart)
+
+    return period(end) - period(start)
 
 
 def date_key(day: ColumnOrName) -> Column:
@@ -58,3 +79,9 @@ def date_attributes(day: ColumnOrName) -> list[Column]:
         F.quarter(day).alias("quarter"),
         F.year(day).alias("year"),
     ]
+
+
+def _length(datepart: str) -> timedelta:
+    if datepart not in FIXED_PARTS:
+        raise ValueError(f"datepart must be one of {[*FIXED_PARTS, *MONTHS_IN]}, not {datepart!r}")
+    return timedelta(**{f"{datepart}s": 1})

@@ -1,16 +1,24 @@
-"""Small tables of values that a job has already worked out, such as the rows of a run report."""
+"""Small tables of values that a job already holds, such as the rows of a run report."""
 
+import json
 from collections.abc import Iterable, Sequence
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+Rows = Iterable[Sequence[str | float | bool | None]]
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
-    """Like `createDataFrame`, but made of literals, so that reading it starts no Python workers."""
+
+def literal_array(rows: Rows, schema: StructType | str) -> Column:
+    """The rows as a constant array of structs. They reach the JVM as one JSON text, not value by value."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    table = spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(ArrayType(row_type))))
-    return table if structs else table.limit(0)
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return F.from_json(F.lit(json.dumps(records)), ArrayType(row_type))
+
+
+def literal_table(spark: SparkSession, rows: Rows, schema: StructType | str) -> DataFrame:
+    """Like `createDataFrame`, but made of a constant, so that reading it starts no Python workers."""
+    rows = list(rows)
+    table = spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, schema)))
+    return table if rows else table.limit(0)

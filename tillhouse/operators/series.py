@@ -1,21 +1,17 @@
 """Row generators: number series, time axes and repetition of rows."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, to_column
-from tillhouse.functions.dates import utc_add, utc_day
+from tillhouse.functions.dates import MONTHS_IN, periods_between, utc_add, utc_day
 from tillhouse.session import shuffle_partitions
 
 ROWS_PER_CHUNK = 10_000
 
-_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
-_FIXED_PARTS = ("microsecond", "millisecond", "second", "minute", "hour", "day", "week")
-_A_MONDAY = datetime(2001, 1, 1, tzinfo=UTC)
-
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """`generated_number` from 1 to `upper_bound`."""
@@ -30,9 +26,9 @@ def date_spine(spark: SparkSession, datepart: str, start: date, end: date) -> Da
     Dates give dates. Datetimes give timestamps, and count as UTC if they have no zone.
     """
     first = _instant(start)
-    steps = generate_series(spark, _period_number(_instant(end), datepart) - _period_number(first, datepart))
+    steps = generate_series(spark, periods_between(datepart, first, _instant(end)))
     point = utc_add(datepart, F.col("generated_number") - 1, F.lit(first))
-    whole_days = not isinstance(start, datetime) and datepart in ("day", "week", *_MONTHS_IN)
+    whole_days = not isinstance(start, datetime) and datepart in ("day", "week", *MONTHS_IN)
     return steps.select((utc_day(point) if whole_days else point).alias(f"date_{datepart}"))
 
 
@@ -71,11 +67,3 @@ def _instant(point: date) -> datetime:
     if not isinstance(point, datetime):
         return datetime.combine(point, time(), UTC)
     return point.astimezone(UTC) if point.tzinfo else point.replace(tzinfo=UTC)
-
-
-def _period_number(instant: datetime, datepart: str) -> int:
-    if datepart in _MONTHS_IN:
-        return (instant.year * 12 + instant.month - 1) // _MONTHS_IN[datepart]
-    if datepart in _FIXED_PARTS:
-        return (instant - _A_MONDAY) // timedelta(**{f"{datepart}s": 1})
-    raise ValueError(f"datepart must be one of {[*_FIXED_PARTS, *_MONTHS_IN]}, not {datepart!r}")

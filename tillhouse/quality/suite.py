@@ -1,15 +1,15 @@
 """Declaring checks and running any number of them as one Spark query."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.columns import to_expression
+from tillhouse.operators.literals import literal_array
 from tillhouse.operators.unions import union_all
 
 BadRows = Column | str | Callable[[DataFrame], DataFrame]
@@ -24,13 +24,13 @@ class Check:
     weight: how many failures each bad row stands for.
     failures: instead of the summed weights, any aggregate over the bad rows; null counts as 0.
     warn_if, error_if: comparisons of the failures, such as "> 100". None never triggers.
-    labels: further columns for the verdict. All checks of a suite have the same ones.
+    labels: further text columns for the verdict.
     """
 
     name: str
     table: DataFrame
     bad_rows: BadRows
-    where: Column | str = "true"
+    where: Column | str | None = None
     weight: Column | str = "1"
     failures: Column | str | None = None
     warn_if: str | None = "!= 0"
@@ -43,7 +43,7 @@ class Check:
 
     def findings(self) -> DataFrame:
         """The bad rows themselves, to look at or to store."""
-        rows = self.table.where(self.where)
+        rows = self.table if self.where is None else self.table.where(self.where)
         return rows.where(self.bad_rows) if self.is_condition else self.bad_rows(rows)
 
 
@@ -57,45 +57,53 @@ def run_checks(checks: Iterable[Check]) -> DataFrame:
 
     All conditions on the same table are counted in a single scan of it.
     """
-    by_table: dict[int, list[Check]] = defaultdict(list)
-    verdicts = []
-    for check in checks:
+    checks = list(checks)
+    counts, sharing_a_scan = [], defaultdict(dict)
+    for number, check in enumerate(checks):
         if check.is_condition and check.failures is None:
-            by_table[id(check.table)].append(check)
+            sharing_a_scan[check.table][number] = F.sum(_weight_if_bad(check))
         else:
             failures = F.sum(to_expression(check.weight)) if check.failures is None else to_expression(check.failures)
-            verdicts.append(_judge(check.findings(), {check: failures}))
-    for together in by_table.values():
-        counts = {check: F.sum(F.when(_applies(check), to_expression(check.weight))) for check in together}
-        verdicts.append(_judge(together[0].table, counts))
-    return union_all(verdicts)
+            counts.append(_count(check.findings(), {number: failures}))
+    counts += [_count(table, failures) for table, failures in sharing_a_scan.items()]
+    return _identified(union_all(counts), checks).select(
+        "_check.*",
+        "failures",
+        _triggered([check.warn_if for check in checks]).alias("should_warn"),
+        _triggered([check.error_if for check in checks]).alias("should_error"),
+    )
 
 
 def list_findings(checks: Iterable[Check]) -> DataFrame:
-    """The bad rows of all the checks in one table, each as JSON in `finding`."""
+    """The bad rows of all the checks in one table, each as JSON in `finding` after its check's labels and name."""
+    checks = list(checks)
     finding = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("finding")
-    return union_all(check.findings().select(*_identity(check), finding) for check in checks)
+    found = [check.findings().select(F.lit(number).alias("_number"), finding) for number, check in enumerate(checks)]
+    return _identified(union_all(found), checks).select("_check.*", "finding")
 
 
-def _applies(check: Check) -> Column:
+def _weight_if_bad(check: Check) -> Column:
     """The condition is not evaluated outside the check's filter, where it might raise an error."""
-    return F.when(to_expression(check.where), to_expression(check.bad_rows))
-
-
-def _judge(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
-    names = {check: f"failures_{position}" for position, check in enumerate(failures)}
-    counted = rows.agg(*[or_zero(failures[check]).cast("bigint").alias(name) for check, name in names.items()])
-    verdicts = [
-        F.struct(
-            *_identity(check),
-            F.col(name).alias("failures"),
-            F.expr(f"{name} {check.warn_if}" if check.warn_if else "false").alias("should_warn"),
-            F.expr(f"{name} {check.error_if}" if check.error_if else "false").alias("should_error"),
-        )
-        for check, name in names.items()
-    ]
-    return counted.select(F.inline(F.array(verdicts)))
-
-
-def _identity(check: Check) -> list[Column]:
-    return [F.lit(value).alias(label) for label, value in {**check.labels, "name": check.name}.items()]
+    weight = F.when(to_expression(check.bad_rows), to_expression(check.weight))
+    return weight if check.where is None else F.when(to_expression(check.where), weight)
+
+
+def _count(rows: DataFrame, failures: Mapping[int, Column]) -> DataFrame:
+    """Evaluate the aggregates of the checks with these numbers, as one row (_number, failures) each."""
+    counted = rows.agg(F.array(*failures.values()).cast("array<bigint>").alias("counts"))
+    pairs = ", ".join(f"{number}, coalesce(counts[{position}], 0)" for position, number in enumerate(failures))
+    return counted.selectExpr(f"stack({len(failures)}, {pairs}) as (_number, failures)")
+
+
+def _identified(numbered: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Add the labels and the name of each row's check as the struct `_check`."""
+    labels = list(dict.fromkeys(label for check in checks for label in check.labels))
+    schema = ", ".join(f"`{column}` string" for column in [*labels, "name"])
+    identities = literal_array([[*map(check.labels.get, labels), check.name] for check in checks], schema)
+    return numbered.withColumn("_check", F.get(identities, "_number"))
+
+
+def _triggered(comparisons: Sequence[str | None]) -> Column:
+    """Whether the `failures` meet the comparison of the row's own check."""
+    outcomes = ", ".join(f"failures {comparison}" if comparison else "false" for comparison in comparisons)
+    return F.expr(f"array({outcomes})[_number]")
