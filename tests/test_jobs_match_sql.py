@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly gives what its plain SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -10,6 +12,23 @@ JOBS = all_jobs()
 STATEMENTS = plain_sql()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected cases at once. Each is far too small to keep the cores busy on its own."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_matches_its_sql(spark, any_data, name):
-    assert_matches_sql(JOBS[name](spark, any_data), any_data, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

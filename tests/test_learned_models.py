@@ -9,7 +9,7 @@ import pytest
 from tests.support import bag, frame, rows, run_sql, tuples
 from tillhouse.jobs import reports
 from tillhouse.reports import categories, forecast, segments
-from tillhouse.shop import ORDERS, PRODUCTS
+from tillhouse.shop import PRODUCTS
 
 DAILY_SALES = """
     select day::date, coalesce(sum(quantity * unit_price::decimal(21, 2)), 0)
@@ -83,8 +83,8 @@ class TestSegments:
         assert (distances.argmin(axis=1) == segment).mean() >= 0.95
         assert distances[np.arange(len(points)), segment].sum() <= 0.4 * (points**2).sum()
 
-    def test_equal_customers_share_a_segment(self, spark, empty_data):
-        orders = [{"customer_id": n, "order_date": date(2024, 1, 1), "total_amount": Decimal(-1)} for n in range(3)]
-        profiles = segments.purchase_profiles(frame(spark, ORDERS.schema, *orders))
-        assert rows(segments.segment_customers(profiles), "segment") == bag(0, 0, 0)
-        assert reports.customer_segments(spark, empty_data).isEmpty()
+    @pytest.mark.parametrize(("spends", "expected"), [([], []), ([5], [0]), ([-1, -1], [0, 0]), ([1, 9, 9], [0, 1, 1])])
+    def test_fewer_distinct_customers_than_segments(self, spark, spends, expected):
+        orders = [(n, date(2024, 1, 1), Decimal(spend)) for n, spend in enumerate(spends)]
+        table = frame(spark, "customer_id bigint, order_date date, total_amount decimal(12,2)", *orders)
+        assert rows(segments.segment_customers(segments.purchase_profiles(table)), "segment") == bag(*expected)

@@ -58,6 +58,12 @@ def test_a_second_sync_by_id_appends_nothing_and_old_rows_stay(spark, lakehouse)
     assert rows(bronze.read(), "order_item_id") == bag(2, 2, None, 3)
 
 
+def test_bronze_without_any_id_has_no_cursor_and_takes_all_lines(spark, odd_data, lakehouse):
+    lakehouse.bronze(ORDER_ITEMS).replace(landed(spark, ORDER_ITEMS, {"order_item_id": None}))
+    appended = ingestion.sync_by_id(spark, odd_data, str(lakehouse.root))
+    assert rows(appended, *ORDER_ITEMS.columns) == rows(read_table(spark, odd_data, "src_order_items"))
+
+
 @pytest.mark.parametrize("rename", [1, 2, 3])
 def test_a_sync_that_dies_while_appending_loses_and_doubles_nothing(spark, lakehouse, rename):
     bronze, source = lakehouse.bronze(ORDER_ITEMS), lines(spark, *range(9)).repartition(4)

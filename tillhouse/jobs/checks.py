@@ -12,6 +12,7 @@ from tillhouse.functions.dates import utc_midnight
 from tillhouse.functions.text import trim_upper
 from tillhouse.jobs.inputs import Inputs
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.summaries import count_by
 from tillhouse.operators.unions import union_relations
 from tillhouse.quality import comparisons, groups, keys, rows, sequences, suite, values, volume
 from tillhouse.quality.declared import declared_checks
@@ -211,13 +212,15 @@ def custom_check(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "src_orders", "src_order_items", "src_payments", "src_customers"
     )
     paid_early = lookup(payments, orders, "order_id").where("payment_date < order_date")
-    ordered_early = lookup(orders, customers, "customer_id").where("order_date < signup_date")
+    # Counted per day, the walk-in account's orders bring few rows to the join.
+    shopping_days = count_by(orders, "customer_id", "order_date")
+    ordered_early = lookup(shopping_days, customers, "customer_id").where("order_date < signup_date")
     completed = orders.where(trim_upper("status") == "COMPLETED")
     without_lines = keys.check_relationships(completed, "order_id", lines, "order_id")
     return suite.run_checks(
         [
             suite.custom_check("paid_before_ordered", paid_early),
-            suite.custom_check("ordered_before_signup", ordered_early),
+            suite.custom_check("ordered_before_signup", ordered_early, weight="n_records"),
             suite.custom_check("completed_without_lines", without_lines, error_if="> 100"),
         ]
     )

@@ -52,9 +52,9 @@ def sync_by_id(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     """Append the order lines whose id is above any in bronze, and show them as stored."""
     bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDER_ITEMS]).bronze(ORDER_ITEMS)
     moved = sync.sync_by_id(read_table(spark, data_dir, "src_order_items"), bronze, datetime.now(UTC))
-    cursor = F.lit(moved.before.cursor).cast("bigint")
-    appended = bronze.read().where(cursor.isNull() | (F.col(ORDER_ITEMS.key) > cursor))
-    return appended.select(*ORDER_ITEMS.columns, cursor.alias("cursor_before"))
+    line_id, cursor = F.col(ORDER_ITEMS.key), moved.before.cursor
+    appended = bronze.read().where(line_id.isNotNull() if cursor is None else line_id > cursor)
+    return appended.select(*ORDER_ITEMS.columns, F.lit(cursor).cast("bigint").alias("cursor_before"))
 
 
 def bronze_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

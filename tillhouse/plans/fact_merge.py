@@ -21,7 +21,8 @@ def merge_into_fact(fact: KeyedTable, bronze: Tables, batch: Tables) -> DataFram
     """Apply a batch of order, line and payment rows, which `bronze` already includes, and list the changes.
 
     Each change is an insert or update with the new row, or a delete with the old one. The changes are found
-    by comparison with what is stored, so merging a batch again finds none.
+    by comparison with what is stored, so merging a batch again finds none. If a payment can move to another
+    order, `bronze` must still hold its earlier version, or the order that it left is not updated.
     """
     fact.recover()
     line_ids = _affected_lines(bronze, batch)

@@ -30,7 +30,8 @@ def segment_customers(profiles: DataFrame, segments: int = 5, seed: int = 1) ->
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(_standardised_logs(profiles))))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
     spend = [centre[FEATURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.paths import StoragePath
+from tillhouse.storage.tables import PARQUET_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,7 +21,7 @@ def materialize(df: DataFrame) -> DataFrame:
     A written table, unlike a checkpoint, tells Spark its real size, so later joins with it are planned well.
     """
     path = str(scratch_folder(df.sparkSession, "step") / "rows")
-    df.write.parquet(path)
+    df.write.options(**PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,6 +18,9 @@ from tillhouse.storage.paths import StoragePath
 
 Partitions = Sequence[int | date]
 
+# This makes ids and hashed keys half as large as the default codec does, and is about as fast.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # A task writes one file to each partition that it has rows of. Beyond this many, a shuffle is worth its cost.
 MAX_FILES_PER_TASK = 32
 
@@ -127,7 +130,7 @@ class Table:
             # Unlike a repartition, this still splits a large partition over many tasks.
             df = df.hint("rebalance", self.partition_by)
         staged = self._work / "staged" / uuid4().hex
-        df.write.parquet(str(staged), partitionBy=self.partition_by)
+        df.write.options(**PARQUET_OPTIONS).parquet(str(staged), partitionBy=self.partition_by)
         return staged
 
     def _keep_schema(self, df: DataFrame, partition: StoragePath) -> None:

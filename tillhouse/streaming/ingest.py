@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.sources.bronze import land_bronze
 from tillhouse.sources.lake import append_unseen
 from tillhouse.storage.paths import StoragePath
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import PARQUET_OPTIONS, Table
 from tillhouse.streaming.runner import catch_up, for_each_batch
 
 
@@ -18,7 +18,7 @@ def stream_bronze(
     identity = [key, F.hex(F.xxhash64(*source.columns))]
     # In a stream the current time is that of the batch, and stays the same if the batch is run again.
     landed = land_bronze(source, identity, F.current_timestamp(), generation_id)
-    catch_up(landed.writeStream.format("parquet").option("path", str(target)), checkpoint)
+    catch_up(landed.writeStream.format("parquet").options(path=str(target), **PARQUET_OPTIONS), checkpoint)
 
 
 def stream_drop_replays(records: DataFrame, lake: Table, checkpoint: StoragePath) -> None:
