@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import bag, numbers, rows
@@ -21,6 +23,11 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name in all_jobs() if f"| `{name}`" not in page] == []
+
+
 def test_a_job_takes_parameters_and_writes_its_whole_result(spark, small_data, tmp_path):
     span = ["--set", "start=2024-01-01", "--set", "end=2024-01-11"]
     assert main(["run", "date_spine_hourly", small_data, *span, "--output", str(tmp_path / "hours")]) == 0

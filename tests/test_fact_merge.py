@@ -1,13 +1,17 @@
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, landed, rows, tuples
+from tillhouse.jobs import ingestion, layers
 from tillhouse.models.silver import stage
 from tillhouse.models.star import DerivedStar
 from tillhouse.plans.fact_merge import merge_into_fact
 from tillhouse.shop import ORDER_ITEMS, ORDERS, PAYMENTS
 from tillhouse.sources.folder import read_bronze
 from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.lakehouse import GOLD
 
 
 def fact_of(bronze):
@@ -51,3 +55,12 @@ def test_a_payment_that_moves_to_another_order_changes_the_lines_of_both(spark,
     fact.replace(fact_of(before))
     changes = merge_into_fact(fact, bronze, batch)
     assert rows(changes, "order_id", "payment_method", "change_type") == bag((1, None, "update"), (2, "CASH", "update"))
+
+
+def test_merging_after_a_sync_equals_a_rebuild(spark, medium_data, lakehouse):
+    place, before_sync = (spark, medium_data, str(lakehouse.root)), datetime.now(UTC)
+    layers.fact_sales(*place)
+    ingestion.bronze_incremental_sync(*place)
+    assert not layers.fact_sales_merge(*place, since=before_sync).isEmpty()
+    merged = rows(lakehouse.scan_table(GOLD, "fact_sales"))
+    assert merged == rows(layers.fact_sales(*place))

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from tests.support import bag, crashing, data_files, frame, numbers, rows, sessi
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.lakehouse import GOLD
 from tillhouse.storage.paths import StoragePath
-from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize
+from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tillhouse.storage.tables import Table, UnfinishedWrite
 
 VERSIONS = "k bigint, version int"
@@ -105,6 +107,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert data_files(tmp_path)
 
 
+def test_a_cluster_without_a_shared_folder_never_falls_back_to_a_local_one():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(session, "step")
+
+
 def test_published_tables_can_be_queried_by_name(spark, lakehouse):
     lakehouse.materialize_table(numbers(spark, 1), GOLD, "facts")
     lakehouse.publish(GOLD, schema="published")
