@@ -2,7 +2,7 @@
 
 The method alternates the two contractions of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014), which needs a number of passes that grows with the logarithm of the longest chain. The small-star
-step is strengthened to resolve all the links that meet in one shuffle partition.
+step is strengthened to resolve all the links that meet in one block of a shuffle partition.
 
 Throughout, a link is a row (node, parent) with parent < node.
 """
@@ -14,9 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.storage.scratch import materialize
 
+# A task contracts this many links at a time, which bounds its memory whatever the size of its partition.
+LINKS_PER_BLOCK = 1_000_000
+
 
 def shared_value_edges(df: DataFrame, node: str, value: str) -> DataFrame:
     """Edges (a, b) that connect all rows with the same non-null value.
@@ -25,10 +28,10 @@ def shared_value_edges(df: DataFrame, node: str, value: str) -> DataFrame:
     """
     holders = df.select(F.col(node).alias("a"), F.col(value).alias("_value")).where("_value is not null")
     hubs = holders.groupBy("_value").agg(F.min("a").alias("b"), F.max("a").alias("_last")).where("b < _last")
-    return lookup(holders, hubs.drop("_last"), "_value").where("a != b").select("a", "b")
+    return salted_lookup(holders, hubs.drop("_last"), "_value", ["a"]).where("a != b").select("a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """For edges (a, b) between integer ids: each `node` with the least id of its `component`.
 
     The least node of a component has no row of its own, like a node without edges.
@@ -37,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").cast("bigint").alias("node"), F.least("a", "b").cast("bigint").alias("parent")
     )
     while True:
-        links = materialize(_small_star(links))
+        links = materialize(_small_star(links, links_per_block))
         if _only_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _large_star(links)
@@ -46,19 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its parent, to that parent's least parent."""
     least = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    skipped = lookup(links, least, "parent", "left")
+    skipped = salted_lookup(links, least, "parent", ["node"], "left")
     return skipped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Bring each node's links together and point every node at the least one it reaches in its partition."""
+def _small_star(links: DataFrame, links_per_block: int) -> DataFrame:
+    """Bring each node's links together and point every node at the least one it reaches in its block."""
 
-    # Defined in here so that it is shipped by value, and executors need not have this package installed.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        ids, ends = np.unique(np.hstack(pairs), return_inverse=True)
+    # Defined in here so that they are shipped by value, and executors need not have this package installed.
+    def contract(block: list[np.ndarray]) -> pa.RecordBatch:
+        ids, ends = np.unique(np.hstack(block), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(ids))
         while ends.size:
@@ -68,11 +68,25 @@ def _small_star(links: DataFrame) -> DataFrame:
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
         linked = root != np.arange(len(ids))
-        yield pa.record_batch({"node": ids[linked], "parent": ids[root[linked]]})
-
-    # A partition emits one link per node, so contracting before the shuffle as well flattens hot nodes.
+        return pa.record_batch({"node": ids[linked], "parent": ids[root[linked]]})
+
+    def contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
+        for batch in filter(len, batches):
+            pairs = np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()])
+            # A block never ends among the links of one node, whose parents might otherwise never meet.
+            if size >= links_per_block and pairs[0, 0] != block[-1][0, -1]:
+                yield contract(block)
+                block, size = [], 0
+            block.append(pairs)
+            size += len(batch)
+        if block:
+            yield contract(block)
+
+    # A block emits one link per node, so contracting before the shuffle as well flattens hot nodes.
     schema = "node bigint, parent bigint"
-    return links.mapInArrow(contract, schema).repartition("node").mapInArrow(contract, schema)
+    gathered = links.mapInArrow(contract_blocks, schema).repartition("node").sortWithinPartitions("node")
+    return gathered.mapInArrow(contract_blocks, schema)
 
 
 def _only_stars(links: DataFrame) -> bool:

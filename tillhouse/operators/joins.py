@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
+
+ROWS_PER_SALT = 128
+HOT_KEYS_PER_PARTITION = 4
+
 
 def lookup(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `many` to `one`, which has one row per key or a few. `how` is inner, left, left_semi or left_anti.
@@ -19,6 +24,37 @@ def lookup(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str =
     return many.join(one.withColumnsRenamed(parent_keys), matched, how).drop(*parent_keys.values())
 
 
+def salted_lookup(many: DataFrame, one: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` that finds hot keys by counting rows, and so splits them whatever the session's settings.
+
+    Spark's own split goes by compressed bytes and overlooks a hot key whose rows are nearly alike. Here such
+    rows are dealt out by the columns `spread_by`, and their match in `one` is copied to each share. The key
+    column of `many` is read twice, so it should be cheap to compute.
+    """
+    key_hash = F.xxhash64(F.col(on).try_cast(many.schema[on].dataType))
+    most = HOT_KEYS_PER_PARTITION * shuffle_partitions(many.sparkSession)
+    hot = F.broadcast(hot_keys(many, key_hash, ROWS_PER_SALT))
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / ROWS_PER_SALT), F.lit(most))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(hot, key_hash == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    shares = salted(many, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted(one, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(shares, copies, [on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(df: DataFrame, key: Column, min_rows: int) -> DataFrame:
+    """The commonest values of `key` that have more than `min_rows` rows, as `_hot_key` and `_rows`.
+
+    They are at most four per shuffle partition, so they can be broadcast however large `df` is, and they
+    include every such key that would fill a quarter of an average partition.
+    """
+    counts = df.groupBy(key.alias("_hot_key")).agg(F.count("*").alias("_rows")).where(F.col("_rows") > min_rows)
+    most = HOT_KEYS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    return counts.orderBy(F.desc("_rows"), "_hot_key").limit(most)
+
+
 def _opaque(key: str) -> Column:
     """An expression that always equals the key, but that Spark does not recognise as the key."""
     return F.greatest(key, key)
