@@ -31,7 +31,7 @@ def salted_lookup(many: DataFrame, one: DataFrame, on: str, spread_by: Sequence[
     rows are dealt out by the columns `spread_by`, and their match in `one` is copied to each share. The key
     column of `many` is read twice, so it should be cheap to compute.
     """
-    key_hash = F.xxhash64(F.col(on).try_cast(many.schema[on].dataType))
+    key_hash = F.xxhash64(F.col(on).cast("string"))
     most = HOT_KEYS_PER_PARTITION * shuffle_partitions(many.sparkSession)
     hot = F.broadcast(hot_keys(many, key_hash, ROWS_PER_SALT))
     salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / ROWS_PER_SALT), F.lit(most))
