@@ -80,16 +80,17 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def estimate_good_documents(weights: DataFrame, labels: DataFrame) -> int:
-    """How many of the weighted documents are good, judging by labels (`doc_id`, `good`) of some of them.
+    """How many of the weighted documents are good, judging by labels (`doc_id`, `good`, `votes`) of some.
 
     The estimate is stratified by weight, which makes it nearly exact where weights tell good from bad.
-    Strata without labels take after their neighbours. Without any label, every document counts as good.
+    A stratum without votes follows the nearest that has some. Without any vote, all documents count as good.
     """
     stratum = F.floor(F.asinh("log_weight") * _STRATA_PER_UNIT).alias("stratum")
     labelled = weights.dropna().join(labels, "doc_id", "left")
-    strata = sorted(labelled.groupBy(stratum).agg(F.count("*"), F.avg(F.col("good").cast("int"))).collect())
-    known = [(number, share) for number, _, share in strata if share is not None] or [(0, 1.0)]
-    return round(sum(size * np.interp(number, *zip(*known, strict=True)) for number, size, _ in strata))
+    good_share = F.try_divide(F.sum(F.col("good").cast("int") * F.col("votes")), F.sum("votes"))
+    strata = sorted(labelled.groupBy(stratum).agg(F.count("*"), good_share).collect())
+    shares = {number: share for number, _, share in strata if share is not None} or {0: 1.0}
+    return round(sum(size * shares[min(shares, key=lambda it: abs(it - number))] for number, size, _ in strata))
 
 
 def resample_by_quality(
@@ -102,18 +103,20 @@ def resample_by_quality(
 ) -> DataFrame:
     """`doc_id`, `log_weight`, `gumbel_key` and `kept` of each row.
 
-    The raw model counts all documents. Half of `labels` trains the target model, on at most
-    `max_target_documents` of `quality` 1. The other half estimates how many documents are good, which is the
+    The raw model counts all documents. The target model counts half of those that `labels` gives the `quality`
+    1, and at most `max_target_documents`. The other labels estimate how many documents are good, which is the
     default for `k`; documents that the model has seen would bias that estimate.
 
     Null labels are ignored, and where labels of a document disagree the lower one counts. Null, empty and
-    blank texts have no weight and are rejected. A repeated row is repeated in the result.
+    blank texts have no weight and are rejected. A repeated row is repeated in the result. Copies count in the raw
+    model, so a text that fills much of the corpus but none of the target weighs less for that.
     """
     verdicts = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    trains = uniform(F.lit("target"), "doc_id") < 0.5
-    target = labelled_sample(docs, verdicts.where(trains & F.col("good")), max_target_documents)
+    trains = F.col("good") & (uniform(F.lit("target"), "doc_id") < 0.5)
+    target = labelled_sample(docs, verdicts.where(trains), max_target_documents)
     weights = materialize(log_weights(docs, fit_log_ratios(docs, target, bucket_bits)))
-    return gumbel_top_k(weights, estimate_good_documents(weights, verdicts.where(~trains)) if k is None else k, seed)
+    unseen = verdicts.where(~trains).withColumn("votes", F.when(F.col("good"), 2).otherwise(1))
+    return gumbel_top_k(weights, estimate_good_documents(weights, unseen) if k is None else k, seed)
 
 
 def _ngram_buckets(texts: pa.Array, bucket_bits: int) -> list[Ragged]:
