@@ -90,6 +90,16 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For integers, sorting is several times faster than `np.unique`."""
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Batches:
     """The rows in slices of about `size` bytes of `text`. No text is cut."""
     for batch in batches:

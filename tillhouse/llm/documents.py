@@ -22,6 +22,14 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def one_row_per_id(df: DataFrame) -> DataFrame:
+    """A table of an id and a value, with only the least value of each id. Values move only if an id repeats."""
+    key, value = df.columns
+    if df.groupBy(key).count().where("count > 1").isEmpty():
+        return df
+    return df.groupBy(key).agg(F.min(value).alias(value))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that have a `doc_id` which is not in `unwanted`."""
     unwanted_ids = unwanted.select(F.col("doc_id").alias("unwanted"))

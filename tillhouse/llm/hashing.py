@@ -63,6 +63,11 @@ class Words:
         hashes = hash_slices(self._data, self._starts, self._ends - self._starts)
         self.hashes = Ragged(hashes, np.searchsorted(self._starts, lowered.offsets))
 
+    def stem_hashes(self, stem_bytes: int) -> Ragged:
+        """A hash of the first bytes of each word. For a word that is no longer, it equals the word's own."""
+        lengths = np.minimum(self._ends - self._starts, stem_bytes)
+        return Ragged(hash_slices(self._data, self._starts, lengths), self.hashes.offsets)
+
     def of_text(self, row: int) -> list[bytes]:
         """The words themselves, for comparisons that must not rest on hashes."""
         span, data = slice(*self.hashes.offsets[row : row + 2]), memoryview(self._data)
