@@ -54,24 +54,26 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """All columns of `docs`, with `text` reduced to the kept lines, and `n_lines` and `n_dropped`.
+    """All columns of `docs`, with `text` reduced to the kept lines.
 
     A null or empty text is one empty line, and stays as it is. A text that loses every line becomes empty.
-    Columns that have the name of a count are replaced.
     """
-
-    def counts(text: Column) -> dict[str, Column]:
-        n_lines = F.size(_split_lines(F.coalesce(text, F.lit("")))).cast("bigint")
-        return {"n_lines": n_lines, "n_dropped": F.coalesce("n_dropped", F.lit(0))}
-
-    return with_new_text(docs, bitmaps, lambda text: {"text": _kept_text(text, F.col("keep_bitmap")), **counts(text)})
+    return with_new_text(docs, bitmaps, lambda text: {"text": _kept_text(text, F.col("keep_bitmap"))})
 
 
 def deduplicate_lines(
     docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, newest_keeps: bool = True
 ) -> DataFrame:
-    """The documents without their boilerplate: `keep_bitmaps`, then `apply_bitmaps`."""
-    return apply_bitmaps(docs, materialize(keep_bitmaps(docs, min_chars, min_documents, newest_keeps)))
+    """`keep_bitmaps` and `apply_bitmaps` in one, which also adds or replaces `n_lines` (before) and `n_dropped`."""
+
+    def rewrite(text: Column) -> dict[str, Column]:
+        return {
+            "text": _kept_text(text, F.col("keep_bitmap")),
+            "n_lines": F.size(_split_lines(F.coalesce(text, F.lit("")))).cast("bigint"),
+            "n_dropped": F.coalesce("n_dropped", F.lit(0)),
+        }
+
+    return with_new_text(docs, materialize(keep_bitmaps(docs, min_chars, min_documents, newest_keeps)), rewrite)
 
 
 def _split_lines(text: Column) -> Column:

@@ -1,18 +1,26 @@
 """Each corpus operator applied to the whole tables of a data folder, reporting digests in place of texts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import contained_items, contamination
 from tillhouse.llm.documents import bytes_of, text_or_empty
+from tillhouse.llm.embedding_dedup import embedding_groups
 from tillhouse.llm.importance import resample_by_quality
 from tillhouse.llm.line_dedup import deduplicate_lines
+from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.pii.candidates import GENERATORS
+from tillhouse.llm.pii.planting import planted_examples
+from tillhouse.llm.pii.redaction import find_personal_data, fit_span_model
 from tillhouse.llm.sharding import assign_shards, rendezvous_shard
 from tillhouse.llm.simhash import near_duplicate_groups
+from tillhouse.llm.suffix_dedup import remove_repeats
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.sources.folder import read_table, read_tables
 
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
+TOXIC_FROM = 0.3
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +34,40 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_by_quality(*read_tables(spark, data_dir, "documents", "labels"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group, and whether it is the one of its group to keep."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the quarter marked `held_out`."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to strings of 100 bytes that came before, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    return pack_documents(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "start", "length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset", "tier", "step_id", "device"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of the text that is left."""
     cleaned = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -48,3 +90,22 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grown_shard = rendezvous_shard("doc_id", [1] * (SHARDS + 1))
     return assign_shards(records, "doc_id", [1] * SHARDS).withColumn("grown_shard", grown_shard)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that are certain."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda it: it["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_span_model(planted_examples(docs)))
+    return found.withColumn("certain", F.filter("spans", lambda it: it["certain"])).select(
+        "doc_id",
+        *[count_of(generator.kind) for generator in GENERATORS if generator.certain],
+        F.sha2(listed(F.col("certain")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
