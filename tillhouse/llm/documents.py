@@ -25,9 +25,11 @@ def text_or_empty() -> Column:
 def one_row_per_id(df: DataFrame) -> DataFrame:
     """A table of an id and a value, with only the least value of each id. Values move only if an id repeats."""
     key, value = df.columns
-    if df.groupBy(key).count().where("count > 1").isEmpty():
-        return df
-    return df.groupBy(key).agg(F.min(value).alias(value))
+    return df.groupBy(key).agg(F.min(value).alias(value)) if repeats_an_id(df, key) else df
+
+
+def repeats_an_id(df: DataFrame, key: str = "doc_id") -> bool:
+    return not df.groupBy(key).count().where("count > 1").isEmpty()
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

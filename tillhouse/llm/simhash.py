@@ -86,6 +86,8 @@ def drop_near_duplicates(
     """One row of `docs` per group, with all its columns: that of the least `doc_id`, and then the least text."""
     followers = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id != component_id")
     leaders = without_documents(docs, materialize(followers.select("doc_id")))
+    if not repeats_an_id(leaders):
+        return leaders
     records = leaders.select("doc_id", F.struct("*").alias("record"))
     return deduplicate(records, ["doc_id"], ["record.text"]).select("record.*")
 
