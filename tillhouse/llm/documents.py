@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, exact_column
 
+# Decisions about documents are broadcast up to this size. Only beyond it are the texts shuffled to meet them.
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_ROW = 32
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """`doc_id` and a valid, non-null `text` for every row that has an id."""
@@ -33,19 +37,20 @@ def repeats_an_id(df: DataFrame, key: str = "doc_id") -> bool:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have a `doc_id` which is not in `unwanted`."""
-    unwanted_ids = unwanted.select(F.col("doc_id").alias("unwanted"))
+    """The rows of `docs`, with all their columns, that have a `doc_id` which the stored `unwanted` lacks."""
+    unwanted_ids = _broadcast_if_small(unwanted.select(F.col("doc_id").alias("unwanted")))
     identified = docs.where(F.col("doc_id").isNotNull())
     return identified.join(unwanted_ids, identified["doc_id"] == unwanted_ids["unwanted"], "left_anti")
 
 
 def with_new_text(docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Join each document to its row of `edits`, if any, and set the columns that `rewrite` makes of its text.
+    """Join each document to its row, if any, of the stored `edits`, and set the columns that `rewrite` makes.
 
-    `rewrite` sees the columns of `edits` only, so those of `docs` cannot clash with them.
+    `rewrite` is given the text and sees the columns of `edits` only, so those of `docs` cannot clash with them.
     """
     record = F.struct(*map(exact_column, docs.columns)).alias("record")
-    joined = docs.where(F.col("doc_id").isNotNull()).select("doc_id", record).join(edits, "doc_id", "left")
+    records = docs.where(F.col("doc_id").isNotNull()).select("doc_id", record)
+    joined = records.join(_broadcast_if_small(edits), "doc_id", "left")
     fields = {name.lower(): F.col("record")[name].alias(name) for name in docs.columns}
     changed = {name: column.alias(name) for name, column in rewrite(F.col("record")["text"].cast("string")).items()}
     return joined.select(*(fields | changed).values())
@@ -72,3 +77,8 @@ def uniform(*keys: ColumnOrName) -> Column:
 
 def _identified(docs: DataFrame, text: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")).where("doc_id is not null")
+
+
+def _broadcast_if_small(stored: DataFrame) -> DataFrame:
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW)).first()
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
