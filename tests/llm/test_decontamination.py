@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -18,7 +19,8 @@ def shingles(text: str | None) -> set:
 
 def all_pairs(docs: dict, items: dict, threshold: float = 0.8) -> list[tuple]:
     doc_sets, item_sets = ({key: shingles(text) for key, text in texts.items()} for texts in (docs, items))
-    shares = [(d, i, len(doc & item) / len(item)) for d, doc in doc_sets.items() for i, item in item_sets.items() if item]
+    pairs = product(doc_sets.items(), item_sets.items())
+    shares = [(doc_id, item_id, len(doc & item) / len(item)) for (doc_id, doc), (item_id, item) in pairs if item]
     return [match for match in shares if match[2] >= threshold]
 
 

@@ -37,7 +37,7 @@ def patchwork(window: int, letters: str) -> dict:
     return dict(zip(draw.sample(range(-999, 999), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize(("window", "letters", "share_size"), [(100, "abcdefgh ", 2048), (100, "aé", 3), (9, "abc", 20)])
+@pytest.mark.parametrize("window, letters, share_size", [(100, "abcdefgh ", 2048), (100, "aé", 3), (9, "abc", 20)])
 def test_removal_equals_brute_force(spark, fragmented, monkeypatch, window, letters, share_size):
     monkeypatch.setattr(prefix_doubling, "_ROWS_AT_ONCE", 200)
     monkeypatch.setattr(suffix_dedup, "_STRETCHES_AT_ONCE", 100)
@@ -57,7 +57,7 @@ def test_the_query_equals_brute_force(spark, medium_data):
 
 def test_ranks_are_shared_exactly_by_equal_prefixes(spark, fragmented):
     texts = [b"mississippi", b"missouri", b"sississi"]
-    suffixes = [(doc, symbol, at, len(text) - at, 0) for doc, text in enumerate(texts) for at, symbol in enumerate(text)]
+    suffixes = [(doc, byte, at, len(text) - at, 0) for doc, text in enumerate(texts) for at, byte in enumerate(text)]
     for level, tied in enumerate(prefix_doubling.tied_suffixes(frame(spark, prefix_doubling.SUFFIXES, *suffixes))):
         by_rank, by_prefix = defaultdict(set), defaultdict(set)
         for doc, at, rank in tuples(tied.select("doc_id", "position", "rank")):

@@ -15,7 +15,8 @@ LABELS = "doc_id bigint, toxic int"
 
 def test_held_out_documents_are_judged_right(spark, large_data):
     predicted = by_id(queries.toxicity_scores(spark, large_data).where("held_out"), "predicted")
-    outcomes = [(predicted[doc], toxic) for doc, toxic in stored(large_data, "labels", "toxic").items() if doc in predicted]
+    labels = stored(large_data, "labels", "toxic")
+    outcomes = [(predicted[doc], toxic) for doc, toxic in labels.items() if doc in predicted]
     hits = outcomes.count((1, 1))
     assert hits / (hits + outcomes.count((1, 0))) >= 0.9
     assert hits / (hits + outcomes.count((0, 1))) >= 0.85

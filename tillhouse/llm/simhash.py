@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Batches, Ragged, columns, run_bounds, sorted_groups, text_chunks
-from tillhouse.llm.documents import bytes_of, without_documents
+from tillhouse.llm.documents import bytes_of, repeats_an_id, without_documents
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import deduplicate
 from tillhouse.operators.joins import salted_lookup
