@@ -9,15 +9,15 @@ from pyspark.sql.types import StructType
 from tillhouse.storage.paths import StoragePath
 
 MAX_FILES_PER_BATCH = 10_000
-# Spark remembers the files it has read for this long. It skips a file that is that much older than the newest.
-MAX_FILE_AGE = "90d"
+# Spark silently skips a file that is older than the newest by more than this, so it must never be reached.
+_NEVER_TOO_OLD = "10000000d"
 
 
 def landed_files(
     spark: SparkSession, landing: StoragePath | str, schema: StructType | str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files of a folder as a stream, oldest first. A backlog is worked off in several batches."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge=MAX_FILE_AGE)
+    """The Parquet files of a folder as a stream, however old they are. A backlog takes several batches."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge=_NEVER_TOO_OLD)
     return reader.parquet(str(landing))
 
 
