@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, crashing, data_files, frame, numbers, rows, session_settings
 from tillhouse.storage.keyed import KeyedTable
-from tillhouse.storage.lakehouse import GOLD
+from tillhouse.storage.lakehouse import BRONZE, GOLD
 from tillhouse.storage.paths import StoragePath
 from tillhouse.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tillhouse.storage.tables import Table, UnfinishedWrite
@@ -35,6 +36,21 @@ class TestTable:
         table.replace(numbers(spark, 2))
         assert {file.rpartition("/")[2] for file in data_files(folder / "_work/t/retired")} == before
 
+    def test_only_the_last_generations_of_its_own_data_are_kept(self, spark, folder):
+        table, neighbour = Table(folder / "t", kept_generations=3), Table(folder / "u")
+        numbers(spark, -1).write.parquet(str(table.path))
+        neighbour.replace(numbers(spark, 7))
+        for number in range(10):
+            table.replace(numbers(spark, number))
+            if number == 2:
+                (table.path / "_notes.txt").write_text("left here by someone else")
+        with crashing(StoragePath, "move_to", on_call=2):
+            table.replace(numbers(spark, 10))
+        table.recover()
+        retired = [str(generation) for generation in Path(str(folder), "_work/t/retired").iterdir()]
+        assert rows(spark.read.parquet(*retired)) == bag(-1, 2, 7, 8, 9)
+        assert (rows(table.read()), rows(neighbour.read())) == (bag(10), bag(7))
+
     def test_other_partitions_are_not_touched(self, spark, folder):
         table = Table(folder / "t", partition_by="p")
         table.replace(frame(spark, "v string, p int", ("a", 1), ("b", 2), ("c", 3)))
@@ -66,30 +82,34 @@ class TestTable:
 
 
 class TestKeyedTable:
-    def test_an_upsert_rewrites_only_the_ranges_of_its_keys(self, spark, folder):
-        table = KeyedTable(folder / "t", "k", range_width=10)
-        table.upsert(frame(spark, VERSIONS, (1, 1), (11, 1), (12, 5), (None, 1)), ["version"])
-        before = data_files(table.path / "key_range=0")
-        assert table.upsert(frame(spark, VERSIONS, (11, 2), (12, 2), (25, 1)), ["version"]) == [1, 2]
-        assert rows(table.read()) == bag((1, 1), (11, 2), (12, 5), (25, 1))
-        assert data_files(table.path / "key_range=0") == before
+    def test_an_upsert_rewrites_only_the_ranges_in_which_a_row_changes(self, spark, folder):
+        table = KeyedTable(folder / "t", "k", rows_per_range=1)
+        table.upsert(frame(spark, VERSIONS, (1, 1), (11, 1), (12, 5), (20, 1), (None, 1)), ["version"])
+        before = data_files(table.path)
+        table.upsert(frame(spark, VERSIONS, (1, 1), (11, 2), (12, 2), (25, 1)), ["version"])
+        assert rows(table.read()) == bag((1, 1), (11, 2), (12, 5), (20, 1), (25, 1))
+        assert {file.partition("/")[0] for file in before - data_files(table.path)} == {"key_range=11", "key_range=20"}
+        assert table.ranges().bounds == [-(2**63), 11, 12, 20, 25]
 
     def test_the_first_merge_reduces_a_flat_table_to_one_row_per_key(self, spark, folder):
-        table = KeyedTable(folder / "t", "k", range_width=10)
+        table = KeyedTable(folder / "t", "k")
         table.replace(frame(spark, VERSIONS, (1, 1), (1, 2), (None, 1)))
         table.upsert(frame(spark, VERSIONS, (50, 1)), ["version"])
         assert rows(table.read()) == bag((1, 2), (50, 1))
 
     @pytest.mark.parametrize("key_type", ["bigint", "string"])
-    def test_any_keys_fit_a_bounded_number_of_folders(self, spark, folder, key_type):
-        batch = frame(spark, VERSIONS, *[(key, 1) for key in (-(2**63), 2**63 - 1, *range(-50, 50))])
-        table = KeyedTable(folder / "t", "k", range_width=1, folders=4)
-        for _ in range(2):
-            table.upsert(batch.withColumn("k", F.col("k").cast(key_type)), ["version"])
-        assert (table.read().count(), len(table.path.children())) == (102, 4)
+    def test_ranges_follow_the_rows_however_the_keys_are_spread(self, spark, folder, key_type):
+        keys = [-(2**63), *[number**4 for number in range(2000)], 2**63 - 1]
+        table = KeyedTable(folder / "t", "k", rows_per_range=200)
+        for batch in (keys[:700], keys[600:]):
+            versions = frame(spark, VERSIONS, *[(key, 1) for key in batch])
+            table.upsert(versions.withColumn("k", F.col("k").cast(key_type)), ["version"])
+        sizes = rows(spark.read.parquet(str(table.path)), "key_range")
+        assert sizes.total() == len(rows(table.read())) == len(keys)
+        assert 5 <= len(sizes) <= 20 and max(sizes.values()) <= 400
 
     def test_a_table_may_start_empty_lose_all_rows_and_fill_again(self, spark, folder):
-        table, nothing = KeyedTable(folder / "t", "k", range_width=10), frame(spark, VERSIONS)
+        table, nothing = KeyedTable(folder / "t", "k", rows_per_range=1), frame(spark, VERSIONS)
         table.upsert(nothing, ["version"])
         table.upsert(frame(spark, VERSIONS, (1, 1), (11, 1)), ["version"])
         table.apply(nothing, replacing=numbers(spark, 1, 11, column="k"))
@@ -120,3 +140,10 @@ def test_published_tables_can_be_queried_by_name(spark, lakehouse):
     lakehouse.publish(GOLD, schema="published")
     lakehouse.materialize_table(numbers(spark, 2), GOLD, "facts")
     assert rows(spark.sql("select * from published.facts")) == bag(2)
+
+
+def test_published_bronze_shows_the_columns_of_all_its_files(spark, lakehouse):
+    lakehouse.table(BRONZE, "drifting").append(numbers(spark, 1, column="old"))
+    lakehouse.table(BRONZE, "drifting").append(numbers(spark, 2, column="new"))
+    lakehouse.publish(BRONZE, schema="published")
+    assert rows(spark.table("published.drifting"), "old", "new") == bag((1, None), (None, 2))

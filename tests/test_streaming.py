@@ -1,5 +1,6 @@
 """Streams give what the batch models give, whatever the order of arrival and wherever they are interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -24,7 +25,10 @@ WAVES = 3
 
 @pytest.fixture
 def run_shuffled(spark, odd_data, tmp_path):
-    """Deliver tables in random waves and run a job after each. Every batch is handed over a second time."""
+    """Deliver tables in random waves and run a job after each. Every batch is handed over a second time.
+
+    The last wave is a backfill, whose files are dated 1970.
+    """
 
     def run(job, *names):
         landing, root = tmp_path / "landing", tmp_path / "root"
@@ -32,8 +36,11 @@ def run_shuffled(spark, odd_data, tmp_path):
             for name in names:
                 table = pq.read_table(Path(odd_data) / f"{name}.parquet")
                 order = random.Random(name).sample(range(len(table)), len(table))
-                (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-                pq.write_table(table.take(order[wave::WAVES]), landing / f"{name}.parquet" / f"{wave}.parquet")
+                file = landing / f"{name}.parquet" / f"{wave}.parquet"
+                file.parent.mkdir(parents=True, exist_ok=True)
+                pq.write_table(table.take(order[wave::WAVES]), file)
+                if wave == WAVES - 1:
+                    os.utime(file, (1, 1))
             job(spark, str(landing), str(root))
             # Without its commit marker, Spark takes the batch for unfinished.
             [marker] = root.glob(f"streams/*/checkpoint/commits/{wave}")
@@ -86,11 +93,22 @@ def test_the_gate_routes_every_row_once(spark, odd_data, folder, run_shuffled):
     assert rows(gate.quarantine.read(), *judged.columns) == rows(judged.where("verdict != 'valid'"))
 
 
+def test_a_small_batch_leaves_most_files_of_a_streamed_table_alone(spark, large_data, tmp_path):
+    orders, landing = pq.read_table(Path(large_data) / "raw_orders.parquet"), tmp_path / "raw_orders.parquet"
+    landing.mkdir()
+    files = []
+    for number, batch in enumerate([orders[:-20], orders[-20:]]):
+        pq.write_table(batch, landing / f"{number}.parquet")
+        streams.stream_upsert(spark, str(tmp_path), str(tmp_path / "root"))
+        files.append(data_files(tmp_path / "root/streams/current_orders/table"))
+    assert 0 < len(files[0] - files[1]) < len(files[0]) / 2
+
+
 class TestDailySalesOverManyRanges:
     @pytest.fixture
     def sales(self, spark, folder):
         """Three orders in three ranges. The first has lines in two ranges."""
-        sales = DailySales(folder, range_width=10)
+        sales = DailySales(folder, rows_per_range=1)
         orders = [{"order_id": 10 * day, "order_date": at(day).date()} for day in (1, 2, 3)]
         lines = [{"order_item_id": line, "order_id": order} for line, order in ((1, 10), (11, 10), (21, 20), (31, 30))]
         sales.apply_batch(landed(spark, ORDERS, *orders), landed(spark, ORDER_ITEMS, *lines))
@@ -101,11 +119,11 @@ class TestDailySalesOverManyRanges:
         return rows(sales.read(), F.day("order_date"), "line_count", "order_count")
 
     def test_a_line_that_moves_leaves_no_trace_and_other_ranges_alone(self, spark, folder, sales):
-        untouched = data_files(folder / "figures/order_range=3")
+        untouched = data_files(folder / "figures/order_range=30")
         moved = landed(spark, ORDER_ITEMS, {"order_item_id": 21, "order_id": 10, "_extracted_at": at(9)})
         sales.apply_batch(landed(spark, ORDERS), moved)
         assert self.figures(sales) == bag((1, 3, 1), (3, 1, 1))
-        assert data_files(folder / "figures/order_range=3") == untouched
+        assert untouched and data_files(folder / "figures/order_range=30") == untouched
 
     @pytest.mark.parametrize("step", [(KeyedTable, "upsert"), (DailySales, "_recompute")])
     def test_a_batch_that_died_halfway_can_be_repeated(self, spark, sales, step):
@@ -115,3 +133,16 @@ class TestDailySalesOverManyRanges:
             sales.apply_batch(redated, orphaned)
         sales.apply_batch(redated, orphaned)
         assert self.figures(sales) == bag((5, 2, 1), (2, 1, 1))
+
+    def test_a_range_that_was_cut_just_before_a_crash_is_not_counted_twice(self, spark, folder):
+        def batch(*ids: int):
+            orders = [{"order_id": n, "order_date": at(1).date()} for n in ids]
+            lines = [{"order_item_id": n, "order_id": n} for n in ids]
+            return landed(spark, ORDERS, *orders), landed(spark, ORDER_ITEMS, *lines)
+
+        sales = DailySales(folder, rows_per_range=2)
+        sales.apply_batch(*batch(1, 2, 3))
+        with crashing(DailySales, "_recompute"):
+            sales.apply_batch(*batch(4, 5))
+        sales.apply_batch(*batch(4, 5))
+        assert self.figures(sales) == bag((1, 5, 5))

@@ -2,13 +2,15 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, bag, crashing, frame, landed, rows, tuples
+from tests.support import at, bag, crashing, data_files, frame, landed, rows, tuples
 from tillhouse.jobs import ingestion
 from tillhouse.shop import ORDER_ITEMS, ORDERS, PAYMENTS
 from tillhouse.sources.bronze import bronze_schema
 from tillhouse.sources.folder import read_table
 from tillhouse.sources.sync import sync_by_id, sync_by_timestamp, sync_full_refresh
+from tillhouse.storage.lakehouse import BRONZE
 from tillhouse.storage.paths import StoragePath
 
 
@@ -74,8 +76,21 @@ def test_a_sync_that_dies_while_appending_loses_and_doubles_nothing(spark, lakeh
     assert rows(bronze.read(), "order_item_id") == bag(*range(9))
 
 
-def test_syncing_all_tables_again_inserts_nothing(spark, odd_data, lakehouse):
+def test_syncing_all_tables_again_inserts_and_rewrites_nothing(spark, odd_data, lakehouse):
     first = ingestion.bronze_incremental_sync(spark, odd_data, str(lakehouse.root))
+    files = data_files(lakehouse.root / BRONZE)
     second = ingestion.bronze_incremental_sync(spark, odd_data, str(lakehouse.root))
+    assert data_files(lakehouse.root / BRONZE) == files
     expected = [(name, size, 0, size) for name, size in tuples(first.select("table_name", "rows_after"))]
     assert rows(second, "table_name", "rows_before", "keys_inserted", "rows_after") == bag(*expected)
+
+
+def test_one_changed_order_leaves_most_files_alone(spark, large_data, lakehouse, tmp_path):
+    before = rows(ingestion.sync_by_timestamp(spark, large_data, str(lakehouse.root)), "order_id", "status")
+    files = data_files(lakehouse.bronze(ORDERS).path)
+    oldest = read_table(spark, large_data, "src_orders").orderBy("order_id").limit(1)
+    changed = oldest.withColumns({"status": F.lit("lost"), "updated_at": F.current_timestamp()})
+    changed.write.parquet(str(tmp_path / "src_orders.parquet"))
+    after = rows(ingestion.sync_by_timestamp(spark, str(tmp_path), str(lakehouse.root)), "order_id", "status")
+    assert after - before == rows(changed, "order_id", "status") and after.total() == before.total()
+    assert 0 < len(files - data_files(lakehouse.bronze(ORDERS).path)) <= len(files) / 4

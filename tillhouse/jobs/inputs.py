@@ -10,6 +10,7 @@ from tillhouse.models.star import DerivedStar, Star, StoredStar
 from tillhouse.plans.layers import store_layer
 from tillhouse.shop import ENTITIES, Entity
 from tillhouse.sources.folder import BRONZE_PREFIX, read_bronze, read_table
+from tillhouse.storage.keyed import ROWS_PER_RANGE
 from tillhouse.storage.lakehouse import BRONZE, SILVER, Lakehouse
 
 
@@ -43,10 +44,14 @@ class Inputs:
 
 
 def lakehouse_with_bronze(
-    spark: SparkSession, data_dir: str, root: str | None, entities: Iterable[Entity] = ENTITIES
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None,
+    entities: Iterable[Entity] = ENTITIES,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> Lakehouse:
     """The lakehouse at `root`. Bronze tables that it does not have yet start as copies of the landed ones."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse(spark, root, rows_per_range)
     absent = [entity for entity in entities if not lakehouse.bronze(entity).exists()]
     store_layer(lakehouse, BRONZE, read_bronze(spark, data_dir, absent))
     return lakehouse

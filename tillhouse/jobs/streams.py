@@ -1,7 +1,8 @@
 """Streaming jobs, for a data folder whose tables are folders into which Parquet files keep landing.
 
 Each job works off the files that are new since it last ran under the same `root`, stops, and returns its
-table. The table and its checkpoint share the folder `<root>/streams/<name>`.
+table. The table and its checkpoint share the folder `<root>/streams/<name>`. Where a job upserts,
+`rows_per_range` is about how many stored rows one changed row makes it copy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, Entity
 from tillhouse.sources.bronze import bronze_schema
 from tillhouse.sources.folder import BRONZE_PREFIX, SOURCE_PREFIX, table_path
 from tillhouse.sources.lake import monthly_lake
-from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.keyed import ROWS_PER_RANGE, KeyedTable
 from tillhouse.storage.paths import StoragePath
 from tillhouse.streaming import ingest, upserts
 from tillhouse.streaming.daily_sales import DailySales
@@ -34,26 +35,30 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, root: str) -> DataFr
     return lake.read().select("_raw_id", "_extracted_at", *ORDER_ITEMS.columns)
 
 
-def stream_upsert(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def stream_upsert(spark: SparkSession, data_dir: str, root: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Keep a table of each order's newest landed version, whenever its versions arrive."""
     folder = _folder(spark, root, "current_orders")
-    target = KeyedTable(folder / "table", ORDERS.key, bronze_schema(ORDERS))
+    target = KeyedTable(folder / "table", ORDERS.key, bronze_schema(ORDERS), rows_per_range)
     upserts.stream_upsert(_bronze_files(spark, data_dir, ORDERS), target, folder / "checkpoint")
     return target.read().select("_raw_id", "_extracted_at", *ORDERS.columns)
 
 
-def stream_dim_customer(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def stream_dim_customer(
+    spark: SparkSession, data_dir: str, root: str, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Keep the customer dimension current from landed customer versions."""
     folder = _folder(spark, root, "dim_customer")
     versions = upserts.dimension_versions(_bronze_files(spark, data_dir, CUSTOMERS))
-    target = KeyedTable(folder / "table", CUSTOMERS.key, versions.schema)
+    target = KeyedTable(folder / "table", CUSTOMERS.key, versions.schema, rows_per_range)
     upserts.stream_upsert(versions, target, folder / "checkpoint")
     return target.read().drop(*upserts.CUSTOMER_VERSION)
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, root: str, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Keep daily sales current from landed orders and lines, correcting earlier days when late rows arrive."""
-    sales = DailySales(_folder(spark, root, "daily_sales"))
+    sales = DailySales(_folder(spark, root, "daily_sales"), rows_per_range)
     sales.run(_bronze_files(spark, data_dir, ORDERS), _bronze_files(spark, data_dir, ORDER_ITEMS))
     return sales.read()
 

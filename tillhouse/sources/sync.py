@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.sources.bronze import land_bronze, version_columns
+from tillhouse.sources.bronze import METADATA, land_bronze, version_columns
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
 
@@ -34,21 +34,20 @@ class Sync:
     known_keys: DataFrame
 
 
-def bronze_state(bronze: KeyedTable, cursor: str) -> BronzeState:
+def bronze_state(bronze: KeyedTable, cursor: str | None = None) -> BronzeState:
     """The size, generation and greatest `cursor` value of a bronze table that is about to be written."""
     bronze.recover()
     if not bronze.exists():
         return BronzeState()
-    figures = bronze.read().agg(
-        F.count("*").alias("rows"), F.max("_generation_id").alias("generation_id"), F.max(cursor).alias("cursor")
-    )
+    greatest = [F.max(cursor).alias("cursor")] if cursor else []
+    figures = bronze.read().agg(F.count("*").alias("rows"), F.max("_generation_id").alias("generation_id"), *greatest)
     # Arrow keeps the zone of a timestamp; a local time could be ambiguous when the clocks go back.
     return BronzeState(**figures.toArrow().to_pylist()[0])
 
 
 def sync_full_refresh(source: DataFrame, bronze: KeyedTable, extracted_at: datetime) -> int:
     """Replace bronze with the source's snapshot, the only way to see deletions. Returns the new generation."""
-    generation_id = (bronze_state(bronze, "_extracted_at").generation_id or 0) + 1
+    generation_id = (bronze_state(bronze).generation_id or 0) + 1
     bronze.replace(land_bronze(source, [bronze.key], extracted_at, generation_id))
     return generation_id
 
@@ -58,15 +57,16 @@ def sync_by_timestamp(
 ) -> Sync:
     """Upsert the rows that changed at or after bronze's newest change time.
 
-    Rows exactly at the cursor are read again, because more of them may have been committed since.
+    Rows exactly at the cursor are read again, because more of them may have been committed since. Those
+    whose values have not changed keep their stored copy, so a sync of an unchanged source writes nothing.
     """
+    bronze = bronze.opened()
     before = bronze_state(bronze, cursor)
     changed = source if before.cursor is None else source.where(F.col(cursor) >= before.cursor)
     extracted = extract_rows(changed, bronze, before, extracted_at)
     known_keys = extracted.select(bronze.key).limit(0)
     if before.rows:
-        nearby = bronze.read_around(extracted).select(bronze.key).distinct()
-        known_keys = materialize(nearby.join(extracted, bronze.key, "left_semi"))
+        known_keys = materialize(bronze.read_keys(extracted).select(bronze.key).distinct())
     _upsert(bronze, extracted, cursor)
     return Sync(before, extracted, known_keys)
 
@@ -77,6 +77,7 @@ def sync_by_id(source: DataFrame, bronze: KeyedTable, extracted_at: datetime, de
     Edits of older rows are not seen. Stored rows stay as they are, unless `deduplicate` asks to reduce them
     to one per key.
     """
+    bronze = bronze.opened()
     before = bronze_state(bronze, bronze.key)
     added = source if before.cursor is None else source.where(F.col(bronze.key) > before.cursor)
     extracted = extract_rows(added, bronze, before, extracted_at)
@@ -107,4 +108,4 @@ def extract_rows(rows: DataFrame, bronze: KeyedTable, before: BronzeState, extra
 
 
 def _upsert(bronze: KeyedTable, extracted: DataFrame, cursor: str | None) -> None:
-    bronze.merge(extracted, lambda stored: sync_append_dedup(stored, extracted, [bronze.key], cursor))
+    bronze.merge(extracted, lambda stored: sync_append_dedup(stored, extracted, [bronze.key], cursor), ignore=METADATA)

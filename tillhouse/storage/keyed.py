@@ -1,25 +1,60 @@
-"""Tables with one row per key, where an upsert rewrites only the key ranges that it touches."""
+"""Tables with one row per key, where an upsert rewrites only the key ranges in which something changed."""
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from tillhouse.functions.columns import exact_column
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.keysets import MAX_BROADCAST_KEYS
 from tillhouse.operators.unions import union_all
 from tillhouse.storage.paths import StoragePath
-from tillhouse.storage.tables import Table
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.tables import KEPT_GENERATIONS, Table
 
 KEY_RANGE = "key_range"
+ROWS_PER_RANGE = 4_000_000
+
+# Up to `rows_per_range`, a table of n ranges aims at n times this many rows in each.
+_RANGE_GROWTH = 1024
+_SAMPLES_PER_RANGE = 16
+
+
+class KeyRanges:
+    """Consecutive ranges that cover all 64-bit integers. Each is named by the least value that it holds."""
+
+    def __init__(self, bounds: Iterable[int] = ()):
+        self.bounds = sorted({-(2**63), *bounds})
+        self._array = F.from_json(F.lit(json.dumps(self.bounds)), "array<bigint>")
+
+    def holding(self, value: Column) -> Column:
+        """The range of a value. Null falls into the first."""
+        return F.get(self._array, self._index(value))
+
+    def between(self, low: Column, high: Column) -> Column:
+        """The array of the ranges from that of `low` to that of `high`."""
+        return F.slice(self._array, self._index(low) + 1, self._index(high) - self._index(low) + 1)
+
+    def _index(self, value: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(self._array, found + step) <= value, found + step).otherwise(found)
+
+        steps = [1 << bit for bit in reversed(range(len(self.bounds).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance) if len(self.bounds) > 1 else F.lit(0)
 
 
 class KeyedTable:
-    """A Parquet table partitioned by ranges of its key.
+    """A Parquet table partitioned by ranges of its key, or of its hash if the key is no integer.
 
-    Ids rise with time and changes cluster among recent ids, so a batch touches few ranges. Ranges of
-    `range_width` ids are dealt over at most `folders` partitions, which bounds their number whatever the ids
-    are; keys that are not integers are hashed. Both settings must stay the same for the life of a table.
+    Ids rise with time and changes cluster among recent ids, so a batch touches few ranges. The ranges are cut
+    by row count, to about `rows_per_range` or fewer in a small table, and one that has grown is cut again when
+    it is next rewritten. Their bounds are the names of the folders, so the layout is stored with the data.
 
     A folder without these partitions, as a full load or another loader leaves it, may hold any number of rows
     per key. The first merge into it rewrites it whole.
@@ -30,94 +65,145 @@ class KeyedTable:
         path: StoragePath,
         key: str,
         schema: StructType | str | None = None,
-        range_width: int = 1 << 30,
-        folders: int = 4096,
+        rows_per_range: int = ROWS_PER_RANGE,
+        kept_generations: int = KEPT_GENERATIONS,
     ):
         self.path = path
         self.key = key
-        self.range_width = range_width
-        self.folders = folders
-        self._flat = Table(path, schema, evolving=True)
-        self._ranged = Table(path, schema, partition_by=KEY_RANGE, evolving=True)
+        self.rows_per_range = rows_per_range
+        self._flat = Table(path, schema, evolving=True, kept_generations=kept_generations)
+        self._ranged = Table(path, schema, KEY_RANGE, evolving=True, kept_generations=kept_generations)
 
     def exists(self) -> bool:
         return self._flat.exists()
 
+    def is_partitioned(self) -> bool:
+        """Whether the table has been merged into since it was last loaded whole."""
+        return self.path.holds(f"{KEY_RANGE}=*")
+
     def recover(self) -> None:
         """Finish an interrupted write; see `Table.recover`."""
         self._flat.recover()
 
+    def opened(self) -> KeyedTable:
+        """The recovered table with its present columns declared, so that further reads open no file to find them."""
+        self.recover()
+        schema = self.read().schema if self.exists() else self._flat.schema
+        return KeyedTable(self.path, self.key, schema, self.rows_per_range, self._flat.kept_generations)
+
     def read(self) -> DataFrame:
         """All stored rows. The result is valid until the table is next written."""
         return self._flat.read().drop(KEY_RANGE)
 
     def read_ranges(self, ranges: Sequence[int]) -> DataFrame:
         """At least the stored rows of these ranges: only those, once the table is partitioned."""
-        return self._ranged.read_partitions(ranges).drop(KEY_RANGE) if self._is_partitioned() else self.read()
+        return self._ranged.read_partitions(ranges).drop(KEY_RANGE) if self.is_partitioned() else self.read()
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """The stored rows in the ranges that `keys` fall into."""
-        return self.read_ranges(self.ranges_of(keys)) if self._is_partitioned() else self.read()
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in `keys`. Only their ranges are read."""
+        ranges, wanted = self._locate(keys)
+        stored = self.read_ranges(ranges)
+        return stored.join(wanted, stored[self.key] == wanted["_key"], "left_semi")
 
-    def range_of(self, df: DataFrame) -> Column:
-        """The range that the key column of `df` falls into, or null for a null key."""
-        key = F.col(self.key)
-        if isinstance(df.schema[self.key].dataType, IntegralType):
-            position = F.call_function("div", key, F.lit(self.range_width))
-        else:
-            position = F.when(key.isNotNull(), F.xxhash64(key))
-        return F.pmod(position, self.folders).cast("int")
+    def ranges(self) -> KeyRanges:
+        return KeyRanges(map(int, self._ranged.partitions()))
 
-    def ranges_of(self, *tables: DataFrame) -> list[int]:
-        """The ranges that the tables' keys fall into. They are at most `folders`."""
-        ranges = union_all(table.select(self.range_of(table).alias(KEY_RANGE)) for table in tables)
-        return sorted(number for (number,) in ranges.dropna().distinct().collect())
+    def ranges_of(self, keys: DataFrame) -> list[int]:
+        """The ranges that the non-null `keys` fall into."""
+        return self._locate(keys)[0]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They are written as they come, without a shuffle."""
         self._flat.replace(rows)
 
+    def replace_in_ranges(self, rows: DataFrame, *keys: DataFrame) -> None:
+        """Make `rows`, one per key, the whole table. Ranges are cut by `keys` if those are cheaper to read."""
+        ranges = self._cut(KeyRanges(), *(keys or [rows]))
+        self._ranged.replace(self._with_range(rows, ranges), ranges.bounds)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at those that are stored."""
+        """Add rows without looking at those that are stored. In a partitioned table their keys must be new."""
         self.recover()
-        if self._is_partitioned():
-            self._ranged.append(self._with_range(rows))
+        if self.is_partitioned():
+            self._ranged.append(self._with_range(rows, self.ranges()))
         else:
             self._flat.append(rows)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Replace the stored rows around the keys of `batch` with `combine(those rows)`, one row per key.
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], ignore: Collection[str] = ()) -> None:
+        """Replace the stored rows of the keys of `batch` with `combine(those rows)`, which has one row per key.
 
-        `batch` is read twice and must give the same rows both times. Returns the ranges that were rewritten.
+        A row is not written again if it differs from the stored one only in the columns to `ignore`. `batch`
+        is read several times and must always give the same rows.
         """
         self.recover()
-        if self._is_partitioned():
-            ranges = self.ranges_of(batch)
-            self._ranged.replace_partitions(self._with_range(combine(self.read_ranges(ranges))), ranges)
-        else:
+        if not self.is_partitioned():
             stored = self.read() if self.exists() else batch.limit(0)
-            ranges = self.ranges_of(stored, batch)
-            self._ranged.replace(self._with_range(combine(stored)), ranges)
-        return ranges
-
-    def upsert(self, batch: DataFrame, version: Sequence[str]) -> list[int]:
-        """Keep per non-null key the row with the greatest `version`. Repeating a batch changes nothing."""
+            self.replace_in_ranges(combine(stored), stored, batch)
+            return
+        old = self.read_keys(batch)
+        new = combine(old)
+        content = F.struct(*[exact_column(name) for name in new.columns if name not in ignore]).alias("_content")
+        known = new.limit(0).unionByName(old, allowMissingColumns=True).select(content)
+        changed = materialize(new.select("*", content).join(known, "_content", "left_anti").drop("_content"))
+        self.apply(changed, replacing=changed)
+
+    def upsert(self, batch: DataFrame, version: Sequence[str]) -> None:
+        """Keep per non-null key the row with the greatest `version`. Repeating a batch rewrites nothing."""
 
         def newest(stored: DataFrame) -> DataFrame:
             return latest_per_key(stored.unionByName(batch, allowMissingColumns=True), [self.key], version)
 
-        return self.merge(batch, newest)
+        self.merge(batch, newest)
 
     def apply(self, rows: DataFrame, replacing: DataFrame) -> None:
-        """Remove the stored rows whose key is in `replacing`, and add `rows`, whose keys are among these."""
-        keys = replacing.select(self.key)
-        self.merge(
-            rows.limit(0).unionByName(keys, allowMissingColumns=True),
-            lambda stored: rows.unionByName(stored.join(keys, self.key, "left_anti"), allowMissingColumns=True),
-        )
-
-    def _is_partitioned(self) -> bool:
-        return self.path.holds(f"{KEY_RANGE}=*")
+        """Remove the stored rows whose key is in `replacing`, and add `rows`, whose keys are among these.
 
-    def _with_range(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(KEY_RANGE, self.range_of(rows))
+        The other rows of the same ranges are copied without a shuffle, unless the keys are too many to broadcast.
+        """
+        self.recover()
+        touched, leaving = self._locate(replacing)
+        stored = self.read_ranges(touched) if self.exists() else rows.limit(0)
+        staying = stored.join(leaving, stored[self.key] == leaving["_key"], "left_anti")
+        content = staying.unionByName(rows, allowMissingColumns=True)
+        if not self.is_partitioned():
+            self.replace_in_ranges(content, stored, rows)
+        elif touched:
+            before = self.ranges()
+            after = self._cut(before, content)
+            written = [*touched, *set(after.bounds).difference(before.bounds)]
+            self._ranged.replace_partitions(
+                self._with_range(rows, after), written, copied=self._with_range(staying, after).coalesce(len(written))
+            )
+
+    def _locate(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
+        """The ranges of the keys, and the keys as `_key`, marked for a broadcast if they are few integers."""
+        counts = self._rows_by_range(self.ranges(), keys)
+        few = sum(counts.values()) <= MAX_BROADCAST_KEYS and isinstance(keys.schema[self.key].dataType, IntegralType)
+        renamed = keys.select(F.col(self.key).alias("_key"))
+        return sorted(counts), F.broadcast(renamed) if few else renamed.distinct()
+
+    def _cut(self, ranges: KeyRanges, *tables: DataFrame) -> KeyRanges:
+        """The ranges with further bounds, taken from a sample of keys, wherever the tables' rows overfill one."""
+        counts = self._rows_by_range(ranges, *tables)
+        growing = max(len(ranges.bounds) * _RANGE_GROWTH, math.isqrt(sum(counts.values()) * _RANGE_GROWTH))
+        target = min(self.rows_per_range, growing)
+        if not (overfull := [bound for bound, count in counts.items() if count > 1.5 * target]):
+            return ranges
+        step, position = max(1, target // _SAMPLES_PER_RANGE), F.col("position")
+        drawn = (F.pmod(F.xxhash64(position), step) == 0) & ranges.holding(position).isin(overfull)
+        sample = sorted(self._positions(*tables).where(drawn).distinct().toArrow()["position"].to_pylist())
+        return KeyRanges([*ranges.bounds, *sample[target // step :: target // step]])
+
+    def _rows_by_range(self, ranges: KeyRanges, *tables: DataFrame) -> dict[int, int]:
+        return dict(self._positions(*tables).groupBy(ranges.holding(F.col("position"))).count().collect())
+
+    def _positions(self, *tables: DataFrame) -> DataFrame:
+        keyed = [table.dropna(subset=self.key) for table in tables]
+        return union_all(table.select(self._position(table).alias("position")) for table in keyed)
+
+    def _position(self, df: DataFrame) -> Column:
+        is_integer = isinstance(df.schema[self.key].dataType, IntegralType)
+        return F.col(self.key).cast("bigint") if is_integer else F.xxhash64(self.key)
+
+    def _with_range(self, rows: DataFrame, ranges: KeyRanges) -> DataFrame:
+        return rows.withColumn(KEY_RANGE, ranges.holding(self._position(rows)))

@@ -1,16 +1,17 @@
 """The layers of one installation, each a folder of tables under a common root."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import concurrently
 from tillhouse.shop import Entity
-from tillhouse.storage.keyed import KEY_RANGE, KeyedTable
+from tillhouse.storage.catalog import publish_view
+from tillhouse.storage.keyed import KEY_RANGE, ROWS_PER_RANGE, KeyedTable
 from tillhouse.storage.paths import StoragePath
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import KEPT_GENERATIONS, Table
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -20,19 +21,30 @@ QUARANTINE = "quarantine"
 
 
 class Lakehouse:
-    """Tables at `<root>/<layer>/<name>`. Without a root they last only as long as the Spark application."""
+    """Tables at `<root>/<layer>/<name>`. Without a root they last only as long as the Spark application.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    `rows_per_range` is passed on to each `KeyedTable`, and `kept_generations` to all tables.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        rows_per_range: int = ROWS_PER_RANGE,
+        kept_generations: int = KEPT_GENERATIONS,
+    ):
         self.spark = spark
+        self.rows_per_range = rows_per_range
+        self.kept_generations = kept_generations
         self.root = StoragePath(spark, root) if root else scratch_folder(spark, "lakehouse")
 
     def table(self, layer: str, name: str) -> Table:
         """A table to replace or append to. Only in bronze may the columns differ between files."""
-        return Table(self.root / layer / name, evolving=layer == BRONZE)
+        return Table(self.root / layer / name, evolving=layer == BRONZE, kept_generations=self.kept_generations)
 
     def keyed_table(self, layer: str, name: str, key: str) -> KeyedTable:
         """A table to merge into."""
-        return KeyedTable(self.root / layer / name, key)
+        return KeyedTable(self.root / layer / name, key, None, self.rows_per_range, self.kept_generations)
 
     def bronze(self, entity: Entity) -> KeyedTable:
         """The table that an entity is synced into."""
@@ -54,11 +66,12 @@ class Lakehouse:
     def table_names(self, layer: str) -> list[str]:
         return [folder.name for folder in (self.root / layer).children()]
 
-    def publish(self, layer: str, schema: str | None = None) -> None:
-        """Expose a layer's tables as catalog views, so that SQL and BI tools find them by name."""
-        schema = schema or layer
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-        for name in self.table_names(layer):
-            columns = ", ".join(f"`{column}`" for column in self.scan_table(layer, name).columns)
-            files = f"parquet.`{self.root / layer / name}`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT {columns} FROM {files}")
+    def publish(self, layer: str, schema: str | None = None, tables: Mapping[str, DataFrame] | None = None) -> None:
+        """Expose a layer, or its already opened `tables`, as views, so that SQL and BI tools find them by name."""
+        tables = self.scan_layer(layer) if tables is None else tables
+
+        def publish_table(name: str) -> None:
+            path = self.root / layer / name
+            publish_view(self.spark, schema or layer, name, path, tables[name].columns, evolving=layer == BRONZE)
+
+        concurrently(self.spark, publish_table, tables)

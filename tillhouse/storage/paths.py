@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,18 @@ class StoragePath:
         names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and the modification time, in milliseconds, of every file at any depth below this folder."""
+        file_system, path = self._resolve()
+        for status in file_system.listStatus(path):
+            name = status.getPath().getName()
+            yield from (self / name).files() if status.isDirectory() else [(name, status.getModificationTime())]
+
+    def delete(self) -> None:
+        """Remove this folder with all in it. Callers must first make sure that this process made all of that."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def make_temporary_folder(self, label: str) -> StoragePath:
         """Create a uniquely named subfolder that is removed when this Spark application ends."""
         folder = self / f"{label}-{uuid4().hex}"

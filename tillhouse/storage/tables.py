@@ -3,7 +3,7 @@
 Spark's overwrite mode empties a folder before it writes, so a failed job destroys the table and no job can
 read the table it replaces. Here the new rows are written to `_work/<table>/` first. One rename marks them as
 complete, and further renames put them in place; if those are interrupted, the next writer finishes them.
-Replaced data is never deleted, but kept under `_work/<table>/retired/`. A table has one writer at a time.
+Replaced data moves to `_work/<table>/retired/`; see `retention` for when it goes. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.literals import literal_table
 from tillhouse.storage.paths import StoragePath
+from tillhouse.storage.retention import OWN_FILE_NAMES, record_generation
 
 Partitions = Sequence[int | date]
 
@@ -24,6 +25,8 @@ PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level"
 # A task writes one file to each partition that it has rows of. Beyond this many, a shuffle is worth its cost.
 MAX_FILES_PER_TASK = 32
 
+KEPT_GENERATIONS = 2
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,7 +39,8 @@ class Table:
 
     With a declared `schema`, a table that was never written reads as empty. An `evolving` table takes its
     columns from all its files, so batches may add or omit columns. Writers that know which `partitions`
-    their rows fall into should say so, which spares a shuffle when these are few.
+    their rows fall into should say so, which spares a shuffle when these are few. Of the data that this process
+    wrote and then replaced, the last `kept_generations` replacements are kept.
     """
 
     def __init__(
@@ -45,11 +49,13 @@ class Table:
         schema: StructType | str | None = None,
         partition_by: str | None = None,
         evolving: bool = False,
+        kept_generations: int = KEPT_GENERATIONS,
     ):
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
         self.evolving = evolving
+        self.kept_generations = kept_generations
         self._work = path.parent / "_work" / path.name
         self._pending = self._work / "pending"
 
@@ -63,6 +69,12 @@ class Table:
             return literal_table(self.path.spark, [], self.schema)
         return self._scan([self.path])
 
+    def partitions(self) -> list[str]:
+        """The non-null values that have a partition, as they are written in its name."""
+        prefix = self._folder_name("")
+        values = [folder.name.removeprefix(prefix) for folder in self.path.children() if folder.name.startswith(prefix)]
+        return [value for value in values if value != _NULL_PARTITION]
+
     def read_partitions(self, partitions: Partitions) -> DataFrame:
         """The rows of these partitions. The files of the others are not even listed."""
         wanted = set(map(self._folder_name, partitions))
@@ -77,11 +89,14 @@ class Table:
         self._publish(staged, "table")
         return self.path.spark.read.schema(df.schema).parquet(str(self.path))
 
-    def replace_partitions(self, df: DataFrame, partitions: Partitions) -> None:
-        """Make `df` the content of these partitions. Files of other partitions are not touched."""
+    def replace_partitions(self, df: DataFrame, partitions: Partitions, copied: DataFrame | None = None) -> None:
+        """Make `df` the content of these partitions. Files of other partitions are not touched.
+
+        `copied` adds rows that come straight from those partitions, and so never need a shuffle.
+        """
         if not partitions:
             return
-        staged = self._stage(df, partitions)
+        staged = self._stage(df, partitions, copied)
         wanted = set(map(self._folder_name, partitions))
         written = {folder.name for folder in staged.children()}
         if written - wanted:
@@ -106,14 +121,19 @@ class Table:
             retired = self._work / "retired" / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
             if pending.name == "table":
                 _swap(pending, self.path, retired)
-                continue
-            for entry in pending.children():
-                if pending.name == "files" and "=" in entry.name:
-                    for file in entry.children():
-                        file.move_to(self.path / entry.name / file.name)
-                else:
-                    _swap(entry, self.path / entry.name, retired / entry.name)
-            pending.move_to(retired / "_markers")
+            else:
+                self._swap_entries(pending, retired)
+            if retired.children():
+                record_generation(retired, self.kept_generations)
+
+    def _swap_entries(self, pending: StoragePath, retired: StoragePath) -> None:
+        for entry in pending.children():
+            if pending.name == "files" and "=" in entry.name:
+                for file in entry.children():
+                    file.move_to(self.path / entry.name / file.name)
+            else:
+                _swap(entry, self.path / entry.name, retired / entry.name)
+        pending.move_to(retired / "_markers")
 
     def _folder_name(self, partition: object) -> str:
         return f"{self.partition_by}={partition}"
@@ -124,18 +144,20 @@ class Table:
         reader = self.path.spark.read.options(basePath=str(self.path), mergeSchema=self.evolving)
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(*map(str, folders))
 
-    def _stage(self, df: DataFrame, partitions: Partitions | None) -> StoragePath:
+    def _stage(self, df: DataFrame, partitions: Partitions | None, copied: DataFrame | None = None) -> StoragePath:
         self.recover()
         if self.partition_by and (partitions is None or len(partitions) > MAX_FILES_PER_TASK):
             # Unlike a repartition, this still splits a large partition over many tasks.
             df = df.hint("rebalance", self.partition_by)
+        if copied is not None:
+            df = copied.unionByName(df, allowMissingColumns=True)
         staged = self._work / "staged" / uuid4().hex
-        df.write.options(**PARQUET_OPTIONS).parquet(str(staged), partitionBy=self.partition_by)
+        df.write.options(**PARQUET_OPTIONS, **OWN_FILE_NAMES).parquet(str(staged), partitionBy=self.partition_by)
         return staged
 
     def _keep_schema(self, df: DataFrame, partition: StoragePath) -> None:
         """Spark writes nothing for a partition without rows, and a reader could then not tell its columns."""
-        df.limit(0).drop(self.partition_by).write.parquet(str(partition))
+        df.limit(0).drop(self.partition_by).write.options(**OWN_FILE_NAMES).parquet(str(partition))
 
     def _publish(self, staged: StoragePath, unit: str) -> None:
         staged.move_to(self._pending / unit)

@@ -6,6 +6,8 @@ stored per range of order ids. A batch recomputes the figures of just the ranges
 nothing is ever added to an earlier figure, every step can be repeated after a failure.
 """
 
+from bisect import bisect_right
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +17,7 @@ from tillhouse.models.gold import line_amount, roll_up_lines
 from tillhouse.session import together
 from tillhouse.shop import ORDER_ITEMS, ORDERS
 from tillhouse.sources.bronze import version_columns
-from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.keyed import ROWS_PER_RANGE, KeyedTable, KeyRanges
 from tillhouse.storage.paths import StoragePath
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.runner import for_each_batch
@@ -23,18 +25,18 @@ from tillhouse.streaming.runner import for_each_batch
 _ARRIVAL = "_raw_id string, _extracted_at timestamp"
 _ORDERS = f"{_ARRIVAL}, order_id bigint, order_date date, updated_at timestamp"
 _LINES = f"{_ARRIVAL}, order_item_id bigint, order_id bigint, quantity bigint, unit_price decimal(38,10)"
+_LINKS = "first_line bigint, last_line bigint, first_order bigint, last_order bigint"
 _FIGURES = f"order_date date, line_count bigint, order_count bigint, sales_amount {MONEY_TOTAL}"
 
 
 class DailySales:
     """The figures, the state behind them and the checkpoint, which belong together and share one folder."""
 
-    def __init__(self, folder: StoragePath, **layout: int):
-        """`layout` takes the `range_width` and `folders` of the keyed tables."""
-        self._orders = KeyedTable(folder / "orders", ORDERS.key, _ORDERS, **layout)
-        self._lines = KeyedTable(folder / "lines", ORDER_ITEMS.key, _LINES, **layout)
-        # Which ranges of lines have ever named an order of which range. Both ids rise with time, so few do.
-        self._links = Table(folder / "links", "line_range int, order_range int")
+    def __init__(self, folder: StoragePath, rows_per_range: int = ROWS_PER_RANGE):
+        self._orders = KeyedTable(folder / "orders", ORDERS.key, _ORDERS, rows_per_range)
+        self._lines = KeyedTable(folder / "lines", ORDER_ITEMS.key, _LINES, rows_per_range)
+        # Which spans of line ids have ever named which spans of order ids. Both rise with time, so few do.
+        self._links = Table(folder / "links", _LINKS)
         self._figures = Table(folder / "figures", _FIGURES, partition_by="order_range")
         self._checkpoint = folder / "checkpoint"
 
@@ -56,25 +58,48 @@ class DailySales:
 
     def apply_batch(self, orders: DataFrame, lines: DataFrame) -> None:
         """Upsert new bronze orders and lines into the state, then bring the figures in line with it."""
-        for table in (self._orders, self._lines, self._links):
+        for table in (self._orders, self._lines, self._links, self._figures):
             table.recover()
         orders, lines = orders.select(_names(_ORDERS)), lines.select(_names(_LINES))
-        new_links = lines.select(self._lines.range_of(lines), self._orders.range_of(lines))
-        order_ranges, line_ranges, links = together(
+        together(
             orders.sparkSession,
             lambda: self._orders.upsert(orders, version_columns(ORDERS.change_time)),
             lambda: self._lines.upsert(lines, version_columns(ORDER_ITEMS.change_time)),
-            lambda: self._links.replace(self._links.read().union(new_links).dropna().distinct()),
         )
-        outdated = sorted({*order_ranges, *_linked(links, "line_range", line_ranges)})
+        order_ranges, line_ranges, links = together(
+            orders.sparkSession,
+            lambda: self._orders.ranges_of(orders),
+            lambda: self._lines.ranges_of(lines),
+            lambda: self._record_links(lines),
+        )
+        outdated = sorted({*order_ranges, *self._ranges_cut_since(), *_linked(links, "line_range", line_ranges)})
         self._recompute(outdated, _linked(links, "order_range", outdated))
 
+    def _record_links(self, lines: DataFrame) -> DataFrame:
+        """Store the links with those of these lines, and return them as pairs of the present ranges."""
+        of_lines, of_orders = self._lines.ranges(), self._orders.ranges()
+        new_links = lines.select(ORDER_ITEMS.key, ORDER_ITEMS.key, ORDERS.key, ORDERS.key)
+        links = self._links.read().union(new_links).dropna()
+        first_line, last_line, first_order, last_order = map(F.col, links.columns)
+        cell = F.struct(of_lines.holding(first_line), of_orders.holding(first_order)).alias("cell")
+        merged = links.groupBy(cell).agg(F.min(first_line), F.max(last_line), F.min(first_order), F.max(last_order))
+        stored = self._links.replace(merged.drop("cell").toDF(*links.columns))
+        by_line = stored.withColumn("line_range", F.explode(of_lines.between(first_line, last_line)))
+        return by_line.select("line_range", F.explode(of_orders.between(first_order, last_order)).alias("order_range"))
+
+    def _ranges_cut_since(self) -> set[int]:
+        """The ranges of orders that have no figures yet, and those whose figures still include them."""
+        figured = KeyRanges(map(int, self._figures.partitions())).bounds
+        new = set(self._orders.ranges().bounds).difference(figured)
+        return new | {figured[bisect_right(figured, bound) - 1] for bound in new}
+
     def _recompute(self, order_ranges: list[int], line_ranges: list[int]) -> None:
         orders = self._orders.read_ranges(order_ranges).where("order_date is not null")
         # Rounding, unlike silver's cast, cannot fail on a bad price that a later batch is about to supersede.
         lines = self._lines.read_ranges(line_ranges).withColumn("unit_price", F.round("unit_price", 2))
         sold = orders.join(roll_up_lines(lines.select("*", line_amount())), "order_id")
-        figures = sold.groupBy(self._orders.range_of(sold).alias("order_range"), "order_date").agg(
+        order_range = self._orders.ranges().holding(F.col("order_id")).alias("order_range")
+        figures = sold.groupBy(order_range, "order_date").agg(
             F.sum("line_count").alias("line_count"),
             F.count("*").alias("order_count"),
             money_sum("sales_amount").alias("sales_amount"),
