@@ -133,6 +133,5 @@ def test_json_values_must_have_the_right_type(spark):
     assert_maps(spark, strict_json.as_string(value), "s string", {'"\\u00e9"': "é", "1": None, "null": None})
     assert_maps(spark, strict_json.as_integer(value), "s string", {"-7": -7, "7.5": None, '"7"': None, "9" * 19: None})
     assert_maps(spark, strict_json.as_boolean(value), "s string", {"false": False, '"false"': None, "0": None})
-    assert_maps(spark, strict_json.array_length(value), "s string", {"[]": 0, "[null]": 1, '"[]"': None, "{}": None})
     cents = {"1.005": Decimal("1.01"), "2e1": Decimal(20), "100": None, '"1"': None}
     assert_maps(spark, strict_json.as_number(value, "decimal(4,2)"), "s string", cents)

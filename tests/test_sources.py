@@ -1,13 +1,13 @@
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_shop import CSV_LINES
-from tests.support import at, bag, data_files, frame, landed, numbers, rows, tuples
+from tests.support import at, bag, data_files, frame, landed, numbers, rows, session_settings, tuples
 from tillhouse.jobs import ingestion
+from tillhouse.quality.syncs import audit_syncs
 from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.sources import discovery, lake, product_feed
 from tillhouse.sources.folder import read_table
@@ -15,6 +15,8 @@ from tillhouse.sources.jdbc import DatabaseTable, extract_table, read_jdbc
 from tillhouse.storage.lakehouse import QUARANTINE
 from tillhouse.storage.tables import Table
 
+FEED = "case string, fetched_at timestamp, payload string"
+
 
 class TestCsvFiles:
     @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -36,7 +38,15 @@ class TestCsvFiles:
             ("7", "wrong number of fields"),
             ("8", "wrong number of fields"),
         )
-        assert {Path(name).name for (name,) in tuples(rejected.select("file_name"))} == {"new.csv"}
+        assert set(rows(rejected, "file_name")) == {("new.csv",)}
+
+    def test_only_the_header_and_empty_lines_are_skipped_wherever_a_file_is_split(self, spark, tmp_path, lakehouse):
+        (tmp_path / "csv").mkdir()
+        (tmp_path / "csv/é 100%+.csv").write_text("\n".join([" ", *["   ", "", "x"] * 50]))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+            ingestion.load_customers_csv(spark, str(tmp_path / "csv"), str(lakehouse.root))
+        rejected = lakehouse.scan_table(QUARANTINE, "customer_lines")
+        assert rows(rejected, "file_name", "line") == bag(*[("é 100%+.csv", "   "), ("é 100%+.csv", "x")] * 50)
 
     def test_huge_lines_are_judged_like_any_other(self, spark, tmp_path):
         # Made-up records: one with a million quotes in a name, and one with far too many fields.
@@ -62,6 +72,29 @@ class TestProductFeed:
         accepted = product_feed.load_json(feed, Table(folder / "accepted"), Table(folder / "rejected"))
         assert rows(accepted, "product_id", "product_name", "price") == bag((7, "cup", Decimal("2.68")))
 
+    def test_repeated_responses_in_a_file_get_rising_ids_of_their_own(self, spark, tmp_path):
+        lines = ["b", "", "", "", "a", "b"] * 5
+        (tmp_path / "feed.jsonl").write_text("\n".join(lines))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3"}):
+            feed = dict(tuples(product_feed.read_response_files(spark, str(tmp_path)).select("payload_id", "payload")))
+        assert [feed[number] for number in sorted(feed)] == lines
+
+    def test_prices_are_rounded_from_their_written_digits(self, spark):
+        cents = {"1.00499999999999999999e0": 100, "1.004" + "9" * 39: 100, "1.005": 101, "1005e-3": 101}
+        cents |= {"1e-999999999": 0, "1e999999999": None, "1e8": None, '"1.5"': None}
+        feed = frame(spark, FEED, *[(price, at(1), f'{{"price": {price}}}') for price in cents])
+        assert rows(product_feed.parse_products(feed), "case", F.col("price") * 100) == bag(*cents.items())
+
+    def test_oddities_in_other_fields_do_not_matter(self, spark):
+        # Made-up responses with repeated keys and with values of unexpected types.
+        in_stock = {'{"available":false,"n":1,"n":2}': False, "5": True, '""': True, '[{"available":false}]': True}
+        feed = frame(spark, FEED, *[(it, at(1), f'{{"id":1,"stock":{it},"title":"t","price":1}}') for it in in_stock])
+        parsed = product_feed.parse_products(feed).where("reject_reason is null")
+        assert rows(parsed, "case", "in_stock") == bag(*in_stock.items())
+
+        route = '{"origin":{"lat":1,"lon":2,"n":1,"n":2},"depot":{"name":"d","lat":3,"lon":"4"}}'
+        assert rows(product_feed.shipping_routes(frame(spark, FEED, ("", at(1), route)))) == bag(("d", 1, 2, 3, None))
+
     def test_applying_the_feed_again_changes_no_value(self, spark, odd_data, lakehouse):
         first = rows(ingestion.refresh_products_from_feed(spark, odd_data, str(lakehouse.root)).drop("action"))
         second = ingestion.refresh_products_from_feed(spark, odd_data, str(lakehouse.root))
@@ -117,3 +150,10 @@ def test_exporting_a_month_again_leaves_the_files_of_the_others(spark, folder):
     lake.export_months(landed(spark, ORDER_ITEMS, *lines), months, [date(2024, 2, 1)])
     assert rows(months.read(), "order_item_id") == bag(31, 1, 2)
     assert data_files(months.path / "landing_month=2024-01-01") == january
+
+
+def test_sync_metadata_is_readable_exactly_if_its_changes_are_an_array(spark):
+    outcomes = {'[{"f":1,"f":2}]': (1, 0), "[null]": (1, 0), "[]": (0, 0), '"[]"': (0, 1), "{}": (0, 1), '""': (0, 1)}
+    schema = "table_name string, _meta string, _raw_id string, _extracted_at timestamp"
+    audit = audit_syncs(frame(spark, schema, *[(it, f'{{"changes":{it}}}', it, at(1)) for it in outcomes]))
+    assert rows(audit, "table_name", "changed_rows", "unreadable_rows") == bag(*[(k, *v) for k, v in outcomes.items()])

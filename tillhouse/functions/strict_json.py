@@ -2,6 +2,7 @@
 
 On its own, `from_json` ignores text after the document and reads any value into a string field. Here a
 document must be whole, and fields declared as `variant` keep their JSON type so that it can be checked.
+Only leaves should be variants: a key that is repeated anywhere inside a variant makes all of it null.
 """
 
 from pyspark.sql import Column
@@ -27,11 +28,6 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     return F.transform(F.array(parsed), body)[0]
 
 
-def member(value: ColumnOrName, name: str) -> Column:
-    """A field of a variant, or null if the variant is not an object with that field."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
 def as_string(value: ColumnOrName) -> Column:
     """The value if it is a JSON string, with its escapes decoded."""
     return _of_type(value, "^STRING", "string")
@@ -47,15 +43,20 @@ def as_number(value: ColumnOrName, data_type: str) -> Column:
     return _of_type(value, "^(BIGINT|DECIMAL|DOUBLE)", data_type)
 
 
+def as_written_decimal(value: ColumnOrName, text: ColumnOrName, field: str, data_type: str) -> Column:
+    """`as_number` for the top-level `field` of `text`, rounded from its written digits.
+
+    A variant holds a number with an exponent or over 38 digits as a double, so such a one is read again.
+    """
+    # Outside these bounds the double decides rightly, and spelling out an extreme exponent could take very long.
+    in_doubt = F.abs(_of_type(value, "^DOUBLE", "double")).between(1e-40, 1e40)
+    return F.when(in_doubt, F.from_json(text, f"{field} {data_type}")[field]).otherwise(as_number(value, data_type))
+
+
 def as_boolean(value: ColumnOrName) -> Column:
     """The value if it is JSON true or false."""
     return _of_type(value, "^BOOLEAN", "boolean")
 
 
-def array_length(value: ColumnOrName) -> Column:
-    """The number of elements, or null if the value is not an array."""
-    return F.array_size(F.try_variant_get(value, "$", "array<variant>"))
-
-
 def _of_type(value: ColumnOrName, json_types: str, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike(json_types), F.try_variant_get(value, "$", data_type))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.dates import SECONDS_PER_HOUR
-from tillhouse.functions.strict_json import array_length, parse_object
+from tillhouse.functions.strict_json import parse_object
 from tillhouse.shop import Entity
 from tillhouse.sources.bronze import landing_day, landing_month
 
@@ -20,7 +20,7 @@ def audit_syncs(landed: DataFrame) -> DataFrame:
     by_meta = landed.groupBy("table_name", landing_day(), "_meta").agg(
         F.count("*").alias("rows"), F.count_distinct("_raw_id").alias("records")
     )
-    noted = by_meta.withColumn("changes", array_length(parse_object("_meta", "changes variant")["changes"]))
+    noted = by_meta.withColumn("changes", F.array_size(parse_object("_meta", "changes array<string>")["changes"]))
     rows = F.col("rows")
     return noted.groupBy("table_name", "landing_day").agg(
         F.sum(rows).alias("landed_rows"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.shop import Entity
 from tillhouse.sources.quarantine import REJECT_REASON, load_or_quarantine
+from tillhouse.sources.text_files import numbered_lines
 from tillhouse.storage.tables import Table
 
 _QUOTED_FIELD = r'(?:"[^"]*+")++'
@@ -31,23 +32,12 @@ _WRITTEN_FORMS = {
 def load_csv(spark: SparkSession, path: str, entity: Entity, target: Table, quarantine: Table) -> DataFrame:
     """Load the files under `path` into `target`, and their bad lines into `quarantine`."""
     checked = parse_csv_lines(read_csv_lines(spark, path), entity)
-    return load_or_quarantine(checked, list(entity.columns), target, ["file_name", "line"], quarantine)
+    return load_or_quarantine(checked, list(entity.columns), target, ["file_name", "file_path", "line"], quarantine)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each non-empty `line` after a file's header, with its `file_name`. Large files are split over tasks."""
-    # Only the CSV reader can skip headers. It is told to split nothing, and keeps a line whole if it does.
-    whole_lines = spark.read.csv(
-        path,
-        schema="line string, _corrupt_record string",
-        header=True,
-        sep=_NON_CHARACTER,
-        quote="",
-        recursiveFileLookup=True,
-    )
-    return whole_lines.select(
-        F.col("_metadata.file_path").alias("file_name"), F.coalesce("_corrupt_record", "line").alias("line")
-    )
+    """Each non-empty `line` after a file's header. Spark's CSV reader would also skip lines of only spaces."""
+    return numbered_lines(spark, path).where("not is_first and line != ''").select("file_name", "file_path", "line")
 
 
 def parse_csv_lines(lines: DataFrame, entity: Entity) -> DataFrame:

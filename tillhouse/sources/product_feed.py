@@ -1,29 +1,45 @@
 """The catalogue service's feed: landed JSON responses, each with a `payload_id` and a `fetched_at` time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.strict_json import as_boolean, as_integer, as_number, as_string, member, parse_object
+from tillhouse.functions.strict_json import (
+    as_boolean,
+    as_integer,
+    as_number,
+    as_string,
+    as_written_decimal,
+    parse_object,
+)
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.joins import lookup
 from tillhouse.shop import PRODUCTS
 from tillhouse.sources.quarantine import REJECT_REASON, load_or_quarantine
 from tillhouse.sources.sync import with_actions
+from tillhouse.sources.text_files import numbered_lines
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 
 # The parts of a payload that are read. Others, such as the long description, are skipped by the parser.
-PRODUCT_FIELDS = "id variant, title variant, price variant, category variant, brand variant, stock variant"
-ROUTE_FIELDS = "origin variant, depot variant"
+PRODUCT_FIELDS = (
+    "id variant, title variant, price variant, category variant, brand variant, stock struct<available: variant>"
+)
+ROUTE_FIELDS = "origin struct<lat: variant, lon: variant>, depot struct<name: variant, lat: variant, lon: variant>"
+
+_POSITION_BITS = 40
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
-    """A feed from files with one JSON response per line. A response counts as fetched when its file was written."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("payload_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("payload"),
+    """A feed from files with one JSON response per line. A response counts as fetched when its file was written.
+
+    Every line has an id of its own, and ids rise with the time and path of the file and then within it.
+    """
+    lines = materialize(numbered_lines(spark, path))
+    file_number = F.row_number().over(Window.orderBy("written_at", "file_path")).cast("bigint")
+    files = lines.where("is_first").select("file_path", F.shiftleft(file_number, _POSITION_BITS).alias("first_id"))
+    return lookup(lines, files, "file_path").selectExpr(
+        "first_id + position as payload_id", "written_at as fetched_at", "line as payload"
     )
 
 
@@ -36,8 +52,8 @@ def parse_products(feed: DataFrame) -> DataFrame:
             "product_name": as_string("_body.title"),
             "category": as_string("_body.category"),
             "brand": as_string("_body.brand"),
-            "price": as_number("_body.price", PRODUCTS.columns["price"]),
-            "in_stock": F.coalesce(as_boolean(member("_body.stock", "available")), F.lit(True)),
+            "price": as_written_decimal("_body.price", "payload", "price", PRODUCTS.columns["price"]),
+            "in_stock": F.coalesce(as_boolean("_body.stock.available"), F.lit(True)),
             "updated_at": F.col("fetched_at"),
         }
     )
@@ -64,7 +80,7 @@ def refresh_products(products: KeyedTable, accepted: DataFrame) -> DataFrame:
     key = PRODUCTS.key
     products.recover()
     candidates = latest_per_key(accepted, [key], ["updated_at", "payload_id"])
-    stored_times = products.read_around(accepted).select(key, F.col("updated_at").alias("stored_at"))
+    stored_times = products.read_keys(accepted).select(key, F.col("updated_at").alias("stored_at"))
     compared = candidates.join(stored_times, key, "left")
     winners = materialize(compared.where("stored_at is null or updated_at >= stored_at"))
     rows = winners.select(*PRODUCTS.columns)
@@ -76,8 +92,8 @@ def shipping_routes(feed: DataFrame) -> DataFrame:
     """Per response, where the product is made and where it ships from. What is not a number is null."""
     places = feed.select(F.inline(F.array(parse_object("payload", ROUTE_FIELDS))))
     coordinates = [
-        as_number(member(place, axis), "double").alias(f"{place}_{axis}")
+        as_number(f"{place}.{axis}", "double").alias(f"{place}_{axis}")
         for place in ("origin", "depot")
         for axis in ("lat", "lon")
     ]
-    return places.select(member("depot", "name").cast("string").alias("depot_name"), *coordinates)
+    return places.select(F.col("depot.name").cast("string").alias("depot_name"), *coordinates)
