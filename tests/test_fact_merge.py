@@ -1,13 +1,15 @@
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, landed, rows, tuples
+from tests.support import at, bag, crashing, frame, landed, rows, tuples
 from tillhouse.jobs import ingestion, layers
 from tillhouse.models.silver import stage
 from tillhouse.models.star import DerivedStar
 from tillhouse.plans.fact_merge import merge_into_fact
+from tillhouse.plans.layers import sync_entity
 from tillhouse.shop import ORDER_ITEMS, ORDERS, PAYMENTS
 from tillhouse.sources.folder import read_bronze
 from tillhouse.storage.keyed import KeyedTable
@@ -26,7 +28,7 @@ def split_at(bronze, instant):
 
 @pytest.fixture
 def fact(folder):
-    return KeyedTable(folder / "fact", ORDER_ITEMS.key, range_width=100)
+    return KeyedTable(folder / "fact", ORDER_ITEMS.key, rows_per_range=100)
 
 
 def test_merging_batches_equals_a_rebuild_and_lists_exactly_the_differences(spark, odd_data, fact):
@@ -57,6 +59,28 @@ def test_a_payment_that_moves_to_another_order_changes_the_lines_of_both(spark,
     assert rows(changes, "order_id", "payment_method", "change_type") == bag((1, None, "update"), (2, "CASH", "update"))
 
 
+def test_a_payment_that_a_sync_has_moved_leaves_its_former_order(spark, tmp_path, lakehouse):
+    place = spark, str(tmp_path), str(lakehouse.root)
+
+    def sync_payment_of(order: int) -> None:
+        payment = {"payment_id": 1, "order_id": order, "payment_status": "paid", "updated_at": at(order)}
+        sync_entity(lakehouse, PAYMENTS, frame(spark, PAYMENTS.schema, payment), at(order))
+
+    ids = [{"order_item_id": n, "order_id": n} for n in (1, 2, 3, 4)]
+    for entity in (ORDERS, ORDER_ITEMS):
+        lakehouse.bronze(entity).replace(landed(spark, entity, *ids))
+    sync_payment_of(1)
+    layers.fact_sales(*place)
+    for order, mishap in ((2, nullcontext()), (3, crashing(KeyedTable, "apply")), (4, crashing(KeyedTable, "merge"))):
+        sync_payment_of(order)
+        with mishap:
+            layers.fact_sales_merge(*place, since=at(order))
+        repeated = layers.fact_sales_merge(*place, since=at(order))
+        assert repeated.count() == (2 if order == 3 else 0)
+        assert rows(lakehouse.scan_table(GOLD, "fact_sales").where("payment_status = 'PAID'"), "order_id") == bag(order)
+    assert rows(lakehouse.scan_table(GOLD, "fact_sales")) == rows(layers.fact_sales(*place))
+
+
 def test_merging_after_a_sync_equals_a_rebuild(spark, medium_data, lakehouse):
     place, before_sync = (spark, medium_data, str(lakehouse.root)), datetime.now(UTC)
     layers.fact_sales(*place)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.unions import union_all
 from tillhouse.storage.scratch import materialize
 
@@ -28,8 +28,12 @@ class KeySet:
             self._blocks = materialize(self._blocks.select(wider).distinct())
             self._shift += _BLOCK_BITS
 
-    def filter(self, df: DataFrame) -> DataFrame:
-        """The rows of `df` whose key is in the set."""
+    def filter(self, df: DataFrame, *spread_by: str) -> DataFrame:
+        """The rows of `df` whose key is in the set. If one key can have very many, `spread_by` tells them apart."""
         block = F.shiftright(F.col(self.key).cast("bigint"), self._shift)
         nearby = df.join(F.broadcast(self._blocks), block == F.col("_block"), "left_semi")
-        return lookup(nearby, self.keys, self.key, "left_semi") if self._shift else nearby
+        if not self._shift:
+            return nearby
+        if spread_by:
+            return salted_lookup(nearby, self.keys, self.key, spread_by, "left_semi")
+        return lookup(nearby, self.keys, self.key, "left_semi")

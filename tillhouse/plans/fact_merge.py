@@ -2,12 +2,15 @@
 
 Only the lines that a batch can reach are computed again. Bronze is scanned for their history, but only that
 history is deduplicated and joined, and only the key ranges with a change are rewritten.
+
+A payment can move to another order, and a sync keeps no record of where it was. So a table beside the fact
+remembers the order of each payment as of the last merge.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.gold import fact_sales
+from tillhouse.models.gold import fact_sales, payments_per_order
 from tillhouse.models.silver import stg_order_items, stg_orders, stg_payments
 from tillhouse.operators.keysets import KeySet
 from tillhouse.plans.layers import Tables
@@ -15,36 +18,55 @@ from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import materialize
 
 LINE = "order_item_id"
+PAYMENT = "payment_id"
+
+_PAID_ORDERS = f"{PAYMENT} bigint, order_id bigint"
 
 
 def merge_into_fact(fact: KeyedTable, bronze: Tables, batch: Tables) -> DataFrame:
     """Apply a batch of order, line and payment rows, which `bronze` already includes, and list the changes.
 
     Each change is an insert or update with the new row, or a delete with the old one. The changes are found
-    by comparison with what is stored, so merging a batch again finds none. If a payment can move to another
-    order, `bronze` must still hold its earlier version, or the order that it left is not updated.
+    by comparison with what is stored, so merging a batch again finds none, and a merge that died can be repeated.
     """
-    fact.recover()
-    line_ids = _affected_lines(bronze, batch)
-    old = line_ids.filter(fact.read_around(line_ids.keys))
-    changes = materialize(_differences(old, _fact_rows(line_ids, bronze)))
+    paid_orders = KeyedTable(
+        fact.path.parent / "_state" / f"{fact.path.name}_payments", PAYMENT, _PAID_ORDERS, fact.rows_per_range
+    )
+    fact = fact.opened()
+    paid_orders.recover()
+    payment_versions = KeySet(PAYMENT, batch["payments"]).filter(bronze["payments"], "_raw_id")
+    moved = materialize(stg_payments(payment_versions).select(PAYMENT, "order_id"))
+
+    merged_before = fact.is_partitioned() and paid_orders.exists()
+    former_orders = paid_orders.read_keys(moved) if merged_before else _start_tracking(fact, paid_orders, bronze)
+    orders = KeySet("order_id", batch["orders"], moved, former_orders)
+    line_ids = KeySet(LINE, batch["order_items"], orders.filter(bronze["order_items"], "_raw_id"))
+    changes = materialize(_differences(fact.read_keys(line_ids.keys), _fact_rows(line_ids, bronze)))
     fact.apply(changes.where("change_type != 'delete'").drop("change_type"), replacing=changes)
+
+    # This comes last, so that a merge that is repeated after a crash still finds the former orders.
+    if merged_before:
+        paid_orders.merge(moved, lambda stored: moved)
     return changes
 
 
-def _affected_lines(bronze: Tables, batch: Tables) -> KeySet:
-    """The batch's own lines, and all lines of an order that the batch touches."""
-    # A new version of a payment may name another order, which takes the payment away from the earlier one.
-    payment_versions = KeySet("payment_id", batch["payments"]).filter(bronze["payments"])
-    orders = KeySet("order_id", batch["orders"], payment_versions)
-    return KeySet(LINE, batch["order_items"], orders.filter(bronze["order_items"]))
+def _start_tracking(fact: KeyedTable, paid_orders: KeyedTable, bronze: Tables) -> DataFrame:
+    """Record the order of every payment, and return the orders whose payment columns in the fact are outdated.
+
+    After a rebuild nothing says which payments the fact has seen. That first merge rewrites it whole in any case.
+    """
+    codes = ["payment_method", "payment_status"]
+    payments = materialize(stg_payments(bronze["payments"]).select(PAYMENT, "order_id", *codes))
+    paid_orders.replace_in_ranges(payments.select(PAYMENT, "order_id"))
+    stored = payments_per_order(fact.read()).select("order_id", F.struct(*codes).alias("stored"))
+    return stored.join(payments_per_order(payments), "order_id", "left").where(F.col("stored") != F.struct(*codes))
 
 
 def _fact_rows(line_ids: KeySet, bronze: Tables) -> DataFrame:
-    lines = materialize(stg_order_items(line_ids.filter(bronze["order_items"])))
+    lines = materialize(stg_order_items(line_ids.filter(bronze["order_items"], "_raw_id")))
     order_ids = KeySet("order_id", lines)
-    payments = KeySet("payment_id", order_ids.filter(bronze["payments"])).filter(bronze["payments"])
-    return fact_sales(lines, stg_orders(order_ids.filter(bronze["orders"])), stg_payments(payments))
+    payments = KeySet(PAYMENT, order_ids.filter(bronze["payments"], "_raw_id")).filter(bronze["payments"], "_raw_id")
+    return fact_sales(lines, stg_orders(order_ids.filter(bronze["orders"], "_raw_id")), stg_payments(payments))
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
