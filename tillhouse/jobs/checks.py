@@ -211,15 +211,16 @@ def custom_check(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, lines, payments, customers = read_tables(
         spark, data_dir, "src_orders", "src_order_items", "src_payments", "src_customers"
     )
-    paid_early = lookup(payments, orders, "order_id").where("payment_date < order_date")
-    # Counted per day, the walk-in account's orders bring few rows to the join.
+    # Counted per day, the walk-in account's orders and a much-paid order's payments bring few rows to a join.
+    payment_days = count_by(payments, "order_id", "payment_date")
+    paid_early = lookup(payment_days, orders, "order_id").where("payment_date < order_date")
     shopping_days = count_by(orders, "customer_id", "order_date")
     ordered_early = lookup(shopping_days, customers, "customer_id").where("order_date < signup_date")
     completed = orders.where(trim_upper("status") == "COMPLETED")
     without_lines = keys.check_relationships(completed, "order_id", lines, "order_id")
     return suite.run_checks(
         [
-            suite.custom_check("paid_before_ordered", paid_early),
+            suite.custom_check("paid_before_ordered", paid_early, weight="n_records"),
             suite.custom_check("ordered_before_signup", ordered_early, weight="n_records"),
             suite.custom_check("completed_without_lines", without_lines, error_if="> 100"),
         ]

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.text import empty_to_null, trim_lower
 from tillhouse.operators.components import connected_components, shared_value_edges
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 
 # Numbers that staff enter for unrelated customers, such as the counter's own phone.
 SHARED_PHONES = ("+999 000 0000000",)
@@ -25,7 +24,8 @@ def duplicate_customer_groups(customers: DataFrame, shared_phones: Sequence[str]
     edges = shared_value_edges(holders, "customer_id", "contact")
     followers = connected_components(edges).toDF("customer_id", "group_id")
 
-    accounts = customers.select("customer_id").join(followers, "customer_id", "left")
-    grouped = accounts.withColumn("group_id", F.coalesce("group_id", "customer_id"))
-    sized = lookup(grouped, followers.groupBy("group_id").count(), "group_id", "left")
-    return sized.select("customer_id", "group_id", (or_zero("count") + 1).alias("group_size"))
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    leaders = sizes.withColumn("customer_id", F.col("group_id"))
+    grouped = salted_lookup(followers, sizes, "group_id", ["customer_id"]).unionByName(leaders)
+    accounts = customers.select("customer_id").join(grouped, "customer_id", "left").fillna({"group_size": 1})
+    return accounts.select("customer_id", F.coalesce("group_id", "customer_id").alias("group_id"), "group_size")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null, squeeze_blanks
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.storage.scratch import materialize
 
 UNINFORMATIVE_CATEGORIES = ("", "misc")
@@ -30,12 +30,12 @@ def predict_categories(products: DataFrame, train: DataFrame) -> DataFrame:
     """Add to each product the `predicted` label. One with no known token gets the commonest label."""
     label_counts = materialize(train.groupBy("label").count())
     priors = label_counts.select("label", (F.col("count") / label_counts.agg(F.sum("count")).scalar()).alias("prior"))
-    token_counts = train.select("label", _tokens()).groupBy("token", "label").count()
-    weights = lookup(token_counts, priors, "label").select(
+    token_counts = materialize(train.select("label", _tokens()).groupBy("token", "label").count())
+    weights = salted_lookup(token_counts, priors, "label", ["token"]).select(
         "token", "label", "prior", F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))).alias("weight")
     )
 
-    evidence = lookup(products.select("product_id", _tokens()), weights, "token")
+    evidence = salted_lookup(products.select("product_id", _tokens()), weights, "token", ["product_id"])
     # Rounding keeps the order of a floating-point sum from deciding between labels that tie.
     score = F.round(F.sum("weight") + F.log(F.max("prior")), 9)
     scores = evidence.groupBy("product_id", "label").agg(score.alias("score"))
