@@ -2,13 +2,15 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
-from tests.support import run_sql, tuples
+from tests.support import at, bag, frame, rows, run_sql, tuples
 from tillhouse.jobs import audits, reports
 from tillhouse.jobs.plain_sql import plain_sql
-from tillhouse.shop import ENTITIES
+from tillhouse.reports.estimates import approx_line_amount_quantiles
+from tillhouse.shop import ENTITIES, ORDER_ITEMS, ORDERS
 
 
 def about(exact: int):
@@ -53,3 +55,9 @@ def test_line_amount_quantiles(spark, any_data):
             assert amount in amounts
             assert bisect_left(amounts, amount) / line_count <= share + 0.001
             assert bisect_right(amounts, amount) / line_count >= share - 0.001
+
+
+def test_a_quantile_is_a_real_amount_even_if_no_double_holds_it(spark):
+    lines = frame(spark, ORDER_ITEMS.schema, (1, 1, 1, 2_000_000_001, Decimal("99999999.99")))
+    quantiles = approx_line_amount_quantiles(lines, frame(spark, ORDERS.schema, {"order_id": 1, "order_date": at(1)}))
+    assert rows(quantiles) == bag((at(1).date(), 1, *[Decimal("200000000079999999.99")] * 5))

@@ -78,6 +78,12 @@ def test_components_equal_a_search_from_every_node(spark, name):
     assert rows(found) == bag(*[(node, least) for node, least in component.items() if node != least])
 
 
+def test_components_are_found_when_a_task_holds_only_a_few_links_at_a_time(spark):
+    edges = frame(spark, "a bigint, b bigint", *pairwise(random.Random(0).sample(range(120), 120)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert rows(connected_components(edges, links_per_block=20)) == bag(*[(node, 0) for node in range(1, 120)])
+
+
 def test_a_shared_value_gives_one_edge_per_further_holder(spark):
     holders = frame(spark, "id int, v string", (3, "x"), (1, "x"), (2, "x"), (4, "y"), (5, None), (6, None))
     assert rows(shared_value_edges(holders, "id", "v")) == bag((2, 1), (3, 1))

@@ -88,3 +88,8 @@ class TestSegments:
         orders = [(n, date(2024, 1, 1), Decimal(spend)) for n, spend in enumerate(spends)]
         table = frame(spark, "customer_id bigint, order_date date, total_amount decimal(12,2)", *orders)
         assert rows(segments.segment_customers(segments.purchase_profiles(table)), "segment") == bag(*expected)
+
+
+def test_segments_that_ran_out_of_iterations_are_reported(spark, small_data, caplog):
+    reports.customer_segments(spark, small_data, max_iterations=1)
+    assert "may not have converged" in caplog.text

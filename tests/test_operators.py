@@ -67,10 +67,14 @@ class TestPivot:
     def test_options(self, sales, options, cell):
         assert rows(reshape.pivot(sales, [], "units", [2], **options)) == bag(cell)
 
-    def test_too_many_values_are_refused_rather_than_cut(self, sales):
-        assert reshape.discover_values(sales, "item", at_most=2) == ["Kid's cup", "tea"]
-        with pytest.raises(ValueError, match="long form"):
-            reshape.discover_values(sales, "item", at_most=1)
+    def test_any_number_of_values_is_discovered(self, spark, sales):
+        assert reshape.discover_values(sales, "item") == ["Kid's cup", "tea"]
+        assert reshape.discover_values(spark.range(10_001), "id") == list(range(10_001))
+
+    def test_cells_are_spread_into_one_column_per_name(self, spark):
+        cells = frame(spark, "g int, name string, v int", (1, "b", 2), (1, "a.x", 3), (None, "b", 4))
+        wide = reshape.spread(cells, ["g"], "name", "v")
+        assert (wide.columns, rows(wide)) == (["g", "a.x", "b"], bag((1, 3, 2), (None, 0, 4)))
 
     def test_unpivot_keeps_nulls(self, spark):
         wide = frame(spark, "id int, gone int, flag boolean, note string", (1, 0, True, None))

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, session_settings
+from tests.support import final_plan, rows, session_settings
 from tillhouse.jobs import audits, checks, extracts, reports
 from tillhouse.jobs.inputs import Inputs
+from tillhouse.operators.components import shared_value_edges
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.operators.keysets import KeySet
 from tillhouse.shop import ORDER_ITEMS
 
 # Makes Spark treat kilobytes as it would treat gigabytes: nothing is broadcast, and skew counts.
@@ -34,6 +36,28 @@ def test_a_hot_key_is_split_even_between_a_deduplication_and_an_aggregation_on_i
     assert "skew=true" in final_plan(lookup(many, one, "k", how).groupBy("k").agg(F.sum("id")))
 
 
+@pytest.mark.parametrize("work", ["lookup", "key set", "shared value"])
+def test_no_task_holds_a_hot_key_whole_even_without_adaptive_execution(spark, work):
+    many = spark.range(30_000, numPartitions=4).select(F.expr("if(id % 3 = 0, 0, id div 3)").alias("k"), "id")
+    keys = spark.range(10_000).toDF("k")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = {
+            "lookup": lambda: salted_lookup(many, keys, "k", ["id"]),
+            "key set": lambda: KeySet("k", keys, broadcast_limit=100).filter(many, "id"),
+            "shared value": lambda: shared_value_edges(many, "id", "k"),
+        }[work]()
+        per_task = rows(joined, F.spark_partition_id())
+    assert per_task.total() == (20_000 if work == "shared value" else 30_000)
+    assert max(per_task.values()) < 2500
+
+
+def test_reports_shuffle_no_more_than_they_must(spark, small_data):
+    assert final_plan(reports.sales_by_payment(spark, small_data)).count("Exchange") <= 7
+    assert final_plan(reports.monthly_category_sales(spark, small_data)).count("Exchange") <= 8
+    [expanded] = re.findall("Expand.*", final_plan(reports.product_performance(spark, small_data)))
+    assert "order_id" not in expanded
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, small_data):
     plan = final_plan(Inputs(spark, small_data).silver(ORDER_ITEMS))
     assert plan.count("Exchange") == 1
@@ -68,12 +92,15 @@ def test_forty_constraints_take_few_scans_and_no_join(spark, small_data):
         reports.top_products_by_category,
         reports.products_bought_together,
         reports.customer_cohorts,
+        reports.price_history_sales,
         reports.product_category_fill,
     ],
 )
 def test_rows_pass_through_no_single_task_cross_join_forced_broadcast_or_python(spark, small_data, job):
     plan = final_plan(job(spark, small_data))
-    assert not [step for step in ("Cartesian", "Broadcast", "Python") if step in plan]
+    assert not [step for step in ("Cartesian", "NestedLoop", "Python") if step in plan]
+    # Only a list of hot keys, whose length is limited, may be broadcast whatever the session says.
+    assert all("TakeOrderedAndProject(limit=" in sent for sent in re.findall(r"- BroadcastExchange.*\n(.*)", plan))
     # Only a global aggregate, to which every task sends a single row, may end in one task.
     for sent_to_one_task in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", sent_to_one_task)

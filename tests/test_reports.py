@@ -44,7 +44,7 @@ def test_weeks_start_on_monday(star):
 
 
 def test_an_order_counts_once_per_brand_however_many_of_its_products_it_holds(star):
-    performance = products.product_performance(star.sales_lines, star.dim_product, by="brand")
+    performance = products.product_performance(star.product_sales("product_id", "brand"), star.dim_product, by="brand")
     assert rows(performance, "grain", "brand", "product_id", "units", "order_count") == bag(
         ("product", "Tor", 1, 3, 2),
         ("product", "Tor", 2, 4, 2),

@@ -7,7 +7,18 @@ result as one query, and store nothing.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.inputs import Inputs
-from tillhouse.reports import categories, customers, dashboard, estimates, forecast, payments, products, segments
+from tillhouse.reports import (
+    categories,
+    customers,
+    dashboard,
+    estimates,
+    forecast,
+    payments,
+    prices,
+    products,
+    segments,
+)
+from tillhouse.shop import PRODUCTS
 from tillhouse.sources.folder import read_table, read_tables
 
 
@@ -25,14 +36,13 @@ def sales_trend(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def monthly_category_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales, units and orders by month and product category."""
-    star = Inputs(spark, data_dir, root).star()
-    return products.monthly_category_sales(star.sales_lines, star.dim_product)
+    return products.monthly_category_sales(Inputs(spark, data_dir, root).star().product_sales("category"))
 
 
 def product_performance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales, units and orders of every product and every category, including those that never sold."""
     star = Inputs(spark, data_dir, root).star()
-    return products.product_performance(star.sales_lines, star.dim_product)
+    return products.product_performance(star.product_sales("product_id", "category"), star.dim_product)
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -49,7 +59,14 @@ def sales_by_geography(spark: SparkSession, data_dir: str, root: str | None = No
 
 def sales_by_payment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Monthly gross sales per payment method, split into paid, pending, refunded and unsettled."""
-    return payments.sales_by_payment(Inputs(spark, data_dir, root).star().fact_sales)
+    return payments.sales_by_payment(Inputs(spark, data_dir, root).star().paid_order_sales)
+
+
+def price_history_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's list prices over time, recovered from bronze, with the sales and discounts at each price."""
+    landed = Inputs(spark, data_dir)
+    lines = landed.star().sales_lines.withColumnRenamed("product_key", PRODUCTS.key)
+    return prices.sales_by_price_period(prices.price_periods(landed.bronze(PRODUCTS)), lines)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -87,6 +104,7 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals.select("product_id", "split_name", "label", "predicted")
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, max_iterations: int = segments.MAX_ITERATIONS) -> DataFrame:
     """Five segments of buying customers by recency, frequency and spend, to aim campaigns at."""
-    return segments.segment_customers(segments.purchase_profiles(read_table(spark, data_dir, "src_orders")))
+    profiles = segments.purchase_profiles(read_table(spark, data_dir, "src_orders"))
+    return segments.segment_customers(profiles, max_iterations=max_iterations)

@@ -104,6 +104,17 @@ def order_sales(items: DataFrame, orders: DataFrame, key: KeyOf = surrogate_key)
     return _with_dimension_keys(orders, key).join(roll_up_lines(items.select("*", line_amount())), "order_id")
 
 
+def product_sales(items: DataFrame, orders: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """The fact rolled up to orders and these attributes of known products, with each order's `date_key`.
+
+    Lines are summed before they meet their order, so even a huge order brings one row per value. The result is
+    partitioned by `order_id`, like the deduplicated orders, which are therefore not shuffled again.
+    """
+    described = lookup(items.select("*", line_amount()), products, "product_id")
+    dated = orders.select("order_id", date_key("order_date").alias("date_key"))
+    return roll_up_lines(described, *attributes).join(dated, "order_id")
+
+
 def _with_dimension_keys(orders: DataFrame, key: KeyOf, *also_keep: str) -> DataFrame:
     keys = [key("customer_id").alias("customer_key"), date_key("order_date").alias("date_key")]
     return orders.select("order_id", *keys, *also_keep)

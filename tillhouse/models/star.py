@@ -1,7 +1,8 @@
 """The star schema as its readers see it, either stored in gold or derived from silver on the fly.
 
 Besides the four models, both forms offer the fact as `sales_lines`, which need not have the payment columns,
-and rolled up as `order_sales`. A table is opened only when it is first asked for.
+and rolled up: to orders as `order_sales`, the same with payment columns as `paid_order_sales`, and to orders and
+product attributes as `product_sales`. A table is opened only when it is first asked for.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.models import gold
+from tillhouse.operators.joins import lookup
 from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillhouse.storage.lakehouse import GOLD, Lakehouse
 
@@ -46,6 +48,13 @@ class DerivedStar:
     def order_sales(self) -> DataFrame:
         return gold.order_sales(self._silver(ORDER_ITEMS), self._silver(ORDERS), key=self._key)
 
+    @property
+    def paid_order_sales(self) -> DataFrame:
+        return gold.attach_payments(self.order_sales, self._silver(PAYMENTS))
+
+    def product_sales(self, *attributes: str) -> DataFrame:
+        return gold.product_sales(self._silver(ORDER_ITEMS), self._silver(ORDERS), self.dim_product, *attributes)
+
 
 class StoredStar:
     """The star schema in the gold layer of a lakehouse."""
@@ -75,5 +84,12 @@ class StoredStar:
     def order_sales(self) -> DataFrame:
         return gold.roll_up_lines(self.fact_sales, "customer_key", "date_key")
 
+    @property
+    def paid_order_sales(self) -> DataFrame:
+        return gold.roll_up_lines(self.fact_sales, "customer_key", "date_key", "payment_method", "payment_status")
+
+    def product_sales(self, *attributes: str) -> DataFrame:
+        return gold.roll_up_lines(lookup(self.fact_sales, self.dim_product, "product_key"), "date_key", *attributes)
+
 
 Star = DerivedStar | StoredStar

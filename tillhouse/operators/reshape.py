@@ -11,8 +11,6 @@ from tillhouse.functions.columns import ColumnOrName, exact_column, to_column
 from tillhouse.functions.text import safe_identifier
 from tillhouse.operators.projection import columns_except
 
-MAX_PIVOT_COLUMNS = 10_000
-
 _COMPARISONS = {
     "=": operator.eq,
     "!=": operator.ne,
@@ -75,12 +73,19 @@ def pivot(
     return df.groupBy(*group_by).agg(*cells) if cells else df.select(*group_by).distinct()
 
 
-def discover_values(df: DataFrame, column: ColumnOrName, at_most: int = MAX_PIVOT_COLUMNS) -> list[Any]:
-    """The sorted non-null values of a column, to pivot on. Fails if they are too many to become columns."""
-    found = df.select(column).dropna().distinct().limit(at_most + 1).collect()
-    if len(found) > at_most:
-        raise ValueError(f"more than {at_most} distinct values; keep this table in long form")
-    return sorted(value for (value,) in found)
+def discover_values(df: DataFrame, column: ColumnOrName) -> list[Any]:
+    """The sorted non-null values of a column, to pivot on. They become a schema, so all of them are fetched."""
+    return sorted(value for (value,) in df.select(column).dropna().distinct().collect())
+
+
+def spread(cells: DataFrame, group_by: Sequence[str], name: str, value: str, missing: Any = 0) -> DataFrame:
+    """One column for each `name` found in `cells`, which has one `value` per group and non-null name.
+
+    Unlike `pivot`, this does not test every row against every name: it builds one map per group and projects it.
+    """
+    maps = cells.groupBy(*group_by).agg(F.map_from_entries(F.collect_list(F.struct(name, value))).alias("_cells"))
+    lookup, default = F.col("_cells"), F.lit(missing)
+    return maps.select(*group_by, *[F.coalesce(lookup[it], default).alias(it) for it in discover_values(cells, name)])
 
 
 def unpivot(

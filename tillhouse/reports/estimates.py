@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import key_date
 from tillhouse.functions.sketches import distinct_sketch, fingerprint
 from tillhouse.models.gold import attach_orders, line_amount
+from tillhouse.storage.scratch import materialize
 
 COUNTED = {"approx_orders": "order_id", "approx_buyers": "customer_key", "approx_products": "product_key"}
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 RANK_ERROR = 0.0002
 
+# Amounts in cents below this have at most 15 digits, and pass through a double unchanged.
+_EXACT_BELOW = 10**13
+
 
 def approx_dashboard_counts(fact: DataFrame) -> DataFrame:
     """Distinct orders, buyers and products by month, by year and overall. Years merge their months' sketches."""
@@ -32,7 +36,8 @@ def approx_dashboard_counts(fact: DataFrame) -> DataFrame:
 def approx_line_amount_quantiles(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per order month, the exact extremes and estimated quantiles of line amounts.
 
-    The sketch holds doubles, so a quantile is an amount that occurs as long as it has at most 15 digits.
+    Each quantile is an amount that occurs. The sketch holds doubles, so where there are amounts too long for
+    them, a second pass moves each estimate to the nearest real amount of its month.
     """
     months = orders.select("order_id", F.trunc("order_date", "month").alias("order_month"))
     amounts = attach_orders(items, months).select("order_month", line_amount())
@@ -43,4 +48,11 @@ def approx_line_amount_quantiles(items: DataFrame, orders: DataFrame) -> DataFra
         F.max("line_amount").alias("max_amount"),
     )
     quantiles = [F.col("quantiles")[position].alias(name) for position, name in enumerate(QUANTILES)]
-    return summary.select("order_month", "line_count", "min_amount", *quantiles, "max_amount")
+    estimates = materialize(summary.select("order_month", "line_count", "min_amount", *quantiles, "max_amount"))
+    if estimates.where(F.greatest(-F.col("min_amount"), "max_amount") >= _EXACT_BELOW).isEmpty():
+        return estimates
+    amount = F.col("line_amount")
+    nearest = [F.min_by(amount, F.struct(F.abs(amount - F.col(name)), amount)).alias(name) for name in QUANTILES]
+    # The estimates have one row per month.
+    compared = amounts.join(F.broadcast(estimates), "order_month")
+    return compared.groupBy(estimates.drop(*QUANTILES).columns).agg(*nearest).select(estimates.columns)

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum
 from tillhouse.functions.dates import key_date
-from tillhouse.models.gold import roll_up_lines
 from tillhouse.reports.dashboard import sales_by
 from tillhouse.shop import PAYMENT_STATUSES
 
 
-def sales_by_payment(fact: DataFrame) -> DataFrame:
+def sales_by_payment(paid_order_sales: DataFrame) -> DataFrame:
     """Monthly sales per payment method, split by payment status. Any other status, or none, is unsettled."""
     month = F.trunc(key_date("date_key"), "month").alias("order_month")
-    orders = roll_up_lines(fact, "date_key", "payment_method", "payment_status")
-    by_status = sales_by(orders, month, "payment_method", "payment_status")
+    by_status = sales_by(paid_order_sales, month, "payment_method", "payment_status")
     status = F.col("payment_status")
     shares = {code.lower(): status == code for code in PAYMENT_STATUSES}
     shares["unsettled"] = status.isNull() | ~status.isin(*PAYMENT_STATUSES)

@@ -7,35 +7,32 @@ from tillhouse.functions.arithmetic import money_sum, or_zero, safe_divide
 from tillhouse.functions.dates import key_date
 from tillhouse.functions.text import empty_to_null, slug
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.reshape import discover_values, pivot
+from tillhouse.operators.reshape import spread
 from tillhouse.storage.scratch import materialize
 
 
-def line_measures() -> list[Column]:
-    """Aggregates over fact lines. An order counts once in each group that it has a line in."""
-    return [
-        money_sum("line_amount").alias("sales_amount"),
-        or_zero(F.sum("quantity")).alias("units"),
-        F.count_distinct("order_id").alias("order_count"),
-    ]
+def monthly_category_sales(category_sales: DataFrame) -> DataFrame:
+    """Sales, units and orders of each month and category, from the fact rolled up to orders and categories."""
+    day = key_date("date_key")
+    dated = category_sales.where("date_key is not null").withColumns({"year": F.year(day), "month": F.month(day)})
+    return dated.groupBy("year", "month", "category").agg(*_sums(), F.count("*").alias("order_count"))
 
 
-def monthly_category_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The measures for each month and category that has dated lines."""
-    day = key_date("date_key")
-    dated = fact.where("date_key is not null").withColumns({"year": F.year(day), "month": F.month(day)})
-    return lookup(dated, dim_product, "product_key").groupBy("year", "month", "category").agg(*line_measures())
+def product_performance(product_sales: DataFrame, dim_product: DataFrame, by: str = "category") -> DataFrame:
+    """Sales, units and orders of every product, and of every value of the attribute `by`, from one pass.
 
+    `product_sales` is the fact rolled up to orders and products. One product of an order stands for the order in
+    its group, so both grains are plain sums and no distinct orders need counting.
+    """
+    stands_for_order = F.row_number().over(Window.partitionBy("order_id", by).orderBy("product_id")) == 1
+    sold = product_sales.withColumn("stands", stands_for_order).groupBy("product_id")
+    totals = sold.agg(*_sums(), F.count("*").alias("orders"), F.count_if("stands").alias("group_orders"))
+    products = dim_product.join(totals, "product_id", "left")
 
-def product_performance(fact: DataFrame, dim_product: DataFrame, by: str = "category") -> DataFrame:
-    """The measures at two grains from one pass: of every product, and of every value of the attribute `by`."""
-    # A line of nulls for each product keeps those that never sold, and adds nothing to any measure.
-    lines = lookup(fact, dim_product, "product_key").unionByName(dim_product, allowMissingColumns=True)
-    totals = lines.groupingSets([[by, "product_id"], [by]], by, "product_id").agg(*line_measures())
-    named = totals.join(dim_product.select("product_id", "product_name"), "product_id", "left")
-    grain = F.when(F.isnull("product_id"), by).otherwise("product").alias("grain")
-    return named.select(grain, by, "product_id", "product_name", "sales_amount", "units", "order_count")
+    columns, is_group = [by, "product_id", "product_name"], F.grouping("product_id") == 1
+    order_count = or_zero(F.when(is_group, F.sum("group_orders")).otherwise(F.sum("orders")))
+    both = products.groupingSets([columns, [by]], *columns).agg(*_sums(), order_count.alias("order_count"))
+    return both.select(F.when(F.isnull("product_id"), by).otherwise("product").alias("grain"), "*")
 
 
 def top_products_by_category(fact: DataFrame, dim_product: DataFrame, top: int = 10) -> DataFrame:
@@ -54,9 +51,10 @@ def top_products_by_category(fact: DataFrame, dim_product: DataFrame, top: int =
 def units_by_brand_and_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """A row per brand, with a `units_<slug>` column for each category found among the sold products."""
     sold = items.groupBy("product_id").agg(F.sum("quantity").alias("units")).join(products, "product_id")
-    named = sold.select(F.trim("brand").alias("brand"), empty_to_null(slug(F.trim("category"))).alias("slug"), "units")
-    cells = materialize(named.where("slug is not null").groupBy("brand", "slug").agg(F.sum("units").alias("units")))
-    return pivot(cells, ["brand"], "slug", discover_values(cells, "slug"), prefix="units_", then_value=F.col("units"))
+    name = F.concat(F.lit("units_"), empty_to_null(slug(F.trim("category"))))
+    named = sold.select(F.trim("brand").alias("brand"), name.alias("name"), "units").where("name is not null")
+    cells = materialize(named.groupBy("brand", "name").agg(F.sum("units").alias("units")))
+    return spread(cells, ["brand"], "name", "units")
 
 
 def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -71,3 +69,7 @@ def products_bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame
         F.col("baskets_b").alias("orders_b"),
         (F.col("shared").cast("double") * F.col("all_baskets") / by_chance).alias("lift"),
     )
+
+
+def _sums() -> list[Column]:
+    return [money_sum("sales_amount").alias("sales_amount"), or_zero(F.sum("units")).alias("units")]

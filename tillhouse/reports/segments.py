@@ -1,5 +1,7 @@
 """Customer segments by recency, frequency and spend."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,7 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import money_sum
 from tillhouse.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("recency_days", "order_count", "spend")
+MAX_ITERATIONS = 100
 
 
 def purchase_profiles(orders: DataFrame) -> DataFrame:
@@ -25,13 +30,20 @@ def purchase_profiles(orders: DataFrame) -> DataFrame:
     return totals.select("customer_id", recency, "order_count", "spend")
 
 
-def segment_customers(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Add the k-means cluster of each profile as `segment`, numbered from the lowest spenders upwards."""
+def segment_customers(
+    profiles: DataFrame, segments: int = 5, seed: int = 1, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Add the k-means cluster of each profile as `segment`, numbered from the lowest spenders upwards.
+
+    A warning is logged if the search uses up `max_iterations`, since its centres may then still be moving.
+    """
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(_standardised_logs(profiles))))
     # The block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.01, solver="row").fit(points)
+    if model.summary.numIter >= max_iterations:
+        log.warning("customer segments may not have converged in %d iterations", max_iterations)
     spend = [centre[FEATURES.index("spend")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")
