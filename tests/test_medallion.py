@@ -3,13 +3,16 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support import bag, crashing, data_files, rows, run_sql, tuples
-from tillhouse.jobs import layers
+from tillhouse.jobs import ingestion, layers
+from tillhouse.jobs.plain_sql import plain_sql
 from tillhouse.plans import medallion
 from tillhouse.plans.medallion import STAGES, MedallionRun
+from tillhouse.shop import PAYMENTS
 from tillhouse.sources.folder import read_source
-from tillhouse.storage.lakehouse import BRONZE, GOLD, Lakehouse
+from tillhouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +82,55 @@ def test_reconciliation_finds_edits_that_the_cursor_missed(lakehouse, source, un
     assert failed_checks(MedallionRun(lakehouse, source | {"order_items": repriced}).execute()) == ["sales"]
 
 
+def test_a_sale_made_during_the_run_does_not_fail_it(spark, lakehouse, source):
+    live, real_refresh = dict(source), medallion.sync_full_refresh
+    next_line = source["order_items"].orderBy(F.desc("order_item_id")).limit(1)
+    live["order_items"] = live["order_items"].union(next_line.withColumn("order_item_id", F.expr("order_item_id + 1")))
+
+    def refresh_before_the_sale(_, bronze, extracted_at):
+        return real_refresh(source[bronze.path.name], bronze, extracted_at)
+
+    with patch.object(medallion, "sync_full_refresh", refresh_before_the_sale):
+        outcomes = MedallionRun(lakehouse, live, full_refresh=True, live_source=True).execute()
+    assert {outcome.status for outcome in outcomes} == {"ok"}
+    assert spark.table("gold.fact_sales").count() == source["order_items"].count()
+
+
+def test_a_second_night_can_reload_one_table_and_passes_every_gate(spark, lakehouse, source, unbroken):
+    for name, table in unbroken[0].scan_layer(BRONZE).items():
+        lakehouse.materialize_table(table, BRONZE, name)
+    repriced = source["order_items"].withColumn("unit_price", F.lit(Decimal(1)).cast("decimal(10,2)"))
+    outcomes = MedallionRun(lakehouse, source | {"order_items": repriced}, full_refresh=["order_items"]).execute()
+    assert {outcome.status for outcome in outcomes} == {"ok"}
+    assert [it.name for it in outcomes if it.rows_extracted == it.row_count] == ["order_items"]
+    assert rows(spark.sql("select distinct unit_price from gold.fact_sales")) == bag(1)
+    with pytest.raises(ValueError, match="no such tables"):
+        MedallionRun(lakehouse, source, full_refresh=["lines"])
+
+
+def test_published_names_show_the_latest_build_with_its_dictionary(spark, odd_data, empty_data):
+    statements = plain_sql() | {name: f"from raw_{name}" for name in STAGES[BRONZE]}
+    for data_dir in (empty_data, odd_data):
+        expected = []
+        for schema, layer in (("raw", BRONZE), (SILVER, SILVER), (GOLD, GOLD)):
+            for name in STAGES[layer]:
+                table = run_sql(data_dir, statements[name])
+                for position, it in enumerate(from_arrow_schema(table.schema), 1):
+                    counts = len(table), table[it.name].null_count
+                    expected.append((schema, name, it.name, position, it.dataType.simpleString(), *counts))
+        assert rows(layers.publish_layers(spark, data_dir)) == bag(*expected)
+
+
+def test_derived_payments_reach_silver_once_with_serial_ids(spark, small_data, lakehouse):
+    first = rows(ingestion.settle_and_sync_payments(spark, small_data, str(lakehouse.root)))
+    payments = ingestion.settle_and_sync_payments(spark, small_data, str(lakehouse.root))
+    assert rows(payments) == first and payments.dtypes == list(PAYMENTS.columns.items())
+    assert rows(payments, "payment_id") == bag(*range(1, lakehouse.bronze(PAYMENTS).read().count() + 1))
+    derived = ingestion.price_and_settle_orders(spark, small_data)
+    expected = rows(derived, "order_id", "amount", F.upper("payment_status"), F.lit(ingestion.SETTLEMENT_TIME))
+    assert rows(payments, "order_id", "amount", "payment_status", "updated_at") == expected
+
+
 def test_dirty_bronze_is_reported_per_table(spark, odd_data, lakehouse):
     report = layers.medallion_incremental_run(spark, odd_data, str(lakehouse.root))
     verdicts = layers.silver_build(spark, odd_data, str(lakehouse.root))

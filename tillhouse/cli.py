@@ -13,13 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.catalogue import JOB_MODULES, all_jobs, jobs_in
-from tillhouse.plans.medallion import MedallionRun
+from tillhouse.plans.medallion import STAGES, MedallionRun
 from tillhouse.quality.declared import declared_checks
 from tillhouse.quality.suite import list_findings, run_checks
 from tillhouse.session import build_session
 from tillhouse.sources.folder import read_source, read_table
 from tillhouse.sources.jdbc import read_database
-from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.keyed import ROWS_PER_RANGE
+from tillhouse.storage.lakehouse import BRONZE, Lakehouse
 from tillhouse.storage.scratch import materialize
 
 PREVIEW_ROWS = 60
@@ -51,7 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("source", help="a folder of src_* tables, or the JDBC address of the shop's database")
     nightly.add_argument("root", help="the lakehouse")
     nightly.add_argument("--run-id", help="a name for this run; give the same again to resume it")
-    nightly.add_argument("--full-refresh", action="store_true", help="replace bronze instead of syncing changes")
+    refresh_help = "reload these bronze tables whole, or all if none is named"
+    nightly.add_argument("--full-refresh", nargs="*", choices=STAGES[BRONZE], metavar="TABLE", help=refresh_help)
+    nightly.add_argument("--rows-per-range", type=int, default=ROWS_PER_RANGE, help="the unit that a sync rewrites")
     nightly.add_argument("--jdbc-properties", type=Path, help="a TOML file with the database's user and password")
     nightly.set_defaults(command=_nightly)
 
@@ -86,14 +89,16 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> int:
 
 def _nightly(arguments: argparse.Namespace) -> int:
     spark = build_session(arguments.master)
-    if arguments.source.startswith("jdbc:"):
+    if live := arguments.source.startswith("jdbc:"):
         properties = tomllib.loads(arguments.jdbc_properties.read_text()) if arguments.jdbc_properties else {}
         source = read_database(spark, arguments.source, {name: str(value) for name, value in properties.items()})
     else:
         source = read_source(spark, arguments.source)
-    run = MedallionRun(Lakehouse(spark, arguments.root), source, arguments.run_id, arguments.full_refresh)
+    lakehouse = Lakehouse(spark, arguments.root, arguments.rows_per_range)
+    refreshed = arguments.full_refresh or arguments.full_refresh is not None
+    run = MedallionRun(lakehouse, source, arguments.run_id, refreshed, live_source=live)
     outcomes = run.execute()
-    _deliver(run.report(outcomes))
+    _deliver(run.report(outcomes, with_extraction=True))
     return int(any(outcome.failed_checks for outcome in outcomes))
 
 

@@ -1,4 +1,7 @@
-"""Jobs that bring data into bronze, or into the shop's own tables."""
+"""Jobs that bring data into bronze, or into the shop's own tables.
+
+Where a job upserts, `rows_per_range` is about how many stored rows one changed row makes it copy.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,18 +10,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.jobs.inputs import lakehouse_with_bronze
-from tillhouse.models import settlement
-from tillhouse.plans.layers import refresh_bronze, sync_bronze
+from tillhouse.models import settlement, silver
+from tillhouse.plans.layers import refresh_bronze, sync_bronze, sync_entity
 from tillhouse.plans.repair import repair_bronze
 from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.sources import lake, product_feed, sync
 from tillhouse.sources.bronze import land_bronze as as_bronze_rows
 from tillhouse.sources.csv_files import load_csv
 from tillhouse.sources.folder import read_source, read_table, read_tables
-from tillhouse.storage.lakehouse import BRONZE, QUARANTINE, SOURCE, Lakehouse
+from tillhouse.storage.keyed import ROWS_PER_RANGE
+from tillhouse.storage.lakehouse import BRONZE, QUARANTINE, SILVER, SOURCE, Lakehouse
 
 # When a landed snapshot counts as extracted, unless the job is told otherwise. A retry must use the same time.
 SNAPSHOT_TIME = datetime(2025, 1, 1, 2, tzinfo=UTC)
+# The change time of derived payments, unless the job is told otherwise.
+SETTLEMENT_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def land_bronze(
@@ -35,15 +41,19 @@ def bronze_full_refresh(spark: SparkSession, data_dir: str, root: str | None = N
     return refresh_bronze(lakehouse, read_source(spark, data_dir), datetime.now(UTC))
 
 
-def bronze_incremental_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def bronze_incremental_sync(
+    spark: SparkSession, data_dir: str, root: str | None = None, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Move only the source's changed rows into the five bronze tables, leaving one row per key."""
-    lakehouse = lakehouse_with_bronze(spark, data_dir, root)
+    lakehouse = lakehouse_with_bronze(spark, data_dir, root, rows_per_range=rows_per_range)
     return sync_bronze(lakehouse, read_source(spark, data_dir), datetime.now(UTC))
 
 
-def sync_by_timestamp(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def sync_by_timestamp(
+    spark: SparkSession, data_dir: str, root: str | None = None, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Upsert the orders changed since the last sync, and show each bronze order with what happened to it."""
-    bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDERS]).bronze(ORDERS)
+    bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDERS], rows_per_range).bronze(ORDERS)
     moved = sync.sync_by_timestamp(read_table(spark, data_dir, "src_orders"), bronze, datetime.now(UTC))
     return sync.with_actions(bronze.read().select(*ORDERS.columns), moved.extracted, moved.known_keys, ORDERS.key)
 
@@ -57,9 +67,11 @@ def sync_by_id(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     return appended.select(*ORDER_ITEMS.columns, F.lit(cursor).cast("bigint").alias("cursor_before"))
 
 
-def bronze_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def bronze_repair(
+    spark: SparkSession, data_dir: str, root: str | None = None, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Make bronze orders equal the source's without a full refresh, and show each with the problem repaired."""
-    bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDERS]).bronze(ORDERS)
+    bronze = lakehouse_with_bronze(spark, data_dir, root, [ORDERS], rows_per_range).bronze(ORDERS)
     problems = repair_bronze(read_table(spark, data_dir, "src_orders"), bronze, ORDERS, datetime.now(UTC))
     labelled = bronze.read().join(problems, ORDERS.key, "left")
     return labelled.select(*ORDERS.columns, F.col("problem").alias("repaired"))
@@ -93,20 +105,42 @@ def load_product_feed(spark: SparkSession, data_dir: str, root: str | None = Non
     return product_feed.load_json(read_table(spark, data_dir, "product_feed"), accepted, rejected)
 
 
-def refresh_products_from_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def refresh_products_from_feed(
+    spark: SparkSession, data_dir: str, root: str | None = None, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Upsert each product's newest valid response into the stored product table, which starts as the source's."""
-    lakehouse = Lakehouse(spark, root)
+    lakehouse = Lakehouse(spark, root, rows_per_range)
     products = lakehouse.keyed_table(SOURCE, PRODUCTS.name, PRODUCTS.key)
     if not products.exists():
         products.replace(read_table(spark, data_dir, "src_products"))
     return product_feed.refresh_products(products, load_product_feed(spark, data_dir, str(lakehouse.root)))
 
 
-def price_and_settle_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def price_and_settle_orders(
+    spark: SparkSession, data_dir: str, root: str | None = None, settled_at: datetime = SETTLEMENT_TIME
+) -> DataFrame:
     """Price order lines from the catalogue, roll them up into order totals, and derive each order's payment."""
-    items, products, orders = read_tables(spark, data_dir, "src_order_items", "src_products", "src_orders")
-    store = Lakehouse(spark, root).materialize_table
+    totalled, _ = _settle(Lakehouse(spark, root), data_dir, settled_at)
+    payments = settlement.derive_payments(totalled, keep=["repriced_lines"])
+    return payments.select("order_id", "amount", "repriced_lines", "payment_status", "payment_method", "payment_date")
+
+
+def settle_and_sync_payments(
+    spark: SparkSession, data_dir: str, root: str | None = None, settled_at: datetime = SETTLEMENT_TIME
+) -> DataFrame:
+    """Derive a source table of payments from the repriced orders, and carry it through bronze into silver."""
+    lakehouse = Lakehouse(spark, root)
+    _, payments = _settle(lakehouse, data_dir, settled_at)
+    sync_entity(lakehouse, PAYMENTS, payments, datetime.now(UTC))
+    cleaned = silver.stg_payments(lakehouse.bronze(PAYMENTS).read())
+    return lakehouse.materialize_table(cleaned, SILVER, silver.model_name(PAYMENTS.name))
+
+
+def _settle(lakehouse: Lakehouse, data_dir: str, settled_at: datetime) -> tuple[DataFrame, DataFrame]:
+    """Store repriced lines, their orders and the payments as source tables, and return the last two."""
+    items, products, orders = read_tables(lakehouse.spark, data_dir, "src_order_items", "src_products", "src_orders")
+    store = lakehouse.materialize_table
     priced = store(settlement.price_line_items(items, products), SOURCE, ORDER_ITEMS.name)
     totalled = store(settlement.order_totals(orders, priced), SOURCE, ORDERS.name)
-    payments = store(settlement.derive_payments(totalled, keep=["repriced_lines"]), SOURCE, PAYMENTS.name)
-    return payments.select("order_id", "amount", "repriced_lines", "payment_status", "payment_method", "payment_date")
+    payments = settlement.as_source_payments(settlement.derive_payments(totalled), settled_at)
+    return totalled, store(payments, SOURCE, PAYMENTS.name)

@@ -1,6 +1,7 @@
 """Jobs that build silver and gold, and the nightly run through all layers."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,14 @@ from tillhouse.plans.medallion import MedallionRun
 from tillhouse.plans.screening import store_screened_silver
 from tillhouse.quality.layer_tests import gold_checks, silver_checks
 from tillhouse.quality.suite import list_findings
-from tillhouse.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
-from tillhouse.sources.folder import read_source
+from tillhouse.shop import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
+from tillhouse.sources.folder import BRONZE_PREFIX, read_source, table_path
+from tillhouse.storage.catalog import data_dictionary, publish_view
+from tillhouse.storage.keyed import ROWS_PER_RANGE
 from tillhouse.storage.lakehouse import GOLD, SILVER, Lakehouse
+from tillhouse.storage.scratch import materialize
+
+BRONZE_SCHEMA = "raw"
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -25,9 +31,12 @@ def medallion_full_run(spark: SparkSession, data_dir: str, root: str | None = No
     return run.report(run.execute())
 
 
-def medallion_incremental_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def medallion_incremental_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """The nightly run: sync the source's changes into existing bronze, and rebuild as far as tests allow."""
-    run = MedallionRun(lakehouse_with_bronze(spark, data_dir, root), read_source(spark, data_dir))
+    lakehouse = lakehouse_with_bronze(spark, data_dir, root, rows_per_range=rows_per_range)
+    run = MedallionRun(lakehouse, read_source(spark, data_dir))
     return run.report(run.execute())
 
 
@@ -52,10 +61,30 @@ def silver_quarantine(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the star schema, whatever silver's tests would say, and report its 21 data tests."""
-    stored = store_layer(Lakehouse(spark, root), GOLD, gold_models(Inputs(spark, data_dir, root).silver))
+    lakehouse, inputs = Lakehouse(spark, root), Inputs(spark, data_dir, root)
+    orders = inputs.silver(ORDERS)
+    if not lakehouse.table(SILVER, silver.model_name(ORDERS.name)).exists():
+        # Both the calendar and the fact read the orders, and should not each deduplicate them.
+        orders = materialize(orders.select("order_id", "customer_id", "order_date"))
+    stored = store_layer(lakehouse, GOLD, gold_models(lambda it: orders if it is ORDERS else inputs.silver(it)))
     return report_tests(stored, gold_checks(stored))
 
 
+def publish_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild silver and gold, publish them and bronze as schemas for SQL users, and describe every column."""
+    lakehouse, bronze = Lakehouse(spark, root), cache(Inputs(spark, data_dir, root).bronze)
+    staged = store_layer(lakehouse, SILVER, silver_models(bronze))
+    star = store_layer(lakehouse, GOLD, gold_models(lambda entity: staged[silver.model_name(entity.name)]))
+    lakehouse.publish(SILVER, tables=staged)
+    lakehouse.publish(GOLD, tables=star)
+    for entity in ENTITIES:
+        synced = lakehouse.bronze(entity)
+        path = synced.path if synced.exists() else table_path(data_dir, BRONZE_PREFIX + entity.name)
+        publish_view(spark, BRONZE_SCHEMA, entity.name, path, bronze(entity).columns, evolving=True)
+    names = {BRONZE_SCHEMA: [entity.name for entity in ENTITIES], SILVER: staged, GOLD: star}
+    return data_dictionary(spark, [(schema, name) for schema in names for name in names[schema]])
+
+
 def stg_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each customer's newest version, with trimmed text and standard case for email, city and country."""
     return _store_silver(spark, data_dir, root, CUSTOMERS)
@@ -101,12 +130,15 @@ def fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     return _store_gold(spark, data_dir, root, "fact_sales")
 
 
-def fact_sales_merge(spark: SparkSession, data_dir: str, root: str, since: datetime) -> DataFrame:
+def fact_sales_merge(
+    spark: SparkSession, data_dir: str, root: str, since: datetime, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Merge what landed in bronze from `since` on into the stored sales fact, and list the lines that changed."""
     inputs = Inputs(spark, data_dir, root)
     bronze = {entity.name: inputs.bronze(entity) for entity in (ORDER_ITEMS, ORDERS, PAYMENTS)}
     batch = {name: rows.where(F.col("_extracted_at") >= since) for name, rows in bronze.items()}
-    return merge_into_fact(Lakehouse(spark, root).keyed_table(GOLD, "fact_sales", ORDER_ITEMS.key), bronze, batch)
+    fact = Lakehouse(spark, root, rows_per_range).keyed_table(GOLD, "fact_sales", ORDER_ITEMS.key)
+    return merge_into_fact(fact, bronze, batch)
 
 
 def _store_silver(spark: SparkSession, data_dir: str, root: str | None, entity: Entity) -> DataFrame:

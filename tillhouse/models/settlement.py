@@ -1,6 +1,7 @@
 """Pricing and settling orders in the source's own form: line prices, order totals and payments."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.text import trim_lower
 from tillhouse.models.gold import line_amount
 from tillhouse.operators.joins import lookup
-from tillhouse.shop import ORDERS, PAYMENT_METHODS
+from tillhouse.operators.numbering import with_serial_number
+from tillhouse.shop import ORDERS, PAYMENT_METHODS, PAYMENTS
 
 MAX_PAYMENT_LAG_DAYS = 2
 
@@ -61,3 +63,9 @@ def derive_payments(
         F.date_add("order_date", lag_days.cast("int")).alias("payment_date"),
         *keep,
     )
+
+
+def as_source_payments(derived: DataFrame, settled_at: datetime) -> DataFrame:
+    """Derived payments with all columns of the source's table. The same orders always get the same serial ids."""
+    numbered = with_serial_number(derived, "order_id", PAYMENTS.key)
+    return numbered.withColumn("updated_at", F.lit(settled_at)).select(*PAYMENTS.columns)

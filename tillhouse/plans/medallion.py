@@ -1,23 +1,25 @@
 """The nightly run: sync bronze, rebuild and test silver, rebuild and test gold, reconcile with the source."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import MONEY_TOTAL
 from tillhouse.models import gold, silver
 from tillhouse.models.star import StoredStar
 from tillhouse.operators.literals import literal_table
 from tillhouse.plans.journal import RunJournal
 from tillhouse.plans.layers import Tables, gold_models, silver_models, sync_entity
 from tillhouse.quality.layer_tests import ColumnTests, gold_checks, silver_checks
-from tillhouse.quality.reconcile import reconcile_source_target
+from tillhouse.quality.reconcile import RECONCILED_TABLES, measure_source, reconcile_measures
 from tillhouse.quality.suite import run_checks
-from tillhouse.session import concurrently
-from tillhouse.shop import ENTITIES, Entity
+from tillhouse.session import concurrently, together
+from tillhouse.shop import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillhouse.sources.sync import sync_full_refresh
 from tillhouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 
@@ -33,7 +35,8 @@ STAGES = {
     RECONCILE: ["source_target"],
 }
 
-_REPORT = "stage string, name string, row_count bigint, failed_checks int, status string"
+_CHILDREN_FIRST = [(ORDER_ITEMS, PAYMENTS), (ORDERS, PRODUCTS), (CUSTOMERS,)]
+_REPORT = "stage string, name string, rows_extracted bigint, row_count bigint, failed_checks int, status string"
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,11 @@ class Outcome:
     name: str
     row_count: int | None = None
     failed_checks: tuple[str, ...] = ()
+    rows_extracted: int | None = None
+
+    @property
+    def failures(self) -> int | None:
+        return None if self.row_count is None else len(self.failed_checks)
 
     @property
     def status(self) -> str:
@@ -57,7 +65,12 @@ class MedallionRun:
 
     A stage with a failed check still finishes, but all later stages are skipped, so bad data stays out of
     gold. A stage that crashes is retried. Finished steps are recorded under `runs/<run_id>`, so starting a
-    run again under the same id resumes it, and does nothing if it was complete.
+    run again under the same id resumes it, and does nothing if it was complete. Silver and gold are
+    published under the names of their layers, as in `gold.fact_sales`.
+
+    full_refresh: the tables to reload whole instead of by cursor, or True for all.
+    live_source: the source takes writes during the run. Children are then extracted before their parents, so
+        that no line arrives without its order.
     """
 
     def __init__(
@@ -65,15 +78,20 @@ class MedallionRun:
         lakehouse: Lakehouse,
         source: Tables,
         run_id: str | None = None,
-        full_refresh: bool = False,
+        full_refresh: bool | Collection[str] = False,
         retries: int = 1,
+        live_source: bool = False,
     ):
         self.lakehouse = lakehouse
         self.source = source
         self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        self.full_refresh = full_refresh
+        self.full_refresh = set(STAGES[BRONZE] if full_refresh is True else full_refresh or ())
+        if unknown := self.full_refresh.difference(STAGES[BRONZE]):
+            raise ValueError(f"no such tables to refresh: {sorted(unknown)}")
+        self.live_source = live_source
         self.retries = retries
         self.journal = RunJournal(lakehouse.root / "runs" / self.run_id)
+        self._source_measures: dict[str, str] = {}
         self._opened: dict[str, dict[str, DataFrame]] = {}
 
     def execute(self) -> list[Outcome]:
@@ -91,13 +109,11 @@ class MedallionRun:
                 log.warning("run %s is stopped in %s by: %s", self.run_id, stage, ", ".join(failed))
         return outcomes
 
-    def report(self, outcomes: Iterable[Outcome]) -> DataFrame:
-        """The outcomes as a table, with the number of failed checks."""
-        rows = [
-            (it.stage, it.name, it.row_count, None if it.row_count is None else len(it.failed_checks), it.status)
-            for it in outcomes
-        ]
-        return literal_table(self.lakehouse.spark, rows, _REPORT)
+    def report(self, outcomes: Iterable[Outcome], with_extraction: bool = False) -> DataFrame:
+        """The outcomes as a table, with the number of failed checks and, if asked, of `rows_extracted`."""
+        rows = [(it.stage, it.name, it.rows_extracted, it.row_count, it.failures, it.status) for it in outcomes]
+        table = literal_table(self.lakehouse.spark, rows, _REPORT)
+        return table if with_extraction else table.drop("rows_extracted")
 
     def _with_retries(self, stage: str, step: Callable[[], list[Outcome]]) -> list[Outcome]:
         for _ in range(self.retries):
@@ -110,17 +126,28 @@ class MedallionRun:
     def _bronze(self) -> list[Outcome]:
         started_at = datetime.fromisoformat(self.journal.once("started", lambda: datetime.now(UTC)))
 
-        def sync(entity: Entity) -> int:
-            if self.full_refresh:
-                sync_full_refresh(self.source[entity.name], self.lakehouse.bronze(entity), started_at)
-            else:
-                sync_entity(self.lakehouse, entity, self.source[entity.name], started_at)
-            return self.lakehouse.bronze(entity).read().count()
-
         def sync_once(entity: Entity) -> Outcome:
-            return Outcome(BRONZE, entity.name, self.journal.once(f"{BRONZE}.{entity.name}", lambda: sync(entity)))
-
-        return concurrently(self.lakehouse.spark, sync_once, ENTITIES)
+            synced = self.journal.once(f"{BRONZE}.{entity.name}", lambda: self._sync(entity, started_at))
+            self._source_measures.update(synced["source_measures"])
+            return Outcome(BRONZE, entity.name, synced["rows"], rows_extracted=synced["rows_extracted"])
+
+        waves = _CHILDREN_FIRST if self.live_source else [ENTITIES]
+        return [outcome for wave in waves for outcome in concurrently(self.lakehouse.spark, sync_once, wave)]
+
+    def _sync(self, entity: Entity, started_at: datetime) -> dict:
+        """Sync one table, and measure its source at once, without the rows that are newer than all that landed."""
+        source, bronze, extracted = self.source[entity.name], self.lakehouse.bronze(entity), None
+        if entity.name in self.full_refresh:
+            sync_full_refresh(source, bronze, started_at)
+        else:
+            extracted = sync_entity(self.lakehouse, entity, source, started_at).extracted.count()
+
+        marks = [F.col(entity.key), *([F.unix_micros(entity.change_time)] if entity.change_time else [])]
+        rows, *reached = bronze.read().agg(F.count("*"), *map(F.max, marks)).first()
+        beyond = F.least(F.lit(rows > 0), *[mark > F.lit(last) for mark, last in zip(marks, reached, strict=True)])
+        measured = entity.name in RECONCILED_TABLES
+        measures = dict(measure_source(entity.name, source.where(~beyond)).collect()) if measured else {}
+        return {"rows": rows, "rows_extracted": rows if extracted is None else extracted, "source_measures": measures}
 
     def _silver(self) -> list[Outcome]:
         models = silver_models(lambda entity: self._stored(BRONZE)[entity.name])
@@ -137,7 +164,12 @@ class MedallionRun:
             )
 
         row_counts = concurrently(self.lakehouse.spark, build_once, models)
-        verdicts = self.journal.once(f"{layer}.tests", lambda: _as_records(run_checks(tests(self._stored(layer)))))
+        stored = self._stored(layer)
+        verdicts, _ = together(
+            self.lakehouse.spark,
+            lambda: self.journal.once(f"{layer}.tests", lambda: _as_records(run_checks(tests(stored)))),
+            lambda: self.lakehouse.publish(layer, tables=stored),
+        )
         errors = [verdict for verdict in verdicts if verdict["should_error"]]
         return [
             Outcome(layer, name, rows, tuple(error["name"] for error in errors if error["model"] == name))
@@ -145,9 +177,10 @@ class MedallionRun:
         ]
 
     def _reconcile(self) -> list[Outcome]:
-        measures = self.journal.once(
-            RECONCILE, lambda: _as_records(reconcile_source_target(self.source, StoredStar(self.lakehouse)))
-        )
+        recorded = literal_table(self.lakehouse.spark, self._source_measures.items(), "measure string, value string")
+        source = recorded.withColumn("value", F.col("value").cast(MONEY_TOTAL))
+        star = StoredStar(self.lakehouse)
+        measures = self.journal.once(RECONCILE, lambda: _as_records(reconcile_measures(source, star)))
         differing = tuple(measure["measure"] for measure in measures if not measure["ok"])
         return [Outcome(RECONCILE, name, len(measures), differing) for name in STAGES[RECONCILE]]
 

@@ -12,6 +12,8 @@ from tillhouse.operators.unions import union_all
 from tillhouse.shop import Entity
 from tillhouse.sources.bronze import bronze_schema, current_rows
 
+RECONCILED_TABLES = ("customers", "products", "order_items")
+
 
 def reconcile(
     source: DataFrame,
@@ -24,32 +26,25 @@ def reconcile(
 
     A missing value counts as 0, but a group that only one side has is never `ok`.
     """
-    aggregates = [or_zero(aggregate).cast(value_type).alias(name) for name, aggregate in measures.items()]
+    sides = [_figures(table, measures, group_by, value_type) for table in (source, target)]
+    return _compare(*sides, group_by, value_type)
 
-    def figures(df: DataFrame, side: str) -> DataFrame:
-        return df.groupBy(*group_by).agg(*aggregates).unpivot(list(group_by), list(measures), "measure", side)
 
-    sides = figures(source, "source").unionByName(figures(target, "target"), allowMissingColumns=True)
-    ours, theirs = F.max("source"), F.max("target")
-    return sides.groupBy(*group_by, "measure").agg(
-        or_zero(ours).alias("source_value"),
-        or_zero(theirs).alias("target_value"),
-        (or_zero(theirs) - or_zero(ours)).cast(value_type).alias("difference"),
-        ours.eqNullSafe(theirs).alias("ok"),
-    )
+def measure_source(name: str, table: DataFrame) -> DataFrame:
+    """The (`measure`, `value`) rows of one of the source's `RECONCILED_TABLES`."""
+    rows = roll_up_lines(table.select("*", line_amount())) if name == "order_items" else table
+    return _figures(rows, _table_measures(name))
+
+
+def reconcile_measures(source_measures: DataFrame, star: Star) -> DataFrame:
+    """Compare what `measure_source` gave, perhaps some time ago, with the star schema as it is now."""
+    targets = zip(RECONCILED_TABLES, (star.dim_customer, star.dim_product, star.order_sales), strict=True)
+    return _compare(source_measures, union_all(_figures(table, _table_measures(name)) for name, table in targets))
 
 
 def reconcile_source_target(source: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """Seven counts and sums of the source's customers, products and order lines against the star schema."""
-    catalogue = {"products": F.count("*"), "list_prices": F.sum("price")}
-    source_orders = roll_up_lines(source["order_items"].select("*", line_amount()))
-    return union_all(
-        [
-            reconcile(source["customers"], star.dim_customer, {"customers": F.count("*")}),
-            reconcile(source["products"], star.dim_product, catalogue),
-            reconcile(source_orders, star.order_sales, {**_sales_measures(), "orders": F.count("*")}),
-        ]
-    )
+    return reconcile_measures(union_all(measure_source(name, source[name]) for name in RECONCILED_TABLES), star)
 
 
 def reconcile_daily_sales(source: Mapping[str, DataFrame], star: Star) -> DataFrame:
@@ -95,5 +90,32 @@ def sync_blind_spots(source: DataFrame, bronze: DataFrame, entity: Entity) -> Da
     return judged.where("problem is not null")
 
 
+def _figures(
+    df: DataFrame, measures: Mapping[str, Column], group_by: Sequence[str] = (), value_type: str = MONEY_TOTAL
+) -> DataFrame:
+    aggregates = [or_zero(aggregate).cast(value_type).alias(name) for name, aggregate in measures.items()]
+    return df.groupBy(*group_by).agg(*aggregates).unpivot(list(group_by), list(measures), "measure", "value")
+
+
+def _compare(
+    source: DataFrame, target: DataFrame, group_by: Sequence[str] = (), value_type: str = MONEY_TOTAL
+) -> DataFrame:
+    source, target = source.withColumnRenamed("value", "source"), target.withColumnRenamed("value", "target")
+    sides = source.unionByName(target, allowMissingColumns=True)
+    ours, theirs = F.max("source"), F.max("target")
+    return sides.groupBy(*group_by, "measure").agg(
+        or_zero(ours).alias("source_value"),
+        or_zero(theirs).alias("target_value"),
+        (or_zero(theirs) - or_zero(ours)).cast(value_type).alias("difference"),
+        ours.eqNullSafe(theirs).alias("ok"),
+    )
+
+
+def _table_measures(name: str) -> dict[str, Column]:
+    if name == "order_items":
+        return {**_sales_measures(), "orders": F.count("*")}
+    return {name: F.count("*")} | ({"list_prices": F.sum("price")} if name == "products" else {})
+
+
 def _sales_measures() -> dict[str, Column]:
     return {"lines": F.sum("line_count"), "units": F.sum("units"), "sales": F.sum("sales_amount")}
