@@ -53,7 +53,7 @@ def store(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def reference_sql(name: str) -> str:
+def plain_statement(name: str) -> str:
     return Path(llm.__file__).with_name("sql").joinpath(f"{name}.sql").read_text()
 
 

@@ -1,6 +1,6 @@
 import random
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reference_sql, store, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_statement, prose, store, with_clashing_columns
 from tests.support import assert_matches_sql, bag, final_plan, rows
 from tillhouse.llm import queries
 from tillhouse.llm.line_dedup import deduplicate_lines, keep_bitmaps
@@ -9,7 +9,7 @@ NOTICE = "This notice stands at the foot of every single page"
 
 
 def test_the_query_matches_its_sql(spark, medium_data):
-    assert_matches_sql(queries.line_dedup(spark, medium_data), medium_data, reference_sql("line_dedup"))
+    assert_matches_sql(queries.line_dedup(spark, medium_data), medium_data, plain_statement("line_dedup"))
 
 
 def test_awkward_lines_and_a_hot_one_match_the_sql(spark, fragmented, tmp_path):
@@ -20,7 +20,7 @@ def test_awkward_lines_and_a_hot_one_match_the_sql(spark, fragmented, tmp_path):
     texts = ["\n".join([draw.choice(spellings), draw.choice(edges), *draw.choices(rare, k=2)]) for _ in range(700)]
     long_text = "\n".join(NOTICE if n in (0, 63, 64, 127, 9000) else f"line {n}" for n in range(20_000))
     data_dir = store(tmp_path, documents=documents(spark, [long_text, NOTICE, *ODD_TEXTS, *texts, f"{NOTICE}\n" * 3]))
-    assert_matches_sql(queries.line_dedup(spark, data_dir), data_dir, reference_sql("line_dedup"))
+    assert_matches_sql(queries.line_dedup(spark, data_dir), data_dir, plain_statement("line_dedup"))
 
 
 def test_a_bitmap_skips_the_words_in_which_every_line_stays(spark):
