@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_attributes, date_key
 from tillhouse.functions.keys import surrogate_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.series import spanned_days
 
 MODEL_NAMES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
@@ -56,8 +56,13 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(*codes)
 
 
-def attach_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line with its order's columns. Lines without an order and orders without lines drop out."""
+def attach_orders(items: DataFrame, orders: DataFrame, salted: bool = False) -> DataFrame:
+    """Each line with its order's columns. Lines without an order and orders without lines drop out.
+
+    `salted` splits a huge order whatever the session's settings. It reads the lines twice, so store them first.
+    """
+    if salted:
+        return salted_lookup(items, orders, "order_id", ["order_item_id"])
     return lookup(items, orders, "order_id")
 
 
@@ -66,9 +71,11 @@ def attach_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.join(payments_per_order(payments), "order_id", "left")
 
 
-def sales_lines(items: DataFrame, orders: DataFrame, *order_columns: str, key: KeyOf = surrogate_key) -> DataFrame:
+def sales_lines(
+    items: DataFrame, orders: DataFrame, *order_columns: str, key: KeyOf = surrogate_key, salted: bool = False
+) -> DataFrame:
     """The sales fact without its payment columns, which is all that most reports need."""
-    return attach_orders(items, _with_dimension_keys(orders, key, *order_columns)).select(
+    return attach_orders(items, _with_dimension_keys(orders, key, *order_columns), salted).select(
         key("order_item_id").alias("sales_key"),
         "order_id",
         "order_item_id",
@@ -82,12 +89,15 @@ def sales_lines(items: DataFrame, orders: DataFrame, *order_columns: str, key: K
     )
 
 
-def fact_sales(items: DataFrame, orders: DataFrame, payments: DataFrame, key: KeyOf = surrogate_key) -> DataFrame:
+def fact_sales(
+    items: DataFrame, orders: DataFrame, payments: DataFrame, key: KeyOf = surrogate_key, salted: bool = False
+) -> DataFrame:
     """One row per order line whose order is known, whatever its status: sales are gross.
 
     Payments are attached to the orders first, so the lines, the largest input, pass through a single join.
     """
-    return sales_lines(items, attach_payments(orders, payments), "payment_method", "payment_status", key=key)
+    paid_orders = attach_payments(orders, payments)
+    return sales_lines(items, paid_orders, "payment_method", "payment_status", key=key, salted=salted)
 
 
 def roll_up_lines(lines: DataFrame, *order_columns: str) -> DataFrame:

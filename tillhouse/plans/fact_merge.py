@@ -66,7 +66,8 @@ def _fact_rows(line_ids: KeySet, bronze: Tables) -> DataFrame:
     lines = materialize(stg_order_items(line_ids.filter(bronze["order_items"], "_raw_id")))
     order_ids = KeySet("order_id", lines)
     payments = KeySet(PAYMENT, order_ids.filter(bronze["payments"], "_raw_id")).filter(bronze["payments"], "_raw_id")
-    return fact_sales(lines, stg_orders(order_ids.filter(bronze["orders"], "_raw_id")), stg_payments(payments))
+    orders = stg_orders(order_ids.filter(bronze["orders"], "_raw_id"))
+    return fact_sales(lines, orders, stg_payments(payments), salted=True)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
