@@ -24,6 +24,7 @@ SUFFIXES = "doc_id bigint, rank bigint, position int, reach int, levels int"
 
 _ROWS_AT_ONCE = 250_000
 _SLOT_BITS = 40
+_NEIGHBOURHOOD_BITS = 5
 
 
 def tied_suffixes(suffixes: DataFrame, share_size: int = SHARE_SIZE) -> Iterator[DataFrame]:
@@ -34,7 +35,11 @@ def tied_suffixes(suffixes: DataFrame, share_size: int = SHARE_SIZE) -> Iterator
 
     The sort also goes by document and position, so a prefix that fills a third of the corpus spreads over many
     tasks. A group of ties that is large, or may go on in another task, cannot be ranked by where it starts.
-    It gets a negative rank made from its pair instead, and is divided into `share`s of up to `share_size` rows.
+    It gets a negative rank made from its pair instead.
+
+    Each suffix is also given a `venue` at which to meet its ties. The venue names a neighbourhood of one member,
+    so the consecutive suffixes of a repeated passage mostly share it. A group with a negative rank has negative
+    venues, and may have several, each for about `share_size` suffixes.
     """
     tied, offset = _sort_and_rerank(suffixes, ["rank"], share_size), 1
     yield tied
@@ -51,7 +56,7 @@ def tied_suffixes(suffixes: DataFrame, share_size: int = SHARE_SIZE) -> Iterator
 def _sort_and_rerank(suffixes: DataFrame, keys: list[str], share_size: int) -> DataFrame:
     ranged = suffixes.repartitionByRange(shuffle_partitions(suffixes.sparkSession), *keys, "doc_id", "position")
     rerank = partial(_rerank, keys, share_size)
-    return materialize(ranged.sortWithinPartitions(*keys).mapInArrow(rerank, f"{SUFFIXES}, share bigint"))
+    return materialize(ranged.sortWithinPartitions(*keys).mapInArrow(rerank, f"{SUFFIXES}, venue bigint"))
 
 
 def _rerank(keys: list[str], share_size: int, batches: Batches) -> Batches:
@@ -66,9 +71,17 @@ def _rerank(keys: list[str], share_size: int, batches: Batches) -> Batches:
         names = reduce(lambda name, half: mix(name + half[heads[divided]].view(np.uint64)), pair, np.uint64(0))
         ranks[divided] = ~(names >> 1).view(np.int64)
 
-        rows = np.flatnonzero(np.repeat(divided | (sizes > 1), sizes))
-        tied, rank = chunk.take(rows), np.repeat(ranks, sizes)[rows]
+        stays = divided | (sizes > 1)
+        tied, sizes = chunk.filter(np.repeat(stays, sizes)), sizes[stays]
+        rank, venue = np.repeat(ranks[stays], sizes), _venues(tied, sizes, share_size)
         carried = {name: tied[name] for name in ("position", "reach", "levels")}
-        share = np.where(rank < 0, (first_slot + rows) // share_size, 0)
-        yield pa.record_batch({"doc_id": tied["doc_id"], "rank": rank, **carried, "share": share})
+        yield pa.record_batch({"doc_id": tied["doc_id"], "rank": rank, **carried, "venue": venue ^ (rank >> 63)})
         first_slot += len(chunk)
+
+
+def _venues(tied: pa.RecordBatch, sizes: np.ndarray, share_size: int) -> np.ndarray:
+    doc_ids, positions = (column.astype(np.uint64) for column in columns(tied, "doc_id", "position"))
+    documents = mix(doc_ids)
+    hosts = np.minimum.reduceat(documents + (positions >> _NEIGHBOURHOOD_BITS), np.cumsum(sizes) - sizes)
+    shares = documents % np.repeat(-(-sizes // share_size), sizes).astype(np.uint64)
+    return ((np.repeat(hosts, sizes) + mix(shares)) & ((1 << _SLOT_BITS) - 1)).view(np.int64)

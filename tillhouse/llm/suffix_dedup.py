@@ -28,6 +28,8 @@ from tillhouse.storage.scratch import materialize, releasing_shuffles
 WINDOW_BYTES = 100
 
 _STRETCHES_AT_ONCE = 10_000
+_BYTES_AT_ONCE = 1 << 19
+_JOINED_BYTES = 4096
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, share_size: int = SHARE_SIZE) -> DataFrame:
@@ -57,11 +59,11 @@ def _repeated_ranges(texts: DataFrame, window: int, share_size: int) -> DataFram
     )
     width = shuffle_partitions(texts.sparkSession)
     by_document = cores.repartition(width, "doc_id").groupBy("doc_id")
-    ties = by_document.agg(F.collect_list(F.struct("position", "level", "rank", "share")).alias("ties"))
+    ties = by_document.agg(F.collect_list(F.struct("position", "level", "venue")).alias("ties"))
     stretches = texts.join(ties, "doc_id").mapInArrow(
-        partial(_tied_stretches, window), "rank bigint, share bigint, doc_id bigint, start bigint, text binary"
+        partial(_tied_stretches, window), "venue bigint, doc_id bigint, start bigint, text binary"
     )
-    groups = stretches.repartition(width, "rank", "share").sortWithinPartitions("rank")
+    groups = stretches.repartition(width, "venue").sortWithinPartitions("venue")
     compared = materialize(
         groups.mapInArrow(partial(_compare_windows, window), "doc_id bigint, start bigint, end bigint, text binary")
     )
@@ -77,16 +79,19 @@ def _phrase_suffixes(window: int, batches: Batches) -> Batches:
 
 
 def _tied_stretches(window: int, batches: Batches) -> Batches:
-    """For each tied core, the bytes of the consecutive windows that have it."""
+    """The bytes of the windows with tied cores. Neighbours that go to one venue travel as one stretch."""
     for chunk in text_chunks(batches):
         phrasing, ties = Phrasing(chunk["text"], window), _flatten(chunk["ties"])
-        rows, positions, levels = columns(ties, "row", "position", "level")
         known = _core_key(phrasing.rows, phrasing.positions, phrasing.levels)
-        stretch = np.searchsorted(known, _core_key(rows, positions, levels))
-        starts, ends = phrasing.starts[stretch], phrasing.ends[stretch] + window - 1
+        tied = np.searchsorted(known, _core_key(*columns(ties, "row", "position", "level")))
+        order = np.argsort(tied)
+        tied, venues = tied[order], ties["venue"].to_numpy()[order]
+        rows, starts = phrasing.rows[tied], phrasing.starts[tied]
+        bounds = run_bounds(rows, venues, tied - np.arange(len(tied)), starts // _JOINED_BYTES)
+        rows, starts, venues = (column[bounds[:-1]] for column in (rows, starts, venues))
+        ends = phrasing.ends[tied[bounds[1:] - 1]] + window - 1
         text = slices(phrasing.text.values, phrasing.text.offsets[rows] + starts, ends - starts).to_binary()
-        place = {"doc_id": chunk["doc_id"].take(rows), "start": starts}
-        yield pa.record_batch({"rank": ties["rank"], "share": ties["share"], **place, "text": text})
+        yield pa.record_batch({"venue": venues, "doc_id": chunk["doc_id"].take(rows), "start": starts, "text": text})
 
 
 def _core_key(rows: np.ndarray, positions: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -98,10 +103,10 @@ def _compare_windows(window: int, batches: Batches) -> Batches:
 
     A window is undecided if it is the first of its kind here, but its group has members elsewhere.
     """
-    for chunk in row_chunks(batches, _STRETCHES_AT_ONCE):
-        edges = chunk["rank"][0].as_py(), chunk["rank"][-1].as_py()
+    for chunk in text_chunks(row_chunks(batches, _STRETCHES_AT_ONCE), _BYTES_AT_ONCE):
+        edges = chunk["venue"][0].as_py(), chunk["venue"][-1].as_py()
         chunk = chunk.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        ranks, starts = columns(chunk, "rank", "start")
+        venues, starts = columns(chunk, "venue", "start")
         text = Ragged.of_bytes(chunk["text"])
         counts = text.lengths - window + 1
         places = Ragged.of_lengths(ranges(text.offsets[:-1], counts), counts)
@@ -113,7 +118,7 @@ def _compare_windows(window: int, batches: Batches) -> Batches:
         owners = places.owners
         bounds = run_bounds(owners, repeats)
         heads, lengths = bounds[:-1], np.diff(bounds) + window - 1
-        undecided = ~repeats[heads] & ((ranks < 0) | np.isin(ranks, edges))[owners[heads]]
+        undecided = ~repeats[heads] & ((venues < 0) | np.isin(venues, edges))[owners[heads]]
         start = starts[owners[heads]] + heads - places.offsets[owners[heads]]
         pending = slices(text.values, places.values[heads], lengths * undecided).to_binary()
         runs = {"doc_id": chunk["doc_id"].take(owners[heads]), "start": start, "end": start + lengths}
