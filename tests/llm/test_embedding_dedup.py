@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import by_id, least_reachable, store, with_clashing_columns
 from tests.support import frame, rows
-from tillhouse.llm import queries
+from tillhouse.llm import cap_filters, queries
 from tillhouse.llm.cap_filters import CapFilters, FilterPlan, unit
 from tillhouse.llm.embedding_dedup import embedding_groups
 
@@ -23,12 +23,13 @@ def random_vectors(count: int, length: int = 64) -> np.ndarray:
     return unit(np.random.default_rng(count).standard_normal((count, length)))
 
 
-def test_decoding_lists_all_directions_above_the_threshold():
-    filters, vectors = CapFilters(FilterPlan(length=64, cap_share=5e-6)), random_vectors(10)
+def test_decoding_lists_all_directions_above_the_threshold(monkeypatch):
+    monkeypatch.setattr(cap_filters, "_MAX_CODEWORDS", 128)
+    filters, vectors = CapFilters(FilterPlan(length=64, cap_share=5e-6)), random_vectors(40)
     scores = filters.block_scores(vectors, 0)
-    exceeding = [(reduce(np.add.outer, scores[:, row]) >= filters.threshold).sum() for row in range(10)]
+    exceeding = [(reduce(np.add.outer, scores[:, row]) >= filters.threshold).sum() for row in range(40)]
     assert len(scores) == 3 and sum(exceeding) > 10
-    assert [len(set(filters.passed(vectors)[row])) for row in range(10)] == exceeding
+    assert [len(set(filters.passed(vectors)[row])) for row in range(40)] == exceeding
 
 
 @pytest.mark.parametrize(("length", "table_size"), [(3, 100), (64, 50_000), (64, 10**9), (300, 10**6)])

@@ -3,7 +3,7 @@
 A filter is a direction, and a unit vector passes it if their inner product exceeds a threshold. Close vectors
 pass some of the same filters, and unrelated ones almost never do. The directions are all concatenations of one
 codeword per block of coordinates. There can be billions, yet those that a vector passes are listed from a few
-hundred inner products.
+thousand inner products.
 """
 
 from __future__ import annotations
@@ -16,20 +16,21 @@ import numpy as np
 from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.hashing import mix
 
-FILTERS_PER_CODE = 8
+# The filters that a vector passes in one code are much alike, so many sparse codes of few blocks do best.
+FILTERS_PER_CODE = 2
 # Caps shrink as the table grows, so that this many unrelated vectors pass a filter on average.
 STRANGERS_PER_FILTER = 0.05
 
 _MIN_VECTORS = 1000
 _MIN_DIMENSIONS = 64
-_MAX_CODEWORDS = 1024
-_MAX_CODES = 64
+_MAX_CODEWORDS = 4096
+_MAX_CODES = 128
 _TRIAL_PAIRS = 1000
 
 
 @dataclass(frozen=True)
 class FilterPlan:
-    """`codes` independent product codes for vectors of one `length`, whose caps each cover `cap_share` of a sphere."""
+    """`codes` rotations of a product code for vectors of one `length`, whose caps each cover `cap_share` of a sphere."""
 
     length: int
     cap_share: float
@@ -66,7 +67,7 @@ class CapFilters:
         width = math.ceil(max(plan.length, _MIN_DIMENSIONS) / blocks)
         random = np.random.default_rng(plan.length)
         rotations = np.linalg.qr(random.standard_normal((plan.codes, blocks * width, plan.length))).Q
-        codewords = random.standard_normal((plan.codes, blocks, math.ceil(directions ** (1 / blocks)), width))
+        codewords = random.standard_normal((blocks, math.ceil(directions ** (1 / blocks)), width))
         self._rotations = rotations.reshape(plan.codes, blocks, width, plan.length)
         self._codewords = unit(codewords) / math.sqrt(blocks)
         self._names = random.integers(1 << 63, size=plan.codes, dtype=np.uint64)
@@ -74,7 +75,7 @@ class CapFilters:
 
     def block_scores(self, vectors: np.ndarray, code: int) -> np.ndarray:
         """By block, vector and codeword, the terms whose sum is the inner product with a direction."""
-        return vectors @ self._rotations[code].mT @ self._codewords[code].mT
+        return vectors @ self._rotations[code].mT @ self._codewords.mT
 
     def passed(self, vectors: np.ndarray) -> Ragged:
         """For each unit vector, the 64-bit names of all filters that it passes."""
