@@ -39,9 +39,9 @@ def grouped(pieces, key: str, position: str) -> dict:
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_the_encoder_agrees_with_the_tokenizer(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 3000)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 300)
     draw, encoder = random.Random(0), tokenizing.Encoder(definition(name))
-    parts = [*"   \n\n\t\r\x1c\x85  　 ", "a", "é", "漢", "😀", "7", ".", "'s", "'", "—", "<", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x1c\x85  　 ", *"aé漢😀7.,", "'s", "'", "—", "<", "<|endoftext|>"]
     for _ in range(4):
         texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(2000)]
         assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == plain_ids(texts, name)

@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import chain
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -10,57 +11,68 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import Ragged
 
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 200_000
 
 _TEXTS_AT_ONCE = 2048
 # The first bytes of all white space in UTF-8.
 _BLANK_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
-    A byte-level tokenizer never merges across the blank that opens a word. For such a tokenizer the texts are
-    cut into words and each distinct word is encoded only once. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never merges across the blank that opens a word, nor a letter with a comma or full
+    stop. For such a tokenizer the texts are cut there, and the ids of the commonest words are remembered instead
+    of being computed again. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._word_leads = _word_leads(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_leads = _word_leads(json.loads(definition))
-        self._forget()
+        self._known, self._uses = pa.array([], pa.binary()), np.empty(0, np.int64)
+        self._ids = Ragged.of_lengths(np.empty(0, "<u4"), [])
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._word_leads is None:
             return self._encode_each(texts)
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._forget()
         text = Ragged.of_bytes(texts)
-        opens = np.zeros(len(text.values) + 1, bool)
-        blanks = np.flatnonzero((text.values[:-1] == ord(" ")) | (text.values[:-1] == ord("\n")))
-        opens[blanks] = self._word_leads[text.values[blanks + 1]]
-        opens[text.offsets - 1] = False
-        opens[text.offsets] = True
-        words = Ragged(text.values, np.flatnonzero(opens))
-
+        words = self._words(text)
         seen = len(self._known)
         coded = pa.concat_arrays([self._known, words.to_binary()]).dictionary_encode()
-        new = self._encode_each(coded.dictionary[seen:].cast(pa.string()))
-        values, lengths = np.append(self._ids.values, new.values), np.append(self._ids.lengths, new.lengths)
-        self._known, self._ids = coded.dictionary, Ragged.of_lengths(values, lengths)
-        by_word = self._ids.take(coded.indices[seen:].to_numpy())
+        numbers, new = coded.indices[seen:].to_numpy(), self._encode_each(coded.dictionary[seen:].cast(pa.string()))
+        ids = Ragged.of_lengths(np.append(self._ids.values, new.values), np.append(self._ids.lengths, new.lengths))
+
+        uses = np.bincount(numbers, minlength=len(ids))
+        uses[:seen] += self._uses
+        commonest = np.sort(np.argsort(uses, kind="stable")[-MAX_REMEMBERED_WORDS:])
+        self._known, self._uses, self._ids = coded.dictionary.take(commonest), uses[commonest], ids.take(commonest)
+
+        by_word = ids.take(numbers)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(words.offsets, text.offsets)])
 
-    def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.binary()), Ragged.of_lengths(np.empty(0, "<u4"), [])
+    def _words(self, text: Ragged) -> Ragged:
+        data, opens = text.values, np.zeros(len(text.values) + 1, bool)
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        opens[blanks] = self._word_leads[data[blanks + 1]]
+        opens[text.offsets - 1] = False
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        opens[stops] = _IS_LETTER[data[stops - 1]]
+        opens[text.offsets] = True
+        return Ragged(data, np.flatnonzero(opens))
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        groups = (texts[start : start + _TEXTS_AT_ONCE].to_pylist() for start in range(0, len(texts), _TEXTS_AT_ONCE))
-        ids = [it.ids for group in groups for it in self._tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), "<u4"), list(map(len, ids)))
+        values, lengths = array("I"), []
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            group = texts[start : start + _TEXTS_AT_ONCE].to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(group, add_special_tokens=False):
+                values.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return Ragged.of_lengths(np.array(values, "<u4"), lengths)
 
 
 def _word_leads(definition: dict) -> np.ndarray | None:
@@ -68,8 +80,8 @@ def _word_leads(definition: dict) -> np.ndarray | None:
     splitter = definition["pre_tokenizer"] or {}
     added = definition["added_tokens"]
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
-    spans_blanks = any(it["lstrip"] or it["rstrip"] or it["content"].split() != [it["content"]] for it in added)
-    if not byte_level or spans_blanks or definition["normalizer"]:
+    spans_cuts = any(it["lstrip"] or it["rstrip"] or re.search(r"[\s,.]", it["content"]) for it in added)
+    if not byte_level or spans_cuts or definition["normalizer"]:
         return None
     leads = np.ones(256, bool)
     leads[[*_BLANK_LEADS, *(it["content"].encode()[0] for it in added)]] = False
