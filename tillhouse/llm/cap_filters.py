@@ -30,7 +30,7 @@ _TRIAL_PAIRS = 1000
 
 @dataclass(frozen=True)
 class FilterPlan:
-    """`codes` rotations of a product code for vectors of one `length`, whose caps each cover `cap_share` of a sphere."""
+    """`codes` rotations of a product code for vectors of one `length`. A cap covers `cap_share` of the sphere."""
 
     length: int
     cap_share: float
