@@ -10,11 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashing_columns
-from tests.support import rows
+from tests.support import final_plan, rows
 from tillhouse.llm import queries, tokenizing
 from tillhouse.llm.packing import DEFAULT_TOKENIZER, Layout, assemble_sequences, pack_documents
+from tillhouse.sources.folder import read_table
 
 
 @cache
@@ -65,6 +68,20 @@ def test_the_query_places_every_token_once_with_little_padding(spark, medium_dat
     assert len(pieces) < 1.2 * unavoidable
 
 
+def test_the_encoder_takes_texts_that_bring_no_new_word():
+    encoder, texts = tokenizing.Encoder(definition()), [prose(0, 900), " ", "", " a", "b ", "\nc"]
+    for batch in ([""], texts, texts[::-1], [""]):
+        assert encoder.encode(pa.array(batch)).to_lists().to_pylist() == plain_ids(batch)
+
+
+def test_a_tokenizer_that_lacks_a_byte_is_given_whole_texts():
+    tokenizer = Tokenizer(BPE({"a": 0, "b": 1, "Ġ": 2, "Ġa": 3}, [("Ġ", "a")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    texts = ["a axxb b ab", "b ab b"]
+    found = tokenizing.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert found.to_lists().to_pylist() == [it.ids for it in tokenizer.encode_batch(texts)]
+
+
 def test_steps_have_one_tier_and_even_work(spark):
     docs = documents(spark, [prose(n, n % 40) for n in range(3000)])
     steps = defaultdict(list)
@@ -91,6 +108,11 @@ def test_odd_rows_make_a_round_trip_under_any_partitioning(spark, fragmented):
     assert rows(packed) == rows(pack_documents(docs.repartition(5), end_id=7, pool_bytes=50_000))
 
 
+def test_the_texts_are_shuffled_once(spark, small_data):
+    plan = final_plan(pack_documents(read_table(spark, small_data, "documents"), pool_bytes=50_000))
+    assert plan.count("Exchange ") == 1
+
+
 def test_an_empty_table(spark):
     assert not rows(assemble_sequences(pack_documents(documents(spark, []))))
 

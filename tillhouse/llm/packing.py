@@ -14,17 +14,15 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Batches, Ragged, slices, sorted_groups
+from tillhouse.llm.arrays import Ragged, slices
 from tillhouse.llm.documents import one_row_per_id, texts_of
 from tillhouse.llm.tokenizing import Encoder
 
@@ -92,9 +90,15 @@ def pack_documents(
     waves = math.ceil(pools / POOLS_PER_TASK / context.defaultParallelism)
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), pools).cast("int"))
     dealt = pooled.repartitionById(min(pools, waves * context.defaultParallelism), "pool")
-    definition = context.broadcast(tokenizer.read_text(encoding="utf-8"))
-    pack = partial(_pack_pools, definition, end_id, layout or Layout())
-    return dealt.sortWithinPartitions("pool", "doc_id").mapInArrow(pack, _PIECES)
+    definition, encoder = context.broadcast(tokenizer.read_text(encoding="utf-8")), None
+
+    def pack(pool: pa.Table) -> pa.Table:
+        # A task holds one pool at a time, but keeps its encoder and the words that it remembers.
+        nonlocal encoder
+        encoder = encoder or Encoder(definition.value)
+        return _pack_pool(pool.sort_by("doc_id"), encoder, end_id, layout or Layout())
+
+    return dealt.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -105,28 +109,28 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return by_sequence.agg(token_ids.alias("token_ids"), ordered["length"].alias("piece_lengths"))
 
 
-def _pack_pools(definition: Broadcast, end_id: int, layout: Layout, batches: Batches) -> Batches:
-    encoder = Encoder(definition.value)
-    for pool in sorted_groups(batches, "pool"):
-        ids = encoder.encode(pool["text"])
-        tokens = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
-        placed = np.array(list(_place(_pack_tiers(tokens.lengths.tolist(), layout), layout)))
-        length, row, start, sequence, offset, tier, step, device = placed.T
-        first_id = pool["pool"][0].as_py() << 32
-        yield pa.record_batch(
-            {
-                "doc_id": pool["doc_id"].take(row),
-                "start": start,
-                "length": length,
-                "sequence_id": first_id + sequence,
-                "offset": offset,
-                "tier": tier,
-                "step_id": first_id + step,
-                "device": device,
-                "token_ids": slices(tokens.values, tokens.offsets[row] + start, length).to_binary(),
-                "doc_tokens": tokens.lengths[row],
-            }
-        )
+def _pack_pool(pool: pa.Table, encoder: Encoder, end_id: int, layout: Layout) -> pa.Table:
+    ids = encoder.encode(pool["text"].combine_chunks())
+    # Arrow would hold on to its freed hash tables, and NumPy cannot reuse that memory.
+    pa.default_memory_pool().release_unused()
+    tokens = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+    placed = np.array(list(_place(_pack_tiers(tokens.lengths.tolist(), layout), layout)))
+    length, row, start, sequence, offset, tier, step, device = placed.T
+    first_id = pool["pool"][0].as_py() << 32
+    return pa.table(
+        {
+            "doc_id": pool["doc_id"].take(row),
+            "start": start,
+            "length": length,
+            "sequence_id": first_id + sequence,
+            "offset": offset,
+            "tier": tier,
+            "step_id": first_id + step,
+            "device": device,
+            "token_ids": slices(tokens.values, tokens.offsets[row] + start, length).to_binary(),
+            "doc_tokens": tokens.lengths[row],
+        }
+    )
 
 
 def _pack_tiers(doc_lengths: list[int], layout: Layout) -> dict[int, list[list[_Piece]]]:

@@ -8,12 +8,15 @@ from array import array
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.arrays import Ragged
 
 MAX_REMEMBERED_WORDS = 200_000
 
-_TEXTS_AT_ONCE = 2048
+_TEXTS_AT_ONCE = 64
+_WORDS_IN_A_ROW = 64
+_LOOKUPS_AT_ONCE = 1 << 16
 # The first bytes of all white space in UTF-8.
 _BLANK_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -30,7 +33,7 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._word_leads = _word_leads(json.loads(definition))
+        self._word_leads, self._token_bytes = _cutting_tables(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -44,7 +47,7 @@ class Encoder:
         words = self._words(text)
         seen = len(self._known)
         coded = pa.concat_arrays([self._known, words.to_binary()]).dictionary_encode()
-        numbers, new = coded.indices[seen:].to_numpy(), self._encode_each(coded.dictionary[seen:].cast(pa.string()))
+        numbers, new = coded.indices[seen:].to_numpy(), self._encode_words(coded.dictionary[seen:])
         ids = Ragged.of_lengths(np.append(self._ids.values, new.values), np.append(self._ids.lengths, new.lengths))
 
         uses = np.bincount(numbers, minlength=len(ids))
@@ -52,19 +55,33 @@ class Encoder:
         commonest = np.sort(np.argsort(uses, kind="stable")[-MAX_REMEMBERED_WORDS:])
         self._known, self._uses, self._ids = coded.dictionary.take(commonest), uses[commonest], ids.take(commonest)
 
-        by_word = ids.take(numbers)
+        groups = np.array_split(numbers, len(numbers) // _LOOKUPS_AT_ONCE + 1)
+        by_word = Ragged.of_lengths(np.concatenate([ids.take(group).values for group in groups]), ids.lengths[numbers])
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(words.offsets, text.offsets)])
 
-    def _words(self, text: Ragged) -> Ragged:
+    def _opening_blanks(self, text: Ragged) -> np.ndarray:
+        """For each position, whether it holds a blank at which a token surely starts."""
         data, opens = text.values, np.zeros(len(text.values) + 1, bool)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         opens[blanks] = self._word_leads[data[blanks + 1]]
         opens[text.offsets - 1] = False
+        return opens
+
+    def _words(self, text: Ragged) -> Ragged:
+        data, opens = text.values, self._opening_blanks(text)
         stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
         opens[stops] = _IS_LETTER[data[stops - 1]]
         opens[text.offsets] = True
         return Ragged(data, np.flatnonzero(opens))
 
+    def _encode_words(self, new: pa.Array) -> Ragged:
+        """The ids of each word. Words are strung together where the cut is safe, which halves the tokenizer's work."""
+        words = Ragged.of_bytes(new)
+        breaks = ~self._opening_blanks(words)[words.offsets]
+        breaks[::_WORDS_IN_A_ROW] = True
+        ids = self._encode_each(Ragged(words.values, words.offsets[breaks]).to_binary().cast(pa.string())).values
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), words.offsets, "right"))
+
     def _encode_each(self, texts: pa.Array) -> Ragged:
         values, lengths = array("I"), []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
@@ -75,14 +92,25 @@ class Encoder:
         return Ragged.of_lengths(np.array(values, "<u4"), lengths)
 
 
-def _word_leads(definition: dict) -> np.ndarray | None:
-    """For each byte, whether a blank before it surely starts a token. None if the tokenizer promises no such cut."""
+def _cutting_tables(definition: dict) -> tuple[np.ndarray, np.ndarray] | tuple[None, None]:
+    """For each byte, whether a blank before it surely starts a token, and for each id, the bytes that it covers.
+
+    Both are None if the tokenizer promises no such cuts.
+    """
     splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
+    model, added = definition["model"], definition["added_tokens"]
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
     spans_cuts = any(it["lstrip"] or it["rstrip"] or re.search(r"[\s,.]", it["content"]) for it in added)
-    if not byte_level or spans_cuts or definition["normalizer"]:
-        return None
+    if not byte_level or spans_cuts or definition["normalizer"] or not _spells_out_all_bytes(model):
+        return None, None
     leads = np.ones(256, bool)
     leads[[*_BLANK_LEADS, *(it["content"].encode()[0] for it in added)]] = False
-    return leads
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {it["id"]: len(it["content"].encode()) for it in added}
+    return leads, np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _spells_out_all_bytes(model: dict) -> bool:
+    """Whether the tokens of any text have exactly one character for each of its bytes."""
+    marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    return "merges" in model and not marked and model["vocab"].keys() >= set(ByteLevel.alphabet())
