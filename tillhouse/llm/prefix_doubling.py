@@ -48,7 +48,7 @@ def tied_suffixes(suffixes: DataFrame, share_size: int = SHARE_SIZE) -> Iterator
         # If the doubled prefix is tied, so are all suffixes inside it, and its second half is `offset` rows ahead.
         ahead = {f"next_{name}": F.lead(name, offset).over(in_text_order) for name in ("rank", "position")}
         doubled = (F.col("next_position") == F.col("position") + offset) & (F.col("reach") >= 2 * offset)
-        pairs = tied.drop("share").withColumns(ahead).where(doubled).drop("next_position")
+        pairs = tied.drop("venue").withColumns(ahead).where(doubled).drop("next_position")
         tied, offset = _sort_and_rerank(pairs, ["rank", "next_rank"], share_size), 2 * offset
         yield tied
 
