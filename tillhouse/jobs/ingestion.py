@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import or_zero
 from tillhouse.jobs.inputs import lakehouse_with_bronze
 from tillhouse.models import settlement, silver
 from tillhouse.plans.layers import refresh_bronze, sync_bronze, sync_entity
@@ -83,12 +82,7 @@ def bronze_lake_export(spark: SparkSession, data_dir: str, root: str | None = No
     folders = lake.monthly_lake(Lakehouse(spark, root).root / "lake" / ORDER_ITEMS.name)
     months = lake.export_all(lines, folders)
     lake.export_months(lines, folders, months[-1:])
-    return folders.read().groupBy(F.col(lake.LANDING_MONTH).cast("date")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("_raw_id").alias("raw_ids"),
-        F.count_distinct("order_item_id").alias("line_ids"),
-        or_zero(F.sum("unit_price")).alias("price_sum"),
-    )
+    return lake.monthly_line_totals(folders)
 
 
 def load_customers_csv(spark: SparkSession, csv_dir: str, root: str | None = None) -> DataFrame:

@@ -15,12 +15,26 @@ from tillhouse.operators.unions import union_all
 
 Bound = Column | Decimal | float
 
+IDS_PER_TASK = 400_000
+
 
 def count_by(df: DataFrame, *groups: ColumnOrName) -> DataFrame:
     """The number of rows, `n_records`, per group. Null is a group like any other."""
     return df.groupBy(*groups).agg(F.count("*").alias("n_records"))
 
 
+def count_distinct_ids(df: DataFrame, column: str, group_by: Sequence[str]) -> DataFrame:
+    """The exact number of distinct non-null values, `n_ids`, in each group that has any.
+
+    This is for columns that rarely repeat. A plain distinct count would hold all the ids that a task scans in
+    memory and save nothing by it, so here they are first dealt out to as many tasks as their number calls for.
+    `df` is counted at once for that, and should be a stored table.
+    """
+    ids = df.select(*group_by, column).where(F.isnotnull(column))
+    dealt = ids.repartition(df.count() // IDS_PER_TASK + 1, *group_by, column)
+    return dealt.groupBy(*group_by).agg(F.count_distinct(column).alias("n_ids"))
+
+
 def counts_side_by_side(tables: Mapping[str, DataFrame], group_by: Sequence[str]) -> DataFrame:
     """Each group's number of rows in every table, in a column of the table's name.
 

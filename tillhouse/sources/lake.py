@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.dates import utc_midnight
+from tillhouse.operators.summaries import count_distinct_ids
 from tillhouse.sources.bronze import landing_month
 from tillhouse.storage.paths import StoragePath
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import Table, unsorted_writes
 
 LANDING_MONTH = "landing_month"
 
@@ -21,7 +23,8 @@ def monthly_lake(path: StoragePath) -> Table:
 def export_all(bronze: DataFrame, lake: Table) -> list[date]:
     """Make the lake a copy of bronze, and return the first days of its months in order."""
     months = sorted(month for (month,) in bronze.select(landing_month()).distinct().collect())
-    lake.replace(bronze.select("*", landing_month()), months)
+    with unsorted_writes(bronze.sparkSession):
+        lake.replace(bronze.select("*", landing_month()), months)
     return months
 
 
@@ -33,7 +36,19 @@ def export_months(bronze: DataFrame, lake: Table, months: Sequence[date]) -> Non
     start, end = utc_midnight(F.lit(min(months))), utc_midnight(F.add_months(F.lit(max(months)), 1))
     spanned = bronze.where((F.col("_extracted_at") >= start) & (F.col("_extracted_at") < end))
     wanted = spanned.select("*", landing_month()).where(F.col(LANDING_MONTH).isin(list(months)))
-    lake.replace_partitions(wanted, months)
+    with unsorted_writes(bronze.sparkSession):
+        lake.replace_partitions(wanted, months)
+
+
+def monthly_line_totals(lake: Table) -> DataFrame:
+    """Per month of a lake of order lines: its `row_count`, distinct `raw_ids` and `line_ids`, and `price_sum`."""
+    lines = lake.read().withColumn(LANDING_MONTH, F.col(LANDING_MONTH).cast("date"))
+    figures = lines.groupBy(LANDING_MONTH).agg(F.count("*").alias("row_count"), F.sum("unit_price").alias("price_sum"))
+    for column, name in (("_raw_id", "raw_ids"), ("order_item_id", "line_ids")):
+        distinct = count_distinct_ids(lines, column, [LANDING_MONTH]).withColumnRenamed("n_ids", name)
+        figures = figures.unionByName(distinct, allowMissingColumns=True)
+    totals = [or_zero(F.max(name)).alias(name) for name in ("row_count", "raw_ids", "line_ids", "price_sum")]
+    return figures.groupBy(LANDING_MONTH).agg(*totals)
 
 
 def append_unseen(batch: DataFrame, lake: Table) -> None:

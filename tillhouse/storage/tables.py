@@ -6,11 +6,12 @@ complete, and further renames put them in place; if those are interrupted, the n
 Replaced data moves to `_work/<table>/retired/`; see `retention` for when it goes. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.literals import literal_table
@@ -28,6 +29,7 @@ MAX_FILES_PER_TASK = 32
 KEPT_GENERATIONS = 2
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class UnfinishedWrite(RuntimeError):
@@ -164,6 +166,22 @@ class Table:
         self.recover()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let the tasks of a partitioned write in the block keep a file open per partition.
+
+    Otherwise each task first sorts all its rows by partition, uncompressed. A limit set by the user is left alone.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, MAX_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def _swap(new: StoragePath, live: StoragePath, retired: StoragePath) -> None:
     if live.exists():
         live.move_to(retired)
