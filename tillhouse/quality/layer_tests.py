@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.silver import model_name
+from tillhouse.operators.sieve import KeySieve
 from tillhouse.operators.summaries import counts_side_by_side
 from tillhouse.quality.rows import is_out_of_range
 from tillhouse.quality.suite import BadRows, Check
@@ -19,10 +20,15 @@ _ESSENTIAL = {CUSTOMERS.name: ["email"], PRODUCTS.name: ["price"]}
 
 
 class ColumnTests:
-    """Collects tests of the columns of named tables, labelled by `model`, `column_name` and `test_name`."""
+    """Collects tests of the columns of named tables, labelled by `model`, `column_name` and `test_name`.
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    cleaned: the tables are stored and most of their keys are sound. Key tests then count only the values that a
+        `KeySieve` holds back. The results are the same either way.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], cleaned: bool = False):
         self._tables = tables
+        self._cleaned = cleaned
         self._checks: list[Check] = []
 
     def __iter__(self) -> Iterator[Check]:
@@ -44,10 +50,13 @@ class ColumnTests:
     def unique(self, model: str, column: str, parent_of: Sequence[str] = (), link_test: str = "relationships") -> None:
         """No value of the column repeats, and the models that it is the `parent_of` name no other value.
 
-        All these tests are read off one table of counts per value, so they share one shuffle and need no join.
+        All these tests are read off one table of counts per value, so the models are never joined to each other.
         """
-        counts = counts_side_by_side({name: self._tables[name] for name in (model, *parent_of)}, [column])
-        per_value = counts.where(F.isnotnull(column))
+        tables = {name: self._tables[name] for name in (model, *parent_of)}
+        if self._cleaned:
+            sieve = KeySieve(column, tables[model], [tables[child] for child in parent_of])
+            tables = {name: sieve.suspects(table) for name, table in tables.items()}
+        per_value = counts_side_by_side(tables, [column]).where(F.isnotnull(column))
         self._add(model, column, "unique", table=per_value, bad_rows=F.col(model) > 1)
         for child in parent_of:
             orphaned = (F.col(model) == 0) & (F.col(child) > 0)
@@ -65,7 +74,7 @@ def never_null_in_silver(entity: Entity) -> list[str]:
 
 def silver_checks(silver: Mapping[str, DataFrame]) -> ColumnTests:
     """The 23 tests of the five silver models."""
-    tests = ColumnTests(silver)
+    tests = ColumnTests(silver, cleaned=True)
     for entity in ENTITIES:
         model = model_name(entity.name)
         tests.not_null(model, *never_null_in_silver(entity))
@@ -77,7 +86,7 @@ def silver_checks(silver: Mapping[str, DataFrame]) -> ColumnTests:
 
 def gold_checks(gold: Mapping[str, DataFrame]) -> ColumnTests:
     """The 21 tests of the star schema. The hash of a null id is not null, so it fails as an orphan instead."""
-    tests = ColumnTests(gold)
+    tests = ColumnTests(gold, cleaned=True)
     tests.not_null("dim_customer", "customer_key", "customer_id")
     tests.unique("dim_customer", "customer_key", parent_of=["fact_sales"])
     tests.unique("dim_customer", "customer_id")
