@@ -42,14 +42,16 @@ def medallion_incremental_run(
 
 def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the five cleaned silver tables and report their 23 data tests."""
-    stored = store_layer(Lakehouse(spark, root), SILVER, silver_models(Inputs(spark, data_dir, root).bronze))
+    models = silver_models(Inputs(spark, data_dir, root).bronze, few_repeats=False)
+    stored = store_layer(Lakehouse(spark, root), SILVER, models)
     return report_tests(stored, silver_checks(stored))
 
 
 def silver_test_findings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The rows and values behind each failing silver test. Silver is built first unless it is stored."""
     lakehouse = Lakehouse(spark, root)
-    models, stored = silver_models(Inputs(spark, data_dir, root).bronze), lakehouse.table_names(SILVER)
+    models = silver_models(Inputs(spark, data_dir, root).bronze, few_repeats=False)
+    stored = lakehouse.table_names(SILVER)
     store_layer(lakehouse, SILVER, {name: model for name, model in models.items() if name not in stored})
     return list_findings(silver_checks(lakehouse.scan_layer(SILVER))).drop("name")
 
@@ -73,7 +75,7 @@ def gold_build(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 def publish_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild silver and gold, publish them and bronze as schemas for SQL users, and describe every column."""
     lakehouse, bronze = Lakehouse(spark, root), cache(Inputs(spark, data_dir, root).bronze)
-    staged = store_layer(lakehouse, SILVER, silver_models(bronze))
+    staged = store_layer(lakehouse, SILVER, silver_models(bronze, few_repeats=False))
     star = store_layer(lakehouse, GOLD, gold_models(lambda entity: staged[silver.model_name(entity.name)]))
     lakehouse.publish(SILVER, tables=staged)
     lakehouse.publish(GOLD, tables=star)

@@ -74,12 +74,16 @@ def attach_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def sales_lines(
     items: DataFrame, orders: DataFrame, *order_columns: str, key: KeyOf = surrogate_key, salted: bool = False
 ) -> DataFrame:
-    """The sales fact without its payment columns, which is all that most reports need."""
-    return attach_orders(items, _with_dimension_keys(orders, key, *order_columns), salted).select(
+    """The sales fact without its payment columns, which is all that most reports need.
+
+    Ids are hashed after the join, since they take far less room in its shuffle than their keys.
+    """
+    dated = orders.select("order_id", "customer_id", date_key("order_date").alias("date_key"), *order_columns)
+    return attach_orders(items, dated, salted).select(
         key("order_item_id").alias("sales_key"),
         "order_id",
         "order_item_id",
-        "customer_key",
+        key("customer_id").alias("customer_key"),
         key("product_id").alias("product_key"),
         "date_key",
         "quantity",
@@ -125,6 +129,6 @@ def product_sales(items: DataFrame, orders: DataFrame, products: DataFrame, *att
     return roll_up_lines(described, *attributes).join(dated, "order_id")
 
 
-def _with_dimension_keys(orders: DataFrame, key: KeyOf, *also_keep: str) -> DataFrame:
+def _with_dimension_keys(orders: DataFrame, key: KeyOf) -> DataFrame:
     keys = [key("customer_id").alias("customer_key"), date_key("order_date").alias("date_key")]
-    return orders.select("order_id", *keys, *also_keep)
+    return orders.select("order_id", *keys)

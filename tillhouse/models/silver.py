@@ -32,9 +32,12 @@ def model_name(entity_name: str) -> str:
     return f"stg_{entity_name}"
 
 
-def stage(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The silver model of any entity. A value too large for its type fails the run, unless it is superseded."""
-    typed = conform_types(_current_rows_in_cents(bronze, entity), entity.columns)
+def stage(bronze: DataFrame, entity: Entity, few_repeats: bool = False) -> DataFrame:
+    """The silver model of any entity. A value too large for its type fails the run, unless it is superseded.
+
+    See `latest_per_key` for `few_repeats`.
+    """
+    typed = conform_types(_current_rows_in_cents(bronze, entity, few_repeats), entity.columns)
     return standardize_text(typed, TEXT_RULES[entity.name])
 
 
@@ -63,7 +66,7 @@ def stg_payments(bronze: DataFrame) -> DataFrame:
     return stage(bronze, PAYMENTS)
 
 
-def _current_rows_in_cents(bronze: DataFrame, entity: Entity) -> DataFrame:
+def _current_rows_in_cents(bronze: DataFrame, entity: Entity, few_repeats: bool) -> DataFrame:
     """Wide decimals are slow to sort and shuffle, so money is narrowed first.
 
     An amount that does not fit travels as text instead, and is cast only if its row survives.
@@ -74,4 +77,4 @@ def _current_rows_in_cents(bronze: DataFrame, entity: Entity) -> DataFrame:
             cents, unfit = F.col(name).try_cast(data_type), f"_unfit_{name}"
             narrowed |= {name: cents, unfit: F.when(cents.isNull(), F.col(name).cast("string"))}
             restored[name] = F.coalesce(name, F.col(unfit).cast(data_type))
-    return current_rows(bronze.withColumns(narrowed), entity).withColumns(restored)
+    return current_rows(bronze.withColumns(narrowed), entity, few_repeats).withColumns(restored)

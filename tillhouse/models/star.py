@@ -1,8 +1,9 @@
 """The star schema as its readers see it, either stored in gold or derived from silver on the fly.
 
 Besides the four models, both forms offer the fact as `sales_lines`, which need not have the payment columns,
-and rolled up: to orders as `order_sales`, the same with payment columns as `paid_order_sales`, and to orders and
-product attributes as `product_sales`. A table is opened only when it is first asked for.
+and rolled up: to orders as `order_sales`, the same without dimension keys as `order_sums` and with payment columns
+as `paid_order_sales`, and to orders and product attributes as `product_sales`. A table is opened only when it is
+first asked for.
 """
 
 from collections.abc import Callable
@@ -48,6 +49,10 @@ class DerivedStar:
     def order_sales(self) -> DataFrame:
         return gold.order_sales(self._silver(ORDER_ITEMS), self._silver(ORDERS), key=self._key)
 
+    @property
+    def order_sums(self) -> DataFrame:
+        return self.order_sales.drop("customer_key", "date_key")
+
     @property
     def paid_order_sales(self) -> DataFrame:
         return gold.attach_payments(self.order_sales, self._silver(PAYMENTS))
@@ -84,6 +89,10 @@ class StoredStar:
     def order_sales(self) -> DataFrame:
         return gold.roll_up_lines(self.fact_sales, "customer_key", "date_key")
 
+    @property
+    def order_sums(self) -> DataFrame:
+        return gold.roll_up_lines(self.fact_sales)
+
     @property
     def paid_order_sales(self) -> DataFrame:
         return gold.roll_up_lines(self.fact_sales, "customer_key", "date_key", "payment_method", "payment_status")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, exact_column
+from tillhouse.operators.sieve import KeySieve
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,9 +28,17 @@ def deduplicate(
     return df.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per non-null key, the row with the greatest `version` columns, compared in turn with null lowest."""
-    return deduplicate(drop_null_keys(df, keys), keys, [F.desc_nulls_last(name) for name in version])
+def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str], few_repeats: bool = False) -> DataFrame:
+    """Per non-null key, the row with the greatest `version` columns, compared in turn with null lowest.
+
+    With `few_repeats`, rows that are proven alone in their first key column pass without a sort or a shuffle. The
+    result is the same, but `df` is read three times and must always give the same rows.
+    """
+    rows, newest_first = drop_null_keys(df, keys), [F.desc_nulls_last(name) for name in version]
+    if not few_repeats:
+        return deduplicate(rows, keys, newest_first)
+    sieve = KeySieve(keys[0], rows)
+    return sieve.cleared(rows).unionByName(deduplicate(sieve.suspects(rows), keys, newest_first))
 
 
 def deduplicate_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -30,10 +30,20 @@ class KeySet:
 
     def filter(self, df: DataFrame, *spread_by: str) -> DataFrame:
         """The rows of `df` whose key is in the set. If one key can have very many, `spread_by` tells them apart."""
-        block = F.shiftright(F.col(self.key).cast("bigint"), self._shift)
-        nearby = df.join(F.broadcast(self._blocks), block == F.col("_block"), "left_semi")
+        nearby = self._join_blocks(df, "left_semi")
         if not self._shift:
             return nearby
         if spread_by:
             return salted_lookup(nearby, self.keys, self.key, spread_by, "left_semi")
         return lookup(nearby, self.keys, self.key, "left_semi")
+
+    def exclude(self, df: DataFrame) -> DataFrame:
+        """The rows of `df` whose key is null or not in the set. For a large set, `df` is read twice."""
+        distant = self._join_blocks(df, "left_anti")
+        if not self._shift:
+            return distant
+        return distant.unionByName(lookup(self._join_blocks(df, "left_semi"), self.keys, self.key, "left_anti"))
+
+    def _join_blocks(self, df: DataFrame, how: str) -> DataFrame:
+        block = F.shiftright(F.col(self.key).cast("bigint"), self._shift)
+        return df.join(F.broadcast(self._blocks), block == F.col("_block"), how)

@@ -30,9 +30,12 @@ _SYNC_REPORT = (
 )
 
 
-def silver_models(bronze: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:
-    """The five silver models by name, over each entity's bronze table. Nothing is computed yet."""
-    return {silver.model_name(entity.name): silver.stage(bronze(entity), entity) for entity in ENTITIES}
+def silver_models(bronze: Callable[[Entity], DataFrame], few_repeats: bool = True) -> dict[str, DataFrame]:
+    """The five silver models by name, over each entity's stored bronze table. Nothing is computed yet.
+
+    Syncs leave `few_repeats` of a key. Where bronze keeps every version, turning it off saves two scans.
+    """
+    return {silver.model_name(entity.name): silver.stage(bronze(entity), entity, few_repeats) for entity in ENTITIES}
 
 
 def gold_models(staged: Callable[[Entity], DataFrame]) -> dict[str, DataFrame]:

@@ -38,7 +38,7 @@ def measure_source(name: str, table: DataFrame) -> DataFrame:
 
 def reconcile_measures(source_measures: DataFrame, star: Star) -> DataFrame:
     """Compare what `measure_source` gave, perhaps some time ago, with the star schema as it is now."""
-    targets = zip(RECONCILED_TABLES, (star.dim_customer, star.dim_product, star.order_sales), strict=True)
+    targets = zip(RECONCILED_TABLES, (star.dim_customer, star.dim_product, star.order_sums), strict=True)
     return _compare(source_measures, union_all(_figures(table, _table_measures(name)) for name, table in targets))
 
 

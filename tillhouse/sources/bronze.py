@@ -33,9 +33,9 @@ def version_columns(change_time: str | None) -> list[str]:
     return ([change_time] if change_time else []) + ["_extracted_at", "_raw_id"]
 
 
-def current_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The newest landed version of each source row, as it landed."""
-    return latest_per_key(bronze, [entity.key], version_columns(entity.change_time))
+def current_rows(bronze: DataFrame, entity: Entity, few_repeats: bool = False) -> DataFrame:
+    """The newest landed version of each source row, as it landed. See `latest_per_key` for `few_repeats`."""
+    return latest_per_key(bronze, [entity.key], version_columns(entity.change_time), few_repeats)
 
 
 def bronze_schema(entity: Entity) -> StructType:

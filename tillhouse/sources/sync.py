@@ -88,10 +88,12 @@ def sync_by_id(source: DataFrame, bronze: KeyedTable, extracted_at: datetime, de
     return Sync(before, extracted, extracted.select(bronze.key).limit(0))
 
 
-def sync_append_dedup(stored: DataFrame, batch: DataFrame, keys: Sequence[str], cursor: str | None) -> DataFrame:
+def sync_append_dedup(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], cursor: str | None, few_repeats: bool = False
+) -> DataFrame:
     """One row per non-null key: the batch's row, which is the source's present state, else the newest stored."""
     both = stored.unionByName(batch.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-    return latest_per_key(both, keys, ["_incoming", *version_columns(cursor)]).drop("_incoming")
+    return latest_per_key(both, keys, ["_incoming", *version_columns(cursor)], few_repeats).drop("_incoming")
 
 
 def with_actions(rows: DataFrame, written: DataFrame, known_keys: DataFrame, key: str) -> DataFrame:
@@ -108,4 +110,9 @@ def extract_rows(rows: DataFrame, bronze: KeyedTable, before: BronzeState, extra
 
 
 def _upsert(bronze: KeyedTable, extracted: DataFrame, cursor: str | None) -> None:
-    bronze.merge(extracted, lambda stored: sync_append_dedup(stored, extracted, [bronze.key], cursor), ignore=METADATA)
+    """The first merge after a full load is handed all stored rows, of which the batch repeats only a few."""
+
+    def combine(stored: DataFrame) -> DataFrame:
+        return sync_append_dedup(stored, extracted, [bronze.key], cursor, few_repeats=not bronze.is_partitioned())
+
+    bronze.merge(extracted, combine, ignore=METADATA)
