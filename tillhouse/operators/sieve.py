@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from tillhouse.functions.columns import exact_column
+from tillhouse.functions.columns import ColumnOrName, exact_column
 from tillhouse.operators.keysets import MAX_BROADCAST_KEYS
 from tillhouse.operators.unions import union_all
 
@@ -20,12 +20,23 @@ class KeySieve:
     follow. Where neither way is safe, as for orphans that a hash could hide, every key is held back.
 
     The tables are read again by each use, and must always give the same rows.
+
+    group_by: a key is compared only among the rows that agree in these non-null columns.
+    owned: which rows of `table` own their key. The others count as children.
     """
 
-    def __init__(self, key: str, table: DataFrame, children: Sequence[DataFrame] = (), slots: int = MAX_BROADCAST_KEYS):
+    def __init__(
+        self,
+        key: str,
+        table: DataFrame,
+        children: Sequence[DataFrame] = (),
+        slots: int = MAX_BROADCAST_KEYS,
+        group_by: Sequence[str] = (),
+        owned: Column | bool = True,
+    ):
         value, one = exact_column(key), F.lit(1).cast("bigint")
-        keys = [df.select(value).where(value.isNotNull()) for df in (table, *children)]
-        types = [df.schema[0].dataType for df in keys]
+        keyed = [df.where(value.isNotNull()) for df in (table, *children)]
+        types = [df.select(value).schema[0].dataType for df in keyed]
         if all(isinstance(data_type, IntegralType) for data_type in types):
             block = F.shiftright(value.cast("bigint"), 6)
             bit = F.call_function("shiftleft", one, value.bitwiseAND(63).cast("int"))
@@ -35,12 +46,12 @@ class KeySieve:
             self._doubts = None
             return
         marks = union_all(
-            df.select(block.alias("block"), bit.alias("bit"), F.lit(number == 0).alias("own"))
-            for number, df in enumerate(keys)
+            df.select(*group_by, block.alias("block"), bit.alias("bit"), (F.lit(number == 0) & owned).alias("own"))
+            for number, df in enumerate(keyed)
         )
-        by_slot = _doubtful_bits(marks).groupBy(_slot(F.col("block"), slots).alias("_slot"))
+        by_slot = _doubtful_bits(marks, group_by).groupBy(_slot([*group_by, "block"], slots).alias("_slot"))
         self._doubts = F.broadcast(by_slot.agg(_any_bits(F.col("bits")).alias("_bits")))
-        self._in_doubt = (_slot(block, slots) == F.col("_slot")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        self._in_doubt = (_slot([*group_by, block], slots) == F.col("_slot")) & (bit.bitwiseAND(F.col("_bits")) != 0)
 
     def suspects(self, df: DataFrame) -> DataFrame:
         """The rows of the table, or of a child, whose key is held back."""
@@ -51,17 +62,17 @@ class KeySieve:
         return df.limit(0) if self._doubts is None else df.join(self._doubts, self._in_doubt, "left_anti")
 
 
-def _doubtful_bits(marks: DataFrame) -> DataFrame:
+def _doubtful_bits(marks: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Per `block`, the `bits` that only children have, and all the table's own if one of those repeats."""
     own, named = _any_bits(F.when(F.col("own"), F.col("bit"))), _any_bits(F.col("bit"))
     bits = F.when(F.count_if("own") > F.bit_count(own), named).otherwise(named.bitwiseXOR(own))
-    return marks.groupBy("block").agg(bits.alias("bits")).where(F.col("bits") != 0)
+    return marks.groupBy(*group_by, "block").agg(bits.alias("bits")).where(F.col("bits") != 0)
 
 
 def _any_bits(bits: Column) -> Column:
     return F.coalesce(F.bit_or(bits), F.lit(0))
 
 
-def _slot(block: Column, slots: int) -> Column:
+def _slot(block: Sequence[ColumnOrName], slots: int) -> Column:
     """Declared never null, so that Spark adds no filter for one kind of join and all joins share one broadcast."""
-    return F.coalesce(F.pmod(F.xxhash64(block), F.lit(slots)), F.lit(0))
+    return F.coalesce(F.pmod(F.xxhash64(*block), F.lit(slots)), F.lit(0))

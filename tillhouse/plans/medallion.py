@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tillhouse.plans.journal import RunJournal
 from tillhouse.plans.layers import Tables, gold_models, silver_models, sync_entity
 from tillhouse.quality.layer_tests import ColumnTests, gold_checks, silver_checks
 from tillhouse.quality.reconcile import RECONCILED_TABLES, measure_source, reconcile_measures
-from tillhouse.quality.suite import run_checks
+from tillhouse.quality.suite import custom_check, run_checks
 from tillhouse.session import concurrently, together
 from tillhouse.shop import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Entity
 from tillhouse.sources.sync import sync_full_refresh
@@ -92,7 +93,7 @@ class MedallionRun:
         self.retries = retries
         self.journal = RunJournal(lakehouse.root / "runs" / self.run_id)
         self._source_measures: dict[str, str] = {}
-        self._opened: dict[str, dict[str, DataFrame]] = {}
+        self._opened: dict[str, dict[str, DataFrame]] = {BRONZE: {}, SILVER: {}, GOLD: {}}
 
     def execute(self) -> list[Outcome]:
         """Run or resume the stages. A failed check is an outcome; only a repeated crash raises."""
@@ -151,31 +152,44 @@ class MedallionRun:
 
     def _silver(self) -> list[Outcome]:
         models = silver_models(lambda entity: self._stored(BRONZE)[entity.name])
-        return self._build_and_test(SILVER, models, silver_checks)
+        return self._build_and_test(SILVER, models, partial(silver_checks, stack_keys=True))
 
     def _gold(self) -> list[Outcome]:
         models = gold_models(lambda entity: self._stored(SILVER)[silver.model_name(entity.name)])
-        return self._build_and_test(GOLD, models, gold_checks)
+        return self._build_and_test(GOLD, models, partial(gold_checks, stack_keys=True))
 
     def _build_and_test(self, layer: str, models: Tables, tests: Callable[[Tables], ColumnTests]) -> list[Outcome]:
-        def build_once(name: str) -> int:
-            return self.journal.once(
-                f"{layer}.{name}", lambda: self.lakehouse.materialize_table(models[name], layer, name).count()
-            )
+        def build(name: str) -> None:
+            self._opened[layer][name] = self.lakehouse.materialize_table(models[name], layer, name)
 
-        row_counts = concurrently(self.lakehouse.spark, build_once, models)
+        def build_once(name: str) -> None:
+            self.journal.once(f"{layer}.{name}", lambda: build(name))
+
+        concurrently(self.lakehouse.spark, build_once, models)
         stored = self._stored(layer)
-        verdicts, _ = together(
+        (verdicts, row_counts), _ = together(
             self.lakehouse.spark,
-            lambda: self.journal.once(f"{layer}.tests", lambda: _as_records(run_checks(tests(stored)))),
+            lambda: self._test_and_count(layer, stored, tests),
             lambda: self.lakehouse.publish(layer, tables=stored),
         )
         errors = [verdict for verdict in verdicts if verdict["should_error"]]
         return [
-            Outcome(layer, name, rows, tuple(error["name"] for error in errors if error["model"] == name))
-            for name, rows in zip(models, row_counts, strict=True)
+            Outcome(layer, name, row_counts[name], tuple(error["name"] for error in errors if error["model"] == name))
+            for name in models
         ]
 
+    def _test_and_count(
+        self, layer: str, stored: Tables, tests: Callable[[Tables], ColumnTests]
+    ) -> tuple[list[dict], dict[str, int]]:
+        """The verdicts and the size of each table, whose rows are counted in the scan that its null tests share."""
+        sizes = [custom_check(name, table, warn_if=None, error_if=None) for name, table in stored.items()]
+        results = cache(lambda: _as_records(run_checks([*tests(stored), *sizes])))
+        verdicts = self.journal.once(f"{layer}.tests", lambda: [it for it in results() if it["name"] not in stored])
+        row_counts = self.journal.once(
+            f"{layer}.rows", lambda: {it["name"]: it["failures"] for it in results() if it["name"] in stored}
+        )
+        return verdicts, row_counts
+
     def _reconcile(self) -> list[Outcome]:
         recorded = literal_table(self.lakehouse.spark, self._source_measures.items(), "measure string, value string")
         source = recorded.withColumn("value", F.col("value").cast(MONEY_TOTAL))
@@ -186,9 +200,9 @@ class MedallionRun:
 
     def _stored(self, layer: str) -> dict[str, DataFrame]:
         """A layer's tables, opened once. They are asked for only after this run has finished writing them."""
-        if layer not in self._opened:
-            self._opened[layer] = self.lakehouse.scan_layer(layer, STAGES[layer])
-        return self._opened[layer]
+        opened = self._opened[layer]
+        opened.update(self.lakehouse.scan_layer(layer, [name for name in STAGES[layer] if name not in opened]))
+        return opened
 
 
 def _as_records(verdicts: DataFrame) -> list[dict]:
