@@ -6,14 +6,15 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import frame, rows, session_settings
+from tests.support import at, bag, frame, landed, rows, session_settings
 from tillhouse.models.silver import model_name
 from tillhouse.plans.layers import store_layer
 from tillhouse.plans.medallion import MedallionRun
 from tillhouse.quality.layer_tests import ColumnTests, silver_checks
 from tillhouse.quality.suite import run_checks
-from tillhouse.shop import ENTITIES
-from tillhouse.storage.lakehouse import SILVER
+from tillhouse.shop import ENTITIES, ORDERS
+from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.lakehouse import BRONZE, SILVER
 
 
 def shop(spark, ids):
@@ -65,3 +66,20 @@ def test_models_are_counted_without_a_query_of_their_own(spark, lakehouse):
     with patch.object(type(source["orders"]), "count", side_effect=AssertionError("a table was counted apart")):
         outcomes = MedallionRun(lakehouse, source, full_refresh=True, retries=0).execute()
     assert [it.row_count for it in outcomes if it.stage == SILVER] == [2] * 5
+
+
+def test_a_first_sync_neither_searches_nor_recounts_dirty_bronze(spark, lakehouse):
+    def orders(*versions):
+        return [{"order_id": key, "status": status, "updated_at": day and at(day)} for key, status, day in versions]
+
+    stored = orders((1, "old", None), (1, "newer", 1), (1, "newer", 1), (2, "open", 2), (None, "keyless", 2))
+    lakehouse.bronze(ORDERS).replace(landed(spark, ORDERS, *stored))
+    source = shop(spark, list) | {"orders": frame(spark, ORDERS.schema, *orders((2, "done", 3), (3, None, 3)))}
+    with (
+        patch.object(KeyedTable, "read_keys", side_effect=AssertionError("bronze was searched")),
+        patch.object(KeyedTable, "_rows_by_range", side_effect=AssertionError("bronze was counted again")),
+    ):
+        outcomes = MedallionRun(lakehouse, source, retries=0).execute()
+    moved = {it.name: (it.rows_extracted, it.row_count) for it in outcomes if it.stage == BRONZE}
+    assert moved == dict.fromkeys(source, (0, 0)) | {"orders": (2, 3)}
+    assert rows(lakehouse.bronze(ORDERS).read(), "order_id", "status") == bag((1, "newer"), (2, "done"), (3, None))

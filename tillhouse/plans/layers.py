@@ -59,11 +59,16 @@ def report_tests(stored: Tables, tests: ColumnTests) -> DataFrame:
     return verdicts.select("model", "column_name", "test_name", "failures", "passed", "model_rows")
 
 
-def sync_entity(lakehouse: Lakehouse, entity: Entity, source: DataFrame, extracted_at: datetime) -> Sync:
-    """Bring one bronze table up to date by the best cursor that it has, leaving one row per key."""
+def sync_entity(
+    lakehouse: Lakehouse, entity: Entity, source: DataFrame, extracted_at: datetime, find_known: bool = True
+) -> Sync:
+    """Bring one bronze table up to date by the best cursor that it has, leaving one row per key.
+
+    See `sync_by_timestamp` for `find_known`.
+    """
     bronze = lakehouse.bronze(entity)
     if entity.change_time:
-        return sync_by_timestamp(source, bronze, extracted_at, entity.change_time)
+        return sync_by_timestamp(source, bronze, extracted_at, entity.change_time, find_known)
     return sync_by_id(source, bronze, extracted_at, deduplicate=True)
 
 
@@ -72,7 +77,7 @@ def sync_bronze(lakehouse: Lakehouse, source: Tables, extracted_at: datetime) ->
 
     def sync_and_count(entity: Entity) -> tuple:
         sync = sync_entity(lakehouse, entity, source[entity.name], extracted_at)
-        extracted, updated = sync.extracted.count(), sync.known_keys.count()
+        extracted, updated = sync.rows_extracted, sync.known_keys.count()
         rows_after = lakehouse.bronze(entity).read().count()
         return entity.name, sync.before.rows, extracted, extracted - updated, updated, rows_after
 

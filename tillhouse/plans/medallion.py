@@ -141,10 +141,11 @@ class MedallionRun:
         if entity.name in self.full_refresh:
             sync_full_refresh(source, bronze, started_at)
         else:
-            extracted = sync_entity(self.lakehouse, entity, source, started_at).extracted.count()
+            extracted = sync_entity(self.lakehouse, entity, source, started_at, find_known=False).rows_extracted
 
+        landed = self._opened[BRONZE][entity.name] = self.lakehouse.scan_table(BRONZE, entity.name)
         marks = [F.col(entity.key), *([F.unix_micros(entity.change_time)] if entity.change_time else [])]
-        rows, *reached = bronze.read().agg(F.count("*"), *map(F.max, marks)).first()
+        rows, *reached = landed.agg(F.count("*"), *map(F.max, marks)).first()
         beyond = F.least(F.lit(rows > 0), *[mark > F.lit(last) for mark, last in zip(marks, reached, strict=True)])
         measured = entity.name in RECONCILED_TABLES
         measures = dict(measure_source(entity.name, source.where(~beyond)).collect()) if measured else {}

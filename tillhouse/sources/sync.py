@@ -27,11 +27,12 @@ class BronzeState:
 
 @dataclass(frozen=True)
 class Sync:
-    """What an incremental sync found and moved: the landed rows, and those of their keys that were known."""
+    """What an incremental sync found and moved: the landed rows and, if asked, those of their keys that were known."""
 
     before: BronzeState
     extracted: DataFrame
-    known_keys: DataFrame
+    rows_extracted: int
+    known_keys: DataFrame | None
 
 
 def bronze_state(bronze: KeyedTable, cursor: str | None = None) -> BronzeState:
@@ -53,22 +54,21 @@ def sync_full_refresh(source: DataFrame, bronze: KeyedTable, extracted_at: datet
 
 
 def sync_by_timestamp(
-    source: DataFrame, bronze: KeyedTable, extracted_at: datetime, cursor: str = "updated_at"
+    source: DataFrame, bronze: KeyedTable, extracted_at: datetime, cursor: str = "updated_at", find_known: bool = True
 ) -> Sync:
     """Upsert the rows that changed at or after bronze's newest change time.
 
     Rows exactly at the cursor are read again, because more of them may have been committed since. Those
     whose values have not changed keep their stored copy, so a sync of an unchanged source writes nothing.
+    Without `find_known`, bronze is not searched for the `known_keys`, which are then None.
     """
     bronze = bronze.opened()
     before = bronze_state(bronze, cursor)
     changed = source if before.cursor is None else source.where(F.col(cursor) >= before.cursor)
     extracted = extract_rows(changed, bronze, before, extracted_at)
-    known_keys = extracted.select(bronze.key).limit(0)
-    if before.rows:
-        known_keys = materialize(bronze.read_keys(extracted).select(bronze.key).distinct())
-    _upsert(bronze, extracted, cursor)
-    return Sync(before, extracted, known_keys)
+    sync = Sync(before, extracted, extracted.count(), _known_keys(bronze, before, extracted) if find_known else None)
+    _upsert(bronze, sync, cursor)
+    return sync
 
 
 def sync_by_id(source: DataFrame, bronze: KeyedTable, extracted_at: datetime, deduplicate: bool = False) -> Sync:
@@ -81,11 +81,12 @@ def sync_by_id(source: DataFrame, bronze: KeyedTable, extracted_at: datetime, de
     before = bronze_state(bronze, bronze.key)
     added = source if before.cursor is None else source.where(F.col(bronze.key) > before.cursor)
     extracted = extract_rows(added, bronze, before, extracted_at)
+    sync = Sync(before, extracted, extracted.count(), extracted.select(bronze.key).limit(0))
     if deduplicate:
-        _upsert(bronze, extracted, None)
+        _upsert(bronze, sync, None)
     else:
         bronze.append(extracted)
-    return Sync(before, extracted, extracted.select(bronze.key).limit(0))
+    return sync
 
 
 def sync_append_dedup(
@@ -109,10 +110,16 @@ def extract_rows(rows: DataFrame, bronze: KeyedTable, before: BronzeState, extra
     return materialize(land_bronze(rows, [bronze.key], extracted_at, generation_id))
 
 
-def _upsert(bronze: KeyedTable, extracted: DataFrame, cursor: str | None) -> None:
+def _known_keys(bronze: KeyedTable, before: BronzeState, extracted: DataFrame) -> DataFrame:
+    if not before.rows:
+        return extracted.select(bronze.key).limit(0)
+    return materialize(bronze.read_keys(extracted).select(bronze.key).distinct())
+
+
+def _upsert(bronze: KeyedTable, sync: Sync, cursor: str | None) -> None:
     """The first merge after a full load is handed all stored rows, of which the batch repeats only a few."""
 
     def combine(stored: DataFrame) -> DataFrame:
-        return sync_append_dedup(stored, extracted, [bronze.key], cursor, few_repeats=not bronze.is_partitioned())
+        return sync_append_dedup(stored, sync.extracted, [bronze.key], cursor, few_repeats=not bronze.is_partitioned())
 
-    bronze.merge(extracted, combine, ignore=METADATA)
+    bronze.merge(sync.extracted, combine, ignore=METADATA, size=sync.before.rows + sync.rows_extracted)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,9 +116,14 @@ class KeyedTable:
         """Make `rows` the whole table. They are written as they come, without a shuffle."""
         self._flat.replace(rows)
 
-    def replace_in_ranges(self, rows: DataFrame, *keys: DataFrame) -> None:
-        """Make `rows`, one per key, the whole table. Ranges are cut by `keys` if those are cheaper to read."""
-        ranges = self._cut(KeyRanges(), *(keys or [rows]))
+    def replace_in_ranges(self, rows: DataFrame, *keys: DataFrame, size: int | None = None) -> None:
+        """Make `rows`, one per key, the whole table. Ranges are cut by `keys` if those are cheaper to read.
+
+        Their number of rows is counted, unless it is given as `size`.
+        """
+        whole, tables = KeyRanges(), keys or [rows]
+        counts = self._rows_by_range(whole, *tables) if size is None else {whole.bounds[0]: size}
+        ranges = self._cut(whole, counts, *tables)
         self._ranged.replace(self._with_range(rows, ranges), ranges.bounds)
 
     def append(self, rows: DataFrame) -> None:
@@ -129,16 +134,23 @@ class KeyedTable:
         else:
             self._flat.append(rows)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], ignore: Collection[str] = ()) -> None:
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        ignore: Collection[str] = (),
+        size: int | None = None,
+    ) -> None:
         """Replace the stored rows of the keys of `batch` with `combine(those rows)`, which has one row per key.
 
         A row is not written again if it differs from the stored one only in the columns to `ignore`. `batch`
-        is read several times and must always give the same rows.
+        is read several times and must always give the same rows. A caller that has counted the stored rows and
+        the batch can give their sum as `size`, which spares the first merge a scan of both.
         """
         self.recover()
         if not self.is_partitioned():
             stored = self.read() if self.exists() else batch.limit(0)
-            self.replace_in_ranges(combine(stored), stored, batch)
+            self.replace_in_ranges(combine(stored), stored, batch, size=size)
             return
         old = self.read_keys(batch)
         new = combine(old)
@@ -169,7 +181,7 @@ class KeyedTable:
             self.replace_in_ranges(content, stored, rows)
         elif touched:
             before = self.ranges()
-            after = self._cut(before, content)
+            after = self._cut(before, self._rows_by_range(before, content), content)
             written = [*touched, *set(after.bounds).difference(before.bounds)]
             self._ranged.replace_partitions(
                 self._with_range(rows, after), written, copied=self._with_range(staying, after).coalesce(len(written))
@@ -182,9 +194,8 @@ class KeyedTable:
         renamed = keys.select(F.col(self.key).alias("_key"))
         return sorted(counts), F.broadcast(renamed) if few else renamed.distinct()
 
-    def _cut(self, ranges: KeyRanges, *tables: DataFrame) -> KeyRanges:
-        """The ranges with further bounds, taken from a sample of keys, wherever the tables' rows overfill one."""
-        counts = self._rows_by_range(ranges, *tables)
+    def _cut(self, ranges: KeyRanges, counts: Mapping[int, int], *tables: DataFrame) -> KeyRanges:
+        """The ranges with further bounds, taken from a sample of the tables' keys, wherever `counts` overfill one."""
         growing = max(len(ranges.bounds) * _RANGE_GROWTH, math.isqrt(sum(counts.values()) * _RANGE_GROWTH))
         target = min(self.rows_per_range, growing)
         if not (overfull := [bound for bound, count in counts.items() if count > 1.5 * target]):
