Stop recomputing a batch while it is upserted

Symptom: stream_daily_sales read the landed files of each batch nine times, and each upsert ran the same anti join three times and joined again to find its changes.
Evidence: At ten times sf0.1 it read 45,701,084 rows for 2.4 million landed ones, in 146 stages with 77 exchanges, and wrote 269 to 282 MB of shuffle.
Fix: Each step reuses the one before: the batch stays on executor disks until it is applied, the deduplication tells which rows changed, ranges are sized without the join, and an upsert returns the ranges that it reached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1407 -> 1132 s, shuffle 3.95 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 5.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 5273 -> 4590 s, shuffle 29.85 -> 23.33 GB, spill 0.00 -> 0.00 GB, read 54.92 -> 34.51 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1398 -> 1148 s, shuffle 4.56 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 5.85 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import KEPT_GENERATIONS, Table
 
 KEY_RANGE = "key_range"
+UNCHANGED = "_unchanged"
 ROWS_PER_RANGE = 4_000_000
 
 # Up to `rows_per_range`, a table of n ranges aims at n times this many rows in each.
@@ -41,6 +45,10 @@ class KeyRanges:
         """The array of the ranges from that of `low` to that of `high`."""
         return F.slice(self._array, self._index(low) + 1, self._index(high) - self._index(low) + 1)
 
+    def added_to(self, earlier: KeyRanges) -> set[int]:
+        """The ranges that were cut out of the `earlier` ones."""
+        return set(self.bounds).difference(earlier.bounds)
+
     def _index(self, value: Column) -> Column:
         def advance(found: Column, step: Column) -> Column:
             return F.when(F.get(self._array, found + step) <= value, found + step).otherwise(found)
@@ -99,18 +107,21 @@ class KeyedTable:
         """At least the stored rows of these ranges: only those, once the table is partitioned."""
         return self._ranged.read_partitions(ranges).drop(KEY_RANGE) if self.is_partitioned() else self.read()
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `keys`. Only their ranges are read."""
-        ranges, wanted = self._locate(keys)
+    def read_keys(self, keys: DataFrame, counts: Mapping[int, int] | None = None) -> DataFrame:
+        """The stored rows whose key occurs in `keys`. Only their ranges are read.
+
+        A caller that already has `ranges_of(keys)` can give them as `counts`.
+        """
+        ranges, wanted = self._locate(keys, self.ranges_of(keys) if counts is None else counts)
         stored = self.read_ranges(ranges)
         return stored.join(wanted, stored[self.key] == wanted["_key"], "left_semi")
 
     def ranges(self) -> KeyRanges:
         return KeyRanges(map(int, self._ranged.partitions()))
 
-    def ranges_of(self, keys: DataFrame) -> list[int]:
-        """The ranges that the non-null `keys` fall into."""
-        return self._locate(keys)[0]
+    def ranges_of(self, keys: DataFrame) -> Counter[int]:
+        """The ranges that the non-null `keys` fall into, and how many fall into each."""
+        return Counter(self._rows_by_range(self.ranges(), keys))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They are written as they come, without a shuffle."""
@@ -140,32 +151,38 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         ignore: Collection[str] = (),
         size: int | None = None,
-    ) -> None:
+    ) -> list[int]:
         """Replace the stored rows of the keys of `batch` with `combine(those rows)`, which has one row per key.
 
         A row is not written again if it differs from the stored one only in the columns to `ignore`. `batch`
         is read several times and must always give the same rows. A caller that has counted the stored rows and
         the batch can give their sum as `size`, which spares the first merge a scan of both.
+
+        If `combine` marks the stored rows that it keeps in a column `UNCHANGED`, null for all others, the others
+        are written without that comparison. Returns the ranges of the batch's keys and those cut out of them.
         """
         self.recover()
         if not self.is_partitioned():
             stored = self.read() if self.exists() else batch.limit(0)
-            self.replace_in_ranges(combine(stored), stored, batch, size=size)
-            return
-        old = self.read_keys(batch)
-        new = combine(old)
-        content = F.struct(*[exact_column(name) for name in new.columns if name not in ignore]).alias("_content")
-        known = new.limit(0).unionByName(old, allowMissingColumns=True).select(content)
-        changed = materialize(new.select("*", content).join(known, "_content", "left_anti").drop("_content"))
+            self.replace_in_ranges(combine(stored).drop(UNCHANGED), stored, batch, size=size)
+            return sorted(map(int, self._ranged.partitions()))
+        before, counts = self.ranges(), self.ranges_of(batch)
+        old = self.read_keys(batch, counts)
+        changed = materialize(_changed_rows(combine(old), old, ignore))
         self.apply(changed, replacing=changed)
+        return sorted({*counts, *self.ranges().added_to(before)})
+
+    def upsert(self, batch: DataFrame, version: Sequence[str]) -> list[int]:
+        """Keep per non-null key the row with the greatest `version`, and return the ranges as `merge` does.
 
-    def upsert(self, batch: DataFrame, version: Sequence[str]) -> None:
-        """Keep per non-null key the row with the greatest `version`. Repeating a batch rewrites nothing."""
+        The stored row wins a tie, so repeating a batch rewrites nothing.
+        """
 
         def newest(stored: DataFrame) -> DataFrame:
-            return latest_per_key(stored.unionByName(batch, allowMissingColumns=True), [self.key], version)
+            both = stored.withColumn(UNCHANGED, F.lit(True)).unionByName(batch, allowMissingColumns=True)
+            return latest_per_key(both, [self.key], [*version, UNCHANGED])
 
-        self.merge(batch, newest)
+        return self.merge(batch, newest)
 
     def apply(self, rows: DataFrame, replacing: DataFrame) -> None:
         """Remove the stored rows whose key is in `replacing`, and add `rows`, whose keys are among these.
@@ -173,37 +190,44 @@ class KeyedTable:
         The other rows of the same ranges are copied without a shuffle, unless the keys are too many to broadcast.
         """
         self.recover()
-        touched, leaving = self._locate(replacing)
+        counts = self.ranges_of(replacing)
+        touched, leaving = self._locate(replacing, counts)
         stored = self.read_ranges(touched) if self.exists() else rows.limit(0)
         staying = stored.join(leaving, stored[self.key] == leaving["_key"], "left_anti")
-        content = staying.unionByName(rows, allowMissingColumns=True)
         if not self.is_partitioned():
-            self.replace_in_ranges(content, stored, rows)
+            self.replace_in_ranges(staying.unionByName(rows, allowMissingColumns=True), stored, rows)
         elif touched:
             before = self.ranges()
-            after = self._cut(before, self._rows_by_range(before, content), content)
-            written = [*touched, *set(after.bounds).difference(before.bounds)]
+            after = self._cut(before, counts + self.ranges_of(stored), stored, rows)
+            written = [*touched, *after.added_to(before)]
             self._ranged.replace_partitions(
                 self._with_range(rows, after), written, copied=self._with_range(staying, after).coalesce(len(written))
             )
 
-    def _locate(self, keys: DataFrame) -> tuple[list[int], DataFrame]:
+    def _locate(self, keys: DataFrame, counts: Mapping[int, int]) -> tuple[list[int], DataFrame]:
         """The ranges of the keys, and the keys as `_key`, marked for a broadcast if they are few integers."""
-        counts = self._rows_by_range(self.ranges(), keys)
         few = sum(counts.values()) <= MAX_BROADCAST_KEYS and isinstance(keys.schema[self.key].dataType, IntegralType)
         renamed = keys.select(F.col(self.key).alias("_key"))
         return sorted(counts), F.broadcast(renamed) if few else renamed.distinct()
 
     def _cut(self, ranges: KeyRanges, counts: Mapping[int, int], *tables: DataFrame) -> KeyRanges:
-        """The ranges with further bounds, taken from a sample of the tables' keys, wherever `counts` overfill one."""
+        """The ranges with further bounds, taken from a sample of the tables' keys, wherever these overfill one.
+
+        `counts` are upper bounds, in which a replaced key counts twice, so a range is cut only if its sample agrees.
+        """
         growing = max(len(ranges.bounds) * _RANGE_GROWTH, math.isqrt(sum(counts.values()) * _RANGE_GROWTH))
         target = min(self.rows_per_range, growing)
         if not (overfull := [bound for bound, count in counts.items() if count > 1.5 * target]):
             return ranges
         step, position = max(1, target // _SAMPLES_PER_RANGE), F.col("position")
         drawn = (F.pmod(F.xxhash64(position), step) == 0) & ranges.holding(position).isin(overfull)
-        sample = sorted(self._positions(*tables).where(drawn).distinct().toArrow()["position"].to_pylist())
-        return KeyRanges([*ranges.bounds, *sample[target // step :: target // step]])
+        # This plain comparison reaches the scan, which then skips the files of the earlier ranges.
+        candidates = self._positions(*tables).where(position >= min(overfull))
+        sample = sorted(candidates.where(drawn).distinct().toArrow()["position"].to_pylist())
+        by_range = [list(keys) for _, keys in groupby(sample, lambda key: bisect_right(ranges.bounds, key))]
+        stride = target // step
+        cuts = [key for keys in by_range if len(keys) > 1.5 * stride for key in keys[stride::stride]]
+        return KeyRanges([*ranges.bounds, *cuts])
 
     def _rows_by_range(self, ranges: KeyRanges, *tables: DataFrame) -> dict[int, int]:
         return dict(self._positions(*tables).groupBy(ranges.holding(F.col("position"))).count().collect())
@@ -218,3 +242,11 @@ class KeyedTable:
 
     def _with_range(self, rows: DataFrame, ranges: KeyRanges) -> DataFrame:
         return rows.withColumn(KEY_RANGE, ranges.holding(self._position(rows)))
+
+
+def _changed_rows(new: DataFrame, old: DataFrame, ignore: Collection[str]) -> DataFrame:
+    if UNCHANGED in new.columns:
+        return new.where(F.isnull(UNCHANGED)).drop(UNCHANGED)
+    content = F.struct(*[exact_column(name) for name in new.columns if name not in ignore]).alias("_content")
+    known = new.limit(0).unionByName(old, allowMissingColumns=True).select(content)
+    return new.select("*", content).join(known, "_content", "left_anti").drop("_content")

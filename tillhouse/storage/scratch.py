@@ -1,9 +1,10 @@
-"""Intermediate results, kept on shared storage so that they outlive the executors that computed them."""
+"""Intermediate results, mostly kept on shared storage so that they outlive the executors that computed them."""
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.storage.paths import StoragePath
@@ -28,6 +29,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def held_on_disk(df: DataFrame) -> Iterator[None]:
+    """Compute `df` once for all queries in the block, and keep it on the executors' disks until the block ends.
+
+    Unlike `materialize` this leaves no files behind, so a stream can do it for every batch. What a lost executor
+    held is computed again.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free the shuffle files of each query in the block as soon as that query has ended.

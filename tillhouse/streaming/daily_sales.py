@@ -19,6 +19,7 @@ from tillhouse.shop import ORDER_ITEMS, ORDERS
 from tillhouse.sources.bronze import version_columns
 from tillhouse.storage.keyed import ROWS_PER_RANGE, KeyedTable, KeyRanges
 from tillhouse.storage.paths import StoragePath
+from tillhouse.storage.scratch import held_on_disk
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.runner import for_each_batch
 
@@ -61,17 +62,14 @@ class DailySales:
         for table in (self._orders, self._lines, self._links, self._figures):
             table.recover()
         orders, lines = orders.select(_names(_ORDERS)), lines.select(_names(_LINES))
-        together(
-            orders.sparkSession,
-            lambda: self._orders.upsert(orders, version_columns(ORDERS.change_time)),
-            lambda: self._lines.upsert(lines, version_columns(ORDER_ITEMS.change_time)),
-        )
-        order_ranges, line_ranges, links = together(
-            orders.sparkSession,
-            lambda: self._orders.ranges_of(orders),
-            lambda: self._lines.ranges_of(lines),
-            lambda: self._record_links(lines),
-        )
+        # Spark prunes nothing from a stream's batch, so each use of it would read the files of both tables again.
+        with held_on_disk(orders), held_on_disk(lines):
+            order_ranges, line_ranges = together(
+                orders.sparkSession,
+                lambda: self._orders.upsert(orders, version_columns(ORDERS.change_time)),
+                lambda: self._lines.upsert(lines, version_columns(ORDER_ITEMS.change_time)),
+            )
+            links = self._record_links(lines)
         outdated = sorted({*order_ranges, *self._ranges_cut_since(), *_linked(links, "line_range", line_ranges)})
         self._recompute(outdated, _linked(links, "order_range", outdated))
 
